@@ -1,0 +1,27 @@
+"""Working space that every executor can reach and that outlives any one of them."""
+
+import tempfile
+import uuid
+
+from pyspark.sql import SparkSession
+
+SETTING = "spark.checkpoint.dir"
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The application's checkpoint folder, below the one that the cluster names in its settings.
+
+    Only a session on a single machine may do without the setting; it gets a temporary folder.
+    """
+    context = spark.sparkContext
+    if context.getCheckpointDir() is None:
+        configured = spark.conf.get(SETTING, None)
+        if not configured and context.master.partition("[")[0] != "local":
+            raise RuntimeError(f"Set {SETTING} to a folder that all executors share.")
+        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="tickermart-"))
+    return context.getCheckpointDir()
+
+
+def new_location(spark: SparkSession, purpose: str) -> str:
+    """An unused location in the shared folder."""
+    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
