@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _ANY_NUMBER_OF_PARTITIONS = 2**30
@@ -21,6 +21,15 @@ def greatest_per_key(
     return rows.groupBy(*keys).agg(greatest, *named).select(*keys, "_greatest.*", *aggregates)
 
 
+def top_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column], places: int) -> DataFrame:
+    """Each key's first rows in the given order, with their `place` from 1.
+
+    Spark applies the limit within every task before the shuffle, so a key's rows are never gathered.
+    """
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return rows.withColumn("place", place).where(F.col("place") <= places)
+
+
 def look_up(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join rows to an aggregate that has one row per key, such that hot keys are spread over tasks.
 
