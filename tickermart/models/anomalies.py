@@ -12,7 +12,11 @@ from tickermart.operators.slices import with_rank
 from tickermart.schemas import BAR_COLUMNS, PRICES
 
 # What is learned per ticker: the mean and spread of each of these, and the least spread that is believed.
-TRAITS = {"body": ("ln(close / open)", 0.002), "range": ("ln(high / low)", 0.002), "volume": ("log1p(volume)", 0.2)}
+TRAITS = {
+    "body": ("ln(close) - ln(open)", 0.002),
+    "range": ("ln(high) - ln(low)", 0.002),
+    "volume": ("log1p(volume)", 0.2),
+}
 
 # A ticker's figures are blended with the market's as if it had this many further bars, all average.
 _PRIOR_BARS = 10

@@ -22,10 +22,10 @@ class DatabaseMart:
     fact_table: str = "fact"
 
     def create_staging(self, rows: DataFrame | None = None) -> None:
-        self.database.create_table(self.staging_table, STAGING.types, rows, index=BAR_KEY)
+        self.database.create_table(self.staging_table, STAGING, BAR_KEY, rows)
 
     def create_fact(self, rows: DataFrame | None = None) -> None:
-        self.database.create_table(self.fact_table, FACT.types, rows, index=FACT_KEY)
+        self.database.create_table(self.fact_table, FACT, FACT_KEY, rows)
 
     def read_staging(self, since: date | None = None) -> DataFrame:
         return self.database.read(self.staging_table, STAGING, split_by="date", at_least=since)

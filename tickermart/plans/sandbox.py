@@ -16,7 +16,7 @@ from tickermart.errors import Refusal
 from tickermart.plans.database import DatabaseMart
 from tickermart.plans.mart import Mart
 from tickermart.schemas import FACT, STAGING
-from tickermart.sources.database import Database
+from tickermart.sources.database import Database, embedded_database
 from tickermart.sources.filesystem import Folder
 from tickermart.sources.scratch import new_location
 from tickermart.sources.snapshot import Snapshot
@@ -94,13 +94,6 @@ class Sandbox:
         return DatabaseMart(database, f"staging_{suffix}", f"fact_{suffix}")
 
 
-def embedded_database(spark: SparkSession) -> Database:
-    """A new in-memory Derby database inside Spark's own process. It needs no server and opens no port."""
-    settings = spark._jvm.System.getProperties()
-    settings.putIfAbsent("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
-    return Database(spark, f"jdbc:derby:memory:{uuid.uuid4().hex};create=true", connections=2)
-
-
 def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> None:
     """Run independent Spark actions at the same time, in the caller's job group."""
     in_job_group = inheritable_thread_target(spark)

@@ -1,7 +1,10 @@
 """Trend lines, and the days on which something notable happens to a ticker."""
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
 from tickermart.operators.daily import by_date
 
@@ -30,19 +33,25 @@ def crossovers(daily: DataFrame, short: int = 20, long: int = 50) -> DataFrame:
 
 
 def breakouts(daily: DataFrame, days: int = 364) -> DataFrame:
-    """The bars that close above ('high') or below ('low') every close of the preceding calendar days."""
-    by_day = Window.partitionBy("name").orderBy("day")
-    lookback = by_day.rangeBetween(-days, -1)
+    """The bars that close above ('high') or below ('low') every close of the preceding calendar days.
+
+    Spark would recompute such a sliding frame for every row. But with time cut into blocks of that many
+    days, a lookback is the start of one block plus the end of the one before, and both are running extremes.
+    """
+    own_block = Window.partitionBy("name", "block").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    highs, lows = [F.max("close").over(own_block)], [F.min("close").over(own_block)]
+    for parity in (0, 1):
+        # Each block of this parity is paired with the one before it, and both are walked backwards in step.
+        pair = Window.partitionBy("name", F.expr(f"block + pmod(block + {parity}, 2)")).orderBy(F.desc("day"))
+        is_later = F.expr(f"pmod(block, 2) = {parity}")
+        earlier_close = F.when(~is_later, F.col("close"))
+        highs.append(F.when(is_later, F.max(earlier_close).over(pair)))
+        lows.append(F.when(is_later, F.min(earlier_close).over(pair)))
     return (
-        daily.withColumn("day", F.unix_date("date"))
-        .withColumns(
-            {
-                "first_day": F.first("day").over(by_day),
-                "highest": F.max("close").over(lookback),
-                "lowest": F.min("close").over(lookback),
-            }
-        )
-        .where(f"day - first_day >= {days} AND (close > highest OR close < lowest)")
+        daily.withColumn("age", F.datediff("date", F.first("date").over(by_date())))
+        .selectExpr("name", "date", "close", f"age div {days} AS block", f"pmod(age, {days}) AS day")
+        .withColumns({"highest": F.greatest(*highs), "lowest": F.least(*lows)})
+        .where("block > 0 AND (close > highest OR close < lowest)")
         .selectExpr(
             "name",
             "date",
@@ -70,18 +79,31 @@ def volume_spikes(daily: DataFrame, bars: int = 20, factor: float = 3.0) -> Data
 def exponential_trend(daily: DataFrame, short: int = 12, long: int = 26, signal: int = 9) -> DataFrame:
     """Two exponential means of the close, their difference (`macd`) and its own exponential mean (`signal`).
 
-    Each value builds on the one before, which no window function can do, so pandas runs the recursion.
+    Each value builds on the one before, which no window function can do. So every ticker's closes
+    become an array, and NumPy advances a whole batch of tickers by one bar at a time.
     """
-    fast, slow = f"ema_{short}", f"ema_{long}"
-
-    def smooth(bars):
-        bars = bars.sort_values("date")
-        close = bars.pop("close")
-        bars[fast] = close.ewm(span=short, adjust=False).mean()
-        bars[slow] = close.ewm(span=long, adjust=False).mean()
-        bars["macd"] = bars[fast] - bars[slow]
-        bars["signal"] = bars["macd"].ewm(span=signal, adjust=False).mean()
-        return bars
-
-    schema = f"name string, date date, {fast} double, {slow} double, macd double, signal double"
-    return daily.select("name", "date", "close").groupBy("name").applyInPandas(smooth, schema)
+    names = [f"ema_{short}", f"ema_{long}", "macd", "signal"]
+
+    @F.arrow_udf(ArrayType(StructType([StructField(name, DoubleType()) for name in names])))
+    def trend_lines(closes: pa.Array) -> pa.Array:
+        lengths = closes.value_lengths().to_numpy()
+        offsets = np.concatenate([[0], np.cumsum(lengths)])
+        steps = [offsets[:-1][lengths > step] + step for step in range(1, lengths.max(initial=0))]
+
+        def smooth(values, span):
+            smoothed = values.copy()
+            for at in steps:
+                smoothed[at] = smoothed[at - 1] + 2 / (span + 1) * (values[at] - smoothed[at - 1])
+            return smoothed
+
+        fast, slow = (smooth(closes.flatten().to_numpy(), span) for span in (short, long))
+        lines = pa.StructArray.from_arrays([fast, slow, fast - slow, smooth(fast - slow, signal)], names)
+        return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), lines)
+
+    return (
+        daily.groupBy("name")
+        .agg(F.expr("sort_array(collect_list(struct(date, close))) AS bars"))
+        .select("name", F.col("bars.date").alias("date"), trend_lines("bars.close").alias("lines"))
+        .selectExpr("name", "inline(arrays_zip(date, lines))")
+        .select("name", "date", "lines.*")
+    )

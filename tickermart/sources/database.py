@@ -19,6 +19,7 @@ from tickermart.schemas import Layout
 from tickermart.sources.dialects import Dialect, dialect_of, quoted
 
 _ROWS_PER_ROUND_TRIP = "10000"
+_FILL_ATTEMPTS = 3
 
 
 @dataclass(frozen=True)
@@ -52,16 +53,12 @@ class Database:
                 connection.rollback()
                 raise
 
-    def create_table(
-        self, table: str, types: Mapping[str, str], rows: DataFrame | None = None, index: Sequence[str] = ()
-    ) -> None:
-        """Create a table with columns of the given Spark types. Indexing comes after filling, which is faster."""
-        columns = ", ".join(f"{quoted(name)} {self.dialect.types[data_type]}" for name, data_type in types.items())
-        self.execute(f"CREATE TABLE {table} ({columns})")
+    def create_table(self, table: str, layout: Layout, key: Sequence[str], rows: DataFrame | None = None) -> None:
+        """Create a table, fill it with the given rows and then, which is the faster order, index its key."""
+        self._create(table, layout.types)
         if rows is not None:
-            self.append(table, rows)
-        if index:
-            self.execute(f"CREATE INDEX {table.rpartition('.')[2]}_key ON {table} ({', '.join(map(quoted, index))})")
+            self._fill(table, rows, key)
+        self.execute(f"CREATE INDEX {table.rpartition('.')[2]}_key ON {table} ({', '.join(map(quoted, key))})")
 
     def read(self, table: str, layout: Layout, split_by: str, at_least: date | str | None = None) -> DataFrame:
         """The table's rows, fetched in parallel as ranges of `split_by` that hold similar numbers of rows.
@@ -76,27 +73,13 @@ class Database:
         ranges = [f"{wanted} AND ({part})" for part in self._ranges(table, column, wanted)]
         return self.spark.read.jdbc(self.url, table, predicates=ranges, properties=options).select(*layout.columns)
 
-    def append(self, table: str, rows: DataFrame) -> None:
-        """Insert rows, one transaction per task. NaN and infinity, which SQL lacks, are stored as null."""
-        types = dict(rows.dtypes)
-        rows = rows.withColumns({name: finite(name) for name in types if types[name] == "double"})
-        parts = [rows]
-        if not self.dialect.binds_null_text:
-            for name in (f.name for f in rows.schema if types[f.name] == "string" and f.nullable):
-                present = [part.where(f"{name} IS NOT NULL") for part in parts]
-                parts = present + [part.where(f"{name} IS NULL").drop(name) for part in parts]
-        options = {**self.properties, "batchsize": _ROWS_PER_ROUND_TRIP}
-        for part in parts:
-            # A shuffle, unlike coalescing, keeps the work that produces the rows on the whole cluster.
-            part.repartition(self.connections).write.jdbc(self.url, table, "append", options)
-
     def merge(self, table: str, batch: DataFrame, rule: MergeRule, run_time: datetime) -> None:
         """Merge a batch into a table in one transaction.
 
         Raises:
             AmbiguousMatch: Several batch rows match one stored row. The table is unchanged.
         """
-        with self._work_table(table, batch.select(*rule.columns)) as work_table:
+        with self._work_table(table, batch.select(*rule.columns), rule.keys) as work_table:
             try:
                 self.execute(*self.dialect.merge(table, work_table, dict(batch.dtypes), rule, run_time))
             except Py4JJavaError as error:
@@ -111,16 +94,50 @@ class Database:
             self.execute(f"DELETE FROM {table}", f"INSERT INTO {table} ({columns}) SELECT {columns} FROM {work_table}")
 
     @contextmanager
-    def _work_table(self, beside: str, rows: DataFrame) -> Iterator[str]:
+    def _work_table(self, beside: str, rows: DataFrame, order: Sequence[str] = ()) -> Iterator[str]:
         """A table of the rows. A temporary one would not do, as each executor has its own connection."""
         table = f"{beside}_work_{uuid.uuid4().hex[:12]}"
-        self.create_table(table, dict(rows.dtypes))
+        self._create(table, dict(rows.dtypes))
         try:
-            self.append(table, rows)
+            self._fill(table, rows, order)
             yield table
         finally:
             self.execute(f"DROP TABLE {table}")
 
+    def _create(self, table: str, types: Mapping[str, str]) -> None:
+        columns = ", ".join(f"{quoted(name)} {self.dialect.types[data_type]}" for name, data_type in types.items())
+        self.execute(f"CREATE TABLE {table} ({columns})")
+
+    def _fill(self, table: str, rows: DataFrame, order: Sequence[str]) -> None:
+        """Put exactly these rows into a table that was just created.
+
+        Each task commits by itself. If its executor is lost just after that, the task runs again and
+        its rows are there twice. A count shows this, and the table is then filled afresh.
+        """
+        expected = rows.count()
+        for _ in range(_FILL_ATTEMPTS):
+            self._insert(table, rows, order)
+            [(_, stored)] = self._query(f"SELECT 'all', {self.dialect.count} FROM {table}")
+            if stored == expected:
+                return
+            self.execute(f"DELETE FROM {table}")
+        raise RuntimeError(f"{table} received {stored} rows instead of {expected}, {_FILL_ATTEMPTS} times in a row.")
+
+    def _insert(self, table: str, rows: DataFrame, order: Sequence[str]) -> None:
+        """Send rows in key order, which keeps index lookups local. NaN and infinity become null."""
+        types = dict(rows.dtypes)
+        parts = [rows.withColumns({name: finite(name) for name in types if types[name] == "double"})]
+        if not self.dialect.binds_null_text:
+            for name in (f.name for f in rows.schema if types[f.name] == "string" and f.nullable):
+                present = [part.where(f"{name} IS NOT NULL") for part in parts]
+                absent = [part.where(f"{name} IS NULL").drop(name) for part in parts]
+                parts = present + [part for part in absent if not part.isEmpty()]
+        options = {**self.properties, "batchsize": _ROWS_PER_ROUND_TRIP}
+        for part in parts:
+            # A shuffle, unlike coalescing, keeps the work that produces the rows on the whole cluster.
+            part = part.repartition(self.connections)
+            (part.sortWithinPartitions(*order) if order else part).write.jdbc(self.url, table, "append", options)
+
     def _ranges(self, table: str, column: str, wanted: str) -> list[str]:
         """Conditions that every row meets exactly one of. The database orders the cuts by its own rules."""
         counts = self._query(
@@ -155,5 +172,28 @@ class Database:
         return jvm.java.sql.DriverManager.getConnection(self.url, properties)
 
 
+def embedded_database(spark: SparkSession) -> Database:
+    """A new in-memory Derby database inside Spark's own process, for trials on one machine.
+
+    It needs no server and opens no port, and so executors in other processes cannot see it.
+    """
+    database = Database(spark, f"jdbc:derby:memory:{uuid.uuid4().hex};create=true", connections=4)
+    # Derby takes these from the JVM when it opens a database. They suit bulk work, and spare a log file.
+    settings = {
+        "derby.storage.pageCacheSize": "40000",
+        "derby.storage.rowLocking": "false",
+        "derby.locks.waitTimeout": "-1",
+        "derby.stream.error.method": "java.io.OutputStream.nullOutputStream",
+    }
+    jvm_settings = spark._jvm.System.getProperties()
+    added = [name for name, value in settings.items() if jvm_settings.putIfAbsent(name, value) is None]
+    try:
+        database.execute("CALL SYSCS_UTIL.SYSCS_SET_DATABASE_PROPERTY('derby.storage.pageSize', '4096')")
+    finally:
+        for name in added:
+            jvm_settings.remove(name)
+    return database
+
+
 def _literal(value: date | str) -> str:
     return "'" + str(value).replace("'", "''") + "'"

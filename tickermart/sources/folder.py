@@ -21,6 +21,11 @@ PRICE_FILES = "*?csv*"
 # Spark's file sources pass over these names in silence, or fail on them.
 _UNSCANNABLE_NAME = re.compile(r"^\.|^_[^=]*$|:|\._COPYING_$")
 
+# Left alone, Spark gives a task 32 files however small they are, and every later step inherits its tiny
+# tasks. These are the work that a task should have, and the bytes that opening a file is worth.
+_BYTES_PER_TASK = 64 * 1024 * 1024
+_BYTES_PER_OPEN = 128 * 1024
+
 # A file stream forgets, and then ignores, files that are older than this compared with its newest.
 _NO_AGE_LIMIT = "100000d"
 
@@ -51,7 +56,8 @@ def scan_lines(
         raise ValueError(f"The file limit must be at least 1, not {limit}.")
     source = Folder(spark, folder)
     entries = source.entries()
-    names = _matching(entries, pattern)[:limit]
+    files = _matching(entries, pattern)[:limit]
+    names = [file.name for file in files]
     if required and not names:
         raise NoPriceFiles(f"No file in {folder} matches {pattern!r}.")
 
@@ -63,10 +69,11 @@ def scan_lines(
         paths = [f"{source.uri}/{name}" for name in names if name not in unscannable]
     reader = spark.read.option("pathGlobFilter", pattern)
     lines = _with_origin(reader.text([escape_glob(path) for path in paths], lineSep="\n"))
-    if not unscannable:
-        return lines
-    aliases = _copy_under_aliases(source, unscannable, Folder(spark, new_location(spark, "aliases")))
-    return lines.union(_with_origin(spark.read.text(aliases, lineSep="\n"), aliased=True))
+    if unscannable:
+        aliases = _copy_under_aliases(source, unscannable, Folder(spark, new_location(spark, "aliases")))
+        lines = lines.union(_with_origin(spark.read.text(aliases, lineSep="\n"), aliased=True))
+    work = sum(file.size + _BYTES_PER_OPEN for file in files)
+    return lines.coalesce(max(spark.sparkContext.defaultParallelism, work // _BYTES_PER_TASK))
 
 
 def stream_lines(
@@ -77,7 +84,7 @@ def stream_lines(
     `alias_folder` must be the same on every run of the stream.
     """
     source = Folder(spark, folder)
-    unscannable = filter(_UNSCANNABLE_NAME.search, _matching(source.entries(), pattern))
+    unscannable = filter(_UNSCANNABLE_NAME.search, (file.name for file in _matching(source.entries(), pattern)))
     aliases = _copy_under_aliases(source, unscannable, Folder(spark, alias_folder))
     options = {"lineSep": "\n", "maxFileAge": _NO_AGE_LIMIT}
     if files_per_batch:
@@ -107,8 +114,8 @@ def read_bars(
     return Pinned(bars.rows.drop("damage"), bars.count, bars.small, bars.metrics)
 
 
-def _matching(entries: Iterable[Entry], pattern: str) -> list[str]:
-    return [entry.name for entry in entries if entry.is_file and fnmatch.fnmatchcase(entry.name, pattern)]
+def _matching(entries: Iterable[Entry], pattern: str) -> list[Entry]:
+    return [entry for entry in entries if entry.is_file and fnmatch.fnmatchcase(entry.name, pattern)]
 
 
 def _with_origin(text: DataFrame, aliased: bool = False) -> DataFrame:
