@@ -11,13 +11,14 @@ from string import Template
 
 def sql_for(query: Callable) -> str | None:
     """The statement for a function of one of the `queries` modules, or None if SQL cannot state its result."""
-    return _load(query.__module__.rpartition(".")[0], query.__name__)
+    return statement(query.__module__.split(".")[1], query.__name__)
 
 
-def _load(package: str, name: str) -> str | None:
-    for home in (package, "tickermart.operators"):
-        file = files(home) / "sql" / f"{name}.sql"
+def statement(package: str, name: str) -> str | None:
+    """A package's statement of that name, with all that it refers to filled in."""
+    for home in (package, "operators"):
+        file = files("tickermart") / home / "sql" / f"{name}.sql"
         if file.is_file():
             template = Template(file.read_text(encoding="utf-8"))
-            return template.substitute({other: _load(package, other) for other in template.get_identifiers()})
+            return template.substitute({other: statement(package, other) for other in template.get_identifiers()})
     return None

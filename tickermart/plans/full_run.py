@@ -29,6 +29,7 @@ def load_and_refresh(
     *,
     since: date = CUTOFF,
     pattern: str = PRICE_FILES,
+    stamp_inserts: bool = False,
     run_id: str | None = None,
     retries: int = RETRIES,
     stop_after_load: bool = False,
@@ -46,10 +47,10 @@ def load_and_refresh(
     run_id = run_id or uuid.uuid4().hex
     log.info("Starting run %s", run_id)
     mark = f"run/{run_id}"
-    marks = {mark: run_time.isoformat()}
-    _run_once(mart, STAGING, mark, retries, lambda: load_folder(mart, folder, run_time, pattern=pattern, marks=marks))
+    options = {"stamp_inserts": stamp_inserts, "marks": {mark: run_time.isoformat()}}
+    _run_once(mart, STAGING, mark, retries, lambda: load_folder(mart, folder, run_time, pattern=pattern, **options))
     if not stop_after_load:
-        _run_once(mart, FACT, mark, retries, lambda: refresh_fact(mart, run_time, since=since, marks=marks))
+        _run_once(mart, FACT, mark, retries, lambda: refresh_fact(mart, run_time, since=since, **options))
 
 
 def _run_once(mart: Mart, layout: Layout, mark: str, retries: int, step: Callable[[], object]) -> None:

@@ -161,6 +161,13 @@ def compact_restated_bars(spark: SparkSession, sf_dir: str) -> DataFrame:
     return upkeep.keep_one_bar_a_day(Sandbox(spark, sf_dir).restore("staging_bars").mart)
 
 
+def repair_fact_volume_keys(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The fact after volumes written like '1200.0' were folded into their integer keys."""
+    mart = Sandbox(spark, sf_dir).restore("weekly_fact").mart
+    upkeep.repair_volume_keys(mart)
+    return mart.read(FACT)
+
+
 def bar_version_history(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every version of each received bar, with the time during which it was current."""
     sandbox = Sandbox(spark, sf_dir)

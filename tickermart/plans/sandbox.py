@@ -40,7 +40,7 @@ class Sandbox:
         self.spark = spark
         self.snapshot = Snapshot(spark, snapshot_folder)
         root = new_location(spark, "sandbox")
-        large = Folder(spark, self.snapshot.location("staging_bars")).size() >= _MONTHLY_FROM_BYTES
+        large = self.snapshot.staging_bytes() >= _MONTHLY_FROM_BYTES
         self.mart = Mart(spark, f"{root}/mart", Grain.MONTH if large else Grain.YEAR)
         self.folder = f"{root}/landing"
 

@@ -1,4 +1,4 @@
-"""Keeping staging tidy, and keeping what merges overwrite."""
+"""Keeping the tables tidy, and keeping what merges overwrite."""
 
 from datetime import datetime
 
@@ -13,7 +13,8 @@ from tickermart.operators.history import bar_versions
 from tickermart.operators.keyed import greatest_per_key
 from tickermart.operators.pinning import checkpoint, pin
 from tickermart.plans.mart import Mart
-from tickermart.schemas import BAR_KEY, FACT, STAGING, STAMP, Layout
+from tickermart.plans.merging import pin_batch, rows_near
+from tickermart.schemas import BAR_KEY, FACT, FACT_KEY, STAGING, STAMP, Layout
 
 ARCHIVE = Layout("archive", STAGING.schema, STAGING.month, STAGING.sort)
 HISTORY = Layout(
@@ -48,6 +49,19 @@ def keep_one_bar_a_day(mart: Mart) -> DataFrame:
     return kept.select(*STAGING.columns, "n_removed")
 
 
+def repair_volume_keys(mart: Mart) -> None:
+    """Rewrite fact volumes such as '1200.0' as '1200', or drop the row if that key exists already.
+
+    Tools that pass volumes through floating point leave such keys, and no refresh ever matches them.
+    """
+    fact = mart.open(FACT)
+    is_faulty = F.col("volume").rlike(r"\A-?[0-9]+\.0\z")
+    repaired = pin_batch(fact.read().where(is_faulty).withColumn("volume", F.substring_index("volume", ".", 1)), FACT)
+    if months := repaired.metrics["months"]:
+        vacant = repaired.rows.join(rows_near(fact, repaired, FACT_KEY), list(FACT_KEY), "left_anti")
+        fact.commit(vacant, in_place=fact.read(months).where(~is_faulty), replacing=months)
+
+
 def record_history(mart: Mart, received: DataFrame) -> None:
     """Rebuild the history table from everything that was ever received."""
     mart.open(HISTORY).overwrite(bar_versions(received))

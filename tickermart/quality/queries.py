@@ -52,6 +52,21 @@ def missing_trading_days(spark: SparkSession, sf_dir: str) -> DataFrame:
     return stored_bars.gaps(Snapshot(spark, sf_dir).staging_bars)
 
 
+def stale_tickers(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The tickers whose rows stopped coming at least five market days ago."""
+    return stored_bars.silent_tickers(Snapshot(spark, sf_dir).staging_bars)
+
+
+def slipped_decimal_closes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The closes with a misplaced decimal point, and what they should be."""
+    return stored_bars.slipped_closes(Snapshot(spark, sf_dir).staging_bars)
+
+
+def ticker_spelling_variants(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The names that are another ticker's but for case or spaces."""
+    return stored_bars.spelling_variants(Snapshot(spark, sf_dir).staging_bars)
+
+
 def frozen_price_runs(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The runs of three or more days with the same close and volume."""
     return stored_bars.frozen_runs(daily_bars(Snapshot(spark, sf_dir).staging_bars))

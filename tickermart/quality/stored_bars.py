@@ -7,6 +7,7 @@ from tickermart.functions.calendar import is_weekday
 from tickermart.functions.keys import none_null
 from tickermart.functions.numbers import finite
 from tickermart.operators.daily import TICKER_DAY, by_date, previous
+from tickermart.operators.keyed import look_up
 from tickermart.schemas import BAR_COLUMNS, PRICES, STAGING
 
 # Each rule with the condition that breaks it. In `f` the prices are null unless finite.
@@ -59,24 +60,44 @@ def broken_rules(bars: DataFrame) -> DataFrame:
     )
 
 
+def slipped_closes(bars: DataFrame) -> DataFrame:
+    """The bars whose close is out of the day's range but falls into it once its decimal point is moved.
+
+    `places` is how far the point must move to the right, and `repaired_close` the close after that.
+    """
+    return (
+        bars.where("close > 0 AND low > 0 AND high >= low AND high + close < double('inf')")
+        .where("close NOT BETWEEN low AND high")
+        .selectExpr(*BAR_COLUMNS, "int(rint((log10(low) + log10(high)) / 2 - log10(close))) AS places")
+        .withColumn("repaired_close", F.expr("round(close * pow(10, places), 8)"))
+        .where("repaired_close BETWEEN low AND high")
+    )
+
+
+def spelling_variants(bars: DataFrame) -> DataFrame:
+    """The names that differ from a more common one only in case or in surrounding spaces.
+
+    The mart keeps them apart, while a database with a forgiving collation would merge them.
+    """
+    names = bars.where("name IS NOT NULL").groupBy("name").agg(F.count("*").alias("n_rows"))
+    names = names.withColumn("folded", F.upper(F.trim("name")))
+    usual = names.groupBy("folded").agg(F.expr("min(struct(-n_rows, name, n_rows)) AS usual"))
+    return (
+        look_up(names, usual, ["folded"], "inner")
+        .where("name <> usual.name")
+        .selectExpr("name", "n_rows", "usual.name AS usual_name", "usual.n_rows AS usual_rows")
+    )
+
+
 def gaps(bars: DataFrame) -> DataFrame:
     """The runs of market days, within a ticker's history, on which it has no row.
 
-    Market days are the weekdays on which any ticker has a row. They are numbered, so a gap is a jump
-    in a ticker's numbers and the missing days are never spelled out.
+    A gap is a jump in the numbers of a ticker's market days, so the missing days are never spelled out.
     """
-    present = bars.where(none_null(TICKER_DAY) & is_weekday()).select(*TICKER_DAY)
-    # One row per calendar day at most, so it fits one window and a broadcast at any volume of data.
-    in_order = Window.orderBy("date")
-    market_days = present.select("date").distinct().select(
-        "date",
-        F.row_number().over(in_order).alias("day_no"),
-        F.lag("date").over(in_order).alias("day_before"),
-        F.lead("date").over(in_order).alias("day_after"),
-    )
+    present = _weekday_rows(bars)
     return (
         present.distinct()
-        .join(F.broadcast(market_days), "date")
+        .join(_market_days(present), "date")
         .select(
             "name",
             previous("day_after").alias("first_missing"),
@@ -87,6 +108,18 @@ def gaps(bars: DataFrame) -> DataFrame:
     )
 
 
+def silent_tickers(bars: DataFrame, min_days: int = 5) -> DataFrame:
+    """The tickers that have had no row for the last few market days or more: delisted, renamed or cut off."""
+    present = _weekday_rows(bars)
+    return (
+        present.groupBy("name")
+        .agg(F.max("date").alias("date"))
+        .join(_market_days(present), "date")
+        .selectExpr("name", "date AS last_date", "bigint(last_day_no - day_no) AS n_days")
+        .where(F.col("n_days") >= min_days)
+    )
+
+
 def frozen_runs(daily: DataFrame, min_days: int = 3) -> DataFrame:
     """The runs of consecutive daily bars in which a ticker repeats the same close and volume."""
     repeats = (F.col("close") == previous("close")) & (F.col("volume") == previous("volume"))
@@ -99,3 +132,22 @@ def frozen_runs(daily: DataFrame, min_days: int = 3) -> DataFrame:
         .where(F.col("n_days") >= min_days)
         .select("name", "first_date", "last_date", "n_days", "close", "volume")
     )
+
+
+def _weekday_rows(bars: DataFrame) -> DataFrame:
+    return bars.where(none_null(TICKER_DAY) & is_weekday()).select(*TICKER_DAY)
+
+
+def _market_days(weekday_rows: DataFrame) -> DataFrame:
+    """The weekdays on which any ticker has a row, numbered and with their neighbours.
+
+    That is one row per calendar day at most, so it fits one window and a broadcast at any volume of data.
+    """
+    in_order = Window.orderBy("date")
+    columns = {
+        "day_no": F.row_number().over(in_order),
+        "last_day_no": F.count("*").over(in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)),
+        "day_before": F.lag("date").over(in_order),
+        "day_after": F.lead("date").over(in_order),
+    }
+    return F.broadcast(weekday_rows.select("date").distinct().withColumns(columns))

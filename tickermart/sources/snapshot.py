@@ -1,10 +1,15 @@
-"""A snapshot: the state of a mart and its pending input, exported as five Parquet tables in one folder."""
+"""A snapshot: the state of a mart and its pending input, exported as five Parquet tables in one folder.
+
+The root of a live mart serves as a snapshot too, of the newest staging and fact, and is only read.
+"""
 
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickermart.schemas import FACT, RECEIVED_SCHEMA, STAGING
+from tickermart.schemas import FACT, RECEIVED_SCHEMA, STAGING, Layout
+from tickermart.sources.filesystem import Folder, escape_glob
+from tickermart.sources.table import StoredTable
 
 FILES_SCHEMA = "file string, modified_at timestamp_ntz, content string"
 
@@ -16,11 +21,11 @@ class Snapshot:
 
     @property
     def staging_bars(self) -> DataFrame:
-        return self._read("staging_bars", STAGING.schema)
+        return self._stored("staging_bars", STAGING)
 
     @property
     def weekly_fact(self) -> DataFrame:
-        return self._read("weekly_fact", FACT.schema)
+        return self._stored("weekly_fact", FACT)
 
     @property
     def bar_batches(self) -> DataFrame:
@@ -37,8 +42,12 @@ class Snapshot:
         """The folder of later deliveries, one row per file."""
         return self._read("arriving_files", FILES_SCHEMA)
 
-    def location(self, table: str) -> str:
-        return f"{self.folder}/{table}.parquet"
+    def staging_bytes(self) -> int:
+        return sum(Folder(self.spark, f"{self.folder}/{name}").size() for name in ("staging_bars.parquet", STAGING.name))
+
+    def _stored(self, table: str, layout: Layout) -> DataFrame:
+        live = StoredTable.open(self.spark, f"{self.folder}/{layout.name}", layout)
+        return live.read() if live.version else self._read(table, layout.schema)
 
     def _read(self, table: str, schema: str) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(self.location(table))
+        return self.spark.read.schema(schema).parquet(escape_glob(f"{self.folder}/{table}.parquet"))

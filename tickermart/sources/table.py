@@ -139,6 +139,26 @@ class StoredTable:
         """Replace every row."""
         return self.commit(rows, replacing=self.months, marks=marks)
 
+    def roll_back(self, version: int) -> "StoredTable":
+        """Commit the rows and marks of an earlier version again. No data is copied."""
+        earlier = self.at_version(version)
+        return self._publish(earlier.writes, earlier.marks)
+
+    def consolidate(self, max_writes: int = 1) -> "StoredTable":
+        """Rewrite the periods that appends have spread over more than this many writes."""
+        months = self.grain.months({period for period, ids in self.writes.items() if len(ids) > max_writes})
+        return self.commit(self.read(months), replacing=months) if months else self
+
+    def superseded_folders(self, keep_versions: int = 1) -> list[str]:
+        """The data folders that only older versions than the last few use, for a retention policy to expire."""
+
+        def folders(versions: range) -> set[str]:
+            writes = (self.at_version(version).writes for version in versions)
+            return {self._folder(id_, period) for each in writes for period, ids in each.items() for id_ in ids}
+
+        oldest_kept = max(self.version + 1 - max(keep_versions, 1), 1)
+        return sorted(folders(range(1, oldest_kept)) - folders(range(oldest_kept, self.version + 1)))
+
     @property
     def _manifests(self) -> Folder:
         return Folder(self.spark, f"{self.location}/versions")
