@@ -33,6 +33,11 @@ class Folder:
         self._fs = path.getFileSystem(self._conf)
         self.uri = self._fs.makeQualified(path).toString()
 
+    @property
+    def encoded_path(self) -> str:
+        """The folder's path as it appears in Spark's `_metadata.file_path`."""
+        return self._path().toUri().getRawPath().rstrip("/")
+
     def _path(self, name: str = ""):
         return self._new_path(f"{self.uri}/{name}")
 

@@ -7,6 +7,7 @@ from collections.abc import Iterable
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from tickermart.errors import DamagedLines, NoPriceFiles
 from tickermart.operators.lines import numbered_lines, parse_bars
@@ -26,9 +27,6 @@ _UNSCANNABLE_NAME = re.compile(r"^\.|^_[^=]*$|:|\._COPYING_$")
 _BYTES_PER_TASK = 64 * 1024 * 1024
 _BYTES_PER_OPEN = 128 * 1024
 
-# A file stream forgets, and then ignores, files that are older than this compared with its newest.
-_NO_AGE_LIMIT = "100000d"
-
 
 def list_files(spark: SparkSession, folder: str, pattern: str = PRICE_FILES) -> DataFrame:
     """The folder's own files, unopened: file, tipo ('1' if a load would read it, else '0') and size_bytes."""
@@ -84,13 +82,26 @@ def stream_lines(
     `alias_folder` must be the same on every run of the stream.
     """
     source = Folder(spark, folder)
-    unscannable = filter(_UNSCANNABLE_NAME.search, (file.name for file in _matching(source.entries(), pattern)))
+    entries = source.entries()
+    unscannable = filter(_UNSCANNABLE_NAME.search, (file.name for file in _matching(entries, pattern)))
     aliases = _copy_under_aliases(source, unscannable, Folder(spark, alias_folder))
-    options = {"lineSep": "\n", "maxFileAge": _NO_AGE_LIMIT}
-    if files_per_batch:
-        options["maxFilesPerTrigger"] = str(files_per_batch)
-    lines = _with_origin(spark.readStream.options(pathGlobFilter=pattern, **options).text(escape_glob(source.uri)))
-    return lines.union(_with_origin(spark.readStream.options(**options).text(aliases), aliased=True))
+    text = file_stream(spark, files_per_batch).text(escape_glob(source.uri), lineSep="\n", pathGlobFilter=pattern)
+    if not all(entry.is_file for entry in entries):
+        own_file = F.concat(F.lit(f"{source.encoded_path}/"), "_metadata.file_name")
+        text = text.where(F.col("_metadata.file_path").endswith(own_file))
+    alias_text = file_stream(spark, files_per_batch).text(aliases, lineSep="\n")
+    return _with_origin(text).union(_with_origin(alias_text, aliased=True))
+
+
+def file_stream(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
+    """A reader for a stream that yields every file of a folder exactly once."""
+    reader = spark.readStream.options(
+        # By default a stream ignores files that are a week older than the newest one it has seen.
+        maxFileAge="100000d",
+        # Without this, Spark 4.1 reads the files of a micro-batch repeatedly if their paths hold a '['.
+        recursiveFileLookup=True,
+    )
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
 
 
 def read_bars(

@@ -32,6 +32,7 @@ from tickermart.schemas import (
     Layout,
 )
 from tickermart.sources.filesystem import escape_glob
+from tickermart.sources.folder import file_stream
 from tickermart.streaming.runs import MicroBatch, drain
 
 BOARD = Layout(
@@ -64,10 +65,7 @@ LATE_AFTER_DAYS = 3
 
 def read_feed(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """The feed as a stream. The functions below take any stream with these columns."""
-    reader = spark.readStream.schema(RECEIVED_SCHEMA)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(escape_glob(folder))
+    return file_stream(spark, files_per_batch).schema(RECEIVED_SCHEMA).parquet(escape_glob(folder))
 
 
 def update_board(mart: Mart, feed: DataFrame) -> None:
