@@ -1,5 +1,6 @@
 """Computing a result once for several uses, and learning its size on the way."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Any
 
@@ -30,6 +31,15 @@ class Pinned:
         """The rows, or a part of them, marked for a broadcast join if small and a shuffle join if not."""
         return (self.rows if part is None else part).hint("broadcast" if self.small else "merge")
 
+    def narrow(self, other: DataFrame, keys: Sequence[str], part: DataFrame | None = None) -> DataFrame:
+        """Drop the rows of `other` whose key is not among these rows, if that takes no shuffle.
+
+        Otherwise all rows stay, and the caller is better off aggregating them before it joins.
+        """
+        if not self.small:
+            return other
+        return other.join(self.as_join_side(part).select(*keys), list(keys), "left_semi")
+
 
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Write the rows to the shared folder and cut their lineage. They survive the loss of executors."""

@@ -45,10 +45,7 @@ def pin_batch(rows: DataFrame, layout: Layout = STAGING) -> Pinned:
 
 def rows_near(table: StoredTable, batch: Pinned, keys: Sequence[str]) -> DataFrame:
     """The stored rows that match the batch, and any others that cannot be ruled out without a shuffle."""
-    stored = table.read(batch.metrics["months"])
-    if not batch.small:
-        return stored
-    return stored.join(batch.as_join_side(batch.rows.select(*keys)), list(keys), "left_semi")
+    return batch.narrow(table.read(batch.metrics["months"]), keys)
 
 
 def merge_into(

@@ -82,11 +82,11 @@ def repeated_keys(received: DataFrame, staging: DataFrame) -> DataFrame:
         .where("n_rows > 1")
     )
     price_sets = (
-        without_nan(received.join(repeated.as_join_side(), load_key, "left_semi"))
+        without_nan(repeated.narrow(received, load_key))
         .groupBy(load_key)
         .agg(F.count_distinct(F.struct(*PRICES)).alias("n_price_sets"))
     )
-    stored = staging.join(repeated.as_join_side(), list(BAR_KEY), "left_semi").groupBy(*BAR_KEY).count()
+    stored = repeated.narrow(staging, BAR_KEY).groupBy(*BAR_KEY).count()
     return (
         repeated.rows.join(price_sets, load_key)
         .join(stored, list(BAR_KEY), "left")

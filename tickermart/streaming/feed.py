@@ -108,8 +108,8 @@ def update_live_means(mart: Mart, feed: DataFrame, since: date = CUTOFF) -> None
         if batch.is_due(log):
             log = log.commit(bars.rows, marks=batch.marks)
         months = bars.metrics["months"]
-        touched = bars.as_join_side(bars.rows.select(year_week().alias("year_week"), "name").distinct())
-        members = look_up(log.read(months).withColumn("year_week", year_week()), touched, group, "left_semi")
+        logged, touched = (rows.withColumn("year_week", year_week()) for rows in (log.read(months), bars.rows))
+        members = bars.narrow(logged, group, touched.select(*group).distinct())
         current = greatest_per_key(members, ("year_week", *BAR_KEY), RECEIPT_ORDER, PRICES)
         fresh = current.groupBy(*group).agg(F.count("*").alias("n_bars"), *mean_prices())
         merged = upsert_unique(means.read(months), fresh, _replacing(LIVE_MEANS, group))
