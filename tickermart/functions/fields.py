@@ -23,9 +23,9 @@ MISSING_TOKENS = ("NA", "N/A", "NaN", "NULL")
 
 # What a value must look like. Spark's casts alone would also take padding, '1e3', '1d' or '2016'.
 _VALUE_PATTERNS = {
-    "date": r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z",
-    "double": r"\A[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z",
-    "bigint": r"\A[+-]?[0-9]+\z",
+    "date": r"^(?!0000)\d{4}-\d\d-\d\d\z",
+    "double": r"^[+-]?+(?:\d++\.?+\d*+|\.\d++)\z",
+    "bigint": r"^[+-]?+\d++\z",
 }
 _QUOTED_FIELD = r'(?<![^,])"([^",]*)"(?![^,])'
 

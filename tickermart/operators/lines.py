@@ -32,13 +32,15 @@ def numbered_lines(scan: DataFrame) -> Iterator[DataFrame]:
     The scan is cached meanwhile, so files are opened once and both passes over it see the same
     blocks. Finish all work on the lines, by pinning the result, before leaving the context.
     """
-    lines = scan.selectExpr(
+    cached = scan.selectExpr(
         *_SOURCE,
         "modified_at",
         "block",
         "monotonically_increasing_id() AS scan_no",
-        r"if(endswith(value, '\r'), left(value, length(value) - 1), value) AS line",
+        # As bytes, which the cache stores as they are. It would try in vain to build a dictionary of texts.
+        r"binary(if(endswith(value, '\r'), left(value, length(value) - 1), value)) AS line",
     ).persist()
+    lines = cached.withColumn("line", F.expr("string(line)"))
     try:
         blocks = pin(_describe_blocks(lines))
         yield (
@@ -50,7 +52,7 @@ def numbered_lines(scan: DataFrame) -> Iterator[DataFrame]:
             )
         )
     finally:
-        lines.unpersist()
+        cached.unpersist()
 
 
 def _describe_blocks(lines: DataFrame) -> DataFrame:
