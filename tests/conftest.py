@@ -84,7 +84,7 @@ def configure(spark) -> Iterator[Callable[[dict[str, str]], None]]:
 @pytest.fixture
 def nothing_is_small(configure) -> None:
     """Makes every size check fail, so that jobs take the paths meant for large data."""
-    configure({BROADCAST_SETTING: "-1", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    configure({BROADCAST_SETTING: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"})
 
 
 @pytest.fixture(params=["small", "large"])

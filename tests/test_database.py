@@ -1,6 +1,7 @@
 """The database jobs, on a Derby database embedded in the test's own process."""
 
 from collections import Counter
+from collections.abc import Iterator
 from dataclasses import replace
 from datetime import date
 from unittest.mock import patch
@@ -12,13 +13,15 @@ from tickermart.errors import AmbiguousMatch
 from tickermart.operators.merge import STAGING_RULE
 from tickermart.plans.database import DatabaseMart
 from tickermart.schemas import STAGING
-from tickermart.sources.database import Database, embedded_database
+from tickermart.sources.database import Database
 from tickermart.sources.dialects import DIALECTS, dialect_of
+from tickermart.sources.embedded import embedded_database
 
 
 @pytest.fixture
-def database_mart(spark) -> DatabaseMart:
-    return DatabaseMart(embedded_database(spark))
+def database_mart(spark) -> Iterator[DatabaseMart]:
+    with embedded_database(spark) as database:
+        yield DatabaseMart(database)
 
 
 def table_names(database: Database) -> set[str]:

@@ -15,7 +15,7 @@ from tickermart.schemas import BAR_COLUMNS, PRICES
 TRAITS = {
     "body": ("ln(close) - ln(open)", 0.002),
     "range": ("ln(high) - ln(low)", 0.002),
-    "volume": ("log1p(volume)", 0.2),
+    "volume": ("ln(volume)", 0.2),
 }
 
 # A ticker's figures are blended with the market's as if it had this many further bars, all average.
@@ -25,6 +25,7 @@ _PRIOR_BARS = 10
 _FAULTS = {
     "null_key": ("date IS NULL OR volume IS NULL OR name IS NULL", 8.0),
     "missing_price": ("open + high + low + close IS NULL", 6.0),
+    "no_trades": ("volume = 0", 4.0),
     "impossible_value": ("least(open, high, low, close) <= 0 OR volume < 0", 12.0),
     "outside_range": ("least(open, close, high) < low OR greatest(open, close) > high", 8.0),
 }

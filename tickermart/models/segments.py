@@ -1,5 +1,7 @@
 """Segments of tickers that are alike in volatility, traded volume and price level."""
 
+from functools import partial
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -7,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tickermart.operators.daily import with_returns
 from tickermart.operators.pinning import pin
+from tickermart.session import side_by_side
 
 TRAITS = ("volatility", "log_volume", "log_close")
 
@@ -14,8 +17,11 @@ TRAITS = ("volatility", "log_volume", "log_close")
 _ROUNDING = 1e-12
 
 
-def assign_segments(daily: DataFrame, segments: int = 5, min_returns: int = 20, seed: int = 0) -> DataFrame:
-    """Each ticker's traits and its segment, from k-means on the traits scaled to unit variance."""
+def assign_segments(daily: DataFrame, segments: int = 5, min_returns: int = 20, tries: int = 3) -> DataFrame:
+    """Each ticker's traits and its segment, from k-means on the traits scaled to unit variance.
+
+    One start can end in a poor local optimum, so the tightest of several `tries` is kept.
+    """
     tickers = pin(
         with_returns(daily)
         .groupBy("name")
@@ -33,5 +39,6 @@ def assign_segments(daily: DataFrame, segments: int = 5, min_returns: int = 20,
     if not scaled:
         return tickers.rows.withColumn("segment", F.lit(0))
     points = tickers.rows.withColumn("features", array_to_vector(F.array(*scaled)))
-    model = KMeans(k=segments, predictionCol="segment", maxIter=100, tol=0.02, seed=seed).fit(points)
-    return model.transform(points).drop("features")
+    starts = (KMeans(k=segments, predictionCol="segment", maxIter=100, tol=0.02, seed=seed) for seed in range(tries))
+    models = side_by_side(daily.sparkSession, (partial(start.fit, points) for start in starts))
+    return min(models, key=lambda model: model.summary.trainingCost).transform(points).drop("features")

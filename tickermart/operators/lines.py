@@ -21,6 +21,10 @@ from tickermart.schemas import BAR_COLUMNS, BAR_KEY, DELIVERY_ORDER, PRICES
 
 _SOURCE = ["source", "aliased"]
 
+# Broadcasting the blocks saves a shuffle of every line, so they may take this many times the usual limit.
+# By default that is enough for about 1.5 million files or blocks.
+_MAX_BLOCKS_WEIGHT = 16
+
 
 @contextmanager
 def numbered_lines(scan: DataFrame) -> Iterator[DataFrame]:
@@ -45,7 +49,7 @@ def numbered_lines(scan: DataFrame) -> Iterator[DataFrame]:
         blocks = pin(_describe_blocks(lines))
         yield (
             lines.where("line <> ''")
-            .join(blocks.as_join_side(), [*_SOURCE, "block"])
+            .join(blocks.as_join_side(max_weight=_MAX_BLOCKS_WEIGHT), [*_SOURCE, "block"])
             .withColumn("line_no", F.expr("scan_no + shift"))
             .selectExpr(
                 "file", "modified_at", "line_no", "line", "line_no = header_no AS is_header", "header", "places"

@@ -1,5 +1,6 @@
 """Computing a result once for several uses, and learning its size on the way."""
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Any
@@ -10,6 +11,7 @@ from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, Struc
 
 from tickermart.sources.scratch import shared_folder
 
+# The most bytes that may be broadcast; 0 turns broadcasts of pinned rows off.
 BROADCAST_SETTING = "spark.tickermart.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 32 * 1024 * 1024
 
@@ -19,17 +21,22 @@ class Pinned:
     """Rows held in a reliable checkpoint, with what was measured while they were written.
 
     Attributes:
-        small: Whether the measured size allows sending the rows to every executor.
+        weight: Their size in memory as a multiple of the broadcast limit.
     """
 
     rows: DataFrame
     count: int
-    small: bool
+    weight: float
     metrics: dict[str, Any]
 
-    def as_join_side(self, part: DataFrame | None = None) -> DataFrame:
+    @property
+    def small(self) -> bool:
+        """Whether the rows may be sent to every executor."""
+        return self.weight <= 1
+
+    def as_join_side(self, part: DataFrame | None = None, max_weight: float = 1) -> DataFrame:
         """The rows, or a part of them, marked for a broadcast join if small and a shuffle join if not."""
-        return (self.rows if part is None else part).hint("broadcast" if self.small else "merge")
+        return (self.rows if part is None else part).hint("broadcast" if self.weight <= max_weight else "merge")
 
     def narrow(self, other: DataFrame, keys: Sequence[str], part: DataFrame | None = None) -> DataFrame:
         """Drop the rows of `other` whose key is not among these rows, if that takes no shuffle.
@@ -60,7 +67,8 @@ def pin(rows: DataFrame, **metrics: Column) -> Pinned:
     pinned = checkpoint(observed)
     measured = observation.get
     limit = int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-    return Pinned(pinned, measured.pop("_count"), measured.pop("_bytes") <= limit, measured)
+    count, size = measured.pop("_count"), measured.pop("_bytes")
+    return Pinned(pinned, count, size / limit if limit > 0 else math.inf, measured)
 
 
 def _bytes_of(value: str, data_type: DataType) -> str:

@@ -7,10 +7,11 @@ the table that the job leaves behind. A refusal is logged, and the unchanged tab
 from pyspark.sql import DataFrame, SparkSession
 
 from tickermart.operators.history import prices_as_of_loads
+from tickermart.operators.pinning import checkpoint
 from tickermart.operators.weekly_means import means_by_ticker, means_by_volume, with_calendar
 from tickermart.plans import corrections, load, refresh, upkeep
 from tickermart.plans.full_run import load_and_refresh
-from tickermart.plans.sandbox import RUN_TIME, Sandbox, refusal_logged, side_by_side
+from tickermart.plans.sandbox import RUN_TIME, Sandbox, refusal_logged
 from tickermart.schemas import BAR_SCHEMA, FACT, STAGING
 from tickermart.sources.database import Database
 from tickermart.sources.folder import list_files, read_bars
@@ -183,19 +184,14 @@ def prices_as_known_at_each_load(spark: SparkSession, sf_dir: str) -> DataFrame:
 def database_load_staging(spark: SparkSession, sf_dir: str, database: Database | None = None) -> DataFrame:
     """Staging in a SQL database after an upsert of the landing folder."""
     sandbox = Sandbox(spark, sf_dir).restore("landing_files")
-    mart = sandbox.database_mart(database)
-    mart.create_staging(sandbox.snapshot.staging_bars)
-    with refusal_logged():
-        mart.load_folder(sandbox.folder, RUN_TIME)
-    return mart.read_staging()
+    with sandbox.database_mart(database) as mart:
+        with refusal_logged():
+            mart.load_folder(sandbox.folder, RUN_TIME)
+        return checkpoint(mart.read_staging())
 
 
 def database_refresh_fact(spark: SparkSession, sf_dir: str, database: Database | None = None) -> DataFrame:
     """The fact in a SQL database after a refresh from that database's staging."""
-    sandbox = Sandbox(spark, sf_dir)
-    mart, snapshot = sandbox.database_mart(database), sandbox.snapshot
-    side_by_side(
-        spark, lambda: mart.create_staging(snapshot.staging_bars), lambda: mart.create_fact(snapshot.weekly_fact)
-    )
-    mart.refresh_fact(RUN_TIME)
-    return mart.read_fact()
+    with Sandbox(spark, sf_dir).database_mart(database, with_fact=True) as mart:
+        mart.refresh_fact(RUN_TIME)
+        return checkpoint(mart.read_fact())

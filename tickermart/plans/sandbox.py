@@ -3,20 +3,20 @@
 import logging
 import os
 import uuid
-from collections.abc import Callable, Iterator
-from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
 from datetime import datetime, timedelta
 from pathlib import Path
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from tickermart.errors import Refusal
 from tickermart.plans.database import DatabaseMart
 from tickermart.plans.mart import Mart
 from tickermart.schemas import FACT, STAGING
-from tickermart.sources.database import Database, embedded_database
+from tickermart.session import side_by_side
+from tickermart.sources.database import Database
+from tickermart.sources.embedded import embedded_database
 from tickermart.sources.filesystem import Folder
 from tickermart.sources.scratch import new_location
 from tickermart.sources.snapshot import Snapshot
@@ -53,7 +53,7 @@ class Sandbox:
             "landing_files": lambda: self.deliver_files(snapshot.landing_files),
             "arriving_files": lambda: self.deliver_files(snapshot.arriving_files),
         }
-        side_by_side(self.spark, *(steps[table] for table in tables))
+        side_by_side(self.spark, (steps[table] for table in tables))
         return self
 
     def deliver_files(self, files: DataFrame) -> None:
@@ -81,25 +81,25 @@ class Sandbox:
             for name, age in files.select("file", "age").toLocalIterator():
                 folder.set_modification_time(name, age // timedelta(milliseconds=1))
 
-    def database_mart(self, database: Database | None = None) -> DatabaseMart:
-        """Names for two new tables in a database.
+    @contextmanager
+    def database_mart(self, database: Database | None = None, with_fact: bool = False) -> Iterator[DatabaseMart]:
+        """The snapshot's staging, and its fact if wanted, in new tables that are dropped on leaving the context.
 
-        That is the one given, else the one that the setting `spark.tickermart.jdbcUrl` names, else a
-        Derby database embedded in this process, which executors in other processes cannot see.
+        They are in the given database, else in the one that the setting `spark.tickermart.jdbcUrl` names,
+        else in one embedded in this process, which serves a single machine only.
         """
-        if database is None:
-            url = self.spark.conf.get(DATABASE_SETTING, None)
-            database = Database(self.spark, url) if url else embedded_database(self.spark)
-        suffix = uuid.uuid4().hex[:12]
-        return DatabaseMart(database, f"staging_{suffix}", f"fact_{suffix}")
-
-
-def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> None:
-    """Run independent Spark actions at the same time, in the caller's job group."""
-    in_job_group = inheritable_thread_target(spark)
-    with ThreadPoolExecutor(len(steps)) as pool:
-        for running in [pool.submit(in_job_group(step)) for step in steps]:
-            running.result()
+        with ExitStack() as cleanup:
+            if database is None:
+                url = self.spark.conf.get(DATABASE_SETTING, None)
+                database = Database(self.spark, url) if url else cleanup.enter_context(embedded_database(self.spark))
+            suffix = uuid.uuid4().hex[:12]
+            mart = DatabaseMart(database, f"staging_{suffix}", f"fact_{suffix}")
+            mart.create_staging(self.snapshot.staging_bars)
+            cleanup.callback(database.execute, f"DROP TABLE {mart.staging_table}")
+            if with_fact:
+                mart.create_fact(self.snapshot.weekly_fact)
+                cleanup.callback(database.execute, f"DROP TABLE {mart.fact_table}")
+            yield mart
 
 
 @contextmanager

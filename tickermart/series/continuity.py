@@ -60,25 +60,17 @@ def with_split_ratio(daily: DataFrame) -> DataFrame:
     A crash differs in that the day opens near the old close. A wrong close differs in that one of the
     levels lasts only a day, which is also why a jump at either end of a history is not trusted.
     """
-    closes = {f"close_{name}": F.lead("close", step).over(by_date()) for name, step in _NEIGHBOURS.items()}
-
-    def near(first: str, second: str, tolerance: float) -> str:
-        return f"abs(ln({first} / {second})) <= {tolerance}"
-
-    is_split = " AND ".join(
-        [
-            "multiple > 1",
-            near("jump", "ratio", _OVERNIGHT_TOLERANCE),
-            near("close_before", "(close * ratio)", _DAY_TOLERANCE),
-            near("close_two_before", "close_before", _DAY_TOLERANCE),
-            near("close", "close_after", _DAY_TOLERANCE),
-        ]
-    )
+    levels = {name: F.ln(F.lead("close", step).over(by_date())) for name, step in _NEIGHBOURS.items()}
+    is_split = f"""multiple > 1
+        AND abs(jump - ln(ratio)) <= {_OVERNIGHT_TOLERANCE}
+        AND abs(before - ln(close) - ln(ratio)) <= {_DAY_TOLERANCE}
+        AND abs(two_before - before) <= {_DAY_TOLERANCE}
+        AND abs(ln(close) - after) <= {_DAY_TOLERANCE}"""
     return (
-        daily.withColumns(closes)
-        .withColumn("jump", F.expr(f"close_before / if(open > 0 AND {near('open', 'close', 1)}, open, close)"))
-        .withColumn("size", F.expr("greatest(jump, 1 / jump)"))
-        .withColumn("multiple", F.expr("if(size BETWEEN 1.25 AND 1.75, 1.5D, rint(size))"))
-        .withColumn("ratio", F.expr("if(jump > 1, multiple, 1 / multiple)"))
+        daily.withColumns(levels)
+        # The close stands in for an open that is missing or absurd.
+        .withColumn("jump", F.expr("before - ln(if(abs(ln(open) - ln(close)) < 1, open, close))"))
+        .withColumn("multiple", F.expr("if(exp(abs(jump)) BETWEEN 1.25 AND 1.75, 1.5D, rint(exp(abs(jump))))"))
+        .withColumn("ratio", F.expr("if(jump > 0, multiple, 1 / multiple)"))
         .selectExpr(*daily.columns, f"if({is_split}, ratio, NULL) AS split_ratio")
     )

@@ -1,5 +1,9 @@
-"""The Spark session that the command line uses. Every job also runs on a session of your own."""
+"""Setting up and sharing a Spark session. Every job also runs on a session of your own."""
 
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 SETTINGS = {
@@ -18,3 +22,11 @@ SETTINGS = {
 def session_builder(name: str = "tickermart") -> SparkSession.Builder:
     """A builder with the recommended settings. Master, memory and partitions are left to the caller."""
     return SparkSession.builder.appName(name).config(map=SETTINGS)
+
+
+def side_by_side(spark: SparkSession, actions: Iterable[Callable[[], object]]) -> list:
+    """Run independent Spark actions at the same time, in the caller's job group, and return their results."""
+    with ThreadPoolExecutor() as pool:
+        # Wrapping each action anew gives every thread its own copy of the caller's local properties.
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        return [action.result() for action in running]

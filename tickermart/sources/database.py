@@ -56,9 +56,13 @@ class Database:
     def create_table(self, table: str, layout: Layout, key: Sequence[str], rows: DataFrame | None = None) -> None:
         """Create a table, fill it with the given rows and then, which is the faster order, index its key."""
         self._create(table, layout.types)
-        if rows is not None:
-            self._fill(table, rows, key)
-        self.execute(f"CREATE INDEX {table.rpartition('.')[2]}_key ON {table} ({', '.join(map(quoted, key))})")
+        try:
+            if rows is not None:
+                self._fill(table, rows, key)
+            self.execute(f"CREATE INDEX {table.rpartition('.')[2]}_key ON {table} ({', '.join(map(quoted, key))})")
+        except BaseException:
+            self.execute(f"DROP TABLE {table}")
+            raise
 
     def read(self, table: str, layout: Layout, split_by: str, at_least: date | str | None = None) -> DataFrame:
         """The table's rows, fetched in parallel as ranges of `split_by` that hold similar numbers of rows.
@@ -172,28 +176,5 @@ class Database:
         return jvm.java.sql.DriverManager.getConnection(self.url, properties)
 
 
-def embedded_database(spark: SparkSession) -> Database:
-    """A new in-memory Derby database inside Spark's own process, for trials on one machine.
-
-    It needs no server and opens no port, and so executors in other processes cannot see it.
-    """
-    database = Database(spark, f"jdbc:derby:memory:{uuid.uuid4().hex};create=true", connections=4)
-    # Derby takes these from the JVM when it opens a database. They suit bulk work, and spare a log file.
-    settings = {
-        "derby.storage.pageCacheSize": "40000",
-        "derby.storage.rowLocking": "false",
-        "derby.locks.waitTimeout": "-1",
-        "derby.stream.error.method": "java.io.OutputStream.nullOutputStream",
-    }
-    jvm_settings = spark._jvm.System.getProperties()
-    added = [name for name, value in settings.items() if jvm_settings.putIfAbsent(name, value) is None]
-    try:
-        database.execute("CALL SYSCS_UTIL.SYSCS_SET_DATABASE_PROPERTY('derby.storage.pageSize', '4096')")
-    finally:
-        for name in added:
-            jvm_settings.remove(name)
-    return database
-
-
 def _literal(value: date | str) -> str:
     return "'" + str(value).replace("'", "''") + "'"

@@ -3,6 +3,7 @@
 import fnmatch
 import re
 from collections.abc import Iterable
+from dataclasses import replace
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -25,7 +26,7 @@ _UNSCANNABLE_NAME = re.compile(r"^\.|^_[^=]*$|:|\._COPYING_$")
 # Left alone, Spark gives a task 32 files however small they are, and every later step inherits its tiny
 # tasks. These are the work that a task should have, and the bytes that opening a file is worth.
 _BYTES_PER_TASK = 64 * 1024 * 1024
-_BYTES_PER_OPEN = 128 * 1024
+BYTES_PER_OPEN = 128 * 1024
 
 
 def list_files(spark: SparkSession, folder: str, pattern: str = PRICE_FILES) -> DataFrame:
@@ -70,7 +71,7 @@ def scan_lines(
     if unscannable:
         aliases = _copy_under_aliases(source, unscannable, Folder(spark, new_location(spark, "aliases")))
         lines = lines.union(_with_origin(spark.read.text(aliases, lineSep="\n"), aliased=True))
-    work = sum(file.size + _BYTES_PER_OPEN for file in files)
+    work = sum(file.size + BYTES_PER_OPEN for file in files)
     return lines.coalesce(max(spark.sparkContext.defaultParallelism, work // _BYTES_PER_TASK))
 
 
@@ -122,7 +123,7 @@ def read_bars(
     if n_damaged := bars.metrics["n_damaged"]:
         file, line_no, line = bars.rows.agg(F.min("damage")).first()[0]
         raise DamagedLines(f"{n_damaged} damaged line(s) in {folder}; the first is line {line_no} of {file}: {line!r}")
-    return Pinned(bars.rows.drop("damage"), bars.count, bars.small, bars.metrics)
+    return replace(bars, rows=bars.rows.drop("damage"))
 
 
 def _matching(entries: Iterable[Entry], pattern: str) -> list[Entry]:
