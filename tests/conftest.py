@@ -1,5 +1,6 @@
 import os
 from collections.abc import Callable, Iterator
+from contextlib import ExitStack
 from pathlib import Path
 
 import pytest
@@ -8,7 +9,7 @@ from pyspark.sql import SparkSession
 from tests.odd_rows import write_with_odd_rows
 from tickermart.operators.pinning import BROADCAST_SETTING
 from tickermart.plans.mart import Mart
-from tickermart.session import session_builder
+from tickermart.session import overriding, session_builder
 
 pytest.register_assert_rewrite("tests.comparing")
 
@@ -47,7 +48,7 @@ def odd_snapshot(data_dir, tmp_path_factory) -> str:
 
 @pytest.fixture(scope="session")
 def sample_snapshot(data_dir) -> str:
-    """A snapshot with enough tickers to judge models and searches by."""
+    """A snapshot with enough tickers to score models and searches on."""
     return str(data_dir / "sf0.01")
 
 
@@ -66,19 +67,8 @@ def landing(tmp_path) -> Path:
 @pytest.fixture
 def configure(spark) -> Iterator[Callable[[dict[str, str]], None]]:
     """Changes session settings until the end of the test."""
-    before = {}
-
-    def apply(settings):
-        for name, value in settings.items():
-            before.setdefault(name, spark.conf.get(name, None))
-            spark.conf.set(name, value)
-
-    yield apply
-    for name, value in before.items():
-        if value is None:
-            spark.conf.unset(name)
-        else:
-            spark.conf.set(name, value)
+    with ExitStack() as changes:
+        yield lambda settings: changes.enter_context(overriding(spark, settings))
 
 
 @pytest.fixture

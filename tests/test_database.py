@@ -70,7 +70,8 @@ def test_reads_are_split_evenly_and_filtered_by_the_database(spark, database_mar
     rows = staging_rows(spark, [*series([1.0] * 40, start=date(2012, 12, 22)), bar(date=None)])
     database_mart.create_staging(rows)
     assert rows_of(database_mart.read_staging()) == rows_of(rows)
-    assert sorted(rows_of(database_mart.read_staging().selectExpr("spark_partition_id() p")).values()) == [10, 10, 10, 11]
+    partitions = rows_of(database_mart.read_staging().selectExpr("spark_partition_id() AS partition"))
+    assert sorted(partitions.values()) == [10, 10, 10, 11]
     assert database_mart.read_staging(since=date(2013, 1, 1)).count() == 30
 
 

@@ -85,10 +85,8 @@ def test_lenient_load_accounts_for_every_line_and_can_be_repeated(spark, mart, l
 
 
 def test_backlog_goes_on_where_it_stopped(spark, mart):
-    received = received_rows(
-        spark,
-        [bar(1.0), bar(1.0, volume=None), bar(2.0, batch_no=2), bar(2.0, batch_no=2), bar(3.0, batch_no=3, received_at=NOW)],
-    )
+    first, second = [bar(1.0), bar(1.0, volume=None)], [bar(2.0, batch_no=2)] * 2
+    received = received_rows(spark, [*first, *second, bar(3.0, batch_no=3, received_at=NOW)])
     with failing_commits(STAGING, successes=2), pytest.raises(SimulatedFailure):
         corrections.merge_backlog(mart, received)
     assert corrections.merge_backlog(mart, received) == {1: "applied", 2: "refused", 3: "applied"}

@@ -14,7 +14,7 @@ from tickermart.operators.merge import STAGING_RULE, find_matches, update_matche
 from tickermart.operators.pinning import BROADCAST_SETTING, pin
 from tickermart.plans.merging import merge_into, pin_batch
 from tickermart.schemas import BAR_KEY, PRICES, STAGING
-from tickermart.sources.scratch import shared_folder
+from tickermart.scratch import shared_folder
 from tickermart.sources.table import StoredTable
 
 

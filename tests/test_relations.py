@@ -68,11 +68,12 @@ def test_groups_of_chains_stars_and_cycles(spark, either_size):
     assert rows_of(found.rows) == Counter((name, min(group)) for name, group in groups_of(links).items())
 
 
-def test_comoving_groups_are_exact_across_tiles_and_buckets(vectors, returns, similar):
+@pytest.mark.parametrize("certain_up_to", [1000, 0], ids=["by opening days", "by hashing"])
+def test_comoving_groups_are_exact_across_tiles_and_buckets(vectors, returns, similar, certain_up_to):
     groups = {name: {name} for name in returns} | groups_of(similar)
     assert 6 < len({min(group) for group in groups.values()}) < len(returns)
     expected = Counter((name, min(group), len(group)) for name, group in groups.items())
-    assert rows_of(comoving_groups(vectors, tile_size=4)) == expected
+    assert rows_of(comoving_groups(vectors, certain_up_to=certain_up_to, tile_size=4)) == expected
 
 
 def test_hashing_finds_true_pairs_once_and_misses_few(vectors, similar):
@@ -100,7 +101,7 @@ def test_factor_is_the_leading_singular_vector(vectors, returns, block_numbers):
 
 def test_renames_are_found_among_bars_that_many_names_hold(spark):
     chance = random.Random(4)
-    held = {f"N{n:02}": {(day, chance.randrange(6)) for day in range(8) for _ in range(1 + (day == 0))} for n in range(50)}
+    held = {f"N{n:02}": {(day, chance.randrange(6)) for day in (0, *range(8))} for n in range(50)}
     held |= {f"COPY{n:02}": {(day, 99) for day in range(5)} | {(10 + n % 7, n)} for n in range(30)}
     bars = [bar(1.0 + price, name=name, date=MONDAY + timedelta(day)) for name in held for day, price in held[name]]
     bars += bars[:20] + [row for name in ("X", "Y") for row in series([1.0] * 6, name, volume=0)]

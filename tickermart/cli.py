@@ -17,10 +17,14 @@ from tickermart.plans import corrections, load, refresh, upkeep
 from tickermart.plans.database import DatabaseMart
 from tickermart.plans.full_run import load_and_refresh
 from tickermart.plans.mart import Mart
+from tickermart.quality.deliveries import audit_files, infer_schemas
+from tickermart.quality.reconciliation import compare_folder
+from tickermart.reports.dashboard import DASHBOARD, dashboard_panels
+from tickermart.reports.fact import ROLLUP, rollup
 from tickermart.schemas import CUTOFF, FACT, RECEIVED_SCHEMA, STAGING
 from tickermart.session import session_builder
 from tickermart.sources.database import Database
-from tickermart.sources.folder import PRICE_FILES
+from tickermart.sources.folder import PRICE_FILES, list_files
 from tickermart.sources.table import Grain
 from tickermart.streaming import feed
 from tickermart.streaming.ingest import ingest_new_files
@@ -55,6 +59,7 @@ ARGUMENTS = {
     "last_month": {"type": int, "help": "as yyyyMM"},
     "policy": {"choices": MERGE_POLICIES},
     "stream": {"choices": STREAMS},
+    "check": {"choices": ("files", "schemas", "lines", "tickers")},
     "url": {"help": f"a JDBC URL; the login comes from {' and '.join(LOGIN_VARIABLES.values())}"},
     "name": {"help": "one of the names that `queries` lists"},
     "snapshot": {"help": "a snapshot's folder or a mart's root folder; it is only read"},
@@ -125,6 +130,13 @@ def _database_mart(args: argparse.Namespace) -> DatabaseMart:
     return DatabaseMart(Database(_spark(), args.url, login), args.staging_table, args.fact_table)
 
 
+def _put_out(result: DataFrame, args: argparse.Namespace) -> None:
+    if args.output:
+        result.write.parquet(args.output)
+    else:
+        result.show(truncate=False)
+
+
 @command("init", "mart", "--grain")
 def _init(args):
     """Create an empty mart."""
@@ -190,6 +202,40 @@ def _merge(args):
     MERGE_POLICIES[args.policy](_mart(args), _received(args), args.run_time)
 
 
+@command("publish-changes", "mart", "received", "--run-time", "--run-id")
+def _publish_changes(args):
+    """Upsert all received bars into staging, and add what changed to the change feed."""
+    run_id = args.run_id or args.run_time.isoformat()
+    corrections.merge_and_publish_changes(_mart(args), _received(args), args.run_time, run_id)
+
+
+@command("history", "mart", "received")
+def _history(args):
+    """Rebuild the table of every version of every received bar."""
+    upkeep.record_history(_mart(args), _received(args))
+
+
+@command("reports", "mart")
+def _reports(args):
+    """Rebuild the rollup and the dashboard's tables from the fact."""
+    mart = _mart(args)
+    fact = mart.read(FACT)
+    mart.open(ROLLUP).overwrite(rollup(fact))
+    mart.open(DASHBOARD).overwrite(dashboard_panels(fact))
+
+
+@command("inspect", "check", "mart", "folder", "--pattern", "--output")
+def _inspect(args):
+    """Check a folder without loading it."""
+    checks = {
+        "files": lambda: list_files(_spark(), args.folder, args.pattern),
+        "schemas": lambda: infer_schemas(_spark(), args.folder, args.pattern),
+        "lines": lambda: audit_files(args.folder, _mart(args).read(STAGING), args.pattern),
+        "tickers": lambda: compare_folder(args.folder, _mart(args).read(STAGING), args.pattern),
+    }
+    _put_out(checks[args.check](), args)
+
+
 @command("stream", "stream", "mart", "received", "--files-per-batch")
 def _stream(args):
     """Update a table from the bars received since its last update."""
@@ -260,8 +306,4 @@ def _query(args):
     queries = all_queries()
     if args.name not in queries:
         raise SystemExit(f"There is no query {args.name!r}; see `tickermart queries`.")
-    result = queries[args.name](_spark(), args.snapshot)
-    if args.output:
-        result.write.parquet(args.output)
-    else:
-        result.show(truncate=False)
+    _put_out(queries[args.name](_spark(), args.snapshot), args)

@@ -36,7 +36,7 @@ def rank_unusual_bars(received: DataFrame, staging: DataFrame) -> DataFrame:
 
     The score is a distance in standard deviations, over the row's traits (see `TRAITS`), the distance
     of its close from the nearest stored one (`price_level`) and any plain faults. An ordinary bar scores
-    about 2. A new ticker is compared with the market.
+    below 3. A new ticker is compared with the market.
     """
     norms = _learn_norms(staging)
     rows = look_up(received, _nearest_closes(received, staging), TICKER_DAY).join(norms.as_join_side(), "name", "left")
@@ -75,7 +75,8 @@ def _learn_norms(staging: DataFrame) -> Pinned:
     )
     moments = {f"{trait}_mean": value for trait, (value, _) in TRAITS.items()}
     moments |= {f"{trait}_square": f"pow({value}, 2)" for trait, (value, _) in TRAITS.items()}
-    norms = sound.groupBy("name").agg(F.expr("count(*) AS n"), *(F.expr(f"avg({e}) AS {m}") for m, e in moments.items()))
+    averages = (F.expr(f"avg({value}) AS {moment}") for moment, value in moments.items())
+    norms = sound.groupBy("name").agg(F.expr("count(*) AS n"), *averages)
     return pin(norms, **{moment: F.avg(moment) for moment in moments})
 
 

@@ -110,7 +110,10 @@ def prices_as_of_loads(received: DataFrame) -> DataFrame:
 
 
 def _closing_times(received: DataFrame) -> DataFrame:
-    """One row per load. `step` numbers the distinct closing times; a step covers (`after`, `known_at`]."""
+    """One row per load. `step` numbers the distinct closing times; a step covers (`after`, `known_at`].
+
+    The windows order these summary rows only, never the bars.
+    """
     in_order = "OVER (ORDER BY known_at, batch_no)"
     return (
         received.groupBy("batch_no")

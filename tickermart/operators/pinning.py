@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
-from tickermart.sources.scratch import shared_folder
+from tickermart.scratch import shared_folder
 
 # The most bytes that may be broadcast; 0 turns broadcasts of pinned rows off.
 BROADCAST_SETTING = "spark.tickermart.broadcastBytes"

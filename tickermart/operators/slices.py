@@ -23,6 +23,7 @@ def in_slices(rows: DataFrame, order: Sequence[str | Column]) -> DataFrame:
 def with_rank(rows: DataFrame, order: Sequence[str | Column], name: str) -> DataFrame:
     """Number all rows from 1 along an order without ties."""
     sliced = checkpoint(in_slices(rows, order))
+    # This window and the broadcast see one row per slice.
     earlier = F.sum("count").over(Window.orderBy("slice")) - F.col("count")
     offsets = sliced.groupBy("slice").count().select("slice", earlier.alias("_earlier"))
     rank = F.col("_earlier") + F.row_number().over(Window.partitionBy("slice").orderBy(*order))

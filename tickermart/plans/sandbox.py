@@ -14,11 +14,11 @@ from tickermart.errors import Refusal
 from tickermart.plans.database import DatabaseMart
 from tickermart.plans.mart import Mart
 from tickermart.schemas import FACT, STAGING
+from tickermart.scratch import new_location
 from tickermart.session import side_by_side
 from tickermart.sources.database import Database
 from tickermart.sources.embedded import embedded_database
 from tickermart.sources.filesystem import Folder
-from tickermart.sources.scratch import new_location
 from tickermart.sources.snapshot import Snapshot
 from tickermart.sources.table import Grain
 

@@ -62,6 +62,7 @@ def heavy_tickers(bars: DataFrame, min_share: float = 0.01) -> DataFrame:
     """
     rows = bars.where(none_null(TICKER_DAY)).select(F.year("date").alias("year"), "name")
     counts = rows.groupBy("year", "name").agg(F.count("*").alias("n_rows"))
+    # One row per calendar year.
     years = counts.groupBy("year").agg(F.sum("n_rows").alias("year_rows"))
     return (
         counts.join(F.broadcast(years), "year")

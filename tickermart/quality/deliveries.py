@@ -12,6 +12,8 @@ from tickermart.operators.pinning import checkpoint, pin
 from tickermart.schemas import BAR_KEY, PRICES
 from tickermart.sources.folder import PRICE_FILES, list_files, scan_lines
 
+_FATES = ("damaged", "null_key", "matched", "new")
+
 
 def infer_schemas(spark: SparkSession, folder: str, pattern: str = PRICE_FILES) -> DataFrame:
     """One row per header field of each price file, to find header and type drift.
@@ -64,7 +66,7 @@ def audit_files(folder: str, staging: DataFrame, pattern: str = PRICE_FILES) ->
             .groupBy("file")
             .agg(
                 F.expr("count(fate) AS n_lines"),
-                *(F.expr(f"count_if(fate = '{fate}') AS n_{fate}") for fate in ("damaged", "null_key", "matched", "new")),
+                *(F.expr(f"count_if(fate = '{fate}') AS n_{fate}") for fate in _FATES),
                 F.expr("min(date) AS first_date"),
                 F.expr("max(date) AS last_date"),
             )

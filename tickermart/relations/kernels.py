@@ -25,6 +25,16 @@ def as_matrix(vectors: pa.Table | pa.RecordBatch, days: np.ndarray) -> np.ndarra
     return matrix
 
 
+def similar_rows(vectors: pa.Table, first_tile: int, second_tile: int, threshold: float) -> tuple[np.ndarray, ...]:
+    """The pairs of rows, one from each tile, with at least that cosine: both row numbers and the cosine."""
+    unit = as_matrix(vectors, days_of(vectors))
+    unit /= np.linalg.norm(unit, axis=1, keepdims=True)
+    rows, columns = (np.flatnonzero(vectors["tile"].to_numpy() == tile) for tile in (first_tile, second_tile))
+    cosines = unit[rows] @ unit[columns].T
+    hits = np.nonzero(np.triu(cosines >= threshold, 1) if first_tile == second_tile else cosines >= threshold)
+    return rows[hits[0]], columns[hits[1]], cosines[hits]
+
+
 def least_connected(size: int, first: np.ndarray, second: np.ndarray) -> np.ndarray:
     """For each of the nodes 0 to size - 1, the least node that the links (first[i], second[i]) connect it to."""
     label = np.arange(size)

@@ -9,17 +9,19 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tickermart.operators.keyed import look_up
 from tickermart.operators.pinning import Pinned, checkpoint, pin
 from tickermart.relations.components import connected_groups
-from tickermart.relations.kernels import as_matrix, days_of, least_connected
+from tickermart.relations.kernels import as_matrix, days_of, least_connected, similar_rows
 
 THRESHOLD = 0.9
 TILE_SIZE = 2000
 
+_GROUPING_RISK = 1e-6
 _DAYS_PER_BUCKET = 64
 _TICKERS_PER_HASH_BUCKET = 256
 _MIN_BITS = 3
@@ -35,20 +37,24 @@ def likely_similar_pairs(
     at most the given probability, and closer pairs less often. Hashes lengthen with the number n of
     tickers, which keeps buckets small; at the default threshold the work grows as n ** 1.22.
     """
-    matches = _matches(_by_hyperplanes(vectors, threshold, miss_rate, seed), threshold, tile_size)
-    return matches.groupBy("name_a", "name_b").agg(F.max("similarity").alias("similarity"))
+    return _similar_pairs(_by_hyperplanes(vectors, threshold, miss_rate, seed), threshold, tile_size)
 
 
 def comoving_groups(
-    vectors: Pinned, threshold: float = THRESHOLD, miss_rate: float = 0.0, tile_size: int = TILE_SIZE
+    vectors: Pinned, threshold: float = THRESHOLD, certain_up_to: int = 1_000_000, tile_size: int = TILE_SIZE
 ) -> DataFrame:
     """Every ticker with the least name and the size of the group that chains of similar pairs put it in.
 
-    With a `miss_rate` of 0 the search is exact, and its arithmetic grows with the square of the number
-    of tickers whose histories begin at about the same time. Give a rate to search by hashing instead.
+    Up to a number of tickers the search is certain to find every pair, and its arithmetic grows with the
+    square of the tickers whose histories begin at about the same time. Beyond that number hashing is
+    cheaper, even with so many bands that the whole result is wrong in only one run in a million.
     """
-    buckets = _by_hyperplanes(vectors, threshold, miss_rate, 0) if miss_rate else _by_opening_days(vectors, threshold)
-    linked = connected_groups(_matches(buckets, threshold, tile_size, spanning=True))
+    if vectors.count <= certain_up_to:
+        buckets = _by_opening_days(vectors, threshold)
+    else:
+        # The groups are right if the links of one spanning forest are found, which are fewer than the tickers.
+        buckets = _by_hyperplanes(vectors, threshold, _GROUPING_RISK / vectors.count, seed=0)
+    linked = connected_groups(_spanning_links(buckets, threshold, tile_size))
     sizes = linked.rows.groupBy("group_name").agg(F.count("*").alias("group_size"))
     return (
         vectors.rows.select("name")
@@ -84,50 +90,51 @@ def _by_hyperplanes(vectors: Pinned, threshold: float, miss_rate: float, seed: i
     def add_buckets(batches):
         for batch in batches:
             days = days_of(batch)
+            matrix = as_matrix(batch, days)
             # Seeding by the day gives every task the same hyperplanes without a shared calendar.
-            planes = np.array([np.random.default_rng([seed, int(d) + 2**31]).normal(size=bands * bits) for d in days])
-            sides = (as_matrix(batch, days) @ planes > 0).reshape(len(batch), bands, bits)
-            buckets = sides @ (1 << np.arange(bits)) + (np.arange(bands) << bits)
+            draws = (np.random.default_rng([seed, day + 2**31]).normal(size=(bands, bits)) for day in days.tolist())
+            hashes = [(matrix @ planes > 0) @ (1 << np.arange(bits)) for planes in np.stack(list(draws), axis=1)]
+            buckets = np.column_stack(hashes) + (np.arange(bands) << bits)
             yield batch.append_column("buckets", pa.array(list(buckets), pa.list_(pa.int64())))
 
     schema = f"{vectors.rows.schema.toDDL()}, buckets array<bigint>"
     hashed = checkpoint(vectors.rows.mapInArrow(add_buckets, schema))
-    return hashed.selectExpr("name", "days", "returns", "explode(buckets) AS bucket", "false AS is_guest")
+    return hashed.selectExpr("*", "posexplode(buckets) AS (band, bucket)", "false AS is_guest")
 
 
-def _matches(buckets: DataFrame, threshold: float, tile_size: int, spanning: bool = False) -> DataFrame:
-    """The similar pairs within buckets, other than two guests.
-
-    With `spanning`, a task emits only enough links to connect what its pairs connect, and no similarity,
-    so that a crowd of near-identical tickers costs one link each.
-    """
+def _similar_pairs(buckets: DataFrame, threshold: float, tile_size: int) -> DataFrame:
+    """The similar pairs within hashed buckets. A pair is emitted only in the first band in which it meets."""
 
     def compare(key, tickers):
-        _, first_tile, second_tile = (value.as_py() for value in key)
-        tile = tickers["tile"].to_numpy()
-        unit = as_matrix(tickers, days_of(tickers))
-        unit /= np.linalg.norm(unit, axis=1, keepdims=True)
-        rows, columns = np.flatnonzero(tile == first_tile), np.flatnonzero(tile == second_tile)
-        cosines = unit[rows] @ unit[columns].T
-        hits = np.nonzero(np.triu(cosines >= threshold, 1) if first_tile == second_tile else cosines >= threshold)
-        first, second, similarity = rows[hits[0]], columns[hits[1]], cosines[hits]
-        if spanning:
-            label = least_connected(len(tickers), first, second)
-            first = np.flatnonzero(label != np.arange(len(tickers)))
-            second, similarity = label[first], pa.nulls(len(first), pa.float64())
-        names = tickers["name"]
-        return pa.table({"first": names.take(first), "second": names.take(second), "similarity": similarity})
-
+        first, second, similarity = similar_rows(tickers, key[1].as_py(), key[2].as_py(), threshold)
+        is_new = np.ones(len(first), bool)
+        for earlier in pc.list_flatten(tickers["earlier"]).to_numpy().reshape(len(tickers), -1).T:
+            is_new &= earlier[first] != earlier[second]
+        ends = [tickers["name"].take(end[is_new]) for end in (first, second)]
+        return pa.table([*ends, similarity[is_new]], ["first", "second", "similarity"])
+
+    members = buckets.withColumn("earlier", F.expr("slice(buckets, 1, band)"))
     return (
-        _in_tile_pairs(buckets, tile_size)
-        .groupBy("bucket", "first_tile", "second_tile")
+        _in_tile_pairs(members, tile_size, "earlier")
         .applyInArrow(compare, "first string, second string, similarity double")
         .selectExpr("least(first, second) AS name_a", "greatest(first, second) AS name_b", "similarity")
     )
 
 
-def _in_tile_pairs(buckets: DataFrame, tile_size: int) -> DataFrame:
-    """Each member once for every tile that its own must meet. Tiles of guests come after the others."""
+def _spanning_links(buckets: DataFrame, threshold: float, tile_size: int) -> DataFrame:
+    """Links that connect what the similar pairs connect. A crowd of near copies costs a task one link each."""
+
+    def compare(key, tickers):
+        first, second, _ = similar_rows(tickers, key[1].as_py(), key[2].as_py(), threshold)
+        names = tickers["name"]
+        links = pa.table({"name_a": names, "name_b": names.take(least_connected(len(names), first, second))})
+        return links.filter(pc.not_equal(*links.columns))
+
+    return _in_tile_pairs(buckets, tile_size).applyInArrow(compare, "name_a string, name_b string")
+
+
+def _in_tile_pairs(buckets: DataFrame, tile_size: int, *carry: str) -> GroupedData:
+    """The members of every two tiles of a bucket that must meet, which tiles of guests need not."""
     crowded = pin(
         buckets.groupBy("bucket")
         .agg(
@@ -144,5 +151,6 @@ def _in_tile_pairs(buckets: DataFrame, tile_size: int) -> DataFrame:
         .withColumn("tile", F.expr(tile))
         .withColumn("other", F.expr("explode(sequence(0L, home_tiles + if(is_guest, 0, guest_tiles) - 1))"))
         .withColumns({"first_tile": F.least("tile", "other"), "second_tile": F.greatest("tile", "other")})
-        .select("bucket", "first_tile", "second_tile", "tile", "name", "days", "returns")
+        .select("bucket", "first_tile", "second_tile", "tile", "name", "days", "returns", *carry)
+        .groupBy("bucket", "first_tile", "second_tile")
     )

@@ -33,8 +33,9 @@ def top_movers(bars: DataFrame, places: int = 10) -> DataFrame:
     weekly = greatest_per_key(
         usable_rows(bars).withColumn("week_start", week_start()), ["name", "week_start"], ["date", "volume", "close"]
     )
+    by_week = Window.partitionBy("name").orderBy("week_start")
     moves = (
-        weekly.withColumn("before", F.expr("lag(struct(week_start, close)) OVER (PARTITION BY name ORDER BY week_start)"))
+        weekly.withColumn("before", F.lag(F.struct("week_start", "close")).over(by_week))
         .where("datediff(week_start, before.week_start) = 7")
         .withColumn("week_return", F.expr("close / before.close - 1"))
         .where("week_return <> 0")

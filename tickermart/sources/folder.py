@@ -14,8 +14,8 @@ from tickermart.errors import DamagedLines, NoPriceFiles
 from tickermart.operators.lines import numbered_lines, parse_bars
 from tickermart.operators.pinning import Pinned, pin
 from tickermart.schemas import BAR_COLUMNS
+from tickermart.scratch import new_location
 from tickermart.sources.filesystem import Entry, Folder, escape_glob
-from tickermart.sources.scratch import new_location
 
 # A price file has lower-case 'csv' anywhere after the first character of its name.
 PRICE_FILES = "*?csv*"

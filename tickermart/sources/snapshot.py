@@ -43,7 +43,8 @@ class Snapshot:
         return self._read("arriving_files", FILES_SCHEMA)
 
     def staging_bytes(self) -> int:
-        return sum(Folder(self.spark, f"{self.folder}/{name}").size() for name in ("staging_bars.parquet", STAGING.name))
+        places = ("staging_bars.parquet", STAGING.name)
+        return sum(Folder(self.spark, f"{self.folder}/{place}").size() for place in places)
 
     def _stored(self, table: str, layout: Layout) -> DataFrame:
         live = StoredTable.open(self.spark, f"{self.folder}/{layout.name}", layout)

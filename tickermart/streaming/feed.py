@@ -174,7 +174,7 @@ def _keep_aggregate(mart: Mart, aggregate: DataFrame, layout: Layout, keys: tupl
         table = mart.open(layout)
         table.overwrite(upsert_unique(table.read(), batch.rows, _replacing(layout, keys)))
 
-    drain(aggregate, mart.stream_checkpoint(layout.name), apply, output_mode="update")
+    drain(aggregate, mart.stream_checkpoint(layout.name), apply, stateful=True)
 
 
 def _replacing(layout: Layout, keys: tuple[str, ...]) -> MergeRule:
