@@ -20,8 +20,9 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.sql.shuffle.partitions": "8",
-        # Far from UTC and with daylight saving, so that any dependence on the time zone shows.
+        # Far from UTC and from each other, so that any dependence on a time zone shows.
         "spark.sql.session.timeZone": "Pacific/Auckland",
+        "spark.driver.extraJavaOptions": "-Duser.timezone=America/Denver",
         "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.driver.memory": "4g",
         "spark.ui.showConsoleProgress": "false",

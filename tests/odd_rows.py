@@ -49,8 +49,8 @@ DAMAGED_FILES = {
 }
 
 
-def write_with_odd_rows(source: Path, target: Path) -> None:
-    chance = random.Random(7)
+def write_with_odd_rows(source: Path, target: Path, seed: int = 7) -> None:
+    chance = random.Random(seed)
 
     def bar() -> tuple:
         return (chance.choice(DATES), *chance.choices(PRICES, k=4), chance.choice(VOLUMES), chance.choice(NAMES))

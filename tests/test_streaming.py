@@ -43,10 +43,15 @@ def test_each_file_is_read_once_whatever_its_name_and_subfolders_are_not(mart, l
     assert rows_of(mart.read(QUARANTINE), "file", "line_no") == Counter((name, 2) for name in names)
 
 
-def test_first_ingest_refreshes_the_fact_even_without_files(spark, mart, landing):
-    mart.open(STAGING).commit(staging_rows(spark, [bar(5.0)]))
+def test_first_ingest_refreshes_the_whole_fact_and_later_ones_only_what_they_touch(spark, mart, landing, either_size):
+    mart.open(STAGING).commit(staging_rows(spark, [bar(5.0), bar(5.0, name="B")]))
     ingest_new_files(mart, landing, NOW)
-    assert rows_of(mart.read(FACT), "media_close") == Counter([(5.0,)])
+    assert rows_of(mart.read(FACT), "media_close") == {(5.0,): 2}
+
+    write_prices(landing, "a.csv", "2016-01-05,7,7,7,7,10,A")
+    ingest_new_files(mart, landing, NOW)
+    fact = rows_of(mart.read(FACT), "name", "media_close", "created_at")
+    assert fact == Counter([("A", 6.0, NOW), ("B", 5.0, None)])
 
 
 @pytest.mark.parametrize(

@@ -117,8 +117,11 @@ def _spark() -> SparkSession:
 
 
 def _mart(args: argparse.Namespace) -> Mart:
-    """Further tables are partitioned as staging is."""
-    return Mart(_spark(), args.mart, Mart(_spark(), args.mart).open(STAGING).grain)
+    """An existing mart, whose further tables will be partitioned as staging is."""
+    staging = Mart(_spark(), args.mart).open(STAGING)
+    if not staging.version:
+        raise SystemExit(f"There is no mart in {args.mart}; create one with `tickermart init`.")
+    return Mart(_spark(), args.mart, staging.grain)
 
 
 def _received(args: argparse.Namespace) -> DataFrame:

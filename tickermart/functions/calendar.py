@@ -54,6 +54,18 @@ def wall_time(moment: datetime | None) -> Column:
     return F.lit(text).cast("timestamp_ntz")
 
 
+def wall_time_to_instant(column: str, zone: str) -> Column:
+    """The moment at which clocks in that zone show a timestamp without time zone."""
+    fields = ", ".join(f"extract({field} FROM {column})" for field in "YEAR MONTH DAY HOUR MINUTE SECOND".split())
+    return F.expr(f"make_timestamp_ltz({fields}, '{zone}')")
+
+
+def instant_to_wall_time(column: str, zone: str) -> Column:
+    """What clocks in that zone show at a moment."""
+    in_utc = f"timestampadd(MICROSECOND, unix_micros({column}), TIMESTAMP_NTZ '1970-01-01')"
+    return F.expr(f"convert_timezone('UTC', '{zone}', {in_utc})")
+
+
 def month_number(day: date) -> int:
     return day.year * 100 + day.month
 

@@ -2,7 +2,7 @@
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation
@@ -34,18 +34,20 @@ class Pinned:
         """Whether the rows may be sent to every executor."""
         return self.weight <= 1
 
+    def reduced_to(self, part: DataFrame) -> "Pinned":
+        """Some rows or columns of these rows, under the measurements of the whole."""
+        return replace(self, rows=part)
+
     def as_join_side(self, part: DataFrame | None = None, max_weight: float = 1) -> DataFrame:
         """The rows, or a part of them, marked for a broadcast join if small and a shuffle join if not."""
         return (self.rows if part is None else part).hint("broadcast" if self.weight <= max_weight else "merge")
 
-    def narrow(self, other: DataFrame, keys: Sequence[str], part: DataFrame | None = None) -> DataFrame:
+    def narrow(self, other: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Drop the rows of `other` whose key is not among these rows, if that takes no shuffle.
 
         Otherwise all rows stay, and the caller is better off aggregating them before it joins.
         """
-        if not self.small:
-            return other
-        return other.join(self.as_join_side(part).select(*keys), list(keys), "left_semi")
+        return other.join(self.as_join_side().select(*keys), list(keys), "left_semi") if self.small else other
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:

@@ -91,7 +91,7 @@ def merge_and_refresh(mart: Mart, received: DataFrame, run_time: datetime, *, si
     """
     batch = pin_batch(last_received(received))
     report = merge_into(mart.open(STAGING), batch, STAGING_RULE, run_time)
-    refresh_touched_groups(mart, batch, run_time, since=since)
+    refresh_touched_groups(mart, batch, report, run_time, since=since)
     return report
 
 

@@ -15,7 +15,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickermart.errors import AmbiguousMatch
-from tickermart.operators.merge import MergeRule, OnMatch, find_matches, stamped, update_matched, without_keys
+from tickermart.operators.merge import (
+    MergeRule,
+    OnMatch,
+    find_matches,
+    stamped,
+    update_matched,
+    upsert_unique,
+    without_keys,
+)
 from tickermart.operators.pinning import Pinned, pin
 from tickermart.schemas import STAGING, Layout
 from tickermart.sources.table import StoredTable
@@ -87,6 +95,25 @@ def merge_into(
     return report
 
 
+def upsert_aggregates(
+    table: StoredTable,
+    fresh: DataFrame,
+    touched: Pinned,
+    rule: MergeRule,
+    run_time: datetime | None = None,
+    marks: Mapping[str, Any] | None = None,
+) -> None:
+    """Upsert recomputed groups into a table with one row per key.
+
+    Args:
+        touched: The batch that called for them. They lie in its months and, if it is small, have its keys.
+    """
+    months = touched.metrics["months"]
+    merged = upsert_unique(rows_near(table, touched, rule.keys), fresh, rule, run_time)
+    others = without_keys(table.read(months), touched.as_join_side(), rule) if touched.small else None
+    table.commit(merged, in_place=others, replacing=months, marks=marks)
+
+
 def _union(first: DataFrame | None, second: DataFrame) -> DataFrame:
     return second if first is None else first.unionByName(second)
 

@@ -4,15 +4,16 @@ Rows travel between the executors and the database in parallel. Only statements
 """
 
 import uuid
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
 from datetime import date, datetime
 
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from tickermart.errors import AmbiguousMatch
+from tickermart.functions.calendar import instant_to_wall_time, wall_time_to_instant
 from tickermart.functions.numbers import finite
 from tickermart.operators.merge import MergeRule
 from tickermart.schemas import Layout
@@ -73,9 +74,10 @@ class Database:
         """
         column = quoted(split_by)
         wanted = "1 = 1" if at_least is None else f"{column} >= {_literal(at_least)}"
-        options = {**self.properties, "fetchsize": _ROWS_PER_ROUND_TRIP, "preferTimestampNTZ": "true"}
+        options = {**self.properties, "fetchsize": _ROWS_PER_ROUND_TRIP, "preferTimestampNTZ": "false"}
         ranges = [f"{wanted} AND ({part})" for part in self._ranges(table, column, wanted)]
-        return self.spark.read.jdbc(self.url, table, predicates=ranges, properties=options).select(*layout.columns)
+        rows = self.spark.read.jdbc(self.url, table, predicates=ranges, properties=options).select(*layout.columns)
+        return rows.withColumns(self._timestamps(layout.types, instant_to_wall_time))
 
     def merge(self, table: str, batch: DataFrame, rule: MergeRule, run_time: datetime) -> None:
         """Merge a batch into a table in one transaction.
@@ -130,7 +132,8 @@ class Database:
     def _insert(self, table: str, rows: DataFrame, order: Sequence[str]) -> None:
         """Send rows in key order, which keeps index lookups local. NaN and infinity become null."""
         types = dict(rows.dtypes)
-        parts = [rows.withColumns({name: finite(name) for name in types if types[name] == "double"})]
+        numbers = {name: finite(name) for name in types if types[name] == "double"}
+        parts = [rows.withColumns(numbers | self._timestamps(types, wall_time_to_instant))]
         if not self.dialect.binds_null_text:
             for name in (f.name for f in rows.schema if types[f.name] == "string" and f.nullable):
                 present = [part.where(f"{name} IS NOT NULL") for part in parts]
@@ -142,6 +145,11 @@ class Database:
             part = part.repartition(self.connections)
             (part.sortWithinPartitions(*order) if order else part).write.jdbc(self.url, table, "append", options)
 
+    def _timestamps(self, types: Mapping[str, str], convert: Callable[[str, str], Column]) -> dict[str, Column]:
+        """JDBC exchanges a database's wall times as moments in the JVM's time zone."""
+        zone = self.spark._jvm.String.valueOf(self.spark._jvm.java.time.ZoneId.systemDefault())
+        return {name: convert(name, zone) for name in types if types[name] == "timestamp_ntz"}
+
     def _ranges(self, table: str, column: str, wanted: str) -> list[str]:
         """Conditions that every row meets exactly one of. The database orders the cuts by its own rules."""
         counts = self._query(

@@ -44,6 +44,9 @@ class Folder:
     def create(self) -> None:
         self._fs.mkdirs(self._path())
 
+    def has(self, name: str) -> bool:
+        return self._fs.exists(self._path(name))
+
     def size(self) -> int:
         """The bytes in all files below the folder."""
         return self._fs.getContentSummary(self._path()).getLength() if self._fs.exists(self._path()) else 0
@@ -99,8 +102,7 @@ class Folder:
         return self._path(f".draft-{uuid.uuid4().hex}")
 
     def _publish(self, draft, name: str) -> bool:
-        target = self._path(name)
-        if not self._fs.exists(target) and self._fs.rename(draft, target):
+        if not self.has(name) and self._fs.rename(draft, self._path(name)):
             return True
         self._fs.delete(draft, False)
         return False

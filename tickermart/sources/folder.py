@@ -3,7 +3,6 @@
 import fnmatch
 import re
 from collections.abc import Iterable
-from dataclasses import replace
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -123,7 +122,7 @@ def read_bars(
     if n_damaged := bars.metrics["n_damaged"]:
         file, line_no, line = bars.rows.agg(F.min("damage")).first()[0]
         raise DamagedLines(f"{n_damaged} damaged line(s) in {folder}; the first is line {line_no} of {file}: {line!r}")
-    return replace(bars, rows=bars.rows.drop("damage"))
+    return bars.reduced_to(bars.rows.drop("damage"))
 
 
 def _matching(entries: Iterable[Entry], pattern: str) -> list[Entry]:

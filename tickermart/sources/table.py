@@ -71,6 +71,8 @@ class StoredTable:
     def at_version(self, version: int) -> "StoredTable":
         if version == 0:
             return replace(self, version=0, writes={}, marks={})
+        if not self._manifests.has(_manifest_name(version)):
+            raise ValueError(f"{self.location} has no version {version}.")
         manifest = json.loads(self._manifests.read_text(_manifest_name(version)))
         if manifest["columns"] != self.layout.types:
             raise ValueError(f"{self.location} is not a {self.layout.name} table: it has {manifest['columns']}")
@@ -95,8 +97,11 @@ class StoredTable:
         months = self.months if months is None else self.months.intersection(months)
         periods = {self.grain.period(month) for month in months}
         paths = [escape_glob(self._folder(w, period)) for period in sorted(periods) for w in self.writes[period]]
-        reader = self.spark.read.schema(self.layout.schema).option("recursiveFileLookup", True)
-        rows = reader.parquet(*paths)
+        if not paths:
+            position = {"position": "struct<row_index: bigint, file_path: string>"} if with_position else {}
+            nulls = (f"cast(NULL AS {type_}) AS `{name}`" for name, type_ in (self.layout.types | position).items())
+            return self.spark.range(0).selectExpr(*nulls).limit(0)
+        rows = self.spark.read.schema(self.layout.schema).parquet(*paths, recursiveFileLookup=True)
         if with_position:
             rows = rows.withColumn("position", F.struct("_metadata.row_index", "_metadata.file_path"))
         if self.grain.months(periods) != months:

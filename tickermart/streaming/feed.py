@@ -18,7 +18,7 @@ from tickermart.operators.merge import MergeRule, upsert_unique
 from tickermart.operators.weekly_means import dated_from, mean_prices
 from tickermart.plans.corrections import last_received
 from tickermart.plans.mart import Mart
-from tickermart.plans.merging import pin_batch, rows_near
+from tickermart.plans.merging import pin_batch, rows_near, upsert_aggregates
 from tickermart.schemas import (
     BAR_COLUMNS,
     BAR_KEY,
@@ -107,13 +107,11 @@ def update_live_means(mart: Mart, feed: DataFrame, since: date = CUTOFF) -> None
         bars = pin_batch(last_received(batch.rows))
         if batch.is_due(log):
             log = log.commit(bars.rows, marks=batch.marks)
-        months = bars.metrics["months"]
-        logged, touched = (rows.withColumn("year_week", year_week()) for rows in (log.read(months), bars.rows))
-        members = bars.narrow(logged, group, touched.select(*group).distinct())
-        current = greatest_per_key(members, ("year_week", *BAR_KEY), RECEIPT_ORDER, PRICES)
+        logged = log.read(bars.metrics["months"]).withColumn("year_week", year_week())
+        touched = bars.reduced_to(bars.rows.select(year_week().alias("year_week"), "name"))
+        current = greatest_per_key(touched.narrow(logged, group), ("year_week", *BAR_KEY), RECEIPT_ORDER, PRICES)
         fresh = current.groupBy(*group).agg(F.count("*").alias("n_bars"), *mean_prices())
-        merged = upsert_unique(means.read(months), fresh, _replacing(LIVE_MEANS, group))
-        means.commit(merged, replacing=months, marks=batch.marks)
+        upsert_aggregates(means, fresh, touched, _replacing(LIVE_MEANS, group), marks=batch.marks)
 
     drain(dated_from(feed, since), mart.stream_checkpoint(LIVE_MEANS.name), apply)
 
