@@ -8,8 +8,9 @@ import pytest
 from tests.building import HEADER, MONDAY, rows_of, write_prices
 from tests.odd_rows import DAMAGED_FILES, SOUND_FILES
 from tickermart.errors import DamagedLines, NoPriceFiles
-from tickermart.operators.lines import numbered_lines, parse_bars
-from tickermart.sources.folder import list_files, read_bars, scan_lines
+from tickermart.operators.lines import parse_bars
+from tickermart.sources.filesystem import escape_glob
+from tickermart.sources.folder import folder_lines, list_files, read_bars
 
 LINE = "2016-01-04,1,2,0.5,1.5,10,A"
 
@@ -55,7 +56,7 @@ def test_awkward_names_and_fields_are_read(spark, landing):
 
 def test_each_kind_of_damage_is_found(spark, landing):
     (landing / "faults.csv").write_text(DAMAGED_FILES["faults.csv"])
-    with numbered_lines(scan_lines(spark, landing)) as lines:
+    with folder_lines(spark, landing) as lines:
         verdicts = dict(parse_bars(lines).select("line_no", "damaged").collect())
     assert verdicts == {line_no: line_no < 10 for line_no in range(2, 12)}
 
@@ -86,8 +87,7 @@ def test_large_file_is_split_and_keeps_its_line_numbers(spark, landing, configur
     configure({"spark.sql.files.maxPartitionBytes": "300"})
     text = [""] * 200 + ["volume,Name"] + [f"{line_no},A" if line_no % 7 else "" for line_no in range(202, 600)]
     (landing / "big.csv").write_bytes("\r\n".join(text).encode())
-    scan = scan_lines(spark, landing)
-    assert scan.select("block").distinct().count() > 5
-    with numbered_lines(scan) as lines:
+    assert spark.read.text(escape_glob(str(landing))).rdd.getNumPartitions() > 5
+    with folder_lines(spark, landing) as lines:
         found = rows_of(parse_bars(lines), "line_no", "volume", "name")
     assert found == Counter((line_no, line_no, "A") for line_no in range(202, 600) if line_no % 7)

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickermart.functions.calendar import wall_time
+from tickermart.functions.keys import none_null
 from tickermart.schemas import BAR_KEY, FACT_KEY, MEANS, PRICES, STAMP
 
 
@@ -52,13 +53,21 @@ FACT_RULE = MergeRule(FACT_KEY, tuple(MEANS))
 def find_matches(target: DataFrame, batch: DataFrame, rule: MergeRule) -> DataFrame:
     """One row per key on both sides, with the batch's values, `batch_rows` and `stored_rows`.
 
-    The values mean something only where `batch_rows` is 1. Both sides are reduced to one row per key
-    before they meet, so any number of copies of a key costs one row of the join.
+    The values mean something only where `batch_rows` is 1. This is an aggregate over both sides, not a
+    join: it needs no sort, and any number of copies of a key collapse before the shuffle.
     """
-    values = (F.max(value).alias(value) for value in rule.values)
-    incoming = batch.groupBy(*rule.keys).agg(F.count("*").alias("batch_rows"), *values)
-    stored = target.groupBy(*rule.keys).agg(F.count("*").alias("stored_rows"))
-    return incoming.join(stored, list(rule.keys))
+    incoming = batch.selectExpr(*rule.columns, "true AS _incoming")
+    return (
+        incoming.unionByName(target.select(*rule.keys), allowMissingColumns=True)
+        .where(none_null(rule.keys))
+        .groupBy(*rule.keys)
+        .agg(
+            F.expr("count(_incoming) AS batch_rows"),
+            F.expr("count(*) - count(_incoming) AS stored_rows"),
+            *(F.expr(f"max({value}) AS {value}") for value in rule.values),
+        )
+        .where("batch_rows > 0 AND stored_rows > 0")
+    )
 
 
 def update_matched(target: DataFrame, matches: DataFrame, rule: MergeRule, run_time: datetime) -> DataFrame:

@@ -65,8 +65,9 @@ def merge_into(
         AmbiguousMatch: Several batch rows would change the same stored row. Nothing was written.
     """
     changes_matches = rule.on_match is not OnMatch.KEEP
+    candidates = batch.rows.limit(0) if table.months.isdisjoint(batch.metrics["months"]) else batch.rows
     matches = pin(
-        find_matches(rows_near(table, batch, rule.keys), batch.rows, rule),
+        find_matches(rows_near(table, batch, rule.keys), candidates, rule),
         months=months_touched(table.layout),
         batch_rows=F.expr("coalesce(sum(batch_rows), 0)"),
         stored_rows=F.expr("coalesce(sum(stored_rows), 0)"),
@@ -74,22 +75,16 @@ def merge_into(
     if changes_matches and matches.metrics["batch_rows"] > matches.count:
         raise _ambiguity(matches.rows, rule)
 
-    added, rewritten = None, None
     inserted = batch.count - matches.metrics["batch_rows"] if rule.insert else 0
+    added = None
     if inserted:
         unmatched = without_keys(batch.rows, matches.as_join_side(), rule)
         added = stamped(unmatched, rule, run_time if rule.stamp_inserts else None)
-    months = matches.metrics["months"] if changes_matches else []
-    if months:
-        if rule.on_match is OnMatch.UPDATE:
-            rewritten = update_matched(table.read(months), matches.as_join_side(), rule, run_time)
-        else:
-            rewritten = without_keys(table.read(months), matches.as_join_side(), rule)
-            added = _union(added, stamped(matches.rows, rule, run_time))
-        if not matches.small:
-            added, rewritten = _union(added, rewritten), None
-
-    merged = table.commit(added, in_place=rewritten, replacing=months, marks=marks)
+
+    if changes_matches and matches.count:
+        merged = _change_matched_rows(table, matches, added, rule, run_time, marks)
+    else:
+        merged = table.commit(added, marks=marks)
     report = MergeReport(batch.count, matches.metrics["stored_rows"], inserted, merged.version)
     log.info("Merged into %s: %s", table.location, report)
     return report
@@ -110,8 +105,30 @@ def upsert_aggregates(
     """
     months = touched.metrics["months"]
     merged = upsert_unique(rows_near(table, touched, rule.keys), fresh, rule, run_time)
-    others = without_keys(table.read(months), touched.as_join_side(), rule) if touched.small else None
-    table.commit(merged, in_place=others, replacing=months, marks=marks)
+    if touched.small:
+        others = without_keys(table.read(months), touched.as_join_side(), rule)
+        table.commit(merged, in_place=others, replacing=months, marks=marks)
+    else:
+        table.rewrite(months, merged, marks)
+
+
+def _change_matched_rows(
+    table: StoredTable,
+    matches: Pinned,
+    added: DataFrame | None,
+    rule: MergeRule,
+    run_time: datetime,
+    marks: Mapping[str, Any] | None,
+) -> StoredTable:
+    months = matches.metrics["months"]
+    if rule.on_match is OnMatch.UPDATE:
+        stored = update_matched(table.read(months), matches.as_join_side(), rule, run_time)
+    else:
+        stored = without_keys(table.read(months), matches.as_join_side(), rule)
+        added = _union(added, stamped(matches.rows, rule, run_time))
+    if matches.small:
+        return table.commit(added, in_place=stored, replacing=months, marks=marks)
+    return table.rewrite(months, _union(added, stored), marks)
 
 
 def _union(first: DataFrame | None, second: DataFrame) -> DataFrame:

@@ -6,14 +6,15 @@ import uuid
 from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
 from datetime import datetime, timedelta
-from pathlib import Path
+from urllib.parse import quote
 
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 
 from tickermart.errors import Refusal
 from tickermart.plans.database import DatabaseMart
 from tickermart.plans.mart import Mart
-from tickermart.schemas import FACT, STAGING
+from tickermart.schemas import FACT, STAGING, Layout
 from tickermart.scratch import new_location
 from tickermart.session import side_by_side
 from tickermart.sources.database import Database
@@ -48,8 +49,8 @@ class Sandbox:
         """Put the named snapshot tables in place, side by side: bars and fact in the mart, files in the folder."""
         snapshot = self.snapshot
         steps = {
-            "staging_bars": lambda: self.mart.open(STAGING).commit(snapshot.staging_bars),
-            "weekly_fact": lambda: self.mart.open(FACT).commit(snapshot.weekly_fact),
+            "staging_bars": lambda: self._copy(snapshot.staging_bars, STAGING),
+            "weekly_fact": lambda: self._copy(snapshot.weekly_fact, FACT),
             "landing_files": lambda: self.deliver_files(snapshot.landing_files),
             "arriving_files": lambda: self.deliver_files(snapshot.arriving_files),
         }
@@ -64,17 +65,14 @@ class Sandbox:
         uri, mounted = folder.uri, folder.uri.startswith("file:")
 
         def write_files(rows):
+            store, location = FileSystem.from_uri(quote(uri.replace("s3a://", "s3://", 1), safe=":/@"))
             for name, age, content in rows:
+                if "/" in name:
+                    raise ValueError(f"{name!r} is not the name of a file in a flat folder.")
+                with store.open_output_stream(f"{location}/{name}", compression=None) as stream:
+                    stream.write(content)
                 if mounted:
-                    path = Path(uri.removeprefix("file:"), name)
-                    path.write_bytes(content)
-                    os.utime(path, ns=(0, age // timedelta(microseconds=1) * 1000))
-                else:
-                    from pyarrow.fs import FileSystem
-
-                    store, location = FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
-                    with store.open_output_stream(f"{location}/{name}", compression=None) as stream:
-                        stream.write(content)
+                    os.utime(f"{location}/{name}", ns=(0, age // timedelta(microseconds=1) * 1000))
 
         files.foreachPartition(write_files)
         if not mounted:
@@ -101,6 +99,13 @@ class Sandbox:
                 cleanup.callback(database.execute, f"DROP TABLE {mart.fact_table}")
             yield mart
 
+    def _copy(self, rows: DataFrame, layout: Layout) -> None:
+        table = self.mart.open(layout)
+        if table.grain is Grain.YEAR:
+            table.commit(in_place=rows)
+        else:
+            table.commit(rows)
+
 
 @contextmanager
 def refusal_logged() -> Iterator[None]:

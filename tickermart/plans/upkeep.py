@@ -45,7 +45,7 @@ def keep_one_bar_a_day(mart: Mart) -> DataFrame:
         displaced = keyed.join(contested.as_join_side(), list(TICKER_DAY)).where("position <> kept_position")
         removed = displaced.drop("kept_position").unionByName(rows.where(~none_null(BAR_KEY)))
         archive.commit(removed, marks={"staging_version": staging.version})
-    staging.overwrite(kept)
+    staging.rewrite(staging.months, kept)
     return kept.select(*STAGING.columns, "n_removed")
 
 

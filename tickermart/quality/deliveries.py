@@ -7,10 +7,10 @@ from tickermart.functions.fields import HEADER_TYPES, TICKER_HEADER, is_missing,
 from tickermart.functions.keys import none_null
 from tickermart.operators.daily import without_nan
 from tickermart.operators.keyed import look_up
-from tickermart.operators.lines import defect, numbered_lines, parse_bars
+from tickermart.operators.lines import defect, parse_bars
 from tickermart.operators.pinning import checkpoint, pin
 from tickermart.schemas import BAR_KEY, PRICES
-from tickermart.sources.folder import PRICE_FILES, list_files, scan_lines
+from tickermart.sources.folder import PRICE_FILES, folder_lines, list_files
 
 _FATES = ("damaged", "null_key", "matched", "new")
 
@@ -22,7 +22,7 @@ def infer_schemas(spark: SparkSession, folder: str, pattern: str = PRICE_FILES)
     or nothing, and else 'string'. `expected` tells whether the usual header has that name there.
     """
     field = F.col("field")
-    with numbered_lines(scan_lines(spark, folder, pattern)) as lines:
+    with folder_lines(spark, folder, pattern) as lines:
         # The header line takes part without fields, so that a file without data still shows its columns.
         tallies = checkpoint(
             lines.withColumn("fields", F.when(~F.col("is_header"), split_fields(F.col("line"))))
@@ -56,7 +56,7 @@ def audit_files(folder: str, staging: DataFrame, pattern: str = PRICE_FILES) ->
     spark = staging.sparkSession
     stored = staging.select(*BAR_KEY).distinct().withColumn("match", F.lit("matched"))
     files = list_files(spark, folder, pattern).where("tipo = '1'").select("file")
-    with numbered_lines(scan_lines(spark, folder, pattern)) as lines:
+    with folder_lines(spark, folder, pattern) as lines:
         keys = parse_bars(lines).select("file", *BAR_KEY, defect().alias("defect"))
         fates = look_up(keys, stored, BAR_KEY).selectExpr(
             "file", "coalesce(defect, match, 'new') AS fate", "if(defect IS NULL, date, NULL) AS date"

@@ -12,16 +12,16 @@ from pyspark.sql import functions as F
 from tickermart.functions.keys import none_null
 from tickermart.functions.numbers import all_rows_agree, finite
 from tickermart.operators.daily import without_nan
-from tickermart.operators.lines import numbered_lines, parse_bars
+from tickermart.operators.lines import parse_bars
 from tickermart.operators.pinning import checkpoint
 from tickermart.operators.weekly_means import with_fact_key
 from tickermart.schemas import BAR_COLUMNS, BAR_KEY, CUTOFF, FACT_KEY, MEANS, PRICES
-from tickermart.sources.folder import PRICE_FILES, scan_lines
+from tickermart.sources.folder import PRICE_FILES, folder_lines
 
 
 def compare_folder(folder: str, staging: DataFrame, pattern: str = PRICE_FILES) -> DataFrame:
     """Like `compare_bars`, for the undamaged lines of a folder's price files."""
-    with numbered_lines(scan_lines(staging.sparkSession, folder, pattern)) as lines:
+    with folder_lines(staging.sparkSession, folder, pattern) as lines:
         delivered = checkpoint(parse_bars(lines).select(*BAR_COLUMNS, "damaged"))
     return compare_bars(delivered.where("NOT damaged"), staging)
 

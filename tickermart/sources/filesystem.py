@@ -44,16 +44,17 @@ class Folder:
     def create(self) -> None:
         self._fs.mkdirs(self._path())
 
-    def has(self, name: str) -> bool:
+    def exists(self, name: str = "") -> bool:
+        """Whether the folder exists, or else the named file in it."""
         return self._fs.exists(self._path(name))
 
     def size(self) -> int:
         """The bytes in all files below the folder."""
-        return self._fs.getContentSummary(self._path()).getLength() if self._fs.exists(self._path()) else 0
+        return self._fs.getContentSummary(self._path()).getLength() if self.exists() else 0
 
     def entries(self) -> list[Entry]:
         """The folder's own files and subfolders, by name. A missing folder has none."""
-        if not self._fs.exists(self._path()):
+        if not self.exists():
             return []
         # Each attribute is fetched for all entries at once; a JVM call per file would take minutes.
         tools = getattr(self._jvm, "org.apache.commons.collections4")
@@ -102,7 +103,7 @@ class Folder:
         return self._path(f".draft-{uuid.uuid4().hex}")
 
     def _publish(self, draft, name: str) -> bool:
-        if not self.has(name) and self._fs.rename(draft, self._path(name)):
+        if not self.exists(name) and self._fs.rename(draft, self._path(name)):
             return True
         self._fs.delete(draft, False)
         return False

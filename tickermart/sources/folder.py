@@ -2,7 +2,8 @@
 
 import fnmatch
 import re
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import AbstractContextManager, contextmanager
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,6 +15,7 @@ from tickermart.operators.lines import numbered_lines, parse_bars
 from tickermart.operators.pinning import Pinned, pin
 from tickermart.schemas import BAR_COLUMNS
 from tickermart.scratch import new_location
+from tickermart.session import overriding
 from tickermart.sources.filesystem import Entry, Folder, escape_glob
 
 # A price file has lower-case 'csv' anywhere after the first character of its name.
@@ -22,15 +24,13 @@ PRICE_FILES = "*?csv*"
 # Spark's file sources pass over these names in silence, or fail on them.
 _UNSCANNABLE_NAME = re.compile(r"^\.|^_[^=]*$|:|\._COPYING_$")
 
-# Left alone, Spark gives a task 32 files however small they are, and every later step inherits its tiny
-# tasks. These are the work that a task should have, and the bytes that opening a file is worth.
-_BYTES_PER_TASK = 64 * 1024 * 1024
-BYTES_PER_OPEN = 128 * 1024
+# What opening a file counts for, in bytes, when files are shared out among tasks.
+_BYTES_PER_OPEN = 16 * 1024
 
 
 def list_files(spark: SparkSession, folder: str, pattern: str = PRICE_FILES) -> DataFrame:
     """The folder's own files, unopened: file, tipo ('1' if a load would read it, else '0') and size_bytes."""
-    files = [entry for entry in Folder(spark, folder).entries() if entry.is_file]
+    files = [entry for entry in _entries(Folder(spark, folder)) if entry.is_file]
     listing = pa.table(
         {
             "file": pa.array([entry.name for entry in files], pa.string()),
@@ -41,10 +41,11 @@ def list_files(spark: SparkSession, folder: str, pattern: str = PRICE_FILES) ->
     return spark.createDataFrame(listing).select("file", flag.alias("tipo"), "size_bytes")
 
 
-def scan_lines(
+@contextmanager
+def folder_lines(
     spark: SparkSession, folder: str, pattern: str = PRICE_FILES, limit: int | None = None, required: bool = False
-) -> DataFrame:
-    """The raw lines of the files that match the pattern, as input for `numbered_lines`.
+) -> Iterator[DataFrame]:
+    """The `numbered_lines` of the files that match the pattern.
 
     Args:
         limit: Read only this many files, the first by name. The others are not opened.
@@ -53,37 +54,45 @@ def scan_lines(
     if limit is not None and limit < 1:
         raise ValueError(f"The file limit must be at least 1, not {limit}.")
     source = Folder(spark, folder)
-    entries = source.entries()
-    files = _matching(entries, pattern)[:limit]
-    names = [file.name for file in files]
+    entries = _entries(source)
+    names = _matching(entries, pattern)[:limit]
     if required and not names:
         raise NoPriceFiles(f"No file in {folder} matches {pattern!r}.")
 
     unscannable = set(filter(_UNSCANNABLE_NAME.search, names))
-    if names and limit is None and all(entry.is_file for entry in entries):
+    if limit is None and all(entry.is_file for entry in entries):
         # Spark lists one folder far faster than it looks up each of many files.
         paths = [source.uri]
     else:
         paths = [f"{source.uri}/{name}" for name in names if name not in unscannable]
-    reader = spark.read.option("pathGlobFilter", pattern)
-    lines = _with_origin(reader.text([escape_glob(path) for path in paths], lineSep="\n"))
-    if unscannable:
-        aliases = _copy_under_aliases(source, unscannable, Folder(spark, new_location(spark, "aliases")))
-        lines = lines.union(_with_origin(spark.read.text(aliases, lineSep="\n"), aliased=True))
-    work = sum(file.size + BYTES_PER_OPEN for file in files)
-    return lines.coalesce(max(spark.sparkContext.defaultParallelism, work // _BYTES_PER_TASK))
+    with tuned_for_small_files(spark):
+        scan = _with_origin(spark.read.text(list(map(escape_glob, paths)), lineSep="\n", pathGlobFilter=pattern))
+        if unscannable:
+            aliases = _copy_under_aliases(source, unscannable, Folder(spark, new_location(spark, "aliases")))
+            scan = scan.union(_with_origin(spark.read.text(aliases, lineSep="\n"), aliased=True))
+        with numbered_lines(scan) as lines:
+            yield lines
+
+
+def tuned_for_small_files(spark: SparkSession) -> AbstractContextManager:
+    """Unless told otherwise, Spark spends a task on looking up each file, and another on every 32 files."""
+    settings = {
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": spark.sparkContext.defaultParallelism,
+        "spark.sql.files.openCostInBytes": _BYTES_PER_OPEN,
+    }
+    return overriding(spark, {name: value for name, value in settings.items() if spark.conf.get(name, None) is None})
 
 
 def stream_lines(
     spark: SparkSession, folder: str, alias_folder: str, pattern: str = PRICE_FILES, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Like `scan_lines`, as a stream that yields every file once, however old it is when it lands.
+    """The matching files as a stream of raw lines, whose micro-batches are input for `numbered_lines`.
 
     `alias_folder` must be the same on every run of the stream.
     """
     source = Folder(spark, folder)
-    entries = source.entries()
-    unscannable = filter(_UNSCANNABLE_NAME.search, (file.name for file in _matching(entries, pattern)))
+    entries = _entries(source)
+    unscannable = filter(_UNSCANNABLE_NAME.search, _matching(entries, pattern))
     aliases = _copy_under_aliases(source, unscannable, Folder(spark, alias_folder))
     text = file_stream(spark, files_per_batch).text(escape_glob(source.uri), lineSep="\n", pathGlobFilter=pattern)
     if not all(entry.is_file for entry in entries):
@@ -116,7 +125,7 @@ def read_bars(
         DamagedLines: Any line is damaged.
     """
     damage = F.expr("if(damaged, struct(file, line_no, line), NULL) AS damage")
-    with numbered_lines(scan_lines(spark, folder, pattern, limit, required=True)) as lines:
+    with folder_lines(spark, folder, pattern, limit, required=True) as lines:
         parsed = parse_bars(lines).select("file", *BAR_COLUMNS, damage)
         bars = pin(parsed, n_damaged=F.count("damage"), **metrics)
     if n_damaged := bars.metrics["n_damaged"]:
@@ -125,8 +134,14 @@ def read_bars(
     return bars.reduced_to(bars.rows.drop("damage"))
 
 
-def _matching(entries: Iterable[Entry], pattern: str) -> list[Entry]:
-    return [entry for entry in entries if entry.is_file and fnmatch.fnmatchcase(entry.name, pattern)]
+def _entries(folder: Folder) -> list[Entry]:
+    if not folder.exists():
+        raise NoPriceFiles(f"The folder {folder.uri} does not exist.")
+    return folder.entries()
+
+
+def _matching(entries: Iterable[Entry], pattern: str) -> list[str]:
+    return [entry.name for entry in entries if entry.is_file and fnmatch.fnmatchcase(entry.name, pattern)]
 
 
 def _with_origin(text: DataFrame, aliased: bool = False) -> DataFrame:

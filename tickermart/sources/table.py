@@ -26,6 +26,8 @@ from tickermart.functions.calendar import NO_MONTH
 from tickermart.schemas import Layout
 from tickermart.sources.filesystem import Folder, escape_glob
 
+_FEW_PERIODS = 6
+
 
 class Grain(StrEnum):
     """The span of a partition. Months keep rewrites small; years spare a small table tiny files."""
@@ -71,7 +73,7 @@ class StoredTable:
     def at_version(self, version: int) -> "StoredTable":
         if version == 0:
             return replace(self, version=0, writes={}, marks={})
-        if not self._manifests.has(_manifest_name(version)):
+        if not self._manifests.exists(_manifest_name(version)):
             raise ValueError(f"{self.location} has no version {version}.")
         manifest = json.loads(self._manifests.read_text(_manifest_name(version)))
         if manifest["columns"] != self.layout.types:
@@ -120,8 +122,8 @@ class StoredTable:
 
         Args:
             rows: Rows to add. They are shuffled into well-sized files first.
-            in_place: Further rows to add that come from `read` without a shuffle in between. They are
-                already grouped by month, so they go from file to file.
+            in_place: Further rows to add, which are written by the tasks that hold them. That suits rows
+                that come from `read` without a shuffle in between, as they are still grouped by month.
 
         Raises:
             ConcurrentWrite: This is no longer the newest version.
@@ -140,6 +142,17 @@ class StoredTable:
                 writes.setdefault(period, []).append(write_id)
         return self._publish(writes, {**self.marks, **(marks or {})})
 
+    def rewrite(
+        self, months: Collection[int], rows: DataFrame, marks: Mapping[str, Any] | None = None
+    ) -> "StoredTable":
+        """Replace months with rows that come out of a shuffle, so that every task holds some of each month.
+
+        A task writes one file per period. For a few periods that beats a second shuffle.
+        """
+        if len({self.grain.period(month) for month in months}) <= _FEW_PERIODS:
+            return self.commit(in_place=rows, replacing=months, marks=marks)
+        return self.commit(rows, replacing=months, marks=marks)
+
     def overwrite(self, rows: DataFrame, marks: Mapping[str, Any] | None = None) -> "StoredTable":
         """Replace every row."""
         return self.commit(rows, replacing=self.months, marks=marks)
