@@ -1,9 +1,11 @@
-"""Making a job fail at a chosen commit."""
+"""Making a job fail at a chosen commit, or lose what executors hold."""
 
 from collections.abc import Iterator
 from contextlib import contextmanager
 from unittest.mock import patch
 
+from pyspark.sql import SparkSession
+
 from tickermart.schemas import Layout
 from tickermart.sources.table import StoredTable
 
@@ -29,3 +31,16 @@ def failing_commits(layout: Layout, successes: int = 0, after_committing: bool =
 
     with patch.object(StoredTable, "commit", unreliable):
         yield attempts
+
+
+def lose_cached_blocks(spark: SparkSession) -> int:
+    """Drop every cached partition behind Spark's back, and return how many there were."""
+    core = spark._jvm.org.apache.spark
+    store, lost = core.SparkEnv.get().blockManager(), 0
+    for rdd in spark._jsc.sc().getRDDStorageInfo():
+        for partition in range(rdd.numPartitions()):
+            block = core.storage.RDDBlockId(rdd.id(), partition)
+            lost += store.getStatus(block).isDefined()
+            store.removeBlock(block, True)
+            assert store.getStatus(block).isEmpty()
+    return lost

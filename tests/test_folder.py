@@ -6,6 +6,7 @@ from datetime import date
 import pytest
 
 from tests.building import HEADER, MONDAY, rows_of, write_prices
+from tests.failing import lose_cached_blocks
 from tests.odd_rows import DAMAGED_FILES, SOUND_FILES
 from tickermart.errors import DamagedLines, NoPriceFiles
 from tickermart.operators.lines import parse_bars
@@ -91,3 +92,15 @@ def test_large_file_is_split_and_keeps_its_line_numbers(spark, landing, configur
     with folder_lines(spark, landing) as lines:
         found = rows_of(parse_bars(lines), "line_no", "volume", "name")
     assert found == Counter((line_no, line_no, "A") for line_no in range(202, 600) if line_no % 7)
+
+
+def test_line_numbers_survive_the_loss_of_the_cached_scan(spark, landing, configure):
+    for name in "abcdef":
+        write_prices(landing, f"{name}.csv", *map(str, range(2, 300)), header="volume")
+    configure({"spark.sql.files.maxPartitionBytes": "500"})
+    with folder_lines(spark, landing) as lines:
+        # As when executors are lost: their blocks are gone, and a new scan would be split differently.
+        assert lose_cached_blocks(spark) > 6
+        configure({"spark.sql.files.maxPartitionBytes": "700"})
+        found = rows_of(parse_bars(lines), "line_no", "volume")
+    assert found == {(line_no, line_no): 6 for line_no in range(2, 300)}
