@@ -13,7 +13,7 @@ from tests.building import HEADER
 DELIVERED = datetime(2016, 3, 1, 12)
 
 # The last two sort differently by code point and by UTF-16 unit.
-NAMES = [None, "", "ODD", "odd", "ODD ", "NA", "Ñ", "Ａ", "\U0001d400"]
+NAMES = [None, "", "ODD", "odd", "ODD ", "NA", "Ñ", "\uff21", "\U0001d400"]
 PRICES = [None, nan, inf, -inf, 0.0, -0.0, -1.0, 1.5, 1.5, 1.5, 2.0, 2.25, 20.0]
 VOLUMES = [None, -1, 0, 7, 7, 8, 2**53 + 1]
 DATES = [None, date(216, 10, 1), date(2012, 12, 31), date(2013, 1, 1), date(2014, 12, 31), date(2100, 3, 1)]
@@ -22,9 +22,9 @@ DATES += [date(2015, 12, 30) + timedelta(days) for days in range(7)]
 SOUND_FILES = {
     "_hidden.csv": f"{HEADER}\n2016-05-02,1,2,0.5,1.5,1,HID\n",
     ".dotted.csv": f"{HEADER}\n2016-05-03,1,2,0.5,1.5,1,HID",
-    "at 12:30 +50%20 [a]{b}*é.csv": f"﻿\r\n\r\n{HEADER}\r\n\r\n2016-05-04,NA,N/A,NaN,NULL,,NA\r\n",
+    "at 12:30 +50%20 [a]{b}*é.csv": f"\ufeff\r\n\r\n{HEADER}\r\n\r\n2016-05-04,NA,N/A,NaN,NULL,,NA\r\n",
     "Empty.csv": "",
-    "Mark only.csv": "﻿",
+    "Mark only.csv": "\ufeff",
     "twice.csv": 'close,"Name",close,date,name,volume\n"1.0","Q ",2.0,"2016-05-05",other,"-3"\n4\n"",""\n',
     "unknown.csv.bak": "a,b\nx,y\na,b\n \n",
     "csv": "not a price file\n",

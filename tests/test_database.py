@@ -8,11 +8,11 @@ from unittest.mock import patch
 
 import pytest
 
-from tests.building import NOW, bar, rows_of, series, staging_rows, write_prices
+from tests.building import MONDAY, NOW, bar, rows_of, series, staging_rows, write_prices
 from tickermart.errors import AmbiguousMatch
 from tickermart.operators.merge import STAGING_RULE
 from tickermart.plans.database import DatabaseMart
-from tickermart.schemas import STAGING
+from tickermart.schemas import PRICES, STAGING
 from tickermart.sources.database import Database
 from tickermart.sources.dialects import DIALECTS, dialect_of
 from tickermart.sources.embedded import embedded_database
@@ -33,8 +33,7 @@ def test_load_and_refresh_compare_names_exactly(spark, database_mart, landing):
     database_mart.create_staging(staging_rows(spark, [bar(1.0), bar(1.0, name=None)]))
     database_mart.create_fact()
     write_prices(landing, "a.csv", *(f"2016-01-04,2,2,2,2,10,{name}" for name in ("A", "a", "A ", "")))
-    database_mart.load_folder(landing, NOW)
-    database_mart.refresh_fact(NOW)
+    database_mart.load_and_refresh(landing, NOW)
     database_mart.refresh_fact(NOW)
     assert rows_of(database_mart.read_staging(), "name", "close", "created_at") == Counter(
         [("A", 2.0, NOW), ("a", 2.0, None), ("A ", 2.0, None), (None, 1.0, None), (None, 2.0, None)]
@@ -75,6 +74,17 @@ def test_reads_are_split_evenly_and_filtered_by_the_database(spark, database_mar
     assert database_mart.read_staging(since=date(2013, 1, 1)).count() == 30
 
 
+def test_existing_table_with_other_types_is_read_as_bars(database_mart):
+    prices = ", ".join(f'"{price}" DECIMAL(18, 4)' for price in PRICES)
+    database_mart.database.execute(
+        f'CREATE TABLE staging ("date" CHAR(10), {prices}, "volume" INT, "Name" VARCHAR(9), "created_at" TIMESTAMP)',
+        f"INSERT INTO staging VALUES ('{MONDAY}', 1, 2, 0.5, 1.5, 10, 'A', '{NOW}')",
+    )
+    staging = database_mart.read_staging(since=MONDAY)
+    assert dict(staging.dtypes) == STAGING.types
+    assert rows_of(staging) == Counter([(MONDAY, 1.0, 2.0, 0.5, 1.5, 10, "A", NOW)])
+
+
 def test_reload_replaces_every_row(spark, database_mart, landing):
     database_mart.create_staging(staging_rows(spark, [bar(name="OLD")]))
     write_prices(landing, "a.csv", "2016-01-04,2,2,2,2,10,NEW")

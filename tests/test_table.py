@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from tests.building import bar, rows_of, staging_rows
 from tickermart.errors import ConcurrentWrite
+from tickermart.functions.calendar import months_between
 from tickermart.schemas import FACT, STAGING
 from tickermart.sources.table import Grain, StoredTable
 
@@ -43,6 +44,15 @@ def test_replacing_a_month_leaves_the_others(spark, table):
     assert 201512 not in current.months_changed_since(1)
 
 
+def test_rewrite_of_many_months_regroups_scattered_rows_into_few_files(spark, table):
+    days = [date(2015, month, day) for month in range(1, 13) for day in range(1, 9)]
+    scattered = staging_rows(spark, [bar(7.0, date=day) for day in days]).repartition(4)
+    months = months_between(201501, 201512)
+    rewritten = table.rewrite(months, scattered)
+    assert closes(rewritten) == [2.0, 3.0, 4.0] + [7.0] * len(days)
+    assert len(rewritten.read(months).inputFiles()) == 12
+
+
 def test_failed_write_changes_nothing(table):
     failing = table.read().withColumn("close", F.when(F.col("close") == 3, F.raise_error("lost")).otherwise(0.0))
     with pytest.raises(Exception, match="lost"):

@@ -278,6 +278,12 @@ def _database_init(args):
     mart.create_fact()
 
 
+@command("db-run", "url", "folder", "--since", "--pattern", "--run-time", "--staging-table", "--fact-table")
+def _database_run(args):
+    """Upsert a folder into a database's staging, then refresh its fact."""
+    _database_mart(args).load_and_refresh(args.folder, args.run_time, since=args.since, pattern=args.pattern)
+
+
 @command("db-load", "url", "folder", "--limit", "--pattern", "--run-time", "--staging-table", "--fact-table")
 def _database_load(args):
     """Upsert a folder into a database's staging."""

@@ -15,7 +15,7 @@ from tickermart.sources.folder import PRICE_FILES, read_bars
 
 @dataclass(frozen=True)
 class DatabaseMart:
-    """Staging and the fact as tables of one database. Every job is one transaction."""
+    """Staging and the fact as tables that one connection reaches. A table changes in one transaction."""
 
     database: Database
     staging_table: str = "staging"
@@ -44,6 +44,13 @@ class DatabaseMart:
         bars = read_bars(self.database.spark, folder, pattern, limit)
         self.database.merge(self.staging_table, bars.rows, STAGING_RULE, run_time)
 
+    def load_and_refresh(
+        self, folder: str, run_time: datetime, *, since: date = CUTOFF, pattern: str = PRICE_FILES
+    ) -> None:
+        """The main job, as two transactions. If the second fails, finish the run with `refresh_fact` alone."""
+        self.load_folder(folder, run_time, pattern=pattern)
+        self.refresh_fact(run_time, since=since)
+
     def replace_from_folder(self, folder: str, *, pattern: str = PRICE_FILES) -> None:
         """Replace all of staging with the lines of the folder's price files."""
         bars = read_bars(self.database.spark, folder, pattern)

@@ -65,6 +65,7 @@ def merge_into(
         AmbiguousMatch: Several batch rows would change the same stored row. Nothing was written.
     """
     changes_matches = rule.on_match is not OnMatch.KEEP
+    # A batch of nothing but new months cannot match, and need not be shuffled to find that out.
     candidates = batch.rows.limit(0) if table.months.isdisjoint(batch.metrics["months"]) else batch.rows
     matches = pin(
         find_matches(rows_near(table, batch, rule.keys), candidates, rule),

@@ -76,8 +76,10 @@ class Database:
         wanted = "1 = 1" if at_least is None else f"{column} >= {_literal(at_least)}"
         options = {**self.properties, "fetchsize": _ROWS_PER_ROUND_TRIP, "preferTimestampNTZ": "false"}
         ranges = [f"{wanted} AND ({part})" for part in self._ranges(table, column, wanted)]
-        rows = self.spark.read.jdbc(self.url, table, predicates=ranges, properties=options).select(*layout.columns)
-        return rows.withColumns(self._timestamps(layout.types, instant_to_wall_time))
+        rows = self.spark.read.jdbc(self.url, table, predicates=ranges, properties=options)
+        # A table that was created by other means may well use other types, such as decimals for prices.
+        typed = {name: rows[name].cast(data_type) for name, data_type in layout.types.items()}
+        return rows.withColumns(typed | self._timestamps(layout.types, instant_to_wall_time)).select(*layout.columns)
 
     def merge(self, table: str, batch: DataFrame, rule: MergeRule, run_time: datetime) -> None:
         """Merge a batch into a table in one transaction.
