@@ -1,5 +1,7 @@
 """Every query that SQL can state returns what DuckDB computes from the same snapshot."""
 
+import shutil
+
 import pytest
 
 from tests.comparing import assert_matches_sql, assert_same_rows, run_sql
@@ -23,3 +25,17 @@ def test_ingested_means_match_sql(spark, odd_snapshot):
 def test_passed_bars_match_sql(spark, odd_snapshot):
     passed = stream_drop_resent_bars(spark, odd_snapshot).drop("row_id")
     assert_same_rows(passed.toArrow(), run_sql(statement("streaming", "distinct_bars"), odd_snapshot))
+
+
+@pytest.fixture(scope="module")
+def refused_snapshot(odd_snapshot, tmp_path_factory) -> str:
+    """A snapshot whose landing folder holds the later deliveries, damaged lines and all."""
+    folder = shutil.copytree(odd_snapshot, tmp_path_factory.mktemp("refused"), dirs_exist_ok=True)
+    shutil.copyfile(folder / "arriving_files.parquet", folder / "landing_files.parquet")
+    return str(folder)
+
+
+@pytest.mark.parametrize("name", ["read_landing_folder", "load_folder_and_refresh_fact", "first_load_into_empty_mart"])
+def test_refusal_is_logged_and_changes_nothing(spark, refused_snapshot, caplog, name):
+    assert_matches_sql(QUERIES[name], spark, refused_snapshot)
+    assert "damaged line(s)" in caplog.text

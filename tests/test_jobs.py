@@ -12,7 +12,9 @@ from tickermart.plans import corrections, upkeep
 from tickermart.plans.full_run import load_and_refresh
 from tickermart.plans.load import QUARANTINE, load_leniently, replace_from_folder
 from tickermart.plans.refresh import rebuild_months, refresh_fact
+from tickermart.plans.sandbox import Sandbox
 from tickermart.schemas import FACT, STAGING
+from tickermart.sources.snapshot import FILES_SCHEMA
 
 KEYED = "2016-01-04,1,2,0.5,1.5,10,A"
 KEYLESS = "2016-01-04,1,2,0.5,1.5,,A"
@@ -113,3 +115,9 @@ def test_compaction_archives_each_removed_row_once(spark, mart, either_size):
     assert set(rows_of(upkeep.keep_one_bar_a_day(mart), "name", "volume", "n_removed")) == {("A", 11, 2), ("B", 10, 0)}
     assert rows_of(upkeep.keep_one_bar_a_day(mart), "n_removed") == {(0,): 2}
     assert rows_of(mart.read(STAGING)) + rows_of(mart.read(upkeep.ARCHIVE)) == rows_of(rows)
+
+
+def test_snapshot_cannot_write_outside_its_sandbox(spark, tmp_path):
+    files = frame(spark, FILES_SCHEMA, [("../escaped.csv", NOW, "")])
+    with pytest.raises(Exception, match="not the name of a file"):
+        Sandbox(spark, str(tmp_path)).deliver_files(files)
