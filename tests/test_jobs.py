@@ -10,10 +10,12 @@ from tests.failing import SimulatedFailure, failing_commits
 from tickermart.errors import DamagedLines
 from tickermart.plans import corrections, upkeep
 from tickermart.plans.full_run import load_and_refresh
-from tickermart.plans.load import QUARANTINE, load_leniently, replace_from_folder
+from tickermart.plans.load import QUARANTINE, load_folder, load_leniently, replace_from_folder
 from tickermart.plans.refresh import rebuild_months, refresh_fact
 from tickermart.plans.sandbox import Sandbox
 from tickermart.schemas import FACT, STAGING
+from tickermart.scratch import checkpoint, shared_folder
+from tickermart.sources.filesystem import Folder
 from tickermart.sources.snapshot import FILES_SCHEMA
 
 KEYED = "2016-01-04,1,2,0.5,1.5,10,A"
@@ -121,3 +123,13 @@ def test_snapshot_cannot_write_outside_its_sandbox(spark, tmp_path):
     files = frame(spark, FILES_SCHEMA, [("../escaped.csv", NOW, "")])
     with pytest.raises(Exception, match="not the name of a file"):
         Sandbox(spark, str(tmp_path)).deliver_files(files)
+
+
+def test_job_removes_its_own_scratch_and_nothing_else(spark, mart, landing):
+    earlier = checkpoint(staging_rows(spark, [bar()]))
+    scratch = Folder(spark, shared_folder(spark))
+    before = scratch.entries()
+    write_prices(landing, "_needs_a_copy.csv", KEYED)
+    load_folder(mart, landing, NOW)
+    assert scratch.entries() == before
+    assert earlier.count() == mart.read(STAGING).count() == len(list(landing.iterdir())) == 1

@@ -22,6 +22,7 @@ from tickermart.quality.reconciliation import compare_folder
 from tickermart.reports.dashboard import DASHBOARD, dashboard_panels
 from tickermart.reports.fact import ROLLUP, rollup
 from tickermart.schemas import CUTOFF, FACT, RECEIVED_SCHEMA, STAGING
+from tickermart.scratch import scratch_scope
 from tickermart.session import session_builder
 from tickermart.sources.database import Database
 from tickermart.sources.folder import PRICE_FILES, list_files
@@ -105,7 +106,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("tickermart").setLevel(logging.INFO)
     try:
-        args.function(args)
+        with scratch_scope():
+            args.function(args)
     except Refusal as refusal:
         log.error("Refused: %s", refusal)
         return REFUSED

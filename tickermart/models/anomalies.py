@@ -7,9 +7,10 @@ from tickermart.functions.keys import none_null
 from tickermart.functions.numbers import finite
 from tickermart.operators.daily import RETURN_BOUND, TICKER_DAY, by_date, daily_bars, usable_rows
 from tickermart.operators.keyed import look_up
-from tickermart.operators.pinning import Pinned, checkpoint, pin
+from tickermart.operators.pinning import Pinned, pin
 from tickermart.operators.slices import with_rank
 from tickermart.schemas import BAR_COLUMNS, PRICES
+from tickermart.scratch import checkpoint
 
 # What is learned per ticker: the mean and spread of each of these, and the least spread that is believed.
 TRAITS = {

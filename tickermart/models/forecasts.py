@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tickermart.functions.calendar import week_start
 from tickermart.models.linear import fit_linear
 from tickermart.operators.daily import RETURN_BOUND, by_date, daily_returns, previous
-from tickermart.operators.pinning import checkpoint
+from tickermart.scratch import checkpoint
 
 
 def forecast_volume(daily: DataFrame, test_from: date, min_history: int = 20) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tickermart.functions.numbers import clip
 from tickermart.models.linear import fit_linear
 from tickermart.operators.daily import RETURN_BOUND, by_date, with_returns
-from tickermart.operators.pinning import checkpoint
+from tickermart.scratch import checkpoint
 
 _ESTIMATED = ("open", "high", "low")
 _NEARBY_BARS = 10

@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from tickermart.functions.keys import none_null
 from tickermart.functions.numbers import finite
 from tickermart.operators.daily import TICKER_DAY, without_nan
-from tickermart.operators.pinning import checkpoint, pin
+from tickermart.operators.pinning import pin
 from tickermart.operators.slices import in_slices
 from tickermart.schemas import PRICES, RECEIPT_ORDER
+from tickermart.scratch import checkpoint
 
 
 def bar_versions(received: DataFrame) -> DataFrame:

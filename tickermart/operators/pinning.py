@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
-from tickermart.scratch import shared_folder
+from tickermart.scratch import checkpoint
 
 # The most bytes that may be broadcast; 0 turns broadcasts of pinned rows off.
 BROADCAST_SETTING = "spark.tickermart.broadcastBytes"
@@ -50,12 +50,6 @@ class Pinned:
         return other.join(self.as_join_side().select(*keys), list(keys), "left_semi") if self.small else other
 
 
-def checkpoint(rows: DataFrame) -> DataFrame:
-    """Write the rows to the shared folder and cut their lineage. They survive the loss of executors."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
-
-
 def pin(rows: DataFrame, **metrics: Column) -> Pinned:
     """Checkpoint the rows and evaluate the named aggregates over them, all in one pass."""
     observation = Observation()

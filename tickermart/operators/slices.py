@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickermart.operators.pinning import checkpoint
+from tickermart.scratch import checkpoint
 
 
 def in_slices(rows: DataFrame, order: Sequence[str | Column]) -> DataFrame:

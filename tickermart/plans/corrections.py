@@ -22,6 +22,7 @@ from tickermart.plans.mart import Mart
 from tickermart.plans.merging import MergeReport, merge_into, pin_batch, rows_near
 from tickermart.plans.refresh import refresh_touched_groups
 from tickermart.schemas import BAR_COLUMNS, BAR_KEY, CUTOFF, PRICES, RECEIPT_ORDER, STAGING, Layout
+from tickermart.scratch import scratch_scope
 
 log = logging.getLogger(__name__)
 
@@ -56,9 +57,10 @@ def merge_backlog(mart: Mart, received: DataFrame, feed: str = "backlog") -> dic
         outcomes[batch_no] = staging.marks.get(mark, "applied")
         if mark in staging.marks:
             continue
-        batch = pin_batch(received.where(F.col("batch_no") == batch_no).select(*BAR_COLUMNS))
+        bars = received.where(F.col("batch_no") == batch_no).select(*BAR_COLUMNS)
         try:
-            merge_into(staging, batch, STAGING_RULE, closed_at, {mark: "applied"})
+            with scratch_scope():
+                merge_into(staging, pin_batch(bars), STAGING_RULE, closed_at, {mark: "applied"})
         except AmbiguousMatch as refusal:
             log.warning("Refused load %d: %s", batch_no, refusal)
             staging.commit(marks={mark: "refused"})
@@ -66,24 +68,28 @@ def merge_backlog(mart: Mart, received: DataFrame, feed: str = "backlog") -> dic
     return outcomes
 
 
+@scratch_scope()
 def correct_stored_bars(mart: Mart, received: DataFrame, run_time: datetime) -> MergeReport:
     """Give the bars that staging holds the prices last received for them. Nothing is added."""
     batch = pin_batch(last_received(received))
     return merge_into(mart.open(STAGING), batch, replace(STAGING_RULE, insert=False), run_time)
 
 
+@scratch_scope()
 def add_missing_bars(mart: Mart, received: DataFrame, run_time: datetime) -> MergeReport:
     """Add every received row whose key staging lacks. No stored file is rewritten."""
     batch = pin_batch(received.select(*BAR_COLUMNS))
     return merge_into(mart.open(STAGING), batch, replace(STAGING_RULE, on_match=OnMatch.KEEP), run_time)
 
 
+@scratch_scope()
 def replace_days(mart: Mart, received: DataFrame, run_time: datetime) -> MergeReport:
     """Make the bar last received for a ticker and day its only one, so a restated volume adds no row."""
     batch = pin_batch(last_received(received, ONE_BAR_A_DAY.keys))
     return merge_into(mart.open(STAGING), batch, ONE_BAR_A_DAY, run_time)
 
 
+@scratch_scope()
 def merge_and_refresh(mart: Mart, received: DataFrame, run_time: datetime, *, since: date = CUTOFF) -> MergeReport:
     """Upsert the bars last received, then refresh only the fact groups that they fall into.
 
@@ -95,6 +101,7 @@ def merge_and_refresh(mart: Mart, received: DataFrame, run_time: datetime, *, si
     return report
 
 
+@scratch_scope()
 def merge_and_publish_changes(mart: Mart, received: DataFrame, run_time: datetime, run_id: str) -> None:
     """Upsert the bars last received, and add to the change feed what that does to each key.
 

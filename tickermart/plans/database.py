@@ -6,9 +6,9 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame
 
 from tickermart.operators.merge import FACT_RULE, STAGING_RULE
-from tickermart.operators.pinning import checkpoint
 from tickermart.operators.weekly_means import means_by_volume
 from tickermart.schemas import BAR_COLUMNS, BAR_KEY, CUTOFF, FACT, FACT_KEY, STAGING
+from tickermart.scratch import checkpoint, scratch_scope
 from tickermart.sources.database import Database
 from tickermart.sources.folder import PRICE_FILES, read_bars
 
@@ -33,6 +33,7 @@ class DatabaseMart:
     def read_fact(self) -> DataFrame:
         return self.database.read(self.fact_table, FACT, split_by="year_week")
 
+    @scratch_scope()
     def load_folder(
         self, folder: str, run_time: datetime, *, limit: int | None = None, pattern: str = PRICE_FILES
     ) -> None:
@@ -51,11 +52,13 @@ class DatabaseMart:
         self.load_folder(folder, run_time, pattern=pattern)
         self.refresh_fact(run_time, since=since)
 
+    @scratch_scope()
     def replace_from_folder(self, folder: str, *, pattern: str = PRICE_FILES) -> None:
         """Replace all of staging with the lines of the folder's price files."""
         bars = read_bars(self.database.spark, folder, pattern)
         self.database.overwrite(self.staging_table, bars.rows.select(*BAR_COLUMNS))
 
+    @scratch_scope()
     def refresh_fact(self, run_time: datetime, *, since: date = CUTOFF) -> None:
         """Fetch staging from the cutoff on, compute the means on Spark and upsert them into the fact."""
         means = checkpoint(means_by_volume(self.read_staging(since), since))

@@ -7,12 +7,12 @@ the table that the job leaves behind. A refusal is logged, and the unchanged tab
 from pyspark.sql import DataFrame, SparkSession
 
 from tickermart.operators.history import prices_as_of_loads
-from tickermart.operators.pinning import checkpoint
 from tickermart.operators.weekly_means import means_by_ticker, means_by_volume, with_calendar
 from tickermart.plans import corrections, load, refresh, upkeep
 from tickermart.plans.full_run import load_and_refresh
 from tickermart.plans.sandbox import RUN_TIME, Sandbox, refusal_logged
 from tickermart.schemas import BAR_SCHEMA, FACT, STAGING
+from tickermart.scratch import checkpoint
 from tickermart.sources.database import Database
 from tickermart.sources.folder import list_files, read_bars
 from tickermart.sources.snapshot import Snapshot

@@ -11,10 +11,11 @@ from tickermart.functions.numbers import finite
 from tickermart.operators.daily import TICKER_DAY, without_nan
 from tickermart.operators.history import bar_versions
 from tickermart.operators.keyed import greatest_per_key
-from tickermart.operators.pinning import checkpoint, pin
+from tickermart.operators.pinning import pin
 from tickermart.plans.mart import Mart
 from tickermart.plans.merging import pin_batch, rows_near
 from tickermart.schemas import BAR_KEY, FACT, FACT_KEY, STAGING, STAMP, Layout
+from tickermart.scratch import checkpoint, scratch_scope
 
 ARCHIVE = Layout("archive", STAGING.schema, STAGING.month, STAGING.sort)
 HISTORY = Layout(
@@ -49,6 +50,7 @@ def keep_one_bar_a_day(mart: Mart) -> DataFrame:
     return kept.select(*STAGING.columns, "n_removed")
 
 
+@scratch_scope()
 def repair_volume_keys(mart: Mart) -> None:
     """Rewrite fact volumes such as '1200.0' as '1200', or drop the row if that key exists already.
 
@@ -62,6 +64,7 @@ def repair_volume_keys(mart: Mart) -> None:
         fact.commit(vacant, in_place=fact.read(months).where(~is_faulty), replacing=months)
 
 
+@scratch_scope()
 def record_history(mart: Mart, received: DataFrame) -> None:
     """Rebuild the history table from everything that was ever received."""
     mart.open(HISTORY).overwrite(bar_versions(received))

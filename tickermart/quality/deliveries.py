@@ -8,8 +8,9 @@ from tickermart.functions.keys import none_null
 from tickermart.operators.daily import without_nan
 from tickermart.operators.keyed import look_up
 from tickermart.operators.lines import defect, parse_bars
-from tickermart.operators.pinning import checkpoint, pin
+from tickermart.operators.pinning import pin
 from tickermart.schemas import BAR_KEY, PRICES
+from tickermart.scratch import checkpoint
 from tickermart.sources.folder import PRICE_FILES, folder_lines, list_files
 
 _FATES = ("damaged", "null_key", "matched", "new")

@@ -13,9 +13,9 @@ from tickermart.functions.keys import none_null
 from tickermart.functions.numbers import all_rows_agree, finite
 from tickermart.operators.daily import without_nan
 from tickermart.operators.lines import parse_bars
-from tickermart.operators.pinning import checkpoint
 from tickermart.operators.weekly_means import with_fact_key
 from tickermart.schemas import BAR_COLUMNS, BAR_KEY, CUTOFF, FACT_KEY, MEANS, PRICES
+from tickermart.scratch import checkpoint
 from tickermart.sources.folder import PRICE_FILES, folder_lines
 
 

@@ -13,9 +13,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickermart.operators.keyed import look_up
-from tickermart.operators.pinning import Pinned, checkpoint, pin
+from tickermart.operators.pinning import Pinned, pin
 from tickermart.relations.components import connected_groups
 from tickermart.schemas import PRICES
+from tickermart.scratch import checkpoint
 
 # Every holder is a pivot if a bar has no more than this many, so ordinary data takes one round.
 _FEW_HOLDERS = 4

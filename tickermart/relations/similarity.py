@@ -14,9 +14,10 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tickermart.operators.keyed import look_up
-from tickermart.operators.pinning import Pinned, checkpoint, pin
+from tickermart.operators.pinning import Pinned, pin
 from tickermart.relations.components import connected_groups
 from tickermart.relations.kernels import as_matrix, days_of, least_connected, similar_rows
+from tickermart.scratch import checkpoint
 
 THRESHOLD = 0.9
 TILE_SIZE = 2000

@@ -2,11 +2,16 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 SETTING = "spark.checkpoint.dir"
 
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The application's checkpoint folder, below the one that the cluster names in its settings.
@@ -24,4 +29,31 @@ def shared_folder(spark: SparkSession) -> str:
 
 def new_location(spark: SparkSession, purpose: str) -> str:
     """An unused location in the shared folder."""
-    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    location = f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    _remove_with_scope(spark, location)
+    return location
+
+
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Write the rows to the shared folder and cut their lineage. They survive the loss of executors."""
+    shared_folder(rows.sparkSession)
+    written = rows.checkpoint()
+    _remove_with_scope(rows.sparkSession, written._jdf.queryExecution().logical().rdd().getCheckpointFile().get())
+    return written
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """On leaving, remove the checkpoints and new locations that this thread made in the meantime.
+
+    It also serves as a decorator, for jobs that return nothing which still depends on them.
+    """
+    with ExitStack() as removals:
+        removals.callback(_scope.reset, _scope.set(removals))
+        yield
+
+
+def _remove_with_scope(spark: SparkSession, made_just_now: str) -> None:
+    if (removals := _scope.get()) is not None:
+        path = spark._jvm.org.apache.hadoop.fs.Path(made_just_now)
+        removals.callback(path.getFileSystem(spark._jsc.hadoopConfiguration()).delete, path, True)
