@@ -1,5 +1,7 @@
 from collections import Counter
 
+import pytest
+
 from tests.building import NOW, rows_of, write_prices
 from tickermart.catalog import all_queries
 from tickermart.cli import REFUSED, main
@@ -29,3 +31,9 @@ def test_every_query_is_listed_with_its_purpose(capsys):
     lines = capsys.readouterr().out.splitlines()
     assert [line.split()[0] for line in lines] == list(all_queries())
     assert all(line.endswith(".") for line in lines)
+
+
+def test_mistyped_mart_is_not_created_by_accident(spark, tmp_path):
+    with pytest.raises(SystemExit, match="There is no mart"):
+        main(["refresh", str(tmp_path / "mrat")])
+    assert not (tmp_path / "mrat").exists()

@@ -84,6 +84,11 @@ def test_consolidating_merges_appends_and_deletes_nothing(spark, table):
     assert merged.superseded_folders(keep_versions=2) == []
 
 
+def test_version_that_never_was_cannot_be_restored(table):
+    with pytest.raises(ValueError, match="no version 9"):
+        table.roll_back(9)
+
+
 def test_table_of_another_kind_is_not_opened(spark, table):
     with pytest.raises(ValueError, match="not a fact table"):
         StoredTable.open(spark, table.location, FACT)
