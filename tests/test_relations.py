@@ -12,7 +12,7 @@ from tests.building import MONDAY, bar, frame, rows_of, series, staging_rows
 from tests.comparing import run_sql
 from tickermart.crosscheck import statement
 from tickermart.operators.daily import daily_bars
-from tickermart.relations.components import connected_groups
+from tickermart.operators.components import connected_groups
 from tickermart.relations.factor import factor_exposures
 from tickermart.relations.queries import approx_similar_ticker_pairs
 from tickermart.relations.renames import renamed_groups

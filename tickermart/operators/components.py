@@ -1,30 +1,29 @@
-"""Groups of names that links connect, through chains of any length.
+"""Groups of nodes that links connect, through chains of any length.
 
 This is the alternating large-star and small-star method of Kiveris et al., "Connected Components in
 MapReduce and Beyond" (2014). Its rounds grow with the logarithm of a group's size, and each is made of
-aggregates and joins, so no task has to hold a node's neighbours. Once the links are few enough to
-broadcast, one task settles them without further rounds.
+aggregates and joins, so no task has to hold a node's neighbours.
 """
 
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickermart.operators.keyed import look_up
 from tickermart.operators.pinning import Pinned, pin
-from tickermart.relations.kernels import least_connected
 
 
-def connected_groups(links: DataFrame) -> Pinned:
-    """For every name in the links (name_a, name_b), the least name of its group: name, group_name."""
-    edges = pin(links.selectExpr("greatest(name_a, name_b) AS node", "least(name_a, name_b) AS lesser"))
-    while not edges.small:
+def connected_groups(links: DataFrame, node: str = "name", group: str = "group_name") -> Pinned:
+    """For every node in the links, the least node of its group, in columns of the given names.
+
+    Args:
+        links: Two columns of one orderable type. The two ends of a link differ.
+    """
+    rows = links.toDF("a", "b").selectExpr("greatest(a, b) AS node", "least(a, b) AS lesser")
+    edges = pin(rows, moved=F.count("*"))
+    while edges.metrics["moved"]:
         edges = pin(_small_star(_large_star(edges.rows)), moved=F.count_if("moved"))
-        if not edges.metrics["moved"]:
-            members = edges.rows.selectExpr("node AS name", "lesser AS group_name")
-            return pin(members.union(edges.rows.select("lesser", "lesser").distinct()))
-    return pin(_settle(edges.rows))
+    roots = edges.rows.select("lesser", "lesser").distinct()
+    return pin(edges.rows.select("node", "lesser").union(roots).toDF(node, group))
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
@@ -44,14 +43,3 @@ def _small_star(edges: DataFrame) -> DataFrame:
         .groupBy("node", "lesser")
         .agg(F.bool_or("moved").alias("moved"))
     )
-
-
-def _settle(edges: DataFrame) -> DataFrame:
-    def label_all(batches):
-        if batches := list(batches):
-            links = pa.Table.from_batches(batches)
-            names = pc.unique(pa.chunked_array([*links["node"].chunks, *links["lesser"].chunks])).sort()
-            ends = (pc.index_in(links[end], names).to_numpy() for end in ("node", "lesser"))
-            yield pa.record_batch({"name": names, "group_name": names.take(least_connected(len(names), *ends))})
-
-    return edges.select("node", "lesser").coalesce(1).mapInArrow(label_all, "name string, group_name string")

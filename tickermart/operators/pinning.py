@@ -1,7 +1,7 @@
 """Computing a result once for several uses, and learning its size on the way."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from typing import Any
 
@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
-from tickermart.scratch import checkpoint
+from tickermart.scratch import checkpoint, store
 
 # The most bytes that may be broadcast; 0 turns broadcasts of pinned rows off.
 BROADCAST_SETTING = "spark.tickermart.broadcastBytes"
@@ -18,7 +18,7 @@ DEFAULT_BROADCAST_BYTES = 32 * 1024 * 1024
 
 @dataclass(frozen=True)
 class Pinned:
-    """Rows held in a reliable checkpoint, with what was measured while they were written.
+    """Rows held in the shared folder, with what was measured while they were written.
 
     Attributes:
         weight: Their size in memory as a multiple of the broadcast limit.
@@ -42,16 +42,29 @@ class Pinned:
         """The rows, or a part of them, marked for a broadcast join if small and a shuffle join if not."""
         return (self.rows if part is None else part).hint("broadcast" if self.weight <= max_weight else "merge")
 
+    def matching(self, other: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """The rows of `other` whose key is among these rows."""
+        return other.join(self.as_join_side().select(*keys), list(keys), "left_semi")
+
     def narrow(self, other: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Drop the rows of `other` whose key is not among these rows, if that takes no shuffle.
 
         Otherwise all rows stay, and the caller is better off aggregating them before it joins.
         """
-        return other.join(self.as_join_side().select(*keys), list(keys), "left_semi") if self.small else other
+        return self.matching(other, keys) if self.small else other
 
 
 def pin(rows: DataFrame, **metrics: Column) -> Pinned:
     """Checkpoint the rows and evaluate the named aggregates over them, all in one pass."""
+    return _pin(rows, checkpoint, metrics)
+
+
+def pin_table(rows: DataFrame, **metrics: Column) -> Pinned:
+    """Like `pin`, but as Parquet, which suits rows that are many or of which later steps need few columns."""
+    return _pin(rows, store, metrics)
+
+
+def _pin(rows: DataFrame, write: Callable[[DataFrame], DataFrame], metrics: dict[str, Column]) -> Pinned:
     observation = Observation()
     row_bytes = " + ".join(_bytes_of(f"`{field.name}`", field.dataType) for field in rows.schema)
     observed = rows.observe(
@@ -60,7 +73,7 @@ def pin(rows: DataFrame, **metrics: Column) -> Pinned:
         F.expr(f"coalesce(sum(8L + {row_bytes}), 0) AS _bytes"),
         *(metric.alias(name) for name, metric in metrics.items()),
     )
-    pinned = checkpoint(observed)
+    pinned = write(observed)
     measured = observation.get
     limit = int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
     count, size = measured.pop("_count"), measured.pop("_bytes")

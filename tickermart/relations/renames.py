@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tickermart.operators.keyed import look_up
 from tickermart.operators.pinning import Pinned, pin
-from tickermart.relations.components import connected_groups
+from tickermart.operators.components import connected_groups
 from tickermart.schemas import PRICES
 from tickermart.scratch import checkpoint
 

@@ -8,6 +8,9 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tickermart.session import overriding
+from tickermart.sources.filesystem import escape_glob
+
 SETTING = "spark.checkpoint.dir"
 
 _scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
@@ -42,6 +45,18 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return written
 
 
+def store(rows: DataFrame) -> DataFrame:
+    """Like `checkpoint`, but as Parquet, which is smaller and lets later steps read single columns.
+
+    The shuffle files that led up to the rows are released at once, as nothing will read them again.
+    """
+    spark = rows.sparkSession
+    location = new_location(spark, "rows")
+    with overriding(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+        rows.write.parquet(location)
+    return spark.read.schema(rows.schema).parquet(escape_glob(location))
+
+
 @contextmanager
 def scratch_scope() -> Iterator[None]:
     """On leaving, remove the checkpoints and new locations that this thread made in the meantime.

@@ -77,6 +77,10 @@ class Folder:
     def set_modification_time(self, name: str, epoch_millis: int) -> None:
         self._fs.setTimes(self._path(name), epoch_millis, -1)
 
+    def rename(self, name: str, new_name: str) -> None:
+        if not self._fs.rename(self._path(name), self._path(new_name)):
+            raise OSError(f"{name} in {self.uri} could not be renamed to {new_name}.")
+
     def read_text(self, name: str) -> str:
         with closing(self._fs.open(self._path(name))) as stream:
             return bytes(stream.readAllBytes()).decode()
