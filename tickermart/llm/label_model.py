@@ -16,7 +16,7 @@ _ASSUMED_RELIABILITY, _ASSUMED_VOTES, _ASSUMED_LOGIT = 0.8, 10, -1.0
 # A labeler is better than chance, which tells the two classes apart, but is never beyond doubt.
 _RELIABILITY_RANGE = (0.55, 0.99)
 # Per candidate, so that however many there are, their traits cannot drown out the votes.
-_PENALTY = 0.05
+_PENALTY = 0.01
 _MAX_ROUNDS, _TOLERANCE = 500, 1e-8
 
 
