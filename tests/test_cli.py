@@ -8,9 +8,9 @@ from tickermart.cli import REFUSED, main
 from tickermart.schemas import FACT, STAGING
 
 
-def test_mart_is_set_up_run_queried_and_rolled_back(spark, mart, landing, tmp_path):
+def test_mart_is_set_up_run_and_queried(spark, mart, landing, tmp_path):
     folder, output = str(landing), str(tmp_path / "means")
-    assert main(["init", mart.root, "--grain", "year"]) == 0
+    assert main(["init", mart.root, "--grain", "year", "--buckets", "3"]) == 0
     assert main(["run", mart.root, folder]) == REFUSED
 
     write_prices(landing, "a.csv", "2016-01-04,1,1,1,1,10,A")
@@ -20,10 +20,10 @@ def test_mart_is_set_up_run_queried_and_rolled_back(spark, mart, landing, tmp_pa
     assert main(["query", "weekly_volume_means", mart.root, "--output", output]) == 0
     assert rows_of(spark.read.parquet(output), "media_close") == Counter([(2.0,)])
 
-    assert main(["roll-back", mart.root, "staging", "2"]) == 0
     assert main(["refresh", mart.root, "--run-time", NOW.isoformat()]) == 0
-    assert rows_of(mart.read(STAGING), "close") == Counter([(1.0,)])
-    assert rows_of(mart.read(FACT), "media_close", "created_at") == Counter([(1.0, NOW)])
+    assert rows_of(mart.read(STAGING), "close") == Counter([(2.0,)])
+    assert rows_of(mart.read(FACT), "media_close", "created_at") == Counter([(2.0, NOW)])
+    assert (mart.open(FACT).grain, mart.open(FACT).buckets) == ("year", 3)
 
 
 def test_every_query_is_listed_with_its_purpose(capsys):

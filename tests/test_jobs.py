@@ -1,6 +1,7 @@
 """What the batch jobs leave behind, above all when they are refused, fail or run again."""
 
 from collections import Counter
+from dataclasses import replace
 from datetime import date
 
 import pytest
@@ -17,6 +18,7 @@ from tickermart.schemas import FACT, STAGING
 from tickermart.scratch import checkpoint, shared_folder
 from tickermart.sources.filesystem import Folder
 from tickermart.sources.snapshot import FILES_SCHEMA
+from tickermart.sources.table import MARKS_PER_KIND
 
 KEYED = "2016-01-04,1,2,0.5,1.5,10,A"
 KEYLESS = "2016-01-04,1,2,0.5,1.5,,A"
@@ -97,6 +99,24 @@ def test_backlog_goes_on_where_it_stopped(spark, mart):
     assert rows_of(mart.read(STAGING), "volume", "close", "created_at") == Counter([(10, 3.0, NOW), (None, 1.0, None)])
 
 
+def test_backlog_does_not_merge_a_load_whose_mark_was_dropped(spark, mart):
+    mart.open(STAGING).commit(marks={f"backlog/{number}": "applied" for number in range(MARKS_PER_KIND + 1)})
+    received = received_rows(spark, [bar(batch_no=number) for number in (0, 1, 999)])
+    assert corrections.merge_backlog(mart, received) == {0: "forgotten", 1: "applied", 999: "applied"}
+    assert rows_of(mart.read(STAGING), "created_at") == Counter([(None,)])
+
+
+def test_late_row_rewrites_only_its_ticker_bucket(spark, mart, either_size):
+    mart, names = replace(mart, buckets=4), [f"T{number}" for number in range(20)]
+    mart.open(STAGING).commit(staging_rows(spark, [bar(1.0, name=name) for name in names]))
+    refresh_fact(mart, EARLIER)
+    before = {layout: set(mart.read(layout).inputFiles()) for layout in (STAGING, FACT)}
+    corrections.merge_and_refresh(mart, received_rows(spark, [bar(2.0, name="T0")]), NOW)
+    for layout, close in ((STAGING, "close"), (FACT, "media_close")):
+        assert (len(before[layout]), len(before[layout].intersection(mart.read(layout).inputFiles()))) == (4, 3)
+        assert rows_of(mart.read(layout), "name", close) == Counter((name, 1.0 + (name == "T0")) for name in names)
+
+
 def test_change_feed_is_published_once_and_staging_follows_it(spark, mart):
     mart.open(STAGING).commit(staging_rows(spark, [bar(1.0), bar(1.0, name="B")]))
     received = received_rows(spark, [bar(9.0), bar(2.0), bar(1.0, name="B"), bar(3.0, name="C")])
@@ -110,13 +130,19 @@ def test_change_feed_is_published_once_and_staging_follows_it(spark, mart):
 
 
 def test_compaction_archives_each_removed_row_once(spark, mart, either_size):
-    rows = staging_rows(spark, [bar(volume=11), bar(volume=11), bar(9.0), bar(name="B"), bar(name=None)])
-    mart.open(STAGING).commit(rows)
-    with failing_commits(STAGING), pytest.raises(SimulatedFailure):
-        upkeep.keep_one_bar_a_day(mart)
-    assert set(rows_of(upkeep.keep_one_bar_a_day(mart), "name", "volume", "n_removed")) == {("A", 11, 2), ("B", 10, 0)}
+    first = staging_rows(spark, [bar(name="B"), bar(name="B", volume=1)])
+    second = staging_rows(spark, [bar(volume=11), bar(volume=11), bar(9.0), bar(name=None)])
+    third = staging_rows(spark, [bar(volume=12), bar(date=None)])
+    mart.open(STAGING).commit(first)
+    upkeep.keep_one_bar_a_day(mart)
+    for rows in (second, third):
+        mart.open(STAGING).commit(rows)
+        with failing_commits(STAGING), pytest.raises(SimulatedFailure):
+            upkeep.keep_one_bar_a_day(mart)
+    assert set(rows_of(upkeep.keep_one_bar_a_day(mart), "name", "volume", "n_removed")) == {("A", 12, 3), ("B", 10, 0)}
     assert rows_of(upkeep.keep_one_bar_a_day(mart), "n_removed") == {(0,): 2}
-    assert rows_of(mart.read(STAGING)) + rows_of(mart.read(upkeep.ARCHIVE)) == rows_of(rows)
+    archived = rows_of(mart.read(upkeep.ARCHIVE), *STAGING.columns)
+    assert rows_of(mart.read(STAGING)) + archived == rows_of(first.union(second).union(third))
 
 
 def test_snapshot_cannot_write_outside_its_sandbox(spark, tmp_path):

@@ -2,6 +2,7 @@
 
 from collections import Counter
 from datetime import timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -76,3 +77,15 @@ def test_restart_loses_and_doubles_nothing(spark, mart, landing, nothing_is_smal
     received_rows(spark, earlier_rows).write.parquet(folder, mode="append")
     stream(mart, feed.read_feed(spark, folder))
     assert rows_of(mart.read(layout), *columns) == Counter(expected)
+
+
+@pytest.mark.parametrize(("asked", "expected"), [(None, 8), (3, 3)])
+def test_board_keeps_its_state_as_asked_and_rewrites_only_changed_buckets(spark, mart, landing, asked, expected):
+    names, files = [f"T{number}" for number in range(100)], []
+    for first_id, bars in ((0, [bar(1.0, name=name) for name in names]), (100, [bar(2.0, name="T0")])):
+        received_rows(spark, bars, first_id).write.parquet(str(landing), mode="append")
+        feed.update_board(mart, feed.read_feed(spark, str(landing)), asked)
+        files.append(set(mart.read(feed.BOARD).inputFiles()))
+    assert (len(files[0]), len(files[0] & files[1])) == (feed.BOARD.buckets, feed.BOARD.buckets - 1)
+    assert rows_of(mart.read(feed.BOARD), "name", "close") == Counter((name, 1.0 + (name == "T0")) for name in names)
+    assert len(list(Path(mart.stream_checkpoint(feed.BOARD.name)).glob("state/0/[0-9]*"))) == expected

@@ -1,5 +1,6 @@
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
-from pathlib import Path
+from threading import Barrier
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,7 +9,8 @@ from tests.building import bar, rows_of, staging_rows
 from tickermart.errors import ConcurrentWrite
 from tickermart.functions.calendar import months_between
 from tickermart.schemas import FACT, STAGING
-from tickermart.sources.table import Grain, StoredTable
+from tickermart.sources.filesystem import Folder
+from tickermart.sources.table import MARKS_PER_KIND, Grain, StoredTable
 
 BARS = [bar(1.0, date=date(2015, 12, 1)), bar(2.0), bar(3.0, date=date(2016, 2, 1)), bar(4.0, date=None)]
 
@@ -48,7 +50,7 @@ def test_rewrite_of_many_months_regroups_scattered_rows_into_few_files(spark, ta
     days = [date(2015, month, day) for month in range(1, 13) for day in range(1, 9)]
     scattered = staging_rows(spark, [bar(7.0, date=day) for day in days]).repartition(4)
     months = months_between(201501, 201512)
-    rewritten = table.rewrite(months, scattered)
+    rewritten = table.commit(scattered, replacing=months)
     assert closes(rewritten) == [2.0, 3.0, 4.0] + [7.0] * len(days)
     assert len(rewritten.read(months).inputFiles()) == 12
 
@@ -68,25 +70,23 @@ def test_second_of_two_writers_is_turned_away(spark, table):
     assert closes(reopened(table)) == [1.0, 2.0, 3.0, 4.0, 5.0]
 
 
-def test_rolling_back_restores_rows_and_marks(spark, table):
-    table.overwrite(staging_rows(spark, []), {"load": 1}).roll_back(1)
-    current = reopened(table)
-    assert (current.version, current.marks, closes(current)) == (3, {}, [1.0, 2.0, 3.0, 4.0])
+def test_of_writers_that_publish_at_the_same_moment_one_wins(spark, tmp_path):
+    folder, all_ready = Folder(spark, tmp_path), Barrier(6)
 
+    def publish_all(writer: int) -> list[bool]:
+        return [all_ready.wait() >= 0 and folder.publish_text(f"{number}.json", str(writer)) for number in range(15)]
 
-def test_consolidating_merges_appends_and_deletes_nothing(spark, table):
-    appended = table.commit(staging_rows(spark, [bar(5.0)]))
-    merged = appended.consolidate()
-    assert rows_of(merged.read()) == rows_of(appended.read())
-    assert len(merged.read([201601]).inputFiles()) == 1
-    superseded = merged.superseded_folders()
-    assert [Path(folder).name for folder in superseded if Path(folder).exists()] == ["period=201601"] * 2
-    assert merged.superseded_folders(keep_versions=2) == []
+    with ThreadPoolExecutor(6) as pool:
+        outcomes = list(pool.map(publish_all, range(6)))
+    for number, won in enumerate(zip(*outcomes, strict=True)):
+        assert sum(won) == 1 and folder.read_text(f"{number}.json") == str(won.index(True))
+    assert len(list(folder.entries())) == 15
 
 
-def test_version_that_never_was_cannot_be_restored(table):
-    with pytest.raises(ValueError, match="no version 9"):
-        table.roll_back(9)
+def test_only_the_newest_marks_of_each_kind_are_kept(table):
+    runs = {f"run/{number}": number for number in range(MARKS_PER_KIND)}
+    table.commit(marks={"stream/a": 1, "compaction": 1, **runs}).commit(marks={"run/0": "again", "run/new": 1})
+    assert reopened(table).marks.keys() == {"stream/a", "compaction", "run/new", *runs} - {"run/1"}
 
 
 def test_table_of_another_kind_is_not_opened(spark, table):

@@ -34,7 +34,6 @@ log = logging.getLogger(__name__)
 
 REFUSED = 3
 
-TABLES = {layout.name: layout for layout in (STAGING, FACT)}
 MERGE_POLICIES = {
     "update-only": corrections.correct_stored_bars,
     "insert-only": corrections.add_missing_bars,
@@ -54,8 +53,6 @@ ARGUMENTS = {
     "mart": {"help": "the mart's root folder"},
     "folder": {"help": "the folder of price files"},
     "received": {"help": "the folder of Parquet files with received bars"},
-    "table": {"choices": TABLES},
-    "version": {"type": int},
     "first_month": {"type": int, "help": "as yyyyMM"},
     "last_month": {"type": int, "help": "as yyyyMM"},
     "policy": {"choices": MERGE_POLICIES},
@@ -65,6 +62,7 @@ ARGUMENTS = {
     "name": {"help": "one of the names that `queries` lists"},
     "snapshot": {"help": "a snapshot's folder or a mart's root folder; it is only read"},
     "--grain": {"type": Grain, "choices": list(Grain), "default": Grain.MONTH, "help": "the span of a partition"},
+    "--buckets": {"type": int, "default": 1, "help": "into how many partitions that span is split by ticker"},
     "--pattern": {"default": PRICE_FILES, "help": "a glob for the names of price files (default: %(default)s)"},
     "--since": {"type": date.fromisoformat, "default": CUTOFF, "help": "the fact's cutoff (default: %(default)s)"},
     "--run-time": {"type": datetime.fromisoformat, "help": "the stamp for matched rows (default: now, in UTC)"},
@@ -73,7 +71,6 @@ ARGUMENTS = {
     "--stamp-inserts": {"action": "store_true", "help": "stamp new rows too"},
     "--changed-only": {"action": "store_true", "help": "skip months in which staging has not changed"},
     "--files-per-batch": {"type": int, "help": "commit after this many files"},
-    "--keep-versions": {"type": int, "default": 10},
     "--staging-table": {"default": "staging"},
     "--fact-table": {"default": "fact"},
     "--output": {"help": "a new folder for the result as Parquet (default: show the first rows)"},
@@ -123,7 +120,7 @@ def _mart(args: argparse.Namespace) -> Mart:
     staging = Mart(_spark(), args.mart).open(STAGING)
     if not staging.version:
         raise SystemExit(f"There is no mart in {args.mart}; create one with `tickermart init`.")
-    return Mart(_spark(), args.mart, staging.grain)
+    return Mart(_spark(), args.mart, staging.grain, staging.buckets)
 
 
 def _received(args: argparse.Namespace) -> DataFrame:
@@ -142,10 +139,10 @@ def _put_out(result: DataFrame, args: argparse.Namespace) -> None:
         result.show(truncate=False)
 
 
-@command("init", "mart", "--grain")
+@command("init", "mart", "--grain", "--buckets")
 def _init(args):
     """Create an empty mart."""
-    Mart(_spark(), args.mart, args.grain).create()
+    Mart(_spark(), args.mart, args.grain, args.buckets).create()
 
 
 @command("run", "mart", "folder", "--since", "--pattern", "--run-time", "--run-id", "--stamp-inserts")
@@ -259,19 +256,6 @@ def _repair_keys(args):
     upkeep.repair_volume_keys(_mart(args))
 
 
-@command("roll-back", "mart", "table", "version")
-def _roll_back(args):
-    """Return a table to an earlier version."""
-    _mart(args).open(TABLES[args.table]).roll_back(args.version)
-
-
-@command("tidy", "mart", "table", "--keep-versions")
-def _tidy(args):
-    """Merge a table's small files, and print the folders that only old versions need."""
-    for folder in _mart(args).open(TABLES[args.table]).consolidate().superseded_folders(args.keep_versions):
-        print(folder)
-
-
 @command("db-init", "url", "--staging-table", "--fact-table")
 def _database_init(args):
     """Create staging and the fact in a SQL database."""

@@ -11,7 +11,10 @@ from string import Template
 
 def sql_for(query: Callable) -> str | None:
     """The statement for a function of one of the `queries` modules, or None if SQL cannot state its result."""
-    return statement(query.__module__.split(".")[1], query.__name__)
+    match query.__module__.split("."):
+        case ["tickermart", package, "queries"]:
+            return statement(package, query.__name__)
+    return None
 
 
 def statement(package: str, name: str) -> str | None:

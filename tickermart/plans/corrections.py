@@ -23,6 +23,7 @@ from tickermart.plans.merging import MergeReport, merge_into, pin_batch, rows_ne
 from tickermart.plans.refresh import refresh_touched_groups
 from tickermart.schemas import BAR_COLUMNS, BAR_KEY, CUTOFF, PRICES, RECEIPT_ORDER, STAGING, Layout
 from tickermart.scratch import scratch_scope
+from tickermart.sources.table import MARKS_PER_KIND, StoredTable
 
 log = logging.getLogger(__name__)
 
@@ -48,14 +49,16 @@ def merge_backlog(mart: Mart, received: DataFrame, feed: str = "backlog") -> dic
 
     A load in which two rows match one stored row is 'refused' as a whole; the others are 'applied'.
     The outcome is committed together with the load, so a restart goes on with the first unfinished
-    one. `feed` names the source that numbers the loads.
+    one. Staging remembers the last `MARKS_PER_KIND` outcomes; a load from before them all is 'forgotten'
+    and not merged again. `feed` names the source that numbers the loads.
     """
     outcomes = {}
     loads = received.groupBy("batch_no").agg(F.max("received_at")).orderBy("batch_no")
     for batch_no, closed_at in loads.toLocalIterator():
         staging, mark = mart.open(STAGING), f"{feed}/{batch_no}"
-        outcomes[batch_no] = staging.marks.get(mark, "applied")
-        if mark in staging.marks:
+        known = _known_outcome(staging, feed, batch_no)
+        outcomes[batch_no] = known or "applied"
+        if known:
             continue
         bars = received.where(F.col("batch_no") == batch_no).select(*BAR_COLUMNS)
         try:
@@ -68,6 +71,12 @@ def merge_backlog(mart: Mart, received: DataFrame, feed: str = "backlog") -> dic
     return outcomes
 
 
+def _known_outcome(staging: StoredTable, feed: str, batch_no: int) -> str | None:
+    parts = ((mark.rpartition("/"), outcome) for mark, outcome in staging.marks.items())
+    outcomes = {int(number): outcome for (kind, _, number), outcome in parts if kind == feed}
+    return "forgotten" if len(outcomes) >= MARKS_PER_KIND and batch_no < min(outcomes) else outcomes.get(batch_no)
+
+
 @scratch_scope()
 def correct_stored_bars(mart: Mart, received: DataFrame, run_time: datetime) -> MergeReport:
     """Give the bars that staging holds the prices last received for them. Nothing is added."""

@@ -14,19 +14,21 @@ class Mart:
     """A set of stored tables, each in a folder of its name below `root`.
 
     Attributes:
-        grain: How tables that do not exist yet will be partitioned.
+        grain: The span of time in a partition of tables that do not exist yet.
+        buckets: Into how many partitions such a span is split by ticker. Aim at a gigabyte or so in each.
         locations: Tables that live elsewhere, by name, such as `{"fact": "s3a://reports/fact"}`.
     """
 
     spark: SparkSession
     root: str
     grain: Grain = Grain.MONTH
+    buckets: int = 1
     locations: Mapping[str, str] = field(default_factory=dict)
 
     def open(self, layout: Layout) -> StoredTable:
         """The table's newest version, which is empty if nothing was ever committed."""
         location = self.locations.get(layout.name, f"{self.root}/{layout.name}")
-        return StoredTable.open(self.spark, location, layout, self.grain)
+        return StoredTable.open(self.spark, location, layout, self.grain, self.buckets)
 
     def read(self, layout: Layout) -> DataFrame:
         return self.open(layout).read()

@@ -1,7 +1,7 @@
 """Merging a batch into a stored table, all or nothing.
 
-The cost follows the batch, not the table. Only the batch's months are searched, by their key columns
-alone; only months with a match are rewritten, and the others just gain files. When the batch or its
+The cost follows the batch, not the table. Only the batch's partitions are searched, by their key columns
+alone; only those with a match are rewritten, and the others just gain files. When the batch or its
 matches are small enough to broadcast, stored rows go from file to file without any shuffle.
 """
 
@@ -53,13 +53,13 @@ def pin_batch(rows: DataFrame, layout: Layout = STAGING) -> Pinned:
 
 def rows_near(table: StoredTable, batch: Pinned, keys: Sequence[str]) -> DataFrame:
     """The stored rows that match the batch, and any others that cannot be ruled out without a shuffle."""
-    return batch.narrow(table.read(batch.metrics["months"]), keys)
+    return batch.narrow(table.around(batch.rows).read(batch.metrics["months"]), keys)
 
 
 def merge_into(
     table: StoredTable, batch: Pinned, rule: MergeRule, run_time: datetime, marks: Mapping[str, Any] | None = None
 ) -> MergeReport:
-    """Merge a batch (see `pin_batch`) into the table. The rule's keys must determine a row's month.
+    """Merge a batch (see `pin_batch`) into the table. The rule's keys must determine month and ticker.
 
     Raises:
         AmbiguousMatch: Several batch rows would change the same stored row. Nothing was written.
@@ -83,7 +83,7 @@ def merge_into(
         added = stamped(unmatched, rule, run_time if rule.stamp_inserts else None)
 
     if changes_matches and matches.count:
-        merged = _change_matched_rows(table, matches, added, rule, run_time, marks)
+        merged = _change_matched_rows(table.around(matches.rows), matches, added, rule, run_time, marks)
     else:
         merged = table.commit(added, marks=marks)
     report = MergeReport(batch.count, matches.metrics["stored_rows"], inserted, merged.version)
@@ -102,15 +102,13 @@ def upsert_aggregates(
     """Upsert recomputed groups into a table with one row per key.
 
     Args:
-        touched: The batch that called for them. They lie in its months and, if it is small, have its keys.
+        touched: The batch that called for them. They lie in its partitions and, if it is small, have its keys.
     """
-    months = touched.metrics["months"]
-    merged = upsert_unique(rows_near(table, touched, rule.keys), fresh, rule, run_time)
-    if touched.small:
-        others = without_keys(table.read(months), touched.as_join_side(), rule)
-        table.commit(merged, in_place=others, replacing=months, marks=marks)
-    else:
-        table.rewrite(months, merged, marks)
+    table, months = table.around(touched.rows), touched.metrics["months"]
+    stored = table.read(months)
+    merged = upsert_unique(touched.narrow(stored, rule.keys), fresh, rule, run_time)
+    others = without_keys(stored, touched.as_join_side(), rule) if touched.small else None
+    table.commit(merged, in_place=others, replacing=months, marks=marks)
 
 
 def _change_matched_rows(
@@ -129,7 +127,7 @@ def _change_matched_rows(
         added = _union(added, stamped(matches.rows, rule, run_time))
     if matches.small:
         return table.commit(added, in_place=stored, replacing=months, marks=marks)
-    return table.rewrite(months, _union(added, stored), marks)
+    return table.commit(_union(added, stored), replacing=months, marks=marks)
 
 
 def _union(first: DataFrame | None, second: DataFrame) -> DataFrame:

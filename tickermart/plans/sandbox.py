@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tickermart.errors import Refusal
 from tickermart.plans.database import DatabaseMart
 from tickermart.plans.mart import Mart
-from tickermart.schemas import FACT, STAGING, Layout
+from tickermart.schemas import FACT, STAGING
 from tickermart.scratch import new_location
 from tickermart.session import side_by_side
 from tickermart.sources.database import Database
@@ -30,27 +30,23 @@ RUN_TIME = datetime(2024, 2, 1)
 
 DATABASE_SETTING = "spark.tickermart.jdbcUrl"
 
-# From this size of staging on, a month holds enough rows to fill a file.
-_MONTHLY_FROM_BYTES = 2**30
-
 
 class Sandbox:
     """An empty mart and an empty landing folder in the cluster's shared folder, to fill from a snapshot."""
 
-    def __init__(self, spark: SparkSession, snapshot_folder: str):
+    def __init__(self, spark: SparkSession, snapshot_folder: str, grain: Grain = Grain.MONTH):
         self.spark = spark
         self.snapshot = Snapshot(spark, snapshot_folder)
         root = new_location(spark, "sandbox")
-        large = self.snapshot.staging_bytes() >= _MONTHLY_FROM_BYTES
-        self.mart = Mart(spark, f"{root}/mart", Grain.MONTH if large else Grain.YEAR)
+        self.mart = Mart(spark, f"{root}/mart", grain)
         self.folder = f"{root}/landing"
 
     def restore(self, *tables: str) -> "Sandbox":
         """Put the named snapshot tables in place, side by side: bars and fact in the mart, files in the folder."""
         snapshot = self.snapshot
         steps = {
-            "staging_bars": lambda: self._copy(snapshot.staging_bars, STAGING),
-            "weekly_fact": lambda: self._copy(snapshot.weekly_fact, FACT),
+            "staging_bars": lambda: self.mart.open(STAGING).commit(snapshot.staging_bars),
+            "weekly_fact": lambda: self.mart.open(FACT).commit(snapshot.weekly_fact),
             "landing_files": lambda: self.deliver_files(snapshot.landing_files),
             "arriving_files": lambda: self.deliver_files(snapshot.arriving_files),
         }
@@ -99,13 +95,6 @@ class Sandbox:
                 cleanup.callback(database.execute, f"DROP TABLE {mart.fact_table}")
             yield mart
 
-    def _copy(self, rows: DataFrame, layout: Layout) -> None:
-        table = self.mart.open(layout)
-        if table.grain is Grain.YEAR:
-            table.commit(in_place=rows)
-        else:
-            table.commit(rows)
-
 
 @contextmanager
 def refusal_logged() -> Iterator[None]:

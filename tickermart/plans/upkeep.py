@@ -17,7 +17,7 @@ from tickermart.plans.merging import pin_batch, rows_near
 from tickermart.schemas import BAR_KEY, FACT, FACT_KEY, STAGING, STAMP, Layout
 from tickermart.scratch import checkpoint, scratch_scope
 
-ARCHIVE = Layout("archive", STAGING.schema, STAGING.month, STAGING.sort)
+ARCHIVE = Layout("archive", f"{STAGING.schema}, compaction int", STAGING.month, STAGING.sort)
 HISTORY = Layout(
     "history",
     "name string, date date, version_no int, open double, high double, low double, close double,"
@@ -34,19 +34,24 @@ def keep_one_bar_a_day(mart: Mart) -> DataFrame:
     """Reduce staging to the final bar of each ticker and day; archive the others and all keyless rows.
 
     NaN becomes null. Returns the kept rows, each with the number of rows it displaced, `n_removed`.
-    The archive notes which version of staging it has taken in, so a repeated run adds nothing twice.
+    Both commits carry the compaction's number. If only the archive has it, that attempt was not finished,
+    and its rows there are replaced.
     """
     staging, archive = mart.open(STAGING), mart.open(ARCHIVE)
     rows = without_nan(staging.read(with_position=True))
     keyed = rows.where(none_null(BAR_KEY))
     kept = checkpoint(greatest_per_key(keyed, TICKER_DAY, _FINAL_BAR, n_removed=F.expr("count(*) - 1")))
 
-    if archive.marks.get("staging_version") != staging.version:
-        contested = pin(kept.where("n_removed > 0").selectExpr(*TICKER_DAY, "position AS kept_position"))
-        displaced = keyed.join(contested.as_join_side(), list(TICKER_DAY)).where("position <> kept_position")
-        removed = displaced.drop("kept_position").unionByName(rows.where(~none_null(BAR_KEY)))
-        archive.commit(removed, marks={"staging_version": staging.version})
-    staging.rewrite(staging.months, kept)
+    contested = pin(kept.where("n_removed > 0").selectExpr(*TICKER_DAY, "position AS kept_position"))
+    displaced = keyed.join(contested.as_join_side(), list(TICKER_DAY)).where("position <> kept_position")
+    removed = displaced.drop("kept_position").unionByName(rows.where(~none_null(BAR_KEY)))
+
+    number = staging.marks.get("compaction", 0) + 1
+    marks = {"compaction": number}
+    attempted = archive.months_changed_since(archive.version - 1) if archive.marks == marks else set()
+    finished = archive.read(attempted).where(F.col("compaction") < number)
+    archive.commit(removed.withColumn("compaction", F.lit(number)), in_place=finished, replacing=attempted, marks=marks)
+    staging.overwrite(kept, marks)
     return kept.select(*STAGING.columns, "n_removed")
 
 

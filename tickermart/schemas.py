@@ -43,12 +43,14 @@ class Layout:
         schema: Its columns, as a flat DDL list.
         month: A SQL expression for the month (yyyyMM) under which a row is stored.
         sort: The order of rows within a file, which helps compression and row-group skipping.
+        buckets: The least number of hash buckets into which its tickers are split.
     """
 
     name: str
     schema: str
     month: str = NO_MONTH
     sort: tuple[str, ...] = ()
+    buckets: int = 1
 
     @property
     def types(self) -> dict[str, str]:

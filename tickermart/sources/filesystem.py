@@ -8,8 +8,12 @@ import uuid
 from contextlib import closing
 from typing import NamedTuple
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
+# These have no atomic rename, but show a file only once it is whole, and can refuse a name that is taken.
+_OBJECT_STORES = ("s3:", "s3a:", "gs:")
+
 
 def escape_glob(location: str) -> str:
     """The location in a form that Spark's readers take literally, not as a pattern."""
@@ -48,10 +52,6 @@ class Folder:
         """Whether the folder exists, or else the named file in it."""
         return self._fs.exists(self._path(name))
 
-    def size(self) -> int:
-        """The bytes in all files below the folder."""
-        return self._fs.getContentSummary(self._path()).getLength() if self.exists() else 0
-
     def entries(self) -> list[Entry]:
         """The folder's own files and subfolders, by name. A missing folder has none."""
         if not self.exists():
@@ -86,11 +86,34 @@ class Folder:
             return bytes(stream.readAllBytes()).decode()
 
     def publish_text(self, name: str, text: str) -> bool:
-        """Make a new file appear whole. Returns false, and writes nothing, if the name is taken."""
-        draft = self._new_draft()
-        with closing(self._fs.create(draft, False)) as stream:
+        """Make a new file appear whole. Of any writers that try one name, at once or in turn, one gets true."""
+        try:
+            if self.uri.startswith(_OBJECT_STORES):
+                self._create(name, text)
+                return True
+            draft = f".draft-{uuid.uuid4().hex}"
+            self._create(draft, text)
+            try:
+                return self._claim(draft, name)
+            finally:
+                self._fs.delete(self._path(draft), False)
+        except Py4JJavaError:
+            if self.exists(name):
+                return False
+            raise
+
+    def _create(self, name: str, text: str) -> None:
+        with closing(self._fs.create(self._path(name), False)) as stream:
             stream.write(text.encode())
-        return self._publish(draft, name)
+
+    def _claim(self, draft: str, name: str) -> bool:
+        """Give the draft a name that no file has. A distributed file system's rename does just that."""
+        if not self.uri.startswith("file:"):
+            return self._fs.rename(self._path(draft), self._path(name))
+        # Here a rename would replace an existing file, but a hard link fails.
+        link, target = (self._fs.pathToFile(self._path(each)) for each in (name, draft))
+        self._jvm.java.nio.file.Files.createLink(link.toPath(), target.toPath())
+        return True
 
     def publish_copy(self, name: str, source: "Folder", source_name: str) -> bool:
         """Like `publish_text`, for a copy of another folder's file that keeps its modification time."""

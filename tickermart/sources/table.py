@@ -1,17 +1,19 @@
 """Parquet tables that change all or nothing.
 
 Plain Parquet folders have no transactions: an overwrite that fails half-way loses data. So a job
-never touches existing files. It writes the months it changed to a new folder, and then publishes a
-small manifest that names the folders of every month:
+never touches existing files. It writes the partitions it changed to a new folder, and then publishes
+a small manifest that names the folders of every partition:
 
-    <table>/data/<write id>/period=<yyyyMM or yyyy>/*.parquet
+    <table>/data/<write id>/period=<partition>/*.parquet
     <table>/versions/<number>.json
 
-Readers follow the newest manifest. Earlier versions stay readable, as nothing here deletes data.
+A partition holds one period's rows of the tickers in one hash bucket. Its number is the period (yyyyMM
+or yyyy) times the number of buckets, plus the bucket. Readers follow the newest manifest.
 """
 
 import json
 import uuid
+from collections import Counter
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass, field, replace
 from enum import StrEnum
@@ -26,7 +28,8 @@ from tickermart.functions.calendar import NO_MONTH
 from tickermart.schemas import Layout
 from tickermart.sources.filesystem import Folder, escape_glob
 
-_FEW_PERIODS = 6
+# How many marks of one kind, such as 'run/...', a table remembers.
+MARKS_PER_KIND = 256
 
 
 class Grain(StrEnum):
@@ -49,25 +52,33 @@ class StoredTable:
     """One version of a table. It never changes; `commit` returns the next version.
 
     Attributes:
+        buckets: Into how many partitions a period is split by ticker. A late row rewrites only one of them.
         version: Counts commits. Version 0 is the empty table that precedes the first one.
-        writes: The ids of the writes that hold each period's rows.
+        writes: The ids of the writes that hold each partition's rows.
         marks: Progress that jobs record together with their data, so that a restart can tell
             exactly what was applied.
+        scope: If set, the only partitions that `read` and `commit` see; see `around`.
     """
 
     spark: SparkSession
     location: str
     layout: Layout
     grain: Grain = Grain.MONTH
+    buckets: int = 1
     version: int = 0
     writes: Mapping[int, list[str]] = field(default_factory=dict)
     marks: Mapping[str, Any] = field(default_factory=dict)
+    scope: frozenset[int] | None = None
 
     @classmethod
-    def open(cls, spark: SparkSession, location: str, layout: Layout, grain: Grain = Grain.MONTH) -> "StoredTable":
-        """The table's newest version. `grain` applies only if the table does not exist yet."""
-        empty = cls(spark, str(location), layout, grain)
-        names = [entry.name for entry in empty._manifests.entries() if entry.name.endswith(".json")]
+    def open(
+        cls, spark: SparkSession, location: str, layout: Layout, grain: Grain = Grain.MONTH, buckets: int = 1
+    ) -> "StoredTable":
+        """The table's newest version. `grain` and `buckets` apply only if the table does not exist yet."""
+        if not 1 <= buckets <= 2048:
+            raise ValueError(f"A table has from 1 to 2048 buckets, not {buckets}.")
+        empty = cls(spark, str(location), layout, grain, max(buckets, layout.buckets) if "name" in layout.types else 1)
+        names = (entry.name for entry in empty._manifests.entries() if entry.name.endswith(".json"))
         return empty.at_version(max((int(name.removesuffix(".json")) for name in names), default=0))
 
     def at_version(self, version: int) -> "StoredTable":
@@ -78,18 +89,26 @@ class StoredTable:
         manifest = json.loads(self._manifests.read_text(_manifest_name(version)))
         if manifest["columns"] != self.layout.types:
             raise ValueError(f"{self.location} is not a {self.layout.name} table: it has {manifest['columns']}")
-        writes = {int(period): ids for period, ids in manifest["writes"].items()}
-        return replace(self, grain=Grain(manifest["grain"]), version=version, writes=writes, marks=manifest["marks"])
+        writes = {int(partition): ids for partition, ids in manifest["writes"].items()}
+        arrangement = {"grain": Grain(manifest["grain"]), "buckets": manifest.get("buckets", 1)}
+        return replace(self, **arrangement, version=version, writes=writes, marks=manifest["marks"])
 
     @property
     def months(self) -> set[int]:
         """Every month in which the table may have rows."""
-        return self.grain.months(self.writes)
+        return self._months_of(self.writes)
 
     def months_changed_since(self, version: int) -> set[int]:
         """Every month whose rows may differ from those of an earlier version."""
         earlier = self.at_version(version).writes
-        return self.grain.months({p for p in {*earlier, *self.writes} if earlier.get(p) != self.writes.get(p)})
+        return self._months_of({p for p in {*earlier, *self.writes} if earlier.get(p) != self.writes.get(p)})
+
+    def around(self, rows: DataFrame) -> "StoredTable":
+        """The table as seen by a job on these rows: other tickers' buckets are neither read nor replaced."""
+        if self.buckets == 1:
+            return self
+        touched = rows.selectExpr(self._partition).distinct().toArrow()
+        return replace(self, scope=frozenset(touched["period"].to_pylist()))
 
     def read(self, months: Collection[int] | None = None, *, with_position: bool = False) -> DataFrame:
         """The rows of the given months, or all rows. Other months' folders are not even listed.
@@ -97,8 +116,8 @@ class StoredTable:
         `with_position` adds a column `position` that tells identical rows apart.
         """
         months = self.months if months is None else self.months.intersection(months)
-        periods = {self.grain.period(month) for month in months}
-        paths = [escape_glob(self._folder(w, period)) for period in sorted(periods) for w in self.writes[period]]
+        partitions = sorted(self._partitions_of(months))
+        paths = [escape_glob(f"{self.location}/data/{id_}/period={p}") for p in partitions for id_ in self.writes[p]]
         if not paths:
             position = {"position": "struct<row_index: bigint, file_path: string>"} if with_position else {}
             nulls = (f"cast(NULL AS {type_}) AS `{name}`" for name, type_ in (self.layout.types | position).items())
@@ -106,7 +125,7 @@ class StoredTable:
         rows = self.spark.read.schema(self.layout.schema).parquet(*paths, recursiveFileLookup=True)
         if with_position:
             rows = rows.withColumn("position", F.struct("_metadata.row_index", "_metadata.file_path"))
-        if self.grain.months(periods) != months:
+        if not self._months_of(partitions) <= months:
             rows = rows.where(f"{self.layout.month} IN ({', '.join(map(str, sorted(months)))})")
         return rows
 
@@ -128,74 +147,53 @@ class StoredTable:
         Raises:
             ConcurrentWrite: This is no longer the newest version.
         """
-        periods = {self.grain.period(month) for month in replacing}
+        replaced = self._partitions_of(replacing)
         parts = [] if rows is None else [self._regrouped(rows)]
         if in_place is not None:
-            parts.append(self._with_period(in_place))
-        if neighbours := self.grain.months(periods & self.writes.keys()).difference(replacing):
-            parts.append(self._with_period(self.read(neighbours)))
+            parts.append(self._with_partition(in_place))
+        if neighbours := self._months_of(replaced).difference(replacing):
+            parts.append(self._with_partition(self.read(neighbours)))
 
-        writes = {period: list(ids) for period, ids in self.writes.items() if period not in periods}
+        writes = {partition: list(ids) for partition, ids in self.writes.items() if partition not in replaced}
         if parts:
             write_id = uuid.uuid4().hex
-            for period in self._write(reduce(DataFrame.union, parts), write_id):
-                writes.setdefault(period, []).append(write_id)
-        return self._publish(writes, {**self.marks, **(marks or {})})
-
-    def rewrite(
-        self, months: Collection[int], rows: DataFrame, marks: Mapping[str, Any] | None = None
-    ) -> "StoredTable":
-        """Replace months with rows that come out of a shuffle, so that every task holds some of each month.
-
-        A task writes one file per period. For a few periods that beats a second shuffle.
-        """
-        if len({self.grain.period(month) for month in months}) <= _FEW_PERIODS:
-            return self.commit(in_place=rows, replacing=months, marks=marks)
-        return self.commit(rows, replacing=months, marks=marks)
+            for partition in self._write(reduce(DataFrame.union, parts), write_id):
+                writes.setdefault(partition, []).append(write_id)
+        return self._publish(writes, _newest_marks(self.marks, marks or {}))
 
     def overwrite(self, rows: DataFrame, marks: Mapping[str, Any] | None = None) -> "StoredTable":
         """Replace every row."""
         return self.commit(rows, replacing=self.months, marks=marks)
 
-    def roll_back(self, version: int) -> "StoredTable":
-        """Commit the rows and marks of an earlier version again. No data is copied."""
-        earlier = self.at_version(version)
-        return self._publish(earlier.writes, earlier.marks)
-
-    def consolidate(self, max_writes: int = 1) -> "StoredTable":
-        """Rewrite the periods that appends have spread over more than this many writes."""
-        months = self.grain.months({period for period, ids in self.writes.items() if len(ids) > max_writes})
-        return self.commit(self.read(months), replacing=months) if months else self
-
-    def superseded_folders(self, keep_versions: int = 1) -> list[str]:
-        """The data folders that only older versions than the last few use, for a retention policy to expire."""
-
-        def folders(versions: range) -> set[str]:
-            writes = (self.at_version(version).writes for version in versions)
-            return {self._folder(id_, period) for each in writes for period, ids in each.items() for id_ in ids}
-
-        oldest_kept = max(self.version + 1 - max(keep_versions, 1), 1)
-        return sorted(folders(range(1, oldest_kept)) - folders(range(oldest_kept, self.version + 1)))
-
     @property
     def _manifests(self) -> Folder:
         return Folder(self.spark, f"{self.location}/versions")
 
-    def _folder(self, write_id: str, period: int) -> str:
-        return f"{self.location}/data/{write_id}/period={period}"
-
-    def _with_period(self, rows: DataFrame) -> DataFrame:
+    @property
+    def _partition(self) -> str:
         period = self.layout.month if self.grain is Grain.MONTH else f"({self.layout.month}) div 100"
+        bucket = f"pmod(xxhash64(name), {self.buckets})" if self.buckets > 1 else "0"
+        return f"int(({period}) * {self.buckets} + {bucket}) AS period"
+
+    def _months_of(self, partitions: Collection[int]) -> set[int]:
+        return self.grain.months({partition // self.buckets for partition in partitions})
+
+    def _partitions_of(self, months: Collection[int]) -> set[int]:
+        periods = {self.grain.period(month) for month in months}
+        visible = self.writes.keys() if self.scope is None else self.writes.keys() & self.scope
+        return {partition for partition in visible if partition // self.buckets in periods}
+
+    def _with_partition(self, rows: DataFrame) -> DataFrame:
         columns = (f"cast(`{name}` AS {data_type}) AS `{name}`" for name, data_type in self.layout.types.items())
-        return rows.selectExpr(*columns, f"int({period}) AS period")
+        return rows.selectExpr(*columns, self._partition)
 
     def _regrouped(self, rows: DataFrame) -> DataFrame:
-        """Rebalancing, unlike repartitioning, splits a period over as many tasks as its size calls for."""
-        by = () if self.layout.month == NO_MONTH else ("period",)
-        return self._with_period(rows).hint("rebalance", *by)
+        """Rebalancing, unlike repartitioning, splits a partition over as many tasks as its size calls for."""
+        by = () if (self.layout.month, self.buckets) == (NO_MONTH, 1) else ("period",)
+        return self._with_partition(rows).hint("rebalance", *by)
 
     def _write(self, rows: DataFrame, write_id: str) -> list[int]:
-        """Write rows to a new folder and return the periods that they fell into."""
+        """Write rows to a new folder and return the partitions that they fell into."""
         target = f"{self.location}/data/{write_id}"
         rows.sortWithinPartitions("period", *self.layout.sort).write.partitionBy("period").parquet(target)
         names = (entry.name for entry in Folder(self.spark, target).entries())
@@ -203,10 +201,22 @@ class StoredTable:
 
     def _publish(self, writes: Mapping[int, list[str]], marks: Mapping[str, Any]) -> "StoredTable":
         version = self.version + 1
-        manifest = {"columns": self.layout.types, "grain": self.grain, "writes": writes, "marks": marks}
+        arrangement = {"columns": self.layout.types, "grain": self.grain, "buckets": self.buckets}
+        manifest = arrangement | {"writes": writes, "marks": marks}
         if not self._manifests.publish_text(_manifest_name(version), json.dumps(manifest, indent=1)):
             raise ConcurrentWrite(f"Another job committed version {version} of {self.location} first.")
-        return replace(self, version=version, writes=writes, marks=marks)
+        return replace(self, version=version, writes=writes, marks=marks, scope=None)
+
+
+def _newest_marks(earlier: Mapping[str, Any], added: Mapping[str, Any]) -> dict[str, Any]:
+    """Both sets of marks from oldest to newest, less the oldest of any kind that has too many."""
+    marks = {mark: value for mark, value in earlier.items() if mark not in added} | dict(added)
+    kinds = Counter(mark.rpartition("/")[0] for mark in marks)
+    for mark in list(marks):
+        if kinds[kind := mark.rpartition("/")[0]] > MARKS_PER_KIND:
+            kinds[kind] -= 1
+            del marks[mark]
+    return marks
 
 
 def _manifest_name(version: int) -> str:

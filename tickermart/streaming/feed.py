@@ -40,6 +40,7 @@ BOARD = Layout(
     "name string, date date, open double, high double, low double, close double, volume bigint,"
     " received_at timestamp_ntz, n_rows bigint",
     sort=("name",),
+    buckets=16,
 )
 FEED_HEALTH = Layout(
     "feed_health",
@@ -68,14 +69,14 @@ def read_feed(spark: SparkSession, folder: str, files_per_batch: int | None = No
     return file_stream(spark, files_per_batch).schema(RECEIVED_SCHEMA).parquet(escape_glob(folder))
 
 
-def update_board(mart: Mart, feed: DataFrame) -> None:
+def update_board(mart: Mart, feed: DataFrame, state_partitions: int | None = None) -> None:
     """Keep each ticker's newest bar: that of its greatest date, as last received."""
     dated = feed.where(none_null(TICKER_DAY))
     newest = greatest_per_key(dated, ["name"], ("date", *RECEIPT_ORDER), (*PRICES, "volume"), n_rows=F.count("*"))
-    _keep_aggregate(mart, newest, BOARD, ("name",))
+    _keep_aggregate(mart, newest, BOARD, ("name",), state_partitions)
 
 
-def update_feed_health(mart: Mart, feed: DataFrame, since: date = CUTOFF) -> None:
+def update_feed_health(mart: Mart, feed: DataFrame, since: date = CUTOFF, state_partitions: int | None = None) -> None:
     """Count, per day of receipt, the rows that came in, lacked a key, were late or precede the cutoff."""
     days = (
         feed.withColumn("received_day", F.col("received_at").cast("date"))
@@ -89,7 +90,7 @@ def update_feed_health(mart: Mart, feed: DataFrame, since: date = CUTOFF) -> Non
             F.max("delay").alias("max_delay_days"),
         )
     )
-    _keep_aggregate(mart, days, FEED_HEALTH, ("received_day",))
+    _keep_aggregate(mart, days, FEED_HEALTH, ("received_day",), state_partitions)
 
 
 def update_live_means(mart: Mart, feed: DataFrame, since: date = CUTOFF) -> None:
@@ -107,7 +108,7 @@ def update_live_means(mart: Mart, feed: DataFrame, since: date = CUTOFF) -> None
         bars = pin_batch(last_received(batch.rows))
         if batch.is_due(log):
             log = log.commit(bars.rows, marks=batch.marks)
-        logged = log.read(bars.metrics["months"]).withColumn("year_week", year_week())
+        logged = log.around(bars.rows).read(bars.metrics["months"]).withColumn("year_week", year_week())
         touched = bars.reduced_to(bars.rows.select(year_week().alias("year_week"), "name"))
         current = greatest_per_key(touched.narrow(logged, group), ("year_week", *BAR_KEY), RECEIPT_ORDER, PRICES)
         fresh = current.groupBy(*group).agg(F.count("*").alias("n_bars"), *mean_prices())
@@ -125,7 +126,8 @@ def pass_distinct_bars(mart: Mart, feed: DataFrame) -> None:
             return
         bars = pin_batch(batch.rows.groupBy(*BAR_COLUMNS).agg(F.min("row_id").alias("row_id")))
         same_bar = F.expr(" AND ".join(f"incoming.{column} <=> known.{column}" for column in BAR_COLUMNS))
-        incoming, known = bars.rows.alias("incoming"), passed.read(bars.metrics["months"]).alias("known")
+        incoming = bars.rows.alias("incoming")
+        known = passed.around(bars.rows).read(bars.metrics["months"]).alias("known")
         if bars.small:
             known = known.join(bars.as_join_side(incoming), same_bar, "left_semi")
         passed.commit(incoming.join(known, same_bar, "left_anti"), marks=batch.marks)
@@ -165,14 +167,16 @@ def find_restatements(incoming: DataFrame, stored: DataFrame) -> DataFrame:
     )
 
 
-def _keep_aggregate(mart: Mart, aggregate: DataFrame, layout: Layout, keys: tuple[str, ...]) -> None:
-    """Upsert the groups of a streaming aggregate as they change. Doing so twice does no harm."""
+def _keep_aggregate(
+    mart: Mart, aggregate: DataFrame, layout: Layout, keys: tuple[str, ...], state_partitions: int | None
+) -> None:
+    """Upsert the groups of a streaming aggregate into the partitions that hold them. Doing so twice does no harm."""
 
     def apply(batch: MicroBatch) -> None:
-        table = mart.open(layout)
-        table.overwrite(upsert_unique(table.read(), batch.rows, _replacing(layout, keys)))
+        changed = pin_batch(batch.rows, layout)
+        upsert_aggregates(mart.open(layout), changed.rows, changed, _replacing(layout, keys))
 
-    drain(aggregate, mart.stream_checkpoint(layout.name), apply, stateful=True)
+    drain(aggregate, mart.stream_checkpoint(layout.name), apply, stateful=True, state_partitions=state_partitions)
 
 
 def _replacing(layout: Layout, keys: tuple[str, ...]) -> MergeRule:
