@@ -37,7 +37,7 @@ def value_of(column: str, text: str):
         return text or None
     if text in ("", "NA", "N/A", "NaN", "NULL"):
         return None
-    if not re.fullmatch(r"[0-9+.-]+", text):
+    if not re.fullmatch(r"[0-9+-]+" if column in ("date", "volume") else r"-?[0-9]+(\.[0-9]+)?", text):
         raise ValueError(text)
     if column == "date":
         return date.fromisoformat(text if len(text) == 10 else "")

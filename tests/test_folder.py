@@ -1,5 +1,6 @@
 """Reading price files. The damaged lines here are made up for the tests."""
 
+import gzip
 from collections import Counter
 from datetime import date
 
@@ -8,8 +9,10 @@ import pytest
 from tests.building import HEADER, MONDAY, rows_of, write_prices
 from tests.failing import lose_cached_blocks
 from tests.odd_rows import DAMAGED_FILES, SOUND_FILES
-from tickermart.errors import DamagedLines, NoPriceFiles
+from tickermart.errors import DamagedLines, NoPriceFiles, UnreadableFile
+from tickermart.functions.fields import COMMON_SPELLINGS, Spelling
 from tickermart.operators.lines import parse_bars
+from tickermart.sources import filesystem, folder
 from tickermart.sources.filesystem import escape_glob
 from tickermart.sources.folder import folder_lines, list_files, read_bars
 
@@ -71,9 +74,57 @@ def test_damage_refuses_the_read_and_names_the_place(spark, landing):
 
 def test_folder_without_price_files_is_refused(spark, landing):
     write_prices(landing, "A.CSV", LINE)
-    for folder in (landing, landing / "absent"):
+    for location in (landing, landing / "absent"):
         with pytest.raises(NoPriceFiles):
-            read_bars(spark, folder)
+            read_bars(spark, location)
+
+
+def test_repeated_header_is_damage(spark, landing, either_size):
+    write_prices(landing, "a.csv", LINE, HEADER, LINE)
+    with pytest.raises(DamagedLines, match="line 3 of a.csv"):
+        read_bars(spark, landing)
+
+
+@pytest.mark.parametrize("content", ["", "\n\n", HEADER])
+def test_files_without_data_give_no_bars(spark, landing, content):
+    (landing / "a.csv").write_text(content)
+    assert read_bars(spark, landing).count == 0
+
+
+def test_file_is_decompressed_by_its_name_or_refused(spark, landing):
+    (landing / "a.csv.gz").write_bytes(gzip.compress(f"{HEADER}\n{LINE}".encode()))
+    assert read_bars(spark, landing).count == 1
+    write_prices(landing, "b.csv.gz", LINE)
+    with pytest.raises(UnreadableFile, match="b.csv.gz"):
+        read_bars(spark, landing)
+
+
+def test_thousands_of_names_with_a_colon_are_paged_and_read(spark, landing, monkeypatch):
+    for module in (filesystem, folder):
+        monkeypatch.setattr(module, "ENTRIES_PER_PAGE", 900)
+    names = [f"prices {number // 60:02}:{number % 60:02}.csv" for number in range(2000)]
+    for number, name in enumerate(names):
+        write_prices(landing, name, str(number), header="volume")
+    listing = list_files(spark, landing)
+    assert len(listing.inputFiles()) == 3 and rows_of(listing, "file") == Counter(zip(names))
+    assert rows_of(read_bars(spark, landing).rows, "volume", "file") == Counter(enumerate(names))
+
+
+def test_further_spellings_are_read_only_on_request(spark, landing):
+    lines = ["2016/01/04,+5,None", "01/02/2016,.5,null", "13/02/2016,5.,A", "2016-01-04,1e-05,A", "#N/A,nan,A"]
+    write_prices(landing, "a.csv", *lines, header="date,close,Name")
+    with pytest.raises(DamagedLines, match="5 damaged"):
+        read_bars(spark, landing)
+    assert set(rows_of(read_bars(spark, landing, spelling=COMMON_SPELLINGS).rows, "date", "close", "name")) == {
+        (MONDAY, 5.0, "None"),
+        (date(2016, 1, 2), 0.5, "null"),
+        (date(2016, 2, 13), 5.0, "A"),
+        (MONDAY, 1e-05, "A"),
+        (None, None, "A"),
+    }
+    write_prices(landing, "a.csv", "4.1.2016,1", "30.2.2016,1", "4x1x2016,1", "1.1.0000,1", ",1e999", header="date,close")
+    with pytest.raises(DamagedLines, match="4 damaged.* line 3 "):
+        read_bars(spark, landing, spelling=Spelling(("d.M.yyyy",), ("exponent",)))
 
 
 def test_limit_counts_files_by_name_and_leaves_the_rest_unread(spark, landing):

@@ -154,8 +154,8 @@ def test_snapshot_cannot_write_outside_its_sandbox(spark, tmp_path):
 def test_job_removes_its_own_scratch_and_nothing_else(spark, mart, landing):
     earlier = checkpoint(staging_rows(spark, [bar()]))
     scratch = Folder(spark, shared_folder(spark))
-    before = scratch.entries()
+    before = sorted(scratch.entries())
     write_prices(landing, "_needs_a_copy.csv", KEYED)
     load_folder(mart, landing, NOW)
-    assert scratch.entries() == before
+    assert sorted(scratch.entries()) == before
     assert earlier.count() == mart.read(STAGING).count() == len(list(landing.iterdir())) == 1

@@ -7,9 +7,9 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.building import MONDAY, NOW, bar, received_rows, rows_of, staging_rows, write_prices
+from tests.building import MONDAY, NOW, bar, frame, received_rows, rows_of, staging_rows, write_prices
 from tests.failing import failing_commits
-from tickermart.plans.load import QUARANTINE
+from tickermart.plans.load import QUARANTINE, load_leniently
 from tickermart.schemas import FACT, STAGING
 from tickermart.streaming import feed
 from tickermart.streaming.ingest import DELIVERIES, ingest_new_files
@@ -34,6 +34,19 @@ def test_old_file_that_lands_late_adds_bars_but_undoes_nothing(mart, landing):
     assert (mart.open(STAGING), mart.open(FACT)) == before
 
 
+@pytest.mark.parametrize("load", [ingest_new_files, load_leniently])
+def test_given_times_decide_the_order_to_the_microsecond(spark, mart, landing, load):
+    # Names and the file system's times both say that b.csv came last.
+    write_prices(landing, "a.csv", "2016-01-04,2,2,2,2,10,A", modified=1000)
+    write_prices(landing, "b.csv", "2016-01-04,1,1,1,1,10,A", modified=2000)
+    # These keep their own times, although the first is read from a fresh copy.
+    write_prices(landing, "d 12:00.csv", "2016-01-04,3,3,3,3,10,B", modified=1000)
+    write_prices(landing, "c.csv", "2016-01-04,4,4,4,4,10,B", modified=2000)
+    times = [("a.csv", NOW + timedelta(microseconds=900)), ("b.csv", NOW + timedelta(microseconds=100))]
+    load(mart, landing, NOW, delivered=frame(spark, "file string, modified_at timestamp_ntz", times))
+    assert rows_of(mart.read(STAGING), "name", "close") == Counter([("A", 2.0), ("B", 4.0)])
+
+
 def test_each_file_is_read_once_whatever_its_name_and_subfolders_are_not(mart, landing):
     names = ["a [1].csv", "a [2].csv", "a [3].csv", "_b.csv"]
     for name in names:

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickermart.catalog import all_queries
 from tickermart.errors import Refusal
+from tickermart.functions.fields import NUMBER_FORMS, Spelling
 from tickermart.plans import corrections, load, refresh, upkeep
 from tickermart.plans.database import DatabaseMart
 from tickermart.plans.full_run import load_and_refresh
@@ -64,6 +65,10 @@ ARGUMENTS = {
     "--grain": {"type": Grain, "choices": list(Grain), "default": Grain.MONTH, "help": "the span of a partition"},
     "--buckets": {"type": int, "default": 1, "help": "into how many partitions that span is split by ticker"},
     "--pattern": {"default": PRICE_FILES, "help": "a glob for the names of price files (default: %(default)s)"},
+    "--date-patterns": {"nargs": "+", "default": (), "help": "further spellings of dates, such as dd/MM/yyyy"},
+    "--number-forms": {"nargs": "+", "default": (), "choices": NUMBER_FORMS, "help": "further spellings of prices"},
+    "--missing-tokens": {"nargs": "+", "default": (), "help": "further spellings of null"},
+    "--delivered": {"help": "a Parquet table of file and modified_at, to use instead of the files' own times"},
     "--since": {"type": date.fromisoformat, "default": CUTOFF, "help": "the fact's cutoff (default: %(default)s)"},
     "--run-time": {"type": datetime.fromisoformat, "help": "the stamp for matched rows (default: now, in UTC)"},
     "--run-id": {"help": "give the id of a stopped run to finish it"},
@@ -75,6 +80,7 @@ ARGUMENTS = {
     "--fact-table": {"default": "fact"},
     "--output": {"help": "a new folder for the result as Parquet (default: show the first rows)"},
 }
+FILE_OPTIONS = ("--pattern", "--date-patterns", "--number-forms", "--missing-tokens")
 
 Command = Callable[[argparse.Namespace], None]
 COMMANDS: dict[str, tuple[Command, Sequence[str]]] = {}
@@ -127,6 +133,13 @@ def _received(args: argparse.Namespace) -> DataFrame:
     return _spark().read.schema(RECEIVED_SCHEMA).parquet(args.received)
 
 
+def _files(args: argparse.Namespace) -> dict:
+    """Which price files to read and how, as the keywords that loads take."""
+    spelling = Spelling(tuple(args.date_patterns), tuple(args.number_forms), tuple(args.missing_tokens))
+    times = {"delivered": _spark().read.parquet(args.delivered)} if getattr(args, "delivered", None) else {}
+    return {"pattern": args.pattern, "spelling": spelling, **times}
+
+
 def _database_mart(args: argparse.Namespace) -> DatabaseMart:
     login = {name: os.environ[variable] for name, variable in LOGIN_VARIABLES.items() if variable in os.environ}
     return DatabaseMart(Database(_spark(), args.url, login), args.staging_table, args.fact_table)
@@ -145,30 +158,30 @@ def _init(args):
     Mart(_spark(), args.mart, args.grain, args.buckets).create()
 
 
-@command("run", "mart", "folder", "--since", "--pattern", "--run-time", "--run-id", "--stamp-inserts")
+@command("run", "mart", "folder", *FILE_OPTIONS, "--since", "--run-time", "--run-id", "--stamp-inserts")
 def _run(args):
     """Upsert a folder into staging, then refresh the fact."""
-    options = {"since": args.since, "pattern": args.pattern, "run_id": args.run_id, "stamp_inserts": args.stamp_inserts}
-    load_and_refresh(_mart(args), args.folder, args.run_time, **options)
+    options = {"since": args.since, "run_id": args.run_id, "stamp_inserts": args.stamp_inserts}
+    load_and_refresh(_mart(args), args.folder, args.run_time, **_files(args), **options)
 
 
-@command("load", "mart", "folder", "--limit", "--pattern", "--run-time", "--stamp-inserts")
+@command("load", "mart", "folder", *FILE_OPTIONS, "--limit", "--run-time", "--stamp-inserts")
 def _load(args):
     """Upsert a folder into staging."""
-    options = {"limit": args.limit, "pattern": args.pattern, "stamp_inserts": args.stamp_inserts}
-    load.load_folder(_mart(args), args.folder, args.run_time, **options)
+    options = {"limit": args.limit, "stamp_inserts": args.stamp_inserts}
+    load.load_folder(_mart(args), args.folder, args.run_time, **_files(args), **options)
 
 
-@command("load-leniently", "mart", "folder", "--pattern", "--run-time")
+@command("load-leniently", "mart", "folder", *FILE_OPTIONS, "--delivered", "--run-time")
 def _load_leniently(args):
     """Upsert a folder's sound lines into staging and quarantine the others."""
-    load.load_leniently(_mart(args), args.folder, args.run_time, pattern=args.pattern)
+    load.load_leniently(_mart(args), args.folder, args.run_time, **_files(args))
 
 
-@command("reload", "mart", "folder", "--pattern")
+@command("reload", "mart", "folder", *FILE_OPTIONS)
 def _reload(args):
     """Replace staging with a folder."""
-    load.replace_from_folder(_mart(args), args.folder, pattern=args.pattern)
+    load.replace_from_folder(_mart(args), args.folder, **_files(args))
 
 
 @command("refresh", "mart", "--since", "--changed-only", "--run-time", "--stamp-inserts")
@@ -184,11 +197,11 @@ def _rebuild(args):
     refresh.rebuild_months(_mart(args), args.first_month, args.last_month)
 
 
-@command("ingest", "mart", "folder", "--since", "--pattern", "--run-time", "--files-per-batch")
+@command("ingest", "mart", "folder", *FILE_OPTIONS, "--delivered", "--since", "--run-time", "--files-per-batch")
 def _ingest(args):
     """Take in the files that arrived since the last ingest, and update staging and the fact."""
-    options = {"since": args.since, "pattern": args.pattern, "files_per_batch": args.files_per_batch}
-    ingest_new_files(_mart(args), args.folder, args.run_time, **options)
+    options = {"since": args.since, "files_per_batch": args.files_per_batch}
+    ingest_new_files(_mart(args), args.folder, args.run_time, **_files(args), **options)
 
 
 @command("backlog", "mart", "received")

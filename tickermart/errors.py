@@ -9,6 +9,10 @@ class NoPriceFiles(Refusal):
     """The folder holds no file that a load would read."""
 
 
+class UnreadableFile(Refusal):
+    """A price file is not what its name says."""
+
+
 class DamagedLines(Refusal):
     """A price file has lines that cannot be read as bars."""
 

@@ -3,6 +3,10 @@
 Commas separate fields, double quotes around a field are not data, and nothing is trimmed.
 """
 
+import math
+import re
+from dataclasses import dataclass
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -21,28 +25,80 @@ TICKER_HEADER = "Name"
 # Text that stands for a missing value. The ticker column is exempt, as a ticker may be called NA.
 MISSING_TOKENS = ("NA", "N/A", "NaN", "NULL")
 
-# What a value must look like. Spark's casts alone would also take padding, '1e3', '1d' or '2016'.
-_VALUE_PATTERNS = {
-    "date": r"^(?!0000)\d{4}-\d\d-\d\d\z",
-    "double": r"^[+-]?+(?:\d++\.?+\d*+|\.\d++)\z",
-    "bigint": r"^[+-]?+\d++\z",
+# Further ways to write a price: '+5'; '.5' and '5.'; '1e-05'.
+NUMBER_FORMS = ("plus", "bare-point", "exponent")
+
+_DATE_PARTS = {
+    "yyyy": r"(?<year>\d{4})",
+    "MM": r"(?<month>\d\d)",
+    "M": r"(?<month>\d\d?)",
+    "dd": r"(?<day>\d\d)",
+    "d": r"(?<day>\d\d?)",
 }
 _QUOTED_FIELD = r'(?<![^,])"([^",]*)"(?![^,])'
 
 
+@dataclass(frozen=True)
+class Spelling:
+    """What a file may hold beside dates like 2016-01-31, prices like 12 and -0.5, and the `MISSING_TOKENS`.
+
+    Attributes:
+        date_patterns: Such as 'dd/MM/yyyy' or 'M/d/yyyy'. The first one that gives a real date counts.
+        number_forms: Any of `NUMBER_FORMS`.
+    """
+
+    date_patterns: tuple[str, ...] = ()
+    number_forms: tuple[str, ...] = ()
+    missing_tokens: tuple[str, ...] = ()
+
+    def __post_init__(self):
+        if unknown := set(self.number_forms).difference(NUMBER_FORMS):
+            raise ValueError(f"Unknown number forms {sorted(unknown)}; known are {', '.join(NUMBER_FORMS)}.")
+        for pattern in self.date_patterns:
+            if sorted(part[0] for part in re.findall("|".join(_DATE_PARTS), pattern)) != ["M", "d", "y"]:
+                raise ValueError(f"The date pattern {pattern!r} must hold a year, a month and a day, once each.")
+
+    def is_missing(self, field: Column, in_ticker_column: Column | bool) -> Column:
+        """Whether a field holds no value. The field is null where a short line lacks it."""
+        is_token = field.isin(*MISSING_TOKENS, *self.missing_tokens)
+        return field.isNull() | (field == "") | (is_token & ~F.lit(in_ticker_column))
+
+    def parse(self, field: Column, data_type: str) -> Column:
+        """The field's value, or null if the text is none of that type. A cast alone would take ' 1', '1d' or '2016'."""
+        if data_type == "string":
+            return F.nullif(field, F.lit(""))
+        if self.missing_tokens:
+            field = F.when(~field.isin(*self.missing_tokens), field)
+        if data_type == "date":
+            usual = F.when(field.rlike(r"^(?!0000)\d{4}-\d\d-\d\d\z"), field.try_cast("date"))
+            return F.coalesce(usual, *(_parse_date(field, pattern) for pattern in self.date_patterns))
+        if data_type == "bigint":
+            return F.when(field.rlike(r"^[+-]?+\d++\z"), field.try_cast("bigint"))
+        price = F.when(field.rlike(self._price_pattern), field.try_cast("double"))
+        return F.when(F.abs(price) < math.inf, price) if "exponent" in self.number_forms else price
+
+    @property
+    def _price_pattern(self) -> str:
+        sign = "[+-]" if "plus" in self.number_forms else "-"
+        digits = r"\d++\.?+\d*+|\.\d++" if "bare-point" in self.number_forms else r"\d++(?:\.\d++)?+"
+        exponent = r"(?:[eE][+-]?+\d++)?+" if "exponent" in self.number_forms else ""
+        return rf"^{sign}?+(?:{digits}){exponent}\z"
+
+
+USUAL_SPELLING = Spelling()
+
+# What spreadsheets and scripts often write instead.
+COMMON_SPELLINGS = Spelling(("yyyy/MM/dd", "MM/dd/yyyy", "dd/MM/yyyy"), NUMBER_FORMS, ("null", "nan", "n/a", "None", "#N/A"))
+
+
 def split_fields(line: Column) -> Column:
     """The fields of a line, without their enclosing quotes."""
     unquoted = F.when(line.contains('"'), F.regexp_replace(line, _QUOTED_FIELD, "$1")).otherwise(line)
     return F.split(unquoted, ",")
 
 
-def is_missing(field: Column, in_ticker_column: Column | bool) -> Column:
-    """Whether a field holds no value. The field is null where a short line lacks it."""
-    return field.isNull() | (field == "") | (field.isin(*MISSING_TOKENS) & ~F.lit(in_ticker_column))
-
-
-def parse_as(field: Column, data_type: str) -> Column:
-    """The field's value, or null if the text is no value of that type."""
-    if data_type == "string":
-        return F.nullif(field, F.lit(""))
-    return F.when(field.rlike(_VALUE_PATTERNS[data_type]), field.try_cast(data_type))
+def _parse_date(field: Column, pattern: str) -> Column:
+    parts = re.split(f"({'|'.join(_DATE_PARTS)})", pattern)
+    whole = "^" + "".join(_DATE_PARTS.get(part) or re.escape(part) for part in parts) + r"\z"
+    rearranged = F.regexp_replace(field, whole, "${year}-${month}-${day}")
+    return F.when(field.rlike(whole) & ~rearranged.startswith("0000"), rearranged.try_cast("date"))

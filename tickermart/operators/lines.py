@@ -5,30 +5,55 @@ columns freely. So files are scanned as text, and each line is joined to its own
 large file is still read by many tasks: only one summary row per block of a file is shuffled.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from dataclasses import dataclass, replace
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
-from tickermart.functions.fields import HEADER_TYPES, TICKER_HEADER, is_missing, parse_as, split_fields
+from tickermart.functions.calendar import wall_time_to_instant
+from tickermart.functions.fields import HEADER_TYPES, TICKER_HEADER, USUAL_SPELLING, Spelling, split_fields
 from tickermart.functions.keys import none_null
 from tickermart.operators.keyed import greatest_per_key
-from tickermart.operators.pinning import pin
+from tickermart.operators.pinning import Pinned, pin
 from tickermart.schemas import BAR_COLUMNS, BAR_KEY, DELIVERY_ORDER, PRICES
 
 _SOURCE = ["source", "aliased"]
+_DECODED = "url_decode(replace(source, '+', '%2B'))"
+_FILE = f"if(aliased, url_decode({_DECODED}), {_DECODED})"
+_PLACES = "array({})".format(", ".join(f"int(array_position(header, '{name}')) - 1" for name in HEADER_TYPES))
 
-# Broadcasting the blocks saves a shuffle of every line, so they may take this many times the usual limit.
-# By default that is enough for about 1.5 million files or blocks.
-_MAX_BLOCKS_WEIGHT = 16
+
+@dataclass(frozen=True)
+class Scan:
+    """The raw lines of some files, as `sources.folder` reads them.
+
+    Attributes:
+        rows: source, aliased, modified_at, block and line.
+        times: Tables of file and modified_at that overrule the rows' own times. The first to know a file counts.
+    """
+
+    rows: DataFrame
+    times: tuple[DataFrame, ...] = ()
+
+    def dated_by(self, times: DataFrame | None) -> "Scan":
+        """With a table of times before all others. Times without a zone are taken as UTC."""
+        if times is None:
+            return self
+        if dict(times.dtypes)["modified_at"] == "timestamp_ntz":
+            times = times.withColumn("modified_at", wall_time_to_instant("modified_at", "UTC"))
+        return replace(self, times=(times, *self.times))
+
+    def of_file(self, name: str) -> "Scan":
+        return replace(self, rows=self.rows.where(F.expr(_FILE) == name))
 
 
 @contextmanager
-def numbered_lines(scan: DataFrame) -> Iterator[DataFrame]:
-    """The non-empty lines of a text scan (see `sources.folder`), each with its place and header.
+def numbered_lines(scan: Scan) -> Iterator[DataFrame]:
+    """The non-empty lines of a scan, each with its place and header.
 
     Columns: file, modified_at, line_no, line, is_header, header (its fields) and places (the index in
     the header of each bar column, or -1). Lines are numbered from 1, empty ones included.
@@ -36,24 +61,21 @@ def numbered_lines(scan: DataFrame) -> Iterator[DataFrame]:
     The scan is cached meanwhile, so files are opened once and both passes over it see the same
     blocks. Finish all work on the lines, by pinning the result, before leaving the context.
     """
-    cached = scan.selectExpr(
-        *_SOURCE,
-        "modified_at",
-        "block",
-        "monotonically_increasing_id() AS scan_no",
-        # As bytes, which the cache stores as they are. It would try in vain to build a dictionary of texts.
-        r"binary(if(endswith(value, '\r'), left(value, length(value) - 1), value)) AS line",
+    cached = scan.rows.withColumns(
+        {
+            "scan_no": F.monotonically_increasing_id(),
+            # As bytes, which the cache stores as they are. It would try in vain to build a dictionary of texts.
+            "line": F.expr("binary(line)"),
+        }
     ).persist()
     lines = cached.withColumn("line", F.expr("string(line)"))
     try:
-        blocks = pin(_describe_blocks(lines))
+        blocks = pin(_with_given_times(_describe_blocks(lines), scan.times))
         yield (
             lines.where("line <> ''")
-            .join(blocks.as_join_side(max_weight=_MAX_BLOCKS_WEIGHT), [*_SOURCE, "block"])
-            .withColumn("line_no", F.expr("scan_no + shift"))
-            .selectExpr(
-                "file", "modified_at", "line_no", "line", "line_no = header_no AS is_header", "header", "places"
-            )
+            .join(blocks.as_join_side(), [*_SOURCE, "block"])
+            .withColumns({"line_no": F.expr("scan_no + shift"), "modified_at": F.coalesce("given_time", "modified_at")})
+            .selectExpr(*DELIVERY_ORDER, "line", "line_no = header_no AS is_header", "header", "places")
         )
     finally:
         cached.unpersist()
@@ -64,8 +86,6 @@ def _describe_blocks(lines: DataFrame) -> DataFrame:
     file = Window.partitionBy(*_SOURCE).orderBy("block")
     earlier_lines = F.sum("n_lines").over(file) - F.col("n_lines")
     whole_file = file.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    places = (f"int(array_position(header, '{name}')) - 1" for name in HEADER_TYPES)
-    decoded = "url_decode(replace(source, '+', '%2B'))"
     return (
         lines.groupBy(*_SOURCE, "block")
         .agg(
@@ -83,20 +103,51 @@ def _describe_blocks(lines: DataFrame) -> DataFrame:
             }
         )
         .withColumn("header", split_fields(F.col("header")))
-        .selectExpr(
-            *_SOURCE,
-            "block",
-            f"if(aliased, url_decode({decoded}), {decoded}) AS file",
-            "shift",
-            "header_no",
-            "header",
-            f"array({', '.join(places)}) AS places",
-        )
+        .selectExpr(*_SOURCE, "block", f"{_FILE} AS file", "shift", "header_no", "header", f"{_PLACES} AS places")
     )
 
 
-def parse_bars(lines: DataFrame) -> DataFrame:
-    """One row per data line: file, modified_at, line_no, line, the bar's columns and `damaged`.
+def _with_given_times(blocks: DataFrame, tables: tuple[DataFrame, ...]) -> DataFrame:
+    blocks = blocks.withColumn("given_time", F.lit(None).cast("timestamp"))
+    for times in tables:
+        dated = blocks.join(times.groupBy("file").agg(F.max("modified_at").alias("time")), "file", "left")
+        blocks = dated.withColumn("given_time", F.coalesce("given_time", "time")).drop("time")
+    return blocks
+
+
+def file_headers(scan: Scan) -> Pinned:
+    """The first non-empty line of each file that has one, for `under_headers`."""
+    return pin(
+        scan.rows.where("line <> ''")
+        .selectExpr(*_SOURCE, "line", "struct(block, monotonically_increasing_id()) AS place")
+        .groupBy(*_SOURCE)
+        .agg(F.min_by("line", "place").alias("header_line"))
+        .withColumn("header", split_fields(F.col("header_line")))
+        .selectExpr(*_SOURCE, f"{_FILE} AS file", "header_line", "header", f"{_PLACES} AS places")
+    )
+
+
+def under_headers(scan: Scan, headers: Pinned) -> tuple[DataFrame, Callable[[], int]]:
+    """The non-empty lines that differ from their file's header, with file, header and places but no numbers.
+
+    The second result tells, once the lines were read, how many were left out for being like their header.
+    """
+    left_out = Observation()
+    lines = (
+        scan.rows.where("line <> ''")
+        .join(headers.as_join_side(), _SOURCE)
+        .observe(left_out, F.expr("count_if(line = header_line) AS count"))
+    )
+    return lines.where("line <> header_line"), lambda: left_out.get["count"] if headers.count else 0
+
+
+def parse_bars(lines: DataFrame, spelling: Spelling = USUAL_SPELLING) -> DataFrame:
+    """One row per numbered data line: file, modified_at, line_no, line, the bar's columns and `damaged`."""
+    return with_bar(lines.where("NOT is_header"), spelling).select(*DELIVERY_ORDER, "line", *BAR_COLUMNS, "damaged")
+
+
+def with_bar(lines: DataFrame, spelling: Spelling) -> DataFrame:
+    """Add the bar's columns and `damaged` to data lines that have their header and places.
 
     A line is damaged if it has more fields than its header or a field that is no value of its
     column's type. Columns that the header or a short line lacks are null.
@@ -106,14 +157,13 @@ def parse_bars(lines: DataFrame) -> DataFrame:
         column = header_name.lower()
         text = F.col(f"{column}_text")
         texts[f"{column}_text"] = F.expr(f"get(fields, places[{index}])")
-        values[column] = parse_as(text, data_type)
-        faults.append(F.isnull(column) & ~is_missing(text, header_name == TICKER_HEADER))
+        values[column] = spelling.parse(text, data_type)
+        faults.append(F.isnull(column) & ~spelling.is_missing(text, header_name == TICKER_HEADER))
     return (
-        lines.where("NOT is_header")
-        .withColumn("fields", split_fields(F.col("line")))
+        lines.withColumn("fields", split_fields(F.col("line")))
         .withColumns(texts)
         .withColumns(values)
-        .select(*DELIVERY_ORDER, "line", *BAR_COLUMNS, reduce(or_, faults).alias("damaged"))
+        .withColumn("damaged", reduce(or_, faults))
     )
 
 

@@ -9,7 +9,7 @@ WITH texts AS (
 ), typed AS (
     SELECT *,
            CASE WHEN regexp_full_match(t[1], '\d{4}-\d\d-\d\d') AND t[1] >= '0001' THEN try_cast(t[1] AS DATE) END AS date,
-           [CASE WHEN regexp_full_match(f, '[+-]?(\d+\.?\d*|\.\d+)') THEN try_cast(f AS DOUBLE) END FOR f IN t[2:5]] AS p,
+           [CASE WHEN regexp_full_match(f, '-?\d+(\.\d+)?') THEN try_cast(f AS DOUBLE) END FOR f IN t[2:5]] AS p,
            CASE WHEN regexp_full_match(t[6], '[+-]?\d+') THEN try_cast(t[6] AS BIGINT) END AS volume
     FROM texts
 )

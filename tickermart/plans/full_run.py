@@ -11,6 +11,7 @@ from collections.abc import Callable
 from datetime import date, datetime
 
 from tickermart.errors import Refusal
+from tickermart.functions.fields import USUAL_SPELLING, Spelling
 from tickermart.plans.load import load_folder
 from tickermart.plans.mart import Mart
 from tickermart.plans.refresh import refresh_fact
@@ -29,6 +30,7 @@ def load_and_refresh(
     *,
     since: date = CUTOFF,
     pattern: str = PRICE_FILES,
+    spelling: Spelling = USUAL_SPELLING,
     stamp_inserts: bool = False,
     run_id: str | None = None,
     retries: int = RETRIES,
@@ -48,7 +50,8 @@ def load_and_refresh(
     log.info("Starting run %s", run_id)
     mark = f"run/{run_id}"
     options = {"stamp_inserts": stamp_inserts, "marks": {mark: run_time.isoformat()}}
-    _run_once(mart, STAGING, mark, retries, lambda: load_folder(mart, folder, run_time, pattern=pattern, **options))
+    files = {"pattern": pattern, "spelling": spelling}
+    _run_once(mart, STAGING, mark, retries, lambda: load_folder(mart, folder, run_time, **files, **options))
     if not stop_after_load:
         _run_once(mart, FACT, mark, retries, lambda: refresh_fact(mart, run_time, since=since, **options))
 

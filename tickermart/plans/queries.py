@@ -69,7 +69,7 @@ def replace_staging_from_folder(spark: SparkSession, sf_dir: str) -> DataFrame:
 def load_with_quarantine(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The lines that a lenient load of the later deliveries set aside, with the reasons."""
     sandbox = Sandbox(spark, sf_dir).restore("arriving_files", "staging_bars")
-    load.load_leniently(sandbox.mart, sandbox.folder, RUN_TIME)
+    load.load_leniently(sandbox.mart, sandbox.folder, RUN_TIME, delivered=sandbox.snapshot.arriving_files)
     return sandbox.mart.read(load.QUARANTINE)
 
 

@@ -1,14 +1,12 @@
 """Running the jobs that write against a snapshot, in a fresh place that nothing else uses."""
 
 import logging
-import os
 import uuid
 from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
-from datetime import datetime, timedelta
-from urllib.parse import quote
+from datetime import datetime
+from functools import partial
 
-from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 
 from tickermart.errors import Refusal
@@ -19,6 +17,7 @@ from tickermart.scratch import new_location
 from tickermart.session import side_by_side
 from tickermart.sources.database import Database
 from tickermart.sources.embedded import embedded_database
+from tickermart.sources.file_tasks import write_files
 from tickermart.sources.filesystem import Folder
 from tickermart.sources.snapshot import Snapshot
 from tickermart.sources.table import Grain
@@ -54,26 +53,10 @@ class Sandbox:
         return self
 
     def deliver_files(self, files: DataFrame) -> None:
-        """Have the executors write rows of file, modified_at and content into the folder as files."""
+        """Have the executors write rows of file and content into the folder as files."""
         folder = Folder(self.spark, self.folder)
         folder.create()
-        files = files.selectExpr("file", "modified_at - TIMESTAMP_NTZ '1970-01-01' AS age", "binary(content)")
-        uri, mounted = folder.uri, folder.uri.startswith("file:")
-
-        def write_files(rows):
-            store, location = FileSystem.from_uri(quote(uri.replace("s3a://", "s3://", 1), safe=":/@"))
-            for name, age, content in rows:
-                if "/" in name:
-                    raise ValueError(f"{name!r} is not the name of a file in a flat folder.")
-                with store.open_output_stream(f"{location}/{name}", compression=None) as stream:
-                    stream.write(content)
-                if mounted:
-                    os.utime(f"{location}/{name}", ns=(0, age // timedelta(microseconds=1) * 1000))
-
-        files.foreachPartition(write_files)
-        if not mounted:
-            for name, age in files.select("file", "age").toLocalIterator():
-                folder.set_modification_time(name, age // timedelta(milliseconds=1))
+        files.selectExpr("file", "binary(content)").foreachPartition(partial(write_files, folder.uri))
 
     @contextmanager
     def database_mart(self, database: Database | None = None, with_fact: bool = False) -> Iterator[DatabaseMart]:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tickermart.functions.fields import HEADER_TYPES, TICKER_HEADER, is_missing, parse_as, split_fields
+from tickermart.functions.fields import HEADER_TYPES, TICKER_HEADER, USUAL_SPELLING, split_fields
 from tickermart.functions.keys import none_null
 from tickermart.operators.daily import without_nan
 from tickermart.operators.keyed import look_up
@@ -23,6 +23,7 @@ def infer_schemas(spark: SparkSession, folder: str, pattern: str = PRICE_FILES)
     or nothing, and else 'string'. `expected` tells whether the usual header has that name there.
     """
     field = F.col("field")
+    is_missing = USUAL_SPELLING.is_missing(field, F.col("column_name") == TICKER_HEADER)
     with folder_lines(spark, folder, pattern) as lines:
         # The header line takes part without fields, so that a file without data still shows its columns.
         tallies = checkpoint(
@@ -32,9 +33,9 @@ def infer_schemas(spark: SparkSession, folder: str, pattern: str = PRICE_FILES)
             .groupBy("file", "index", "column_name")
             .agg(
                 F.expr("count_if(NOT is_header) AS n_lines"),
-                (F.count_if(is_missing(field, F.col("column_name") == TICKER_HEADER)) - 1).alias("n_null"),
-                F.count(parse_as(field, "bigint")).alias("n_integers"),
-                F.count(parse_as(field, "double")).alias("n_numbers"),
+                (F.count_if(is_missing) - 1).alias("n_null"),
+                F.count(USUAL_SPELLING.parse(field, "bigint")).alias("n_integers"),
+                F.count(USUAL_SPELLING.parse(field, "double")).alias("n_numbers"),
             )
         )
     return tallies.select(

@@ -7,7 +7,7 @@ cells AS (
 SELECT file, position, column_name,
        CASE WHEN bool_and(NOT missing AND regexp_full_match(field, '[+-]?\d+') AND try_cast(field AS BIGINT) IS NOT NULL)
                  FILTER (NOT is_header) THEN 'bigint'
-            WHEN bool_and(missing OR regexp_full_match(field, '[+-]?(\d+\.?\d*|\.\d+)')) FILTER (NOT is_header) THEN 'double'
+            WHEN bool_and(missing OR regexp_full_match(field, '-?\d+(\.\d+)?')) FILTER (NOT is_header) THEN 'double'
             ELSE 'string' END AS inferred_type,
        count(*) FILTER (missing AND NOT is_header) AS n_null,
        ['date', 'open', 'high', 'low', 'close', 'volume', 'Name'][position] IS NOT DISTINCT FROM column_name AS expected

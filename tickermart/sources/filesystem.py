@@ -5,12 +5,15 @@ Going through Hadoop means that every location Spark can read works here with th
 
 import re
 import uuid
+from collections.abc import Iterator
 from contextlib import closing
 from typing import NamedTuple
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
+ENTRIES_PER_PAGE = 50_000
+
 # These have no atomic rename, but show a file only once it is whole, and can refuse a name that is taken.
 _OBJECT_STORES = ("s3:", "s3a:", "gs:")
 
@@ -23,6 +26,7 @@ def escape_glob(location: str) -> str:
 class Entry(NamedTuple):
     name: str
     size: int
+    modified_millis: int
     is_file: bool
 
 
@@ -52,11 +56,11 @@ class Folder:
         """Whether the folder exists, or else the named file in it."""
         return self._fs.exists(self._path(name))
 
-    def entries(self) -> list[Entry]:
-        """The folder's own files and subfolders, by name. A missing folder has none."""
+    def entries(self) -> Iterator[Entry]:
+        """The folder's own files and subfolders in any order, fetched a page at a time. A missing folder has none."""
         if not self.exists():
-            return []
-        # Each attribute is fetched for all entries at once; a JVM call per file would take minutes.
+            return
+        # Each attribute is fetched for a whole page at once; a JVM call per file would take minutes.
         tools = getattr(self._jvm, "org.apache.commons.collections4")
         iterators, collections, transformers = tools.IteratorUtils, tools.CollectionUtils, tools.TransformerUtils
         strings = getattr(self._jvm, "org.apache.hadoop.util.StringUtils")
@@ -67,15 +71,12 @@ class Folder:
         def texts(objects, method):
             return strings.join("/", call_each(objects, method)).split("/")
 
-        statuses = iterators.toList(iterators.getIterator(self._fs.listStatus(self._path())))
-        if statuses.isEmpty():
-            return []
-        names = texts(call_each(statuses, "getPath"), "getName")
-        rows = zip(names, texts(statuses, "getLen"), texts(statuses, "isFile"), strict=True)
-        return sorted(Entry(name, int(size), is_file == "true") for name, size, is_file in rows)
-
-    def set_modification_time(self, name: str, epoch_millis: int) -> None:
-        self._fs.setTimes(self._path(name), epoch_millis, -1)
+        statuses = iterators.getIterator(self._fs.listStatus(self._path()))
+        while statuses.hasNext():
+            page = iterators.toList(iterators.boundedIterator(statuses, ENTRIES_PER_PAGE))
+            columns = [texts(page, method) for method in ("getLen", "getModificationTime", "isFile")]
+            for name, size, time, is_file in zip(texts(call_each(page, "getPath"), "getName"), *columns, strict=True):
+                yield Entry(name, int(size), int(time), is_file == "true")
 
     def rename(self, name: str, new_name: str) -> None:
         if not self._fs.rename(self._path(name), self._path(new_name)):
@@ -114,23 +115,3 @@ class Folder:
         link, target = (self._fs.pathToFile(self._path(each)) for each in (name, draft))
         self._jvm.java.nio.file.Files.createLink(link.toPath(), target.toPath())
         return True
-
-    def publish_copy(self, name: str, source: "Folder", source_name: str) -> bool:
-        """Like `publish_text`, for a copy of another folder's file that keeps its modification time."""
-        source_fs, original, draft = source._fs, source._path(source_name), self._new_draft()
-        if source.uri.startswith("file:"):
-            # Hadoop's checksum layer for local files cannot open names that hold a colon.
-            source_fs = source_fs.getRawFileSystem()
-        file_util = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil")
-        file_util.copy(source_fs, original, self._fs, draft, False, self._conf)
-        self._fs.setTimes(draft, source_fs.getFileStatus(original).getModificationTime(), -1)
-        return self._publish(draft, name)
-
-    def _new_draft(self):
-        return self._path(f".draft-{uuid.uuid4().hex}")
-
-    def _publish(self, draft, name: str) -> bool:
-        if not self.exists(name) and self._fs.rename(draft, self._path(name)):
-            return True
-        self._fs.delete(draft, False)
-        return False

@@ -1,105 +1,115 @@
-"""Listing and reading a flat folder of price files."""
+"""Listing and reading a flat folder of price files. Listings pass through here in pages, and contents never do."""
 
 import fnmatch
+import heapq
 import re
 from collections.abc import Iterable, Iterator
 from contextlib import AbstractContextManager, contextmanager
+from functools import partial
+from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from tickermart.errors import DamagedLines, NoPriceFiles
-from tickermart.operators.lines import numbered_lines, parse_bars
-from tickermart.operators.pinning import Pinned, pin
+from tickermart.errors import DamagedLines, NoPriceFiles, UnreadableFile
+from tickermart.functions.fields import USUAL_SPELLING, Spelling
+from tickermart.operators.lines import Scan, file_headers, numbered_lines, parse_bars, under_headers, with_bar
+from tickermart.operators.pinning import Pinned, pin_table
 from tickermart.schemas import BAR_COLUMNS
 from tickermart.scratch import new_location
 from tickermart.session import overriding
-from tickermart.sources.filesystem import Entry, Folder, escape_glob
+from tickermart.sources.file_tasks import copy_files
+from tickermart.sources.filesystem import ENTRIES_PER_PAGE, Entry, Folder, escape_glob
 
 # A price file has lower-case 'csv' anywhere after the first character of its name.
 PRICE_FILES = "*?csv*"
 
 # Spark's file sources pass over these names in silence, or fail on them.
 _UNSCANNABLE_NAME = re.compile(r"^\.|^_[^=]*$|:|\._COPYING_$")
+# Spark takes these suffixes to mean that a file is compressed.
+_FAILED_TO_DECOMPRESS = re.compile(r"FAILED_READ_FILE.* file (\S+\.(?:gz|bz2|deflate|lz4|snappy|zst))\.\s")
 
 # What opening a file counts for, in bytes, when files are shared out among tasks.
 _BYTES_PER_OPEN = 16 * 1024
 
+_LISTING = pa.schema({"file": pa.string(), "size_bytes": pa.int64(), "modified_at": pa.timestamp("ms", "UTC")})
+_LISTING_SCHEMA = "file string, size_bytes bigint, modified_at timestamp"
+
 
 def list_files(spark: SparkSession, folder: str, pattern: str = PRICE_FILES) -> DataFrame:
     """The folder's own files, unopened: file, tipo ('1' if a load would read it, else '0') and size_bytes."""
-    files = [entry for entry in _entries(Folder(spark, folder)) if entry.is_file]
-    listing = pa.table(
-        {
-            "file": pa.array([entry.name for entry in files], pa.string()),
-            "size_bytes": pa.array([entry.size for entry in files], pa.int64()),
-        }
-    )
+    files = (entry for entry in _existing(spark, folder).entries() if entry.is_file)
+    listing = _stored_listing(spark, files) or spark.createDataFrame([], _LISTING_SCHEMA)
     flag = F.when(F.col("file").rlike("^" + fnmatch.translate(pattern)), "1").otherwise("0")
-    return spark.createDataFrame(listing).select("file", flag.alias("tipo"), "size_bytes")
+    return listing.select("file", flag.alias("tipo"), "size_bytes")
 
 
 @contextmanager
 def folder_lines(
-    spark: SparkSession, folder: str, pattern: str = PRICE_FILES, limit: int | None = None, required: bool = False
+    spark: SparkSession, folder: str, pattern: str = PRICE_FILES, delivered: DataFrame | None = None
 ) -> Iterator[DataFrame]:
     """The `numbered_lines` of the files that match the pattern.
 
     Args:
-        limit: Read only this many files, the first by name. The others are not opened.
-        required: Raise `NoPriceFiles` if no file matches.
+        delivered: file and modified_at, to use instead of the file system's times. Those end at the
+            millisecond, and on an object store only tell when a file was uploaded.
     """
-    if limit is not None and limit < 1:
-        raise ValueError(f"The file limit must be at least 1, not {limit}.")
-    source = Folder(spark, folder)
-    entries = _entries(source)
-    names = _matching(entries, pattern)[:limit]
-    if required and not names:
-        raise NoPriceFiles(f"No file in {folder} matches {pattern!r}.")
+    with _reading(spark), numbered_lines(_PriceFiles(spark, folder, pattern).scan().dated_by(delivered)) as lines:
+        yield lines
 
-    unscannable = set(filter(_UNSCANNABLE_NAME.search, names))
-    if limit is None and all(entry.is_file for entry in entries):
-        # Spark lists one folder far faster than it looks up each of many files.
-        paths = [source.uri]
-    else:
-        paths = [f"{source.uri}/{name}" for name in names if name not in unscannable]
-    with tuned_for_small_files(spark):
-        scan = _with_origin(spark.read.text(list(map(escape_glob, paths)), lineSep="\n", pathGlobFilter=pattern))
-        if unscannable:
-            aliases = _copy_under_aliases(source, unscannable, Folder(spark, new_location(spark, "aliases")))
-            scan = scan.union(_with_origin(spark.read.text(aliases, lineSep="\n"), aliased=True))
-        with numbered_lines(scan) as lines:
-            yield lines
 
+def read_bars(
+    spark: SparkSession,
+    folder: str,
+    pattern: str = PRICE_FILES,
+    limit: int | None = None,
+    spelling: Spelling = USUAL_SPELLING,
+    **metrics: Column,
+) -> Pinned:
+    """Every data line of the folder's price files as a bar with its `file`, pinned with the given metrics.
 
-def tuned_for_small_files(spark: SparkSession) -> AbstractContextManager:
-    """Unless told otherwise, Spark spends a task on looking up each file, and another on every 32 files."""
-    settings = {
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": spark.sparkContext.defaultParallelism,
-        "spark.sql.files.openCostInBytes": _BYTES_PER_OPEN,
-    }
-    return overriding(spark, {name: value for name, value in settings.items() if spark.conf.get(name, None) is None})
+    One pass finds the headers and another parses the lines. Only a file that turns out to be damaged, or
+    to repeat its header, has its lines numbered. Pinning means that what was validated is what gets loaded.
+
+    Args:
+        limit: Read only this many files, the first by name. The others are not opened.
+
+    Raises:
+        Refusal: No file matches the pattern, one cannot be read, or any line is damaged.
+    """
+    files = _PriceFiles(spark, folder, pattern, limit)
+    if not files.count:
+        raise NoPriceFiles(f"No file in {folder} matches {pattern!r}.")
+    with _reading(spark):
+        scan = files.scan()
+        headers = file_headers(scan)
+        lines, left_out = under_headers(scan, headers)
+        bars = _pin_bars(with_bar(lines, spelling), metrics)
+        if left_out() != headers.count:
+            with numbered_lines(scan) as lines:
+                bars = _pin_bars(parse_bars(lines, spelling), metrics)
+        if n_damaged := bars.metrics["n_damaged"]:
+            file = bars.metrics["first_damaged"]
+            with numbered_lines(scan.of_file(file)) as lines:
+                first = parse_bars(lines, spelling).where("damaged").orderBy("line_no").first()
+            place = f"line {first.line_no} of {file}: {first.line!r}"
+            raise DamagedLines(f"{n_damaged} damaged line(s) in {folder}; the first is {place}")
+    return bars.reduced_to(bars.rows.drop("damaged"))
 
 
 def stream_lines(
     spark: SparkSession, folder: str, alias_folder: str, pattern: str = PRICE_FILES, files_per_batch: int | None = None
-) -> DataFrame:
+) -> Scan:
     """The matching files as a stream of raw lines, whose micro-batches are input for `numbered_lines`.
 
     `alias_folder` must be the same on every run of the stream.
     """
-    source = Folder(spark, folder)
-    entries = _entries(source)
-    unscannable = filter(_UNSCANNABLE_NAME.search, _matching(entries, pattern))
-    aliases = _copy_under_aliases(source, unscannable, Folder(spark, alias_folder))
-    text = file_stream(spark, files_per_batch).text(escape_glob(source.uri), lineSep="\n", pathGlobFilter=pattern)
-    if not all(entry.is_file for entry in entries):
-        own_file = F.concat(F.lit(f"{source.encoded_path}/"), "_metadata.file_name")
-        text = text.where(F.col("_metadata.file_path").endswith(own_file))
-    alias_text = file_stream(spark, files_per_batch).text(aliases, lineSep="\n")
-    return _with_origin(text).union(_with_origin(alias_text, aliased=True))
+    files = _PriceFiles(spark, folder, pattern)
+    text = file_stream(spark, files_per_batch).text(escape_glob(files.folder.uri), lineSep="\n", pathGlobFilter=pattern)
+    alias_text = file_stream(spark, files_per_batch).text(files.copy_unscannable(alias_folder), lineSep="\n")
+    return Scan(files.own_lines(text).union(_with_origin(alias_text, aliased=True))).dated_by(files.unscannable)
 
 
 def file_stream(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
@@ -113,35 +123,104 @@ def file_stream(spark: SparkSession, files_per_batch: int | None = None) -> Data
     return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
 
 
-def read_bars(
-    spark: SparkSession, folder: str, pattern: str = PRICE_FILES, limit: int | None = None, **metrics: Column
-) -> Pinned:
-    """Every data line of the folder's price files as a bar with its `file`, pinned with the given metrics.
+def tuned_for_small_files(spark: SparkSession) -> AbstractContextManager:
+    """Unless told otherwise, Spark spends a task on looking up each file, and another on every 32 files."""
+    settings = {
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": spark.sparkContext.defaultParallelism,
+        "spark.sql.files.openCostInBytes": _BYTES_PER_OPEN,
+    }
+    return overriding(spark, {name: value for name, value in settings.items() if spark.conf.get(name, None) is None})
 
-    Pinning means that what was validated is what gets loaded, even if a file changes afterwards.
 
-    Raises:
-        NoPriceFiles: No file matches the pattern.
-        DamagedLines: Any line is damaged.
+class _PriceFiles:
+    """What one pass over a folder's listing tells about how to read it.
+
+    Attributes:
+        count: How many files match the pattern.
+        unscannable: A listing of those that Spark can only read from a copy, if there are any.
     """
-    damage = F.expr("if(damaged, struct(file, line_no, line), NULL) AS damage")
-    with folder_lines(spark, folder, pattern, limit, required=True) as lines:
-        parsed = parse_bars(lines).select("file", *BAR_COLUMNS, damage)
-        bars = pin(parsed, n_damaged=F.count("damage"), **metrics)
-    if n_damaged := bars.metrics["n_damaged"]:
-        file, line_no, line = bars.rows.agg(F.min("damage")).first()[0]
-        raise DamagedLines(f"{n_damaged} damaged line(s) in {folder}; the first is line {line_no} of {file}: {line!r}")
-    return bars.reduced_to(bars.rows.drop("damage"))
 
+    def __init__(self, spark: SparkSession, folder: str, pattern: str, limit: int | None = None):
+        if limit is not None and limit < 1:
+            raise ValueError(f"The file limit must be at least 1, not {limit}.")
+        self.spark, self.folder, self.pattern = spark, _existing(spark, folder), pattern
+        self.count, self._has_subfolders = 0, False
+        self._first = heapq.nsmallest(limit, self._matches()) if limit else None
+        wanted = self._first if limit else self._matches()
+        self.unscannable = _stored_listing(spark, (entry for entry in wanted if _UNSCANNABLE_NAME.search(entry.name)))
 
-def _entries(folder: Folder) -> list[Entry]:
+    def scan(self) -> Scan:
+        # Spark lists one folder far faster than it looks up each of many files.
+        paths = [self.folder.uri]
+        if self._first:
+            paths = [f"{self.folder.uri}/{entry.name}" for entry in self._first if not _UNSCANNABLE_NAME.search(entry.name)]
+        options = {"lineSep": "\n", "recursiveFileLookup": True}
+        rows = self.own_lines(self.spark.read.text(list(map(escape_glob, paths)), pathGlobFilter=self.pattern, **options))
+        if self.unscannable:
+            aliases = self.copy_unscannable(new_location(self.spark, "aliases"))
+            rows = rows.union(_with_origin(self.spark.read.text(aliases, **options), aliased=True))
+        return Scan(rows).dated_by(self.unscannable)
+
+    def own_lines(self, text: DataFrame) -> DataFrame:
+        """A text scan of the folder without the files in its subfolders, which are not opened."""
+        if self._has_subfolders:
+            own_file = F.concat(F.lit(f"{self.folder.encoded_path}/"), "_metadata.file_name")
+            text = text.where(F.col("_metadata.file_path").endswith(own_file))
+        return _with_origin(text)
+
+    def copy_unscannable(self, location: str) -> str:
+        """Have tasks copy those files to URL-encoded names that Spark will scan. Returns the path to read."""
+        aliases = Folder(self.spark, location)
+        aliases.create()
+        if self.unscannable:
+            alias = F.col("file")
+            for char in "%_:+":
+                alias = F.replace(alias, F.lit(char), F.lit(f"%{ord(char):02X}"))
+            names = self.unscannable.select("file", F.regexp_replace(alias, r"^\.", "%2E"))
+            spread = names.repartition(self.spark.sparkContext.defaultParallelism, "file")
+            spread.foreachPartition(partial(copy_files, self.folder.uri, aliases.uri))
+        return escape_glob(aliases.uri)
+
+    def _matches(self) -> Iterator[Entry]:
+        for entry in self.folder.entries():
+            self._has_subfolders |= not entry.is_file
+            if entry.is_file and fnmatch.fnmatchcase(entry.name, self.pattern):
+                self.count += 1
+                yield entry
+
+
+def _existing(spark: SparkSession, location: str) -> Folder:
+    folder = Folder(spark, location)
     if not folder.exists():
         raise NoPriceFiles(f"The folder {folder.uri} does not exist.")
-    return folder.entries()
+    return folder
+
+
+def _stored_listing(spark: SparkSession, entries: Iterable[Entry]) -> DataFrame | None:
+    """file, size_bytes and modified_at of the entries, written to the shared folder page by page; None if empty."""
+    entries, location = iter(entries), None
+    while page := list(islice(entries, ENTRIES_PER_PAGE)):
+        location = location or new_location(spark, "listing")
+        names, sizes, times, _ = zip(*page, strict=True)
+        rows = spark.createDataFrame(pa.table([names, sizes, times], _LISTING), _LISTING_SCHEMA)
+        rows.coalesce(1).write.parquet(location, mode="append")
+    return location and spark.read.schema(_LISTING_SCHEMA).parquet(escape_glob(location))
 
 
-def _matching(entries: Iterable[Entry], pattern: str) -> list[str]:
-    return [entry.name for entry in entries if entry.is_file and fnmatch.fnmatchcase(entry.name, pattern)]
+@contextmanager
+def _reading(spark: SparkSession) -> Iterator[None]:
+    try:
+        with tuned_for_small_files(spark):
+            yield
+    except Exception as error:
+        if failed := _FAILED_TO_DECOMPRESS.search(str(error)):
+            raise UnreadableFile(f"{failed[1]} is named like a compressed file, but cannot be read as one.") from error
+        raise
+
+
+def _pin_bars(parsed: DataFrame, metrics: dict[str, Column]) -> Pinned:
+    damage = {"n_damaged": F.count_if("damaged"), "first_damaged": F.expr("min(if(damaged, file, NULL))")}
+    return pin_table(parsed.select("file", *BAR_COLUMNS, "damaged"), **damage, **metrics)
 
 
 def _with_origin(text: DataFrame, aliased: bool = False) -> DataFrame:
@@ -151,16 +230,5 @@ def _with_origin(text: DataFrame, aliased: bool = False) -> DataFrame:
         f"{aliased} AS aliased",
         "_metadata.file_modification_time AS modified_at",
         "_metadata.file_block_start AS block",
-        "value",
+        r"if(endswith(value, '\r'), left(value, length(value) - 1), value) AS line",
     )
-
-
-def _copy_under_aliases(source: Folder, names: Iterable[str], aliases: Folder) -> str:
-    """Give Spark a copy of each file under a URL-encoded name that it will scan. Returns where they are."""
-    aliases.create()
-    copied = {entry.name for entry in aliases.entries()}
-    for name in names:
-        alias = re.sub(r"^\.|[_:%+]", lambda found: f"%{ord(found[0]):02X}", name)
-        if alias not in copied:
-            aliases.publish_copy(alias, source, name)
-    return escape_glob(aliases.uri)

@@ -22,7 +22,7 @@ def stream_ingest_on_demand(spark: SparkSession, sf_dir: str) -> DataFrame:
     sandbox = Sandbox(spark, sf_dir).restore("staging_bars", "weekly_fact")
     for files in _earlier_and_later(sandbox.snapshot.arriving_files, "modified_at"):
         sandbox.deliver_files(files)
-        ingest_new_files(sandbox.mart, sandbox.folder, RUN_TIME)
+        ingest_new_files(sandbox.mart, sandbox.folder, RUN_TIME, delivered=files)
     return sandbox.mart.read(FACT)
 
 
