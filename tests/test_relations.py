@@ -11,8 +11,9 @@ import pytest
 from tests.building import MONDAY, bar, frame, rows_of, series, staging_rows
 from tests.comparing import run_sql
 from tickermart.crosscheck import statement
-from tickermart.operators.daily import daily_bars
 from tickermart.operators.components import connected_groups
+from tickermart.operators.daily import daily_bars
+from tickermart.relations import renames, similarity
 from tickermart.relations.factor import factor_exposures
 from tickermart.relations.queries import approx_similar_ticker_pairs
 from tickermart.relations.renames import renamed_groups
@@ -32,7 +33,7 @@ def groups_of(links) -> dict[str, set[str]]:
 
 @pytest.fixture(scope="module")
 def returns() -> dict[str, np.ndarray]:
-    """Families of tickers with staggered starts, whose similarities lie on both sides of the threshold."""
+    """Families of tickers with staggered starts and ends, whose similarities lie on both sides of the threshold."""
     chance = np.random.default_rng(2)
     vectors = {}
     for family in range(6):
@@ -40,6 +41,7 @@ def returns() -> dict[str, np.ndarray]:
         for member in range(10):
             vector = shared + chance.normal(0, chance.uniform(0.001, 0.005), DAYS)
             vector[: 25 * family + chance.integers(1, 50)] = 0
+            vector[DAYS - chance.integers(25) - 20 * (family % 2) :] = 0
             vectors[f"T{member}{family}"] = vector
     return vectors
 
@@ -48,8 +50,8 @@ def returns() -> dict[str, np.ndarray]:
 def vectors(spark, returns):
     bars = [*series([4.0] * 80, "FLAT"), *series([1.0, 1.01] * 30, "SHORT"), bar(None, name="T00"), bar(name=None)]
     for name, vector in returns.items():
-        start = int(np.flatnonzero(vector)[0]) - 1
-        bars += series(np.exp(vector[start:].cumsum()), name, MONDAY + timedelta(start))
+        start, end = (np.flatnonzero(vector)[[0, -1]] + [-1, 1]).tolist()
+        bars += series(np.exp(vector[start:end].cumsum()), name, MONDAY + timedelta(start))
     return return_vectors(daily_bars(staging_rows(spark, bars)))
 
 
@@ -68,12 +70,25 @@ def test_groups_of_chains_stars_and_cycles(spark, either_size):
     assert rows_of(found.rows) == Counter((name, min(group)) for name, group in groups_of(links).items())
 
 
-@pytest.mark.parametrize("certain_up_to", [1000, 0], ids=["by opening days", "by hashing"])
-def test_comoving_groups_are_exact_across_tiles_and_buckets(vectors, returns, similar, certain_up_to):
+@pytest.mark.parametrize("tile_size", [1, 4, 2000])
+def test_comoving_groups_are_exact_across_tiles_and_buckets(vectors, returns, similar, tile_size):
     groups = {name: {name} for name in returns} | groups_of(similar)
     assert 6 < len({min(group) for group in groups.values()}) < len(returns)
     expected = Counter((name, min(group), len(group)) for name, group in groups.items())
-    assert rows_of(comoving_groups(vectors, certain_up_to=certain_up_to, tile_size=4)) == expected
+    assert rows_of(comoving_groups(vectors, tile_size=tile_size)) == expected
+
+
+def test_tickers_that_end_or_move_at_other_times_never_meet(spark):
+    # Each ticker's first and last day, and the days on which it is lively.
+    histories = {"whole": (0, 640, slice(None)), "short": (0, 320, slice(None)), "late": (64, 640, slice(-160, None))}
+    chance, bars = np.random.default_rng(0), []
+    for name, (first, last, lively) in histories.items():
+        moves = chance.normal(0, 0.0001, last - first)
+        moves[lively] *= 100
+        bars += series(np.exp(moves.cumsum()), name, MONDAY + timedelta(first))
+    members = similarity._by_common_span(return_vectors(daily_bars(staging_rows(spark, bars))), 0.9)
+    meetings = similarity._where_norms_allow(members, 0.9, tile_size=10)
+    assert max(rows_of(meetings, "bucket", "first_tile", "second_tile").values()) == 1
 
 
 def test_hashing_finds_true_pairs_once_and_misses_few(vectors, similar):
@@ -89,12 +104,12 @@ def test_hashing_misses_few_pairs_of_the_sample(spark, sample_snapshot):
     assert found <= exact and len(exact - found) <= len(exact) // 10
 
 
-@pytest.mark.parametrize("block_numbers", [DAYS * DAYS, 24 * DAYS], ids=["one pass", "several passes"])
-def test_factor_is_the_leading_singular_vector(vectors, returns, block_numbers):
+@pytest.mark.parametrize("block_width", [24, 2 * DAYS], ids=["narrow", "wider than the calendar"])
+def test_factor_is_the_leading_singular_vector(vectors, returns, block_width):
     matrix = np.array([returns[name] for name in sorted(returns)])
     exposures = matrix @ np.linalg.svd(matrix, full_matrices=False).Vh[0]
     exposures *= np.sign(exposures.sum())
-    found = sorted(factor_exposures(vectors, block_numbers).collect())
+    found = sorted(factor_exposures(vectors, block_width).collect())
     assert [row.exposure for row in found] == pytest.approx(exposures, abs=1e-8)
     assert [row.explained for row in found] == pytest.approx(exposures**2 / (matrix**2).sum(axis=1), abs=1e-8)
 
@@ -113,3 +128,15 @@ def test_renames_are_found_among_bars_that_many_names_hold(spark):
         for name, group in groups.items()
     )
     assert rows_of(renamed_groups(staging_rows(spark, bars))) == expected
+
+
+@pytest.mark.parametrize("n_names", [500, 1000])
+def test_placeholder_bars_that_all_names_hold_pair_none_of_them(spark, monkeypatch, n_names):
+    counts, links_among = [], renames._links_among
+    monkeypatch.setattr(renames, "_links_among", lambda *args: counts.append(args[0].count()) or links_among(*args))
+    placeholders = [row for n in range(n_names) for row in series([1.0, 1.0, 1.0, 2.0 + n % 2], f"N{n}")]
+    # Neighbours share a fifth date, but not the fourth. Only N0 and N2 share a sixth one.
+    own = [bar(5.0 + n // 2, name=f"N{n}", date=MONDAY + timedelta(5)) for n in range(n_names)]
+    own += [bar(name=name, date=MONDAY + timedelta(6)) for name in ("N0", "N2")]
+    assert rows_of(renamed_groups(staging_rows(spark, placeholders + own)), "name") == Counter([("N0",), ("N2",)])
+    assert sum(counts) == n_names + 2

@@ -15,14 +15,14 @@ from tickermart.relations.kernels import as_matrix
 
 SCHEMA = "name string, exposure double, explained double"
 
-# The numbers in a block, 32 MB of them. That spans all directions of up to 2,048 days: one pass is enough.
-BLOCK_NUMBERS = 2**22
+# Trial vectors per pass. A wider block takes fewer passes, and more arithmetic in each.
+BLOCK_WIDTH = 32
 
 _TOLERANCE = 1e-11
 _SLABS = 16
 
 
-def factor_exposures(vectors: Pinned, block_numbers: int = BLOCK_NUMBERS) -> DataFrame:
+def factor_exposures(vectors: Pinned, block_width: int = BLOCK_WIDTH) -> DataFrame:
     """Each ticker's dot product with the factor, and the share of its squared returns that this explains.
 
     The factor's sign is chosen so that the exposures add up to at least 0.
@@ -32,7 +32,7 @@ def factor_exposures(vectors: Pinned, block_numbers: int = BLOCK_NUMBERS) -> Dat
         return spark.createDataFrame([], SCHEMA)
     per_day = vectors.rows.selectExpr("inline(arrays_zip(days, returns))").groupBy("days").agg(F.sum("returns"))
     days, day_totals = (column.to_numpy() for column in per_day.toArrow().sort_by("days").columns)
-    factor = _leading_eigenvector(vectors.rows, days, max(2, block_numbers // len(days)))
+    factor = _leading_eigenvector(vectors.rows, days, block_width)
     if factor @ day_totals < 0:
         factor = -factor
 
@@ -49,7 +49,7 @@ def factor_exposures(vectors: Pinned, block_numbers: int = BLOCK_NUMBERS) -> Dat
 def _leading_eigenvector(vectors: DataFrame, days: np.ndarray, width: int) -> np.ndarray:
     """Block Lanczos: widen a subspace by what X'X makes of its newest block, until the answer lies in it."""
     size = len(days)
-    block = np.eye(size) if width >= size else np.linalg.qr(np.random.default_rng(0).normal(size=(size, width))).Q
+    block = np.linalg.qr(np.random.default_rng(0).normal(size=(size, width))).Q
     basis = images = np.empty((size, 0))
     while True:
         image = _gram_times(vectors, days, block)

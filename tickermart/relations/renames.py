@@ -1,10 +1,10 @@
 """Securities stored under several names, found by histories that overlap with identical bars.
 
-Pairing all names that hold a bar would be quadratic in a bar that thousands hold. Instead, each round
-picks a few holders of every bar as pivots, checks them against the other holders, merges the groups
-that this links and takes the pivots off the bar. A bar is settled once its holders are in one group,
-and a name once it has too few dates left. No link is lost: two names that were never checked against
-each other still both hold every bar that they share.
+Pairing all names that hold a bar would be quadratic in a bar that thousands hold. Two things avoid that
+without losing a link. A link takes several dates, so a name's most crowded few cannot make one by
+themselves and are left out of the search. And of the other bars, each round picks a few holders as
+pivots, checks them against the rest on all bars, merges the groups that this links and takes the pivots
+off the bar. A bar is settled once its holders are in one group.
 """
 
 from itertools import count
@@ -16,7 +16,6 @@ from tickermart.operators.keyed import look_up
 from tickermart.operators.pinning import Pinned, pin
 from tickermart.operators.components import connected_groups
 from tickermart.schemas import PRICES
-from tickermart.scratch import checkpoint
 
 # Every holder is a pivot if a bar has no more than this many, so ordinary data takes one round.
 _FEW_HOLDERS = 4
@@ -41,61 +40,80 @@ def renamed_groups(bars: DataFrame, min_dates: int = 5) -> DataFrame:
     return look_up(groups.rows, summary, ["group_name"]).select("name", *summary.columns)
 
 
-def _shared_bars(used: DataFrame) -> DataFrame:
+def _shared_bars(used: DataFrame) -> Pinned:
     """The distinct rows whose bar another name may hold too. Only hashes of the others are shuffled."""
     hashed = used.withColumn("bar_hash", F.xxhash64("bar"))
     several_names = F.expr("min(xxhash64(name)) < max(xxhash64(name)) AS shared")
     shared = pin(hashed.groupBy("bar_hash").agg(several_names).where("shared").select("bar_hash"))
-    return checkpoint(hashed.join(shared.as_join_side(), "bar_hash", "left_semi").select("name", "bar").distinct())
+    return pin(hashed.join(shared.as_join_side(), "bar_hash", "left_semi").select("name", "bar").distinct())
 
 
-def _linked_groups(holdings: DataFrame, min_dates: int) -> Pinned:
-    holdings, groups = holdings.withColumn("group_name", F.col("name")), None
+def _linked_groups(shared: Pinned, min_dates: int) -> Pinned:
+    holdings, groups = _telling_bars(shared.rows, min_dates).withColumn("group_name", F.col("name")), None
     for round_no in count():
-        unsettled = pin(_with_pivots(holdings, min_dates, 4**round_no), n_pivots=F.count_if("is_pivot"))
-        links = _links_of_pivots(unsettled, min_dates)
+        unsettled = pin(_with_pivots(holdings, 4**round_no), n_pivots=F.count_if("is_pivot"))
+        links = _links_among(_pairs_with_pivots(unsettled), shared, min_dates)
         groups = connected_groups(links.union(groups.rows.where("name <> group_name")) if groups else links)
         if unsettled.metrics["n_pivots"] == unsettled.count:
             return groups
         holdings = (
             unsettled.rows.where("NOT is_pivot")
-            .select("name", "bar")
+            .select("name", "bar", "n_held")
             .join(groups.as_join_side(), "name", "left")
             .withColumn("group_name", F.coalesce("group_name", "name"))
         )
 
 
-def _with_pivots(holdings: DataFrame, min_dates: int, pivots: int) -> DataFrame:
-    """The unsettled holdings, of which about `pivots` per bar are marked. Bars tend to pick the same names."""
-    names = holdings.groupBy("name").agg(F.expr("count(*) AS n_held"), F.expr("count(DISTINCT bar.date) AS n_dates"))
-    active = look_up(holdings, names.where(F.col("n_dates") >= min_dates), ["name"], "inner").withColumn(
-        "lot", F.expr(f"pmod(xxhash64(name, {pivots}), {2**52}) / {2**52}")
+def _telling_bars(shared: DataFrame, min_dates: int) -> DataFrame:
+    """Each name's bars that can be the rarest one of a link, with the number of all its shared bars.
+
+    That bar and the more crowded ones after it must still cover enough dates.
+    """
+    holders = shared.groupBy("bar").agg(F.count("*").alias("n_holders"))
+    ranked = look_up(shared, holders, ["bar"]).withColumn("rank", F.struct("n_holders", "bar.date"))
+    names = (
+        ranked.groupBy("name", "bar.date")
+        .agg(F.max("rank").alias("rank"), F.count("*").alias("n_held"))
+        .groupBy("name")
+        .agg(
+            F.expr(f"get(sort_array(collect_list(rank), false), {min_dates - 1}) AS last_rank"),
+            F.expr("sum(n_held) AS n_held"),
+        )
     )
-    bars = active.groupBy("bar").agg(
+    return look_up(ranked, names, ["name"], "inner").where("rank <= last_rank").select("name", "bar", "n_held")
+
+
+def _with_pivots(holdings: DataFrame, pivots: int) -> DataFrame:
+    """The unsettled holdings, of which about `pivots` per bar are marked. Bars tend to pick the same names."""
+    drawn = holdings.withColumn("lot", F.expr(f"pmod(xxhash64(name, {pivots}), {2**52}) / {2**52}"))
+    bars = drawn.groupBy("bar").agg(
         F.expr("count(*) AS n_holders"),
         F.expr("min(lot) AS least_lot"),
         F.expr("min(group_name) < max(group_name) AS unsettled"),
     )
     is_pivot = f"n_holders <= {_FEW_HOLDERS} OR lot = least_lot OR lot * n_holders < {pivots - 1} AS is_pivot"
-    return look_up(active, bars.where("unsettled"), ["bar"], "inner").selectExpr(
+    return look_up(drawn, bars.where("unsettled"), ["bar"], "inner").selectExpr(
         "name", "bar", "group_name", "n_held", is_pivot
     )
 
 
-def _links_of_pivots(unsettled: Pinned, min_dates: int) -> DataFrame:
-    """The pairs of a pivot and a holder of its bar, from different groups, that share enough dates."""
+def _pairs_with_pivots(unsettled: Pinned) -> DataFrame:
+    """A row per pivot and holder of its bar from another group. `name_a` is whichever holds fewer bars."""
     rows = unsettled.rows.withColumn("holder", F.struct("n_held", "name"))
     pivots = rows.where("is_pivot").selectExpr("bar", "holder AS pivot", "group_name AS pivot_group")
-    # A pair is checked by looking up the bars of whichever name holds fewer.
-    pairs = (
+    return (
         rows.join(unsettled.as_join_side(pivots), "bar")
         .where("group_name <> pivot_group")
         .selectExpr("least(holder, pivot).name AS name_a", "greatest(holder, pivot).name AS name_b")
-        .distinct()
     )
+
+
+def _links_among(pairs: DataFrame, shared: Pinned, min_dates: int) -> DataFrame:
+    """The pairs that hold the same bars on enough dates."""
     return (
-        pairs.join(unsettled.as_join_side(rows.selectExpr("name AS name_a", "bar")), "name_a")
-        .join(unsettled.as_join_side(rows.selectExpr("name AS name_b", "bar")), ["name_b", "bar"], "left_semi")
+        pairs.distinct()
+        .join(shared.as_join_side(shared.rows.toDF("name_a", "bar")), "name_a")
+        .join(shared.as_join_side(shared.rows.toDF("name_b", "bar")), ["name_b", "bar"], "left_semi")
         .groupBy("name_a", "name_b")
         .agg(F.expr("count(DISTINCT bar.date) AS n_dates"))
         .where(F.col("n_dates") >= min_dates)

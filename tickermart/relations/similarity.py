@@ -22,12 +22,15 @@ from tickermart.scratch import checkpoint
 THRESHOLD = 0.9
 TILE_SIZE = 2000
 
-_GROUPING_RISK = 1e-6
-_DAYS_PER_BUCKET = 64
+_DAYS_PER_PERIOD = 64
+# Keeps rounding errors from turning a bound into a loss.
+_MARGIN = 1e-9
 _TICKERS_PER_HASH_BUCKET = 256
 _MIN_BITS = 3
 _MIN_BANDS = 10
 
+_TILE_PAIR = ("bucket", "first_tile", "second_tile")
+
 
 def likely_similar_pairs(
     vectors: Pinned, threshold: float = THRESHOLD, miss_rate: float = 0.01, tile_size: int = TILE_SIZE, seed: int = 0
@@ -41,21 +44,15 @@ def likely_similar_pairs(
     return _similar_pairs(_by_hyperplanes(vectors, threshold, miss_rate, seed), threshold, tile_size)
 
 
-def comoving_groups(
-    vectors: Pinned, threshold: float = THRESHOLD, certain_up_to: int = 1_000_000, tile_size: int = TILE_SIZE
-) -> DataFrame:
+def comoving_groups(vectors: Pinned, threshold: float = THRESHOLD, tile_size: int = TILE_SIZE) -> DataFrame:
     """Every ticker with the least name and the size of the group that chains of similar pairs put it in.
 
-    Up to a number of tickers the search is certain to find every pair, and its arithmetic grows with the
-    square of the tickers whose histories begin at about the same time. Beyond that number hashing is
-    cheaper, even with so many bands that the whole result is wrong in only one run in a million.
+    No pair is missed. Two tickers are compared only if they move enough in the time that both were traded,
+    and if the sizes of their moves per period allow the threshold. The arithmetic still grows with the
+    square of the tickers that are alike in all that, as it does in any exact search in many dimensions.
     """
-    if vectors.count <= certain_up_to:
-        buckets = _by_opening_days(vectors, threshold)
-    else:
-        # The groups are right if the links of one spanning forest are found, which are fewer than the tickers.
-        buckets = _by_hyperplanes(vectors, threshold, _GROUPING_RISK / vectors.count, seed=0)
-    linked = connected_groups(_spanning_links(buckets, threshold, tile_size))
+    meetings = _where_norms_allow(_by_common_span(vectors, threshold), threshold, tile_size)
+    linked = connected_groups(_spanning_links(vectors.rows.join(meetings, "name").groupBy(*_TILE_PAIR), threshold))
     sizes = linked.rows.groupBy("group_name").agg(F.count("*").alias("group_size"))
     return (
         vectors.rows.select("name")
@@ -64,21 +61,67 @@ def comoving_groups(
     )
 
 
-def _by_opening_days(vectors: Pinned, threshold: float) -> DataFrame:
-    """Buckets that lose no pair, by prefix filtering (Bayardo, Ma and Srikant, 2007).
+def _by_common_span(vectors: Pinned, threshold: float) -> DataFrame:
+    """Buckets that lose no pair, by prefix filtering (Bayardo, Ma and Srikant, 2007) from both ends.
 
-    A ticker's opening lasts until what is left of its unit vector is shorter than the threshold. A
-    ticker that starts after that cannot be similar to it. So each is at home in the bucket of its first
-    day, and a guest in the later ones that its opening reaches. Guests need not meet each other.
+    A bucket is a span of periods, and a pair meets in the span that both histories cover. A cosine is at
+    most the length of either unit vector within that span, so a ticker joins only the spans that hold
+    enough of it. `norms` has its length in each of their periods. Of a pair, one must start with the
+    span and one end with it: `role` has bit 1 for the first, and bit 2 for the second.
     """
-    opening_share = 1 - threshold**2 + 1e-9
-    opening_length = f"""aggregate(
-        returns,
-        named_struct('n', 0, 'left', {opening_share}D * aggregate(returns, 0D, (total, r) -> total + r * r)),
-        (state, r) -> if(state.left < 0, state, named_struct('n', state.n + 1, 'left', state.left - r * r))).n"""
-    first, last = (f"floor(days[{index}] / {_DAYS_PER_BUCKET})" for index in (0, f"{opening_length} - 1"))
-    return vectors.rows.selectExpr("*", f"posexplode(sequence({first}, {last})) AS (step, bucket)").selectExpr(
-        "name", "days", "returns", "bucket", "step > 0 AS is_guest"
+    period = f"int(floor(day / {_DAYS_PER_PERIOD}))"
+    shares = (
+        vectors.rows.selectExpr("name", "inline(arrays_zip(days, returns)) AS (day, move)")
+        .groupBy("name", F.expr(f"{period} AS period"))
+        .agg(F.expr("sum(move * move) AS energy"))
+        .groupBy("name")
+        .agg(
+            F.expr("min(period) AS first"),
+            F.expr("max(period) AS last"),
+            F.expr("sum(energy) AS total"),
+            F.expr("map_from_entries(collect_list(struct(period, energy))) AS energies"),
+        )
+    )
+    within = "transform(sequence(start, {}), period -> coalesce(energies[period], 0) / total) AS shares"
+    is_enough = f"aggregate(shares, 0D, (sum, share) -> sum + share) >= {threshold**2 - _MARGIN}D"
+    return (
+        shares.withColumn("start", F.expr("explode(sequence(first, last))"))
+        .withColumn("shares", F.expr(within.format("last")))
+        .where(is_enough)
+        .withColumn("stop", F.expr("explode(sequence(start, last))"))
+        .withColumn("shares", F.expr(within.format("stop")))
+        .where(is_enough)
+        .selectExpr(
+            "name",
+            "shiftleft(bigint(start), 32) + stop - start AS bucket",
+            "int(start = first) + 2 * int(stop = last) AS role",
+            "transform(shares, share -> sqrt(share)) AS norms",
+        )
+    )
+
+
+def _where_norms_allow(members: DataFrame, threshold: float, tile_size: int) -> DataFrame:
+    """name, tile and the pairs of tiles in which that ticker may find a similar one.
+
+    Tiles hold one role each. By Cauchy-Schwarz, a cosine is at most the sum of the products of two
+    tickers' norms per period, and so at most that of one's norms and the greatest of the other's tile.
+    """
+    members = checkpoint(members)
+    counts = members.groupBy("bucket", "role").agg(F.expr(f"ceil(count(*) / {tile_size}) AS n_tiles"))
+    tile = "4 * pmod(xxhash64(name), n_tiles) + role AS tile"
+    members = look_up(members, counts, ["bucket", "role"]).selectExpr("name", "bucket", tile, "norms")
+    tiles = pin(
+        members.selectExpr("bucket", "tile AS other", "posexplode(norms) AS (place, norm)")
+        .groupBy("bucket", "other", "place")
+        .agg(F.max("norm").alias("norm"))
+        .groupBy("bucket", "other")
+        .agg(F.expr("sort_array(collect_list(struct(place, norm))).norm AS greatest"))
+    )
+    bound = "aggregate(zip_with(norms, greatest, (own, theirs) -> own * theirs), 0D, (sum, term) -> sum + term)"
+    return (
+        members.join(tiles.as_join_side(), "bucket")
+        .where(f"(tile | other) & 3 = 3 AND {bound} >= {threshold - _MARGIN}D")
+        .selectExpr("name", "bucket", "tile", "least(tile, other) AS first_tile", "greatest(tile, other) AS second_tile")
     )
 
 
@@ -100,7 +143,7 @@ def _by_hyperplanes(vectors: Pinned, threshold: float, miss_rate: float, seed: i
 
     schema = f"{vectors.rows.schema.toDDL()}, buckets array<bigint>"
     hashed = checkpoint(vectors.rows.mapInArrow(add_buckets, schema))
-    return hashed.selectExpr("*", "posexplode(buckets) AS (band, bucket)", "false AS is_guest")
+    return hashed.selectExpr("*", "posexplode(buckets) AS (band, bucket)")
 
 
 def _similar_pairs(buckets: DataFrame, threshold: float, tile_size: int) -> DataFrame:
@@ -116,13 +159,13 @@ def _similar_pairs(buckets: DataFrame, threshold: float, tile_size: int) -> Data
 
     members = buckets.withColumn("earlier", F.expr("slice(buckets, 1, band)"))
     return (
-        _in_tile_pairs(members, tile_size, "earlier")
+        _in_tile_pairs(members, tile_size)
         .applyInArrow(compare, "first string, second string, similarity double")
         .selectExpr("least(first, second) AS name_a", "greatest(first, second) AS name_b", "similarity")
     )
 
 
-def _spanning_links(buckets: DataFrame, threshold: float, tile_size: int) -> DataFrame:
+def _spanning_links(tile_pairs: GroupedData, threshold: float) -> DataFrame:
     """Links that connect what the similar pairs connect. A crowd of near copies costs a task one link each."""
 
     def compare(key, tickers):
@@ -131,27 +174,18 @@ def _spanning_links(buckets: DataFrame, threshold: float, tile_size: int) -> Dat
         links = pa.table({"name_a": names, "name_b": names.take(least_connected(len(names), first, second))})
         return links.filter(pc.not_equal(*links.columns))
 
-    return _in_tile_pairs(buckets, tile_size).applyInArrow(compare, "name_a string, name_b string")
+    return tile_pairs.applyInArrow(compare, "name_a string, name_b string")
 
 
-def _in_tile_pairs(buckets: DataFrame, tile_size: int, *carry: str) -> GroupedData:
-    """The members of every two tiles of a bucket that must meet, which tiles of guests need not."""
-    crowded = pin(
-        buckets.groupBy("bucket")
-        .agg(
-            F.expr(f"ceil(count_if(NOT is_guest) / {tile_size}) AS home_tiles"),
-            F.expr(f"ceil(count_if(is_guest) / {tile_size}) AS guest_tiles"),
-        )
-        .where("home_tiles > 1 OR guest_tiles > 0")
-    )
-    tile = "if(is_guest, home_tiles + pmod(xxhash64(name), guest_tiles), pmod(xxhash64(name), home_tiles))"
+def _in_tile_pairs(buckets: DataFrame, tile_size: int) -> GroupedData:
+    """The members of every two tiles of a bucket."""
+    crowded = pin(buckets.groupBy("bucket").agg(F.expr(f"ceil(count(*) / {tile_size}) AS n_tiles")).where("n_tiles > 1"))
     return (
         buckets.join(crowded.as_join_side(), "bucket", "left")
-        .fillna({"home_tiles": 1, "guest_tiles": 0})
-        .where("home_tiles > 0")
-        .withColumn("tile", F.expr(tile))
-        .withColumn("other", F.expr("explode(sequence(0L, home_tiles + if(is_guest, 0, guest_tiles) - 1))"))
+        .fillna({"n_tiles": 1})
+        .withColumn("tile", F.expr("pmod(xxhash64(name), n_tiles)"))
+        .withColumn("other", F.expr("explode(sequence(0L, n_tiles - 1))"))
         .withColumns({"first_tile": F.least("tile", "other"), "second_tile": F.greatest("tile", "other")})
-        .select("bucket", "first_tile", "second_tile", "tile", "name", "days", "returns", *carry)
-        .groupBy("bucket", "first_tile", "second_tile")
+        .select(*_TILE_PAIR, "tile", "name", "days", "returns", "earlier")
+        .groupBy(*_TILE_PAIR)
     )
