@@ -2,9 +2,27 @@ from datetime import timedelta
 
 import pytest
 
-from tests.building import MONDAY, bar, series, staging_rows
+from tests.building import MONDAY, bar, rows_of, series, staging_rows
 from tickermart.operators.daily import full_daily_bars
 from tickermart.series.continuity import adjust_for_splits
+from tickermart.series.queries import split_adjusted_prices
+
+
+def jump(name: str, ratio: float, volume_ratio: float = 1, pause: int = 0) -> list[dict]:
+    """Twelve steady bars, and twelve more after the price was divided and the volume multiplied."""
+    later = series([100 / ratio] * 12, name, MONDAY + timedelta(12 + pause), volume=round(1000 * volume_ratio))
+    return series([100.0] * 12, name, volume=1000) + later
+
+
+NO_SPLITS = {
+    "30% fall": (1 / 0.7,),
+    "20% fall": (1 / 0.8,),
+    "20% fall in a panic": (1 / 0.8, 6),
+    "87% fall": (1 / 0.13,),
+    "45% rise across a halt": (1 / 1.45, 1, 200),
+    "halving across a halt": (2, 2, 200),
+    "point slipped for good": (10,),
+}
 
 
 @pytest.fixture(scope="module")
@@ -16,6 +34,12 @@ def adjusted(spark) -> dict[str, list]:
         *series([30.0, 30.3, 30.0, 20.1, 20.0], "three for two", open=None),
         *series([10.0, 10.0, 10.0, 100.0, 10.0, 10.0, 10.0], "slipped point"),
         *series([10.0, 10.0, 10.0, 1.0], "last bar"),
+        *series([10.0] * 6 + [100.0] * 2 + [10.0] * 6, "point slipped twice"),
+        *series([10.0] * 6 + [5.0] * 2 + [10.0] * 6, "halved for two days"),
+        *(row for name, case in NO_SPLITS.items() for row in jump(name, *case)),
+        *jump("five for four", 1.27, 1.2),
+        *jump("five for two", 2.43, 2.5),
+        *jump("ten for one", 10, 8),
         *crash,
         bar(name="one bar"),
         bar(None, name="two splits", date=MONDAY + timedelta(3), volume=999),
@@ -35,6 +59,18 @@ def test_split_is_found_without_an_opening_price(adjusted):
     assert [row.split_factor for row in adjusted["three for two"]] == [1.5, 1.5, 1.5, 1.0, 1.0]
 
 
-@pytest.mark.parametrize("name", ["slipped point", "last bar", "crash", "one bar"])
+@pytest.mark.parametrize(("name", "ratio"), [("five for four", 1.25), ("five for two", 2.5), ("ten for one", 10)])
+def test_volume_bears_out_a_doubtful_split(adjusted, name, ratio):
+    assert [row.split_factor for row in adjusted[name]] == [ratio] * 12 + [1] * 12
+
+
+def test_splits_of_the_sample_are_found(spark, data_dir):
+    splits = split_adjusted_prices(spark, str(data_dir / "sf0.1")).where("split_ratio IS NOT NULL")
+    assert rows_of(splits, "split_ratio") == {(0.2,): 12, (2.0,): 16, (3.0,): 2}
+
+
+@pytest.mark.parametrize(
+    "name", ["slipped point", "point slipped twice", "halved for two days", "last bar", "crash", "one bar", *NO_SPLITS]
+)
 def test_other_jumps_are_left_alone(adjusted, name):
     assert all(row.split_ratio is None and row.close == row.stored_close for row in adjusted[name])

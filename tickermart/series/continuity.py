@@ -1,17 +1,23 @@
 """Making a ticker's series continuous: over days without a bar, and over stock splits."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickermart.functions.calendar import is_weekday
 from tickermart.operators.daily import by_date, daily_bars, usable_rows
 from tickermart.schemas import PRICES
 
-_NEIGHBOURS = {"two_before": -2, "before": -1, "after": 1}
+# New shares per old share in the splits that companies make.
+SPLIT_RATIOS = (5 / 4, 4 / 3, 3 / 2, 2.0, 5 / 2, 3.0, 4.0, 5.0, 6.0, 7.0, 8.0, 10.0, 15.0, 20.0, 25.0, 50.0)
+SPLIT_RATIOS += tuple(1 / old for old in (2, 3, 4, 5, 6, 7, 8, 10, 12, 15, 20, 25, 30, 40, 50, 100))
 
-# How far, as a logarithm, a price may move by itself overnight and from one close to the next.
-_OVERNIGHT_TOLERANCE = 0.08
-_DAY_TOLERANCE = 0.25
+# How far, as a logarithm, a price may move by itself overnight: if the volume bears the split out, and if not.
+_OVERNIGHT_TOLERANCE, _STRICT_TOLERANCE = 0.05, 0.015
+# The same for the first close and for the median close of the bars on either side.
+_LEVEL_TOLERANCE = 0.15
+_PRICE_BARS, _VOLUME_BARS = 5, 10
+# A longer pause in trading may hide any move.
+_MAX_GAP_DAYS = 7
 
 
 def fill_market_days(bars: DataFrame) -> DataFrame:
@@ -56,21 +62,39 @@ def adjust_for_splits(daily: DataFrame) -> DataFrame:
 def with_split_ratio(daily: DataFrame) -> DataFrame:
     """Add `split_ratio` to the bars that follow a split; it is null elsewhere.
 
-    A split is an overnight jump by a whole multiple, or by three for two, between two steady levels.
-    A crash differs in that the day opens near the old close. A wrong close differs in that one of the
-    levels lasts only a day, which is also why a jump at either end of a history is not trusted.
+    A split is a jump by one of the `SPLIT_RATIOS` from one close to the next open, within a week, between
+    two levels that last. A crash differs in that the day opens near the old close, and a wrong price in
+    that the median of the bars beside it does not move. Volume should grow by the same ratio. Where it does
+    not, the jump must be almost exact, too large for a day's news, and no slip of the decimal point.
     """
-    levels = {name: F.ln(F.lead("close", step).over(by_date())) for name, step in _NEIGHBOURS.items()}
-    is_split = f"""multiple > 1
-        AND abs(jump - ln(ratio)) <= {_OVERNIGHT_TOLERANCE}
-        AND abs(before - ln(close) - ln(ratio)) <= {_DAY_TOLERANCE}
-        AND abs(two_before - before) <= {_DAY_TOLERANCE}
-        AND abs(ln(close) - after) <= {_DAY_TOLERANCE}"""
+    before, after = range(-1, -_VOLUME_BARS - 1, -1), range(_VOLUME_BARS)
+    ratios = ", ".join(f"{ratio}D" for ratio in SPLIT_RATIOS)
+    nearest = F.expr(f"array_min(transform(array({ratios}), r -> struct(abs(jump - ln(r)), r AS ratio))).ratio")
+    level = _log_median("before", "close", _PRICE_BARS) - _log_median("after", "close", _PRICE_BARS)
+    volume = _log_median("after", "volume", _VOLUME_BARS) - _log_median("before", "volume", _VOLUME_BARS)
+    is_split = f"""before[1] IS NOT NULL AND after[1] IS NOT NULL
+        AND datediff(date, before[0].date) <= {_MAX_GAP_DAYS}
+        AND abs(level - ln(ratio)) <= least({_LEVEL_TOLERANCE}, abs(ln(ratio)) / 2)
+        AND abs(ln(before[0].close / close / ratio)) <= {_LEVEL_TOLERANCE}
+        AND CASE WHEN volume_change / ln(ratio) BETWEEN 0.5 AND 2 THEN abs(jump - ln(ratio)) <= {_OVERNIGHT_TOLERANCE}
+                 WHEN ratio BETWEEN 1 AND 1.4 OR abs(log10(ratio) - rint(log10(ratio))) < 1e-9 THEN false
+                 ELSE abs(jump - ln(ratio)) <= {_STRICT_TOLERANCE} END"""
+    is_large = F.abs("jump") > _LEVEL_TOLERANCE
+    evidence = {"ratio": nearest, "level": level, "volume_change": volume}
     return (
-        daily.withColumns(levels)
+        daily.withColumns({"before": _neighbours(before), "after": _neighbours(after)})
         # The close stands in for an open that is missing or absurd.
-        .withColumn("jump", F.expr("before - ln(if(abs(ln(open) - ln(close)) < 1, open, close))"))
-        .withColumn("multiple", F.expr("if(exp(abs(jump)) BETWEEN 1.25 AND 1.75, 1.5D, rint(exp(abs(jump))))"))
-        .withColumn("ratio", F.expr("if(jump > 0, multiple, 1 / multiple)"))
+        .withColumn("jump", F.expr("ln(before[0].close / if(abs(ln(open) - ln(close)) < 1, open, close))"))
+        .withColumns({name: F.when(is_large, value) for name, value in evidence.items()})
         .selectExpr(*daily.columns, f"if({is_split}, ratio, NULL) AS split_ratio")
     )
+
+
+def _neighbours(steps: range) -> Column:
+    """The ticker's bars at those distances, with null beyond the ends of its history."""
+    return F.array(*(F.lead(F.struct("date", "close", "volume"), step).over(by_date()) for step in steps))
+
+
+def _log_median(bars: str, field: str, count: int) -> Column:
+    values = f"sort_array(array_compact(slice({bars}.{field}, 1, {count})))"
+    return F.expr(f"ln(get({values}, (size({values}) - 1) div 2) / 2 + get({values}, size({values}) div 2) / 2)")
