@@ -19,10 +19,14 @@ EARLIER = datetime(2023, 1, 1)
 NOW = datetime(2024, 2, 1)
 
 
-def frame(spark: SparkSession, schema: str, rows: Iterable[Sequence | Mapping]) -> DataFrame:
+def arrow_table(schema: str, rows: Iterable[Sequence | Mapping]) -> pa.Table:
     struct = StructType.fromDDL(schema)
     records = [row if isinstance(row, Mapping) else dict(zip(struct.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+    return pa.Table.from_pylist(records, to_arrow_schema(struct))
+
+
+def frame(spark: SparkSession, schema: str, rows: Iterable[Sequence | Mapping]) -> DataFrame:
+    return spark.createDataFrame(arrow_table(schema, rows), StructType.fromDDL(schema))
 
 
 def bar(price: float | None = 1.0, **columns) -> dict:

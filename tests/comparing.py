@@ -13,10 +13,12 @@ from tickermart.crosscheck import sql_for
 TABLES = ("landing_files", "arriving_files", "bar_batches", "staging_bars", "weekly_fact")
 
 
-def run_sql(sql: str, snapshot: str) -> pa.Table:
+def run_sql(sql: str, snapshot: str, **more_tables: pa.Table) -> pa.Table:
     with duckdb.connect() as connection:
         for table in TABLES:
             connection.execute(f"CREATE TABLE {table} AS SELECT * FROM '{snapshot}/{table}.parquet'")
+        for name, table in more_tables.items():
+            connection.register(name, table)
         return pa.table(connection.sql(sql))
 
 

@@ -1,15 +1,21 @@
 import os
+from collections import Counter
 from collections.abc import Callable, Iterator
 from contextlib import ExitStack
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import SparkSession
 
+from tests.building import arrow_table
+from tests.by_hand import rows
 from tests.odd_rows import write_with_odd_rows
 from tickermart.operators.pinning import BROADCAST_SETTING
 from tickermart.plans.mart import Mart
+from tickermart.schemas import FACT, RECEIVED_SCHEMA, STAGING
 from tickermart.session import overriding, session_builder
+from tickermart.sources.snapshot import FILES_SCHEMA
 
 pytest.register_assert_rewrite("tests.comparing")
 
@@ -53,6 +59,19 @@ def sample_snapshot(data_dir) -> str:
     return str(data_dir / "sf0.01")
 
 
+@pytest.fixture
+def answer(spark, tmp_path) -> Callable[..., Counter]:
+    """Runs a query on a snapshot of the given rows, and returns all or the named columns of its result."""
+    schemas = {"staging_bars": STAGING.schema, "weekly_fact": FACT.schema, "bar_batches": RECEIVED_SCHEMA}
+
+    def run(query, columns: str = "*", **tables) -> Counter:
+        for name, records in tables.items():
+            pq.write_table(arrow_table(schemas.get(name, FILES_SCHEMA), records), tmp_path / f"{name}.parquet")
+        return rows(*query(spark, str(tmp_path)).select(*columns.split()).collect())
+
+    return run
+
+
 @pytest.fixture
 def mart(spark, tmp_path) -> Mart:
     return Mart(spark, str(tmp_path / "mart"))
