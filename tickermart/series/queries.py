@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tickermart.operators.daily import daily_bars, full_daily_bars
-from tickermart.series import continuity, risk, signals
+from tickermart.series import backtest, continuity, risk, signals
 from tickermart.sources.snapshot import Snapshot
 
 
@@ -55,3 +55,8 @@ def volume_spikes(spark: SparkSession, sf_dir: str) -> DataFrame:
 def exponential_price_trend(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Exponentially weighted trend lines per ticker."""
     return signals.exponential_trend(daily_bars(Snapshot(spark, sf_dir).staging_bars))
+
+
+def backtest_momentum_portfolios(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The monthly return, turnover and growth of five portfolios sorted by past split-adjusted return."""
+    return backtest.momentum_portfolios(split_adjusted_prices(spark, sf_dir))
