@@ -46,14 +46,17 @@ DAMAGED_FILES = {
             "2016-05-02,3,3,3,3,1,HID",
         ]
     ),
+    "spelled.csv": f"{HEADER}\n05/02/2016,+5,.5,5.,1e-05,1,HID\n2016/05/03,null,1,1,1,1,HID\n31/05/2016,1,1,1,1,None,HID",
+    "Spelled.csv": f"{HEADER}\n05/02/2016,1,1,1,1,1,HID\n2016-05-09,1e999,1,1,1,1,HID\n13/13/2016,1,1,1,1,1,HID",
 }
 
 
-def write_with_odd_rows(source: Path, target: Path, seed: int = 7) -> None:
+def write_with_odd_rows(source: Path, target: Path, seed: int = 7, infinities: bool = True) -> None:
     chance = random.Random(seed)
+    prices = [price for price in PRICES if infinities or price not in (inf, -inf)]
 
     def bar() -> tuple:
-        return (chance.choice(DATES), *chance.choices(PRICES, k=4), chance.choice(VOLUMES), chance.choice(NAMES))
+        return (chance.choice(DATES), *chance.choices(prices, k=4), chance.choice(VOLUMES), chance.choice(NAMES))
 
     stored = [(*bar(), chance.choice([None, datetime(2015, 9, 27, 2, 30)])) for _ in range(600)]
     flat = [(date(2015, 1, 5) + timedelta(day), 4.0, 4.0, 4.0, 4.0, 0, "FLAT", None) for day in range(70)]
@@ -62,7 +65,7 @@ def write_with_odd_rows(source: Path, target: Path, seed: int = 7) -> None:
     received += [(-400 - n, *row[1:]) for n, row in enumerate(received[:50])]
     keys = ["20160153", "20160101", "20151253", "20141201", "20141249", "2013011", "20131399", "201", "", "2013-1-1"]
     fact = [
-        (key, name, volume, *chance.choices(PRICES, k=4), None)
+        (key, name, volume, *chance.choices(prices, k=4), None)
         for key in keys
         for name in NAMES[1:]
         for volume in chance.sample(["7", "7.0", "007", "-1", "0", "", "1" * 16], 3)

@@ -5,18 +5,29 @@ import shutil
 import pytest
 
 from tests.comparing import assert_matches_sql, assert_same_rows, run_sql
+from tests.odd_rows import write_with_odd_rows
 from tickermart.catalog import all_queries
 from tickermart.crosscheck import sql_for, statement
+from tickermart.errors import UnstorableValue
 from tickermart.streaming.queries import stream_drop_resent_bars, stream_ingest_on_demand
 
 QUERIES = all_queries()
+ON_A_DATABASE = [name for name in QUERIES if "database" in name]
 
 
-@pytest.mark.parametrize("name", [name for name, query in QUERIES.items() if sql_for(query)])
+@pytest.mark.parametrize("name", [name for name in QUERIES if sql_for(QUERIES[name]) and name not in ON_A_DATABASE])
 def test_query_matches_sql(spark, odd_snapshot, name):
     assert_matches_sql(QUERIES[name], spark, odd_snapshot)
 
 
+@pytest.mark.parametrize("name", ON_A_DATABASE)
+def test_database_query_matches_sql_unless_it_must_refuse(spark, data_dir, odd_snapshot, tmp_path, name):
+    write_with_odd_rows(data_dir / "sf0.001", tmp_path, infinities=False)
+    assert_matches_sql(QUERIES[name], spark, str(tmp_path))
+    with pytest.raises(UnstorableValue, match="infinite"):
+        QUERIES[name](spark, odd_snapshot)
+
+
 def test_ingested_means_match_sql(spark, odd_snapshot):
     fact = stream_ingest_on_demand(spark, odd_snapshot).drop("created_at")
     assert_same_rows(fact.toArrow(), run_sql(statement("streaming", "ingested_means"), odd_snapshot))

@@ -4,17 +4,19 @@ from collections import Counter
 from collections.abc import Iterator
 from dataclasses import replace
 from datetime import date
+from math import inf, nan
 from unittest.mock import patch
 
 import pytest
 
-from tests.building import MONDAY, NOW, bar, rows_of, series, staging_rows, write_prices
-from tickermart.errors import AmbiguousMatch
-from tickermart.operators.merge import STAGING_RULE
+from tests.building import MONDAY, NOW, bar, frame, rows_of, series, staging_rows, write_prices
+from tickermart.errors import AmbiguousMatch, IncompleteCopy, UnstorableValue
+from tickermart.operators.merge import STAGING_RULE, MergeRule
 from tickermart.plans.database import DatabaseMart
-from tickermart.schemas import PRICES, STAGING
+from tickermart.plans.importing import import_mart
+from tickermart.schemas import FACT, PRICES, STAGING
 from tickermart.sources.database import Database
-from tickermart.sources.dialects import DIALECTS, dialect_of
+from tickermart.sources.dialects import DIALECTS, SqlTable, dialect_of
 from tickermart.sources.embedded import embedded_database
 
 
@@ -46,7 +48,7 @@ def test_refused_merge_rolls_back_and_leaves_no_work_table(spark, database_mart)
     database_mart.create_staging(staging_rows(spark, [bar(1.0)]))
     batch = staging_rows(spark, [bar(name="B"), bar(2.0), bar(3.0)])
     with pytest.raises(AmbiguousMatch):
-        database_mart.database.merge("staging", batch, STAGING_RULE, NOW)
+        database_mart.database.merge(SqlTable("staging"), batch, STAGING_RULE, NOW)
     assert rows_of(database_mart.read_staging(), "name", "close") == Counter([("A", 1.0)])
     assert table_names(database_mart.database) == {"STAGING"}
 
@@ -61,7 +63,7 @@ def test_rows_that_a_repeated_task_sent_twice_are_merged_once(spark, database_ma
             insert(database, *args)
 
     with patch.object(Database, "_insert", insert_with_repeated_task):
-        database_mart.database.merge("staging", staging_rows(spark, [bar()]), STAGING_RULE, NOW)
+        database_mart.database.merge(SqlTable("staging"), staging_rows(spark, [bar()]), STAGING_RULE, NOW)
     assert database_mart.read_staging().count() == 1
 
 
@@ -74,15 +76,55 @@ def test_reads_are_split_evenly_and_filtered_by_the_database(spark, database_mar
     assert database_mart.read_staging(since=date(2013, 1, 1)).count() == 30
 
 
-def test_existing_table_with_other_types_is_read_as_bars(database_mart):
+def test_existing_table_with_other_types_and_names_is_read_and_merged_into(database_mart, landing):
+    database_mart = replace(database_mart, staging_table=SqlTable("staging", {"name": "Name", "date": "Day"}))
     prices = ", ".join(f'"{price}" DECIMAL(18, 4)' for price in PRICES)
     database_mart.database.execute(
-        f'CREATE TABLE staging ("date" CHAR(10), {prices}, "volume" INT, "Name" VARCHAR(9), "created_at" TIMESTAMP)',
+        f'CREATE TABLE staging ("Day" CHAR(10), {prices}, "volume" INT, "Name" VARCHAR(9), "created_at" TIMESTAMP)',
         f"INSERT INTO staging VALUES ('{MONDAY}', 1, 2, 0.5, 1.5, 10, 'A', '{NOW}')",
     )
     staging = database_mart.read_staging(since=MONDAY)
     assert dict(staging.dtypes) == STAGING.types
     assert rows_of(staging) == Counter([(MONDAY, 1.0, 2.0, 0.5, 1.5, 10, "A", NOW)])
+    write_prices(landing, "a.csv", "2016-01-04,2,2,2,2,10,A", "2016-01-04,3,3,3,3,10,B")
+    database_mart.load_folder(landing, NOW)
+    assert rows_of(database_mart.read_staging(), "name", "close") == Counter([("A", 2.0), ("B", 3.0)])
+
+
+def test_only_nan_is_changed_and_what_cannot_be_stored_is_refused(spark, database_mart):
+    database = replace(database_mart.database, text_width=4)
+    database_mart = replace(database_mart, database=database)
+    database_mart.create_staging(staging_rows(spark, [bar(nan, name="ABCD", high=1e308)]))
+    for row, fault in ((bar(close=-inf), "an infinite close"), (bar(name="ABC\U0001d400"), "a name of over 4")):
+        with pytest.raises(UnstorableValue, match=fault):
+            database.merge(database_mart.staging_table, staging_rows(spark, [bar(), row]), STAGING_RULE, NOW)
+    assert rows_of(database_mart.read_staging(), "name", "close", "high") == Counter([("ABCD", None, 1e308)])
+    assert table_names(database) == {"STAGING"}
+
+
+def test_infinity_and_long_text_reach_a_database_that_holds_them(spark):
+    database, rows = Database(spark, "jdbc:postgresql://host/db"), staging_rows(spark, [bar(inf, name="A" * 99_999)])
+    assert database._count_storable(rows) == 1
+    with patch("pyspark.sql.DataFrameWriter.jdbc", autospec=True) as write:
+        database._insert(SqlTable("staging"), rows, ())
+    assert rows_of(write.call_args.args[0]._df) == rows_of(rows)
+
+
+def test_import_copies_every_value_and_notices_missing_rows(spark, database_mart, mart):
+    source = replace(database_mart, fact_table=SqlTable("means", {"name": "Name", "year_week": "week.key"}))
+    bars = staging_rows(spark, [bar(created_at=NOW), bar(created_at=NOW), bar(None, name="A "), bar(date=None, name=None)])
+    means = frame(spark, FACT.schema, [{"year_week": "20160101", "name": "a", "volume": v} for v in ("1200", "1200.0")])
+    source.create_staging(bars)
+    source.create_fact(means)
+    assert set(rows_of(import_mart(source, mart))) == {
+        ("staging", "201601", 3, 3, 2, 1, 2.0, NOW),
+        ("staging", None, 1, 1, 0, 1, 1.0, None),
+        ("fact", "201601", 2, 2, 1, 2, None, None),
+    }
+    assert (rows_of(mart.read(STAGING)), rows_of(mart.read(FACT))) == (rows_of(bars), rows_of(means))
+    lossy = patch.object(DatabaseMart, "read_fact", return_value=means.limit(1))
+    with lossy, pytest.raises(IncompleteCopy, match="fact 201601: 1 of 2"):
+        import_mart(source, mart)
 
 
 def test_reload_replaces_every_row(spark, database_mart, landing):
@@ -92,12 +134,37 @@ def test_reload_replaces_every_row(spark, database_mart, landing):
     assert rows_of(database_mart.read_staging(), "name", "created_at") == Counter([("NEW", None)])
 
 
+MERGE = (
+    'MERGE INTO t stored USING w incoming ON stored."date" = incoming."date" AND stored."Name" = incoming."name"{exact}'
+    ' WHEN MATCHED THEN UPDATE SET "close" = incoming."close", "created_at" = {stamp}'
+    ' WHEN NOT MATCHED THEN INSERT ("date", "Name", "close") VALUES (incoming."date", incoming."name", incoming."close")'
+)
+STATEMENTS = {
+    "derby": [
+        "LOCK TABLE t IN EXCLUSIVE MODE",
+        MERGE.format(
+            exact=' AND LENGTH(stored."Name") = LENGTH(incoming."name")', stamp="TIMESTAMP('2024-02-01 00:00:00')"
+        ),
+    ],
+    "postgresql": ["LOCK TABLE t IN EXCLUSIVE MODE", MERGE.format(exact="", stamp="TIMESTAMP '2024-02-01 00:00:00'")],
+    "sqlserver": [
+        "SELECT TOP 1 1 FROM t WITH (TABLOCKX, HOLDLOCK)",
+        f"{MERGE};".format(
+            exact=' AND CAST(CAST(stored."Name" AS NVARCHAR(MAX)) AS VARBINARY(MAX))'
+            ' = CAST(CAST(incoming."name" AS NVARCHAR(MAX)) AS VARBINARY(MAX))',
+            stamp="CAST('2024-02-01 00:00:00' AS DATETIME2)",
+        ),
+    ],
+}
+
+
 @pytest.mark.parametrize("product", DIALECTS)
 def test_merge_statement_follows_the_rule(product):
-    rule = replace(STAGING_RULE, insert=False)
-    lock, merge = dialect_of(f"jdbc:{product}://host/db").merge("t", "w", STAGING.types, rule, NOW)
-    assert " t " in lock
-    assert "WHEN MATCHED" in merge and "WHEN NOT MATCHED" not in merge
+    dialect, rule = dialect_of(f"jdbc:{product}://host/db"), MergeRule(("date", "name"), ("close",))
+    tables = SqlTable("t", {"name": "Name"}), SqlTable("w")
+    assert dialect.merge(*tables, STAGING.types, rule, NOW) == STATEMENTS[product]
+    _, update_only = dialect.merge(*tables, STAGING.types, replace(rule, insert=False), NOW)
+    assert "WHEN MATCHED" in update_only and "WHEN NOT MATCHED" not in update_only
 
 
 def test_login_does_not_show_in_logs(spark):

@@ -9,10 +9,12 @@ import pytest
 from tests.building import EARLIER, NOW, bar, frame, received_rows, rows_of, staging_rows, write_prices
 from tests.failing import SimulatedFailure, failing_commits
 from tickermart.errors import DamagedLines
+from tickermart.functions.fields import COMMON_SPELLINGS
 from tickermart.plans import corrections, upkeep
 from tickermart.plans.full_run import load_and_refresh
 from tickermart.plans.load import QUARANTINE, load_folder, load_leniently, replace_from_folder
 from tickermart.plans.refresh import rebuild_months, refresh_fact
+from tickermart.plans.replay import replay_quarantine
 from tickermart.plans.sandbox import Sandbox
 from tickermart.schemas import FACT, STAGING
 from tickermart.scratch import checkpoint, shared_folder
@@ -90,6 +92,25 @@ def test_lenient_load_accounts_for_every_line_and_can_be_repeated(spark, mart, l
     }
 
 
+def test_replay_loads_what_is_now_readable_and_still_newest_exactly_once(mart, landing, either_size):
+    lines = [f"01/04/2016,1,1,1,{close},10,{name}" for close, name in (("+5", "A"), (".5", "B"), (1, ""), ("x", "C"))]
+    write_prices(landing, "older.csv", *lines, KEYLESS, modified=1000)
+    write_prices(landing, "newer.csv", KEYED, modified=2000)
+    load_leniently(mart, landing, EARLIER)
+    with failing_commits(QUARANTINE), pytest.raises(SimulatedFailure):
+        replay_quarantine(mart, landing, NOW, spelling=COMMON_SPELLINGS)
+    outcomes = replay_quarantine(mart, landing, NOW, spelling=COMMON_SPELLINGS)
+    expected = {(2, "superseded", 5.0), (3, "loaded", 0.5), (4, "null_key", 1.0), (5, "damaged", None)}
+    assert rows_of(outcomes, "line_no", "outcome", "close") == Counter(expected)
+    assert rows_of(mart.read(STAGING), "name", "close", "created_at") == Counter([("A", 1.5, None), ("B", 0.5, None)])
+    reasons = [(2, "superseded"), (4, "null_key"), (5, "damaged"), (6, "null_key")]
+    assert rows_of(mart.read(QUARANTINE), "line_no", "reason") == Counter(reasons)
+
+    before = mart.open(STAGING), mart.open(QUARANTINE)
+    assert replay_quarantine(mart, landing, NOW, spelling=COMMON_SPELLINGS).count() == 1
+    assert (mart.open(STAGING), mart.open(QUARANTINE)) == before
+
+
 def test_backlog_goes_on_where_it_stopped(spark, mart):
     first, second = [bar(1.0), bar(1.0, volume=None)], [bar(2.0, batch_no=2)] * 2
     received = received_rows(spark, [*first, *second, bar(3.0, batch_no=3, received_at=NOW)])

@@ -17,7 +17,9 @@ from tickermart.functions.fields import NUMBER_FORMS, Spelling
 from tickermart.plans import corrections, load, refresh, upkeep
 from tickermart.plans.database import DatabaseMart
 from tickermart.plans.full_run import load_and_refresh
+from tickermart.plans.importing import import_mart
 from tickermart.plans.mart import Mart
+from tickermart.plans.replay import replay_quarantine
 from tickermart.quality.deliveries import audit_files, infer_schemas
 from tickermart.quality.reconciliation import compare_folder
 from tickermart.reports.dashboard import DASHBOARD, dashboard_panels
@@ -26,6 +28,7 @@ from tickermart.schemas import CUTOFF, FACT, RECEIVED_SCHEMA, STAGING
 from tickermart.scratch import scratch_scope
 from tickermart.session import session_builder
 from tickermart.sources.database import Database
+from tickermart.sources.dialects import SqlTable
 from tickermart.sources.folder import PRICE_FILES, list_files
 from tickermart.sources.table import Grain
 from tickermart.streaming import feed
@@ -78,9 +81,12 @@ ARGUMENTS = {
     "--files-per-batch": {"type": int, "help": "commit after this many files"},
     "--staging-table": {"default": "staging"},
     "--fact-table": {"default": "fact"},
+    "--columns": {"nargs": "+", "default": (), "help": "the database's own column names, such as name=Name"},
+    "--text-width": {"type": int, "help": "the width of the text columns that are created"},
     "--output": {"help": "a new folder for the result as Parquet (default: show the first rows)"},
 }
 FILE_OPTIONS = ("--pattern", "--date-patterns", "--number-forms", "--missing-tokens")
+DATABASE_OPTIONS = ("--staging-table", "--fact-table", "--columns", "--text-width")
 
 Command = Callable[[argparse.Namespace], None]
 COMMANDS: dict[str, tuple[Command, Sequence[str]]] = {}
@@ -142,7 +148,9 @@ def _files(args: argparse.Namespace) -> dict:
 
 def _database_mart(args: argparse.Namespace) -> DatabaseMart:
     login = {name: os.environ[variable] for name, variable in LOGIN_VARIABLES.items() if variable in os.environ}
-    return DatabaseMart(Database(_spark(), args.url, login), args.staging_table, args.fact_table)
+    columns = dict(pair.split("=", 1) for pair in args.columns)
+    tables = (SqlTable(name, columns) for name in (args.staging_table, args.fact_table))
+    return DatabaseMart(Database(_spark(), args.url, login, text_width=args.text_width), *tables)
 
 
 def _put_out(result: DataFrame, args: argparse.Namespace) -> None:
@@ -178,6 +186,12 @@ def _load_leniently(args):
     load.load_leniently(_mart(args), args.folder, args.run_time, **_files(args))
 
 
+@command("replay", "mart", "folder", *FILE_OPTIONS, "--delivered", "--run-time", "--output")
+def _replay(args):
+    """Read the quarantine's damaged lines again with further spellings, and load what is now sound."""
+    _put_out(replay_quarantine(_mart(args), args.folder, args.run_time, **_files(args)), args)
+
+
 @command("reload", "mart", "folder", *FILE_OPTIONS)
 def _reload(args):
     """Replace staging with a folder."""
@@ -269,7 +283,7 @@ def _repair_keys(args):
     upkeep.repair_volume_keys(_mart(args))
 
 
-@command("db-init", "url", "--staging-table", "--fact-table")
+@command("db-init", "url", *DATABASE_OPTIONS)
 def _database_init(args):
     """Create staging and the fact in a SQL database."""
     mart = _database_mart(args)
@@ -277,30 +291,36 @@ def _database_init(args):
     mart.create_fact()
 
 
-@command("db-run", "url", "folder", "--since", "--pattern", "--run-time", "--staging-table", "--fact-table")
+@command("db-run", "url", "folder", *FILE_OPTIONS, "--since", "--run-time", *DATABASE_OPTIONS)
 def _database_run(args):
     """Upsert a folder into a database's staging, then refresh its fact."""
-    _database_mart(args).load_and_refresh(args.folder, args.run_time, since=args.since, pattern=args.pattern)
+    _database_mart(args).load_and_refresh(args.folder, args.run_time, since=args.since, **_files(args))
 
 
-@command("db-load", "url", "folder", "--limit", "--pattern", "--run-time", "--staging-table", "--fact-table")
+@command("db-load", "url", "folder", *FILE_OPTIONS, "--limit", "--run-time", *DATABASE_OPTIONS)
 def _database_load(args):
     """Upsert a folder into a database's staging."""
-    _database_mart(args).load_folder(args.folder, args.run_time, limit=args.limit, pattern=args.pattern)
+    _database_mart(args).load_folder(args.folder, args.run_time, limit=args.limit, **_files(args))
 
 
-@command("db-reload", "url", "folder", "--pattern", "--staging-table", "--fact-table")
+@command("db-reload", "url", "folder", *FILE_OPTIONS, *DATABASE_OPTIONS)
 def _database_reload(args):
     """Replace a database's staging with a folder."""
-    _database_mart(args).replace_from_folder(args.folder, pattern=args.pattern)
+    _database_mart(args).replace_from_folder(args.folder, **_files(args))
 
 
-@command("db-refresh", "url", "--since", "--run-time", "--staging-table", "--fact-table")
+@command("db-refresh", "url", "--since", "--run-time", *DATABASE_OPTIONS)
 def _database_refresh(args):
     """Refresh a database's fact from its staging."""
     _database_mart(args).refresh_fact(args.run_time, since=args.since)
 
 
+@command("db-import", "url", "mart", *DATABASE_OPTIONS, "--output")
+def _database_import(args):
+    """Replace a mart's staging and fact with a database's, and show monthly control totals."""
+    _put_out(import_mart(_database_mart(args), _mart(args)), args)
+
+
 @command("queries")
 def _queries(args):
     """List the queries."""

@@ -21,5 +21,13 @@ class AmbiguousMatch(Refusal):
     """Several rows of one batch match the same stored row, so its new prices are undefined."""
 
 
+class UnstorableValue(Refusal):
+    """A database cannot hold some value as it is."""
+
+
+class IncompleteCopy(Exception):
+    """A table that was copied has other rows than its source. Copying it again replaces them."""
+
+
 class ConcurrentWrite(Exception):
     """Another job committed to the table first. Nothing changed, and the job can run again."""

@@ -5,11 +5,13 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 
+from tickermart.functions.fields import USUAL_SPELLING, Spelling
 from tickermart.operators.merge import FACT_RULE, STAGING_RULE
 from tickermart.operators.weekly_means import means_by_volume
 from tickermart.schemas import BAR_COLUMNS, BAR_KEY, CUTOFF, FACT, FACT_KEY, STAGING
 from tickermart.scratch import checkpoint, scratch_scope
 from tickermart.sources.database import Database
+from tickermart.sources.dialects import SqlTable
 from tickermart.sources.folder import PRICE_FILES, read_bars
 
 
@@ -18,8 +20,8 @@ class DatabaseMart:
     """Staging and the fact as tables that one connection reaches. A table changes in one transaction."""
 
     database: Database
-    staging_table: str = "staging"
-    fact_table: str = "fact"
+    staging_table: SqlTable = SqlTable("staging")
+    fact_table: SqlTable = SqlTable("fact")
 
     def create_staging(self, rows: DataFrame | None = None) -> None:
         self.database.create_table(self.staging_table, STAGING, BAR_KEY, rows)
@@ -35,27 +37,41 @@ class DatabaseMart:
 
     @scratch_scope()
     def load_folder(
-        self, folder: str, run_time: datetime, *, limit: int | None = None, pattern: str = PRICE_FILES
+        self,
+        folder: str,
+        run_time: datetime,
+        *,
+        limit: int | None = None,
+        pattern: str = PRICE_FILES,
+        spelling: Spelling = USUAL_SPELLING,
     ) -> None:
         """Upsert every line of the folder's price files, or of the first `limit` of them, into staging.
 
         Raises:
-            Refusal: There is no price file, a line is damaged, or two lines match one stored row.
+            Refusal: There is no price file, a line is damaged or cannot be stored, or two lines match one stored row.
         """
-        bars = read_bars(self.database.spark, folder, pattern, limit)
+        bars = read_bars(self.database.spark, folder, pattern, limit, spelling)
         self.database.merge(self.staging_table, bars.rows, STAGING_RULE, run_time)
 
     def load_and_refresh(
-        self, folder: str, run_time: datetime, *, since: date = CUTOFF, pattern: str = PRICE_FILES
+        self,
+        folder: str,
+        run_time: datetime,
+        *,
+        since: date = CUTOFF,
+        pattern: str = PRICE_FILES,
+        spelling: Spelling = USUAL_SPELLING,
     ) -> None:
         """The main job, as two transactions. If the second fails, finish the run with `refresh_fact` alone."""
-        self.load_folder(folder, run_time, pattern=pattern)
+        self.load_folder(folder, run_time, pattern=pattern, spelling=spelling)
         self.refresh_fact(run_time, since=since)
 
     @scratch_scope()
-    def replace_from_folder(self, folder: str, *, pattern: str = PRICE_FILES) -> None:
+    def replace_from_folder(
+        self, folder: str, *, pattern: str = PRICE_FILES, spelling: Spelling = USUAL_SPELLING
+    ) -> None:
         """Replace all of staging with the lines of the folder's price files."""
-        bars = read_bars(self.database.spark, folder, pattern)
+        bars = read_bars(self.database.spark, folder, pattern, spelling=spelling)
         self.database.overwrite(self.staging_table, bars.rows.select(*BAR_COLUMNS))
 
     @scratch_scope()

@@ -6,10 +6,13 @@ the table that the job leaves behind. A refusal is logged, and the unchanged tab
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tickermart.functions.fields import COMMON_SPELLINGS, Spelling
 from tickermart.operators.history import prices_as_of_loads
 from tickermart.operators.weekly_means import means_by_ticker, means_by_volume, with_calendar
 from tickermart.plans import corrections, load, refresh, upkeep
 from tickermart.plans.full_run import load_and_refresh
+from tickermart.plans.importing import import_mart
+from tickermart.plans.replay import replay_quarantine
 from tickermart.plans.sandbox import RUN_TIME, Sandbox, refusal_logged
 from tickermart.schemas import BAR_SCHEMA, FACT, STAGING
 from tickermart.scratch import checkpoint
@@ -73,6 +76,14 @@ def load_with_quarantine(spark: SparkSession, sf_dir: str) -> DataFrame:
     return sandbox.mart.read(load.QUARANTINE)
 
 
+def replay_quarantined_lines(spark: SparkSession, sf_dir: str, spelling: Spelling = COMMON_SPELLINGS) -> DataFrame:
+    """What became of the quarantine's damaged lines when they were read again with further spellings."""
+    sandbox = Sandbox(spark, sf_dir).restore("arriving_files", "staging_bars")
+    delivered = sandbox.snapshot.arriving_files
+    load.load_leniently(sandbox.mart, sandbox.folder, RUN_TIME, delivered=delivered)
+    return replay_quarantine(sandbox.mart, sandbox.folder, RUN_TIME, spelling=spelling, delivered=delivered)
+
+
 def refresh_weekly_fact(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The fact after a refresh from staging."""
     mart = Sandbox(spark, sf_dir).restore("staging_bars", "weekly_fact").mart
@@ -195,3 +206,10 @@ def database_refresh_fact(spark: SparkSession, sf_dir: str, database: Database |
     with Sandbox(spark, sf_dir).database_mart(database, with_fact=True) as mart:
         mart.refresh_fact(RUN_TIME)
         return checkpoint(mart.read_fact())
+
+
+def import_database_mart(spark: SparkSession, sf_dir: str, database: Database | None = None) -> DataFrame:
+    """Monthly control totals of both tables after they were moved out of a SQL database that spells 'Name'."""
+    sandbox = Sandbox(spark, sf_dir)
+    with sandbox.database_mart(database, with_fact=True, columns={"name": "Name"}) as source:
+        return import_mart(source, sandbox.mart)

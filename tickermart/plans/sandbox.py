@@ -2,7 +2,7 @@
 
 import logging
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import ExitStack, contextmanager
 from datetime import datetime
 from functools import partial
@@ -16,6 +16,7 @@ from tickermart.schemas import FACT, STAGING
 from tickermart.scratch import new_location
 from tickermart.session import side_by_side
 from tickermart.sources.database import Database
+from tickermart.sources.dialects import SqlTable
 from tickermart.sources.embedded import embedded_database
 from tickermart.sources.file_tasks import write_files
 from tickermart.sources.filesystem import Folder
@@ -59,23 +60,26 @@ class Sandbox:
         files.selectExpr("file", "binary(content)").foreachPartition(partial(write_files, folder.uri))
 
     @contextmanager
-    def database_mart(self, database: Database | None = None, with_fact: bool = False) -> Iterator[DatabaseMart]:
+    def database_mart(
+        self, database: Database | None = None, with_fact: bool = False, columns: Mapping[str, str] | None = None
+    ) -> Iterator[DatabaseMart]:
         """The snapshot's staging, and its fact if wanted, in new tables that are dropped on leaving the context.
 
         They are in the given database, else in the one that the setting `spark.tickermart.jdbcUrl` names,
-        else in one embedded in this process, which serves a single machine only.
+        else in one embedded in this process, which serves a single machine only. `columns` gives the
+        tables' own names for any columns.
         """
         with ExitStack() as cleanup:
             if database is None:
                 url = self.spark.conf.get(DATABASE_SETTING, None)
                 database = Database(self.spark, url) if url else cleanup.enter_context(embedded_database(self.spark))
             suffix = uuid.uuid4().hex[:12]
-            mart = DatabaseMart(database, f"staging_{suffix}", f"fact_{suffix}")
+            mart = DatabaseMart(database, *(SqlTable(f"{name}_{suffix}", columns or {}) for name in ("staging", "fact")))
             mart.create_staging(self.snapshot.staging_bars)
-            cleanup.callback(database.execute, f"DROP TABLE {mart.staging_table}")
+            cleanup.callback(database.drop, mart.staging_table)
             if with_fact:
                 mart.create_fact(self.snapshot.weekly_fact)
-                cleanup.callback(database.execute, f"DROP TABLE {mart.fact_table}")
+                cleanup.callback(database.drop, mart.fact_table)
             yield mart
 
 

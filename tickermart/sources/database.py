@@ -1,6 +1,7 @@
 """Tables in a SQL database, reached over JDBC.
 
 Rows travel between the executors and the database in parallel. Only statements are sent from here.
+NaN is stored as null. No other value is changed: what a database cannot hold is refused.
 """
 
 import uuid
@@ -12,12 +13,12 @@ from datetime import date, datetime
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from tickermart.errors import AmbiguousMatch
+from tickermart.errors import AmbiguousMatch, UnstorableValue
 from tickermart.functions.calendar import instant_to_wall_time, wall_time_to_instant
-from tickermart.functions.numbers import finite
+from tickermart.functions.numbers import nan_as_null
 from tickermart.operators.merge import MergeRule
 from tickermart.schemas import Layout
-from tickermart.sources.dialects import Dialect, dialect_of, quoted
+from tickermart.sources.dialects import Dialect, SqlTable, dialect_of
 
 _ROWS_PER_ROUND_TRIP = "10000"
 _FILL_ATTEMPTS = 3
@@ -30,12 +31,14 @@ class Database:
     Attributes:
         properties: JDBC connection properties, such as `user`, `password` and `driver`.
         connections: The most connections that one read or write opens.
+        text_width: The width of the text columns that are created, if not the dialect's usual one.
     """
 
     spark: SparkSession
     url: str = field(repr=False)
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
     connections: int = 8
+    text_width: int | None = None
 
     @property
     def dialect(self) -> Dialect:
@@ -54,87 +57,118 @@ class Database:
                 connection.rollback()
                 raise
 
-    def create_table(self, table: str, layout: Layout, key: Sequence[str], rows: DataFrame | None = None) -> None:
+    def create_table(self, table: SqlTable, layout: Layout, key: Sequence[str], rows: DataFrame | None = None) -> None:
         """Create a table, fill it with the given rows and then, which is the faster order, index its key."""
         self._create(table, layout.types)
         try:
             if rows is not None:
                 self._fill(table, rows, key)
-            self.execute(f"CREATE INDEX {table.rpartition('.')[2]}_key ON {table} ({', '.join(map(quoted, key))})")
+            index = f"{table.name.rpartition('.')[2]}_key"
+            self.execute(f"CREATE INDEX {index} ON {table.name} ({', '.join(map(table.quoted, key))})")
         except BaseException:
-            self.execute(f"DROP TABLE {table}")
+            self.drop(table)
             raise
 
-    def read(self, table: str, layout: Layout, split_by: str, at_least: date | str | None = None) -> DataFrame:
+    def drop(self, table: SqlTable) -> None:
+        self.execute(f"DROP TABLE {table.name}")
+
+    def read(self, table: SqlTable, layout: Layout, split_by: str, at_least: date | str | None = None) -> DataFrame:
         """The table's rows, fetched in parallel as ranges of `split_by` that hold similar numbers of rows.
 
         Args:
             split_by: A column with a calendar's worth of distinct values at most, such as a date.
             at_least: Have the database send only the rows in which that column is at least this.
         """
-        column = quoted(split_by)
+        column = table.quoted(split_by)
         wanted = "1 = 1" if at_least is None else f"{column} >= {_literal(at_least)}"
         options = {**self.properties, "fetchsize": _ROWS_PER_ROUND_TRIP, "preferTimestampNTZ": "false"}
-        ranges = [f"{wanted} AND ({part})" for part in self._ranges(table, column, wanted)]
-        rows = self.spark.read.jdbc(self.url, table, predicates=ranges, properties=options)
+        ranges = [f"{wanted} AND ({part})" for part in self._ranges(table.name, column, wanted)]
+        rows = self.spark.read.jdbc(self.url, table.name, predicates=ranges, properties=options)
+        rows = rows.select(*(rows[f"`{table.own(name)}`"].alias(name) for name in layout.columns))
         # A table that was created by other means may well use other types, such as decimals for prices.
         typed = {name: rows[name].cast(data_type) for name, data_type in layout.types.items()}
-        return rows.withColumns(typed | self._timestamps(layout.types, instant_to_wall_time)).select(*layout.columns)
+        return rows.withColumns(typed | self._timestamps(layout.types, instant_to_wall_time))
+
+    def count_by(self, table: SqlTable, column: str, data_type: str) -> list[tuple[str | None, int]]:
+        """Each value, as text, of a column that has a calendar's worth at most, with its number of rows."""
+        value, *more = self.dialect.exactly(table.quoted(column), data_type)
+        groups = ", ".join([value, *more])
+        return self._query(f"SELECT {value}, {self.dialect.count} FROM {table.name} GROUP BY {groups}")
 
-    def merge(self, table: str, batch: DataFrame, rule: MergeRule, run_time: datetime) -> None:
+    def merge(self, table: SqlTable, batch: DataFrame, rule: MergeRule, run_time: datetime) -> None:
         """Merge a batch into a table in one transaction.
 
         Raises:
-            AmbiguousMatch: Several batch rows match one stored row. The table is unchanged.
+            Refusal: Several batch rows match one stored row, or a value cannot be stored. The table is unchanged.
         """
-        with self._work_table(table, batch.select(*rule.columns), rule.keys) as work_table:
+        with self._work_table(table, batch.select(*rule.columns), rule.keys) as work:
             try:
-                self.execute(*self.dialect.merge(table, work_table, dict(batch.dtypes), rule, run_time))
+                self.execute(*self.dialect.merge(table, work, dict(batch.dtypes), rule, run_time))
             except Py4JJavaError as error:
                 if self.dialect.is_ambiguous_match(error.java_exception):
-                    raise AmbiguousMatch(f"More than one row of the batch matches the same row of {table}.") from error
+                    raise AmbiguousMatch(f"Several rows of the batch match the same row of {table.name}.") from error
                 raise
 
-    def overwrite(self, table: str, rows: DataFrame) -> None:
+    def overwrite(self, table: SqlTable, rows: DataFrame) -> None:
         """Replace a table's rows in one transaction. Its indexes and grants stay."""
-        columns = ", ".join(map(quoted, rows.columns))
-        with self._work_table(table, rows) as work_table:
-            self.execute(f"DELETE FROM {table}", f"INSERT INTO {table} ({columns}) SELECT {columns} FROM {work_table}")
+        columns = ", ".join(map(table.quoted, rows.columns))
+        with self._work_table(table, rows) as work:
+            self.execute(f"DELETE FROM {table.name}", f"INSERT INTO {table.name} ({columns}) SELECT * FROM {work.name}")
+
+    @property
+    def _text_width(self) -> int | None:
+        return self.text_width or self.dialect.text_width
 
     @contextmanager
-    def _work_table(self, beside: str, rows: DataFrame, order: Sequence[str] = ()) -> Iterator[str]:
+    def _work_table(self, beside: SqlTable, rows: DataFrame, order: Sequence[str] = ()) -> Iterator[SqlTable]:
         """A table of the rows. A temporary one would not do, as each executor has its own connection."""
-        table = f"{beside}_work_{uuid.uuid4().hex[:12]}"
+        table = SqlTable(f"{beside.name}_work_{uuid.uuid4().hex[:12]}")
         self._create(table, dict(rows.dtypes))
         try:
             self._fill(table, rows, order)
             yield table
         finally:
-            self.execute(f"DROP TABLE {table}")
+            self.drop(table)
 
-    def _create(self, table: str, types: Mapping[str, str]) -> None:
-        columns = ", ".join(f"{quoted(name)} {self.dialect.types[data_type]}" for name, data_type in types.items())
-        self.execute(f"CREATE TABLE {table} ({columns})")
+    def _create(self, table: SqlTable, types: Mapping[str, str]) -> None:
+        sql_types = {name: self.dialect.types[data_type].format(self._text_width) for name, data_type in types.items()}
+        columns = ", ".join(f"{table.quoted(name)} {sql_type}" for name, sql_type in sql_types.items())
+        self.execute(f"CREATE TABLE {table.name} ({columns})")
 
-    def _fill(self, table: str, rows: DataFrame, order: Sequence[str]) -> None:
+    def _fill(self, table: SqlTable, rows: DataFrame, order: Sequence[str]) -> None:
         """Put exactly these rows into a table that was just created.
 
         Each task commits by itself. If its executor is lost just after that, the task runs again and
         its rows are there twice. A count shows this, and the table is then filled afresh.
         """
-        expected = rows.count()
+        expected = self._count_storable(rows)
         for _ in range(_FILL_ATTEMPTS):
             self._insert(table, rows, order)
-            [(_, stored)] = self._query(f"SELECT 'all', {self.dialect.count} FROM {table}")
+            [(_, stored)] = self._query(f"SELECT 'all', {self.dialect.count} FROM {table.name}")
             if stored == expected:
                 return
-            self.execute(f"DELETE FROM {table}")
-        raise RuntimeError(f"{table} received {stored} rows instead of {expected}, {_FILL_ATTEMPTS} times in a row.")
-
-    def _insert(self, table: str, rows: DataFrame, order: Sequence[str]) -> None:
-        """Send rows in key order, which keeps index lookups local. NaN and infinity become null."""
+            self.execute(f"DELETE FROM {table.name}")
+        raise RuntimeError(f"{table.name} got {stored} rows instead of {expected}, {_FILL_ATTEMPTS} times in a row.")
+
+    def _count_storable(self, rows: DataFrame) -> int:
+        """The number of rows, unless one has a value that this database cannot hold."""
+        faults = {}
+        for name, data_type in rows.dtypes:
+            if data_type == "double" and not self.dialect.holds_infinity:
+                faults[f"an infinite {name}"] = f"abs({name}) = double('inf')"
+            elif data_type == "string" and (width := self._text_width):
+                faults[f"a {name} of over {width} characters"] = f"length(encode({name}, 'UTF-16BE')) > {2 * width}"
+            elif data_type in ("date", "timestamp_ntz"):
+                faults[f"a {name} outside the years 1 to 9999"] = f"year({name}) NOT BETWEEN 1 AND 9999"
+        total, *counts = rows.selectExpr("count(*)", *(f"count_if({fault})" for fault in faults.values())).first()
+        if found := [f"{count} row(s) with {fault}" for fault, count in zip(faults, counts, strict=True) if count]:
+            raise UnstorableValue(f"The database cannot hold {' or '.join(found)}.")
+        return total
+
+    def _insert(self, table: SqlTable, rows: DataFrame, order: Sequence[str]) -> None:
+        """Send rows in key order, which keeps index lookups local."""
         types = dict(rows.dtypes)
-        numbers = {name: finite(name) for name in types if types[name] == "double"}
+        numbers = {name: nan_as_null(name) for name in types if types[name] == "double"}
         parts = [rows.withColumns(numbers | self._timestamps(types, wall_time_to_instant))]
         if not self.dialect.binds_null_text:
             for name in (f.name for f in rows.schema if types[f.name] == "string" and f.nullable):
@@ -145,7 +179,8 @@ class Database:
         for part in parts:
             # A shuffle, unlike coalescing, keeps the work that produces the rows on the whole cluster.
             part = part.repartition(self.connections)
-            (part.sortWithinPartitions(*order) if order else part).write.jdbc(self.url, table, "append", options)
+            part = part.sortWithinPartitions(*order) if order else part
+            part.toDF(*map(table.own, part.columns)).write.jdbc(self.url, table.name, "append", options)
 
     def _timestamps(self, types: Mapping[str, str], convert: Callable[[str, str], Column]) -> dict[str, Column]:
         """JDBC exchanges a database's wall times as moments in the JVM's time zone."""

@@ -1,7 +1,7 @@
 """What differs between the SQL databases that can hold a mart."""
 
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import datetime
 
 from tickermart.operators.merge import MergeRule, OnMatch
@@ -10,9 +10,23 @@ from tickermart.schemas import STAMP
 _CARDINALITY_VIOLATION = "21000"
 
 
-def quoted(column: str) -> str:
-    """Several column names, such as `open` and `close`, are reserved words."""
-    return f'"{column}"'
+@dataclass(frozen=True)
+class SqlTable:
+    """A table in a database.
+
+    Attributes:
+        columns: Its own name for each column that it calls otherwise, such as `{"name": "Name"}`.
+    """
+
+    name: str
+    columns: Mapping[str, str] = field(default_factory=dict)
+
+    def own(self, column: str) -> str:
+        return self.columns.get(column, column)
+
+    def quoted(self, column: str) -> str:
+        """Several column names, such as `open` and `close`, are reserved words."""
+        return '"' + self.own(column).replace('"', '""') + '"'
 
 
 @dataclass(frozen=True)
@@ -20,44 +34,51 @@ class Dialect:
     """The SQL of one database product.
 
     Attributes:
-        types: Its column type for each Spark type.
-        same_text: What must hold, beyond `=`, for two texts to be equal in case and trailing spaces.
+        types: Its column type for each Spark type. That for text may take a width.
+        text_width: The usual width of text columns in UTF-16 units, if they have one.
+        exact_text: What must be equal, beside two texts themselves, for them to agree in case and trailing spaces.
         lock: A statement that keeps other writers off a table until the transaction ends.
         ambiguous_match: The SQL state or vendor code by which it refuses to change a row twice.
         binds_null_text: Whether Spark's writer can send a null into one of its text columns.
     """
 
     types: Mapping[str, str]
-    same_text: str | None
+    text_width: int | None
+    exact_text: str | None
     timestamp: str
     lock: str
     ambiguous_match: str = _CARDINALITY_VIOLATION
     count: str = "COUNT(*)"
     terminator: str = ""
     binds_null_text: bool = True
+    holds_infinity: bool = False
+
+    def exactly(self, column: str, data_type: str) -> list[str]:
+        """The expressions on which two values must agree to be the same."""
+        return [column, self.exact_text.format(column)] if data_type == "string" and self.exact_text else [column]
 
-    def merge(self, table: str, batch: str, types: Mapping[str, str], rule: MergeRule, run_time: datetime) -> list[str]:
-        """The statements that merge the table `batch` into `table`."""
+    def merge(
+        self, table: SqlTable, batch: SqlTable, types: Mapping[str, str], rule: MergeRule, run_time: datetime
+    ) -> list[str]:
+        """The statements that merge `batch` into `table`."""
         if rule.on_match is OnMatch.REPLACE:
             raise ValueError("A database merge can update or keep matched rows, but not replace them.")
-        stamp = self.timestamp.format(run_time.replace(tzinfo=None).isoformat(" "))
+        values = {column: f"incoming.{batch.quoted(column)}" for column in rule.columns}
+        values[STAMP] = self.timestamp.format(run_time.replace(tzinfo=None).isoformat(" "))
         conditions = []
         for key in rule.keys:
-            stored, incoming = f"stored.{quoted(key)}", f"incoming.{quoted(key)}"
-            conditions.append(f"{stored} = {incoming}")
-            if types[key] == "string" and self.same_text:
-                conditions.append(self.same_text.format(stored, incoming))
+            sides = (self.exactly(side, types[key]) for side in (f"stored.{table.quoted(key)}", values[key]))
+            conditions += map(" = ".join, zip(*sides, strict=True))
 
-        clauses = [f"MERGE INTO {table} stored USING {batch} incoming ON {' AND '.join(conditions)}"]
+        clauses = [f"MERGE INTO {table.name} stored USING {batch.name} incoming ON {' AND '.join(conditions)}"]
         if rule.on_match is OnMatch.UPDATE:
-            assignments = (f"{column} = incoming.{column}" for column in map(quoted, rule.values))
-            clauses.append(f"WHEN MATCHED THEN UPDATE SET {', '.join(assignments)}, {quoted(STAMP)} = {stamp}")
+            assignments = (f"{table.quoted(column)} = {values[column]}" for column in (*rule.values, STAMP))
+            clauses.append(f"WHEN MATCHED THEN UPDATE SET {', '.join(assignments)}")
         if rule.insert:
-            values = {column: f"incoming.{column}" for column in map(quoted, rule.columns)}
-            if rule.stamp_inserts:
-                values[quoted(STAMP)] = stamp
-            clauses.append(f"WHEN NOT MATCHED THEN INSERT ({', '.join(values)}) VALUES ({', '.join(values.values())})")
-        return [self.lock.format(table), " ".join(clauses) + self.terminator]
+            columns = (*rule.columns, STAMP) if rule.stamp_inserts else rule.columns
+            names, sources = ", ".join(map(table.quoted, columns)), ", ".join(map(values.get, columns))
+            clauses.append(f"WHEN NOT MATCHED THEN INSERT ({names}) VALUES ({sources})")
+        return [self.lock.format(table.name), " ".join(clauses) + self.terminator]
 
     def is_ambiguous_match(self, sql_exception) -> bool:
         return self.ambiguous_match in (sql_exception.getSQLState(), str(sql_exception.getErrorCode()))
@@ -67,21 +88,26 @@ _COMMON_TYPES = {"date": "DATE", "bigint": "BIGINT", "double": "DOUBLE PRECISION
 
 DIALECTS = {
     "derby": Dialect(
-        types={**_COMMON_TYPES, "string": "VARCHAR(32672)"},
-        same_text="LENGTH({0}) = LENGTH({1})",
+        types={**_COMMON_TYPES, "string": "VARCHAR({})"},
+        text_width=32672,
+        exact_text="LENGTH({})",
         timestamp="TIMESTAMP('{}')",
         lock="LOCK TABLE {} IN EXCLUSIVE MODE",
         binds_null_text=False,
     ),
     "postgresql": Dialect(
         types={**_COMMON_TYPES, "string": "TEXT"},
-        same_text=None,
+        text_width=None,
+        exact_text=None,
         timestamp="TIMESTAMP '{}'",
         lock="LOCK TABLE {} IN EXCLUSIVE MODE",
+        holds_infinity=True,
     ),
     "sqlserver": Dialect(
-        types={**_COMMON_TYPES, "string": "NVARCHAR(400)", "timestamp_ntz": "DATETIME2"},
-        same_text="CAST(CAST({0} AS NVARCHAR(4000)) AS VARBINARY(8000)) = CAST({1} AS VARBINARY(8000))",
+        types={**_COMMON_TYPES, "string": "NVARCHAR({})", "timestamp_ntz": "DATETIME2"},
+        # The three texts of the fact's key must fit in the 1,700 bytes of an index entry.
+        text_width=280,
+        exact_text="CAST(CAST({} AS NVARCHAR(MAX)) AS VARBINARY(MAX))",
         timestamp="CAST('{}' AS DATETIME2)",
         lock="SELECT TOP 1 1 FROM {} WITH (TABLOCKX, HOLDLOCK)",
         ambiguous_match="8672",
