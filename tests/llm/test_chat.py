@@ -2,12 +2,14 @@
 
 import random
 import re
+from collections import defaultdict
 
 import pytest
 
-from tests.building import frame
+from tests.building import frame, rows_of
 from tests.llm.building import plan_of, with_clashing_columns
-from tickermart.llm.chat import DEFAULT_TEMPLATE, Template, expand_replies, read_back
+from tickermart.llm.chat import SEGMENT_TURNS, expand_replies
+from tickermart.llm.chat_template import DEFAULT_TEMPLATE, Template
 
 ANGLED = Template(
     "<|start|>", {"user": ("<|user|>", "<|end|>"), "assistant": ("<|bot|>", "<|end|>")}, ("<|as|>", "<|:|>", "<|end|>")
@@ -19,9 +21,10 @@ def turns(spark, rows):
 
 
 def test_every_reply_is_an_example_with_all_that_precedes_it(spark):
-    said = [("system", "Be brief."), ("user", "Hi"), ("assistant", "\U0001f600!"), ("user", "End?"), ("assistant", "</s>")]
-    rows = [(1, turn, *spoken) for turn, spoken in enumerate([*said, ("user", "Bye")])] + [(2, 0, "user", "Anyone?")]
-    examples = expand_replies(turns(spark, rows)).orderBy("n_turns").collect()
+    said = [("system", "Be brief."), ("user", "Hi"), ("assistant", "\U0001f600!")]
+    said += [("user", "End?"), ("assistant", "</s>"), ("user", "Bye")]
+    rows = [(1, turn, *spoken) for turn, spoken in enumerate(said)] + [(2, 0, "user", "Anyone?")]
+    examples = expand_replies(turns(spark, rows)).rows.orderBy("n_turns").collect()
     context = "<s>[SYSTEM_PROMPT]Be brief.[/SYSTEM_PROMPT][INST]Hi[/INST][REPLY]\U0001f600!</s>"
     assert [(row.conv_id, row.n_turns, row.text, row.text[row.loss_start : row.loss_end]) for row in examples] == [
         (1, 3, context, "\U0001f600!"),
@@ -29,36 +32,68 @@ def test_every_reply_is_an_example_with_all_that_precedes_it(spark):
     ]
 
 
-@pytest.mark.parametrize("template", [DEFAULT_TEMPLATE, ANGLED], ids=["default", "other marks"])
-def test_texts_full_of_marks_are_read_back_exactly(spark, template):
+@pytest.mark.parametrize(
+    ("template", "segment_turns"), [(DEFAULT_TEMPLATE, SEGMENT_TURNS), (ANGLED, 3)], ids=["default", "other marks"]
+)
+def test_texts_full_of_marks_are_read_back_exactly(spark, template, segment_turns):
     chance = random.Random(0)
-    pieces = ["</s>", "<s>", "[INST]", "[/INST]", "[REPLY]", "[ROLE]", "<|end|>", "<|bot|>", "<", "[", "\\", "/s>", "INST]"]
-    pieces += ["|end|>", "$1", "\n", "é"]
+    pieces = ["</s>", "<s>", "[INST]", "[/INST]", "[REPLY]", "[ROLE]", "<|end|>", "<|bot|>", "<", "[", "\\", "/s>"]
+    pieces += ["INST]", "|end|>", "$1", "\n", "é"]
     roles = ["user", "assistant", "assistant", "system", "tool", "[/ROLE]", "<|:|>", ""]
     said = [
         [(chance.choice(roles), "".join(chance.choices(pieces, k=chance.randrange(7)))) for _ in range(1 + n % 7)]
         for n in range(300)
     ]
     rows = [(n, turn, *spoken) for n, own in enumerate(said) for turn, spoken in enumerate(own)]
-    found = read_back(expand_replies(turns(spark, rows), template, keep_unanswered=True), template)
+    found = expand_replies(turns(spark, rows), template, keep_unanswered=True, segment_turns=segment_turns).read_back()
     assert not re.search("Python|Pandas|Arrow", plan_of(found))
     for own, row in zip(said, found.orderBy("conv_id").collect(), strict=True):
         assert list(map(tuple, row.turns)) == own
         assert row.trained_text == "".join(text for role, text in own if role == "assistant")
 
 
-def test_odd_rows_have_a_defined_order(spark):
+@pytest.mark.parametrize("segment_turns", [SEGMENT_TURNS, 1])
+def test_odd_rows_have_a_defined_order(spark, segment_turns):
     long = "[INST] " * 200_000
     rows = [(1, None, "user", "last"), (1, 2, "user", "b"), (1, 2, "user", "a"), (1, 2, "assistant", None)]
     rows += [(1, 1, None, "first"), (None, 0, "assistant", long), (None, 0, "assistant", long)]
-    found = {row.conv_id: row for row in read_back(expand_replies(turns(spark, rows), keep_unanswered=True)).collect()}
+    examples = expand_replies(turns(spark, rows), keep_unanswered=True, segment_turns=segment_turns)
+    found = {row.conv_id: row for row in examples.read_back().collect()}
     expected = [("", "first"), ("assistant", ""), ("user", "a"), ("user", "b"), ("user", "last")]
     assert list(map(tuple, found[1].turns)) == expected
     assert (found[None].n_examples, found[None].trained_text) == (2, long * 2)
 
 
+def test_segments_do_not_change_what_an_example_says(spark, either_size):
+    chance = random.Random(1)
+    lengths = {1: 4, 2: 5, 3: 8, 4: 30, None: 9}
+    roles = ["user", "assistant"]
+    rows = [(n, turn, chance.choice(roles), f"<s>{turn}") for n, length in lengths.items() for turn in range(length)]
+
+    def examples(segment_turns: int) -> dict:
+        found = defaultdict(lambda: ("", ""))
+        parts = expand_replies(turns(spark, rows), segment_turns=segment_turns).written_out().orderBy("segment")
+        for part in parts.collect():
+            text, trained = found[part.conv_id, part.n_turns]
+            found[part.conv_id, part.n_turns] = text + part.text, trained + part.text[part.loss_start : part.loss_end]
+        return found
+
+    whole = examples(30)
+    assert len(whole) == sum(role == "assistant" for _, _, role, _ in rows)
+    assert examples(4) == whole
+
+
+def test_an_endless_conversation_gives_short_rows_and_loses_no_reply(spark):
+    role = "if(id % 2 = 0, 'user', 'assistant') AS role"
+    rows = spark.range(60_000).selectExpr("if(id < 20000, 0, id div 4) AS conv_id", "id AS turn", role, "'Hm.' AS text")
+    examples = expand_replies(rows, segment_turns=10)
+    totals = examples.rows.selectExpr("count(DISTINCT conv_id, n_turns)", "max(n_turns)", "max(length(text))")
+    assert rows_of(totals) == {(30_000, 20_000, len("<s>" + "[INST]Hm.[/INST][REPLY]Hm.</s>" * 5)): 1}
+    assert examples.segments.count() == 2000
+
+
 def test_no_turns_give_no_examples(spark):
-    assert read_back(expand_replies(turns(spark, []))).collect() == []
+    assert expand_replies(turns(spark, [])).read_back().collect() == []
 
 
 def test_marks_that_a_text_could_complete_are_refused():

@@ -2,152 +2,164 @@
 
 Every assistant turn becomes an example of its own. All turns before it are its context, and only the
 reply itself is under the loss mask. So each reply is trained on exactly once, with just what preceded it.
+
+A conversation may have any number of turns. It is therefore cut into segments, which is all that a task
+gathers. Examples share the segments before their own, so they take space in proportion to the turns.
 """
 
-import re
-from collections.abc import Iterable, Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickermart.llm.chat_template import ASSISTANT, DEFAULT_TEMPLATE, Template
 from tickermart.llm.documents import whole_text
+from tickermart.operators.keyed import look_up
+from tickermart.operators.pinning import pin
+from tickermart.operators.slices import with_rank
+from tickermart.scratch import store
 
-ASSISTANT = "assistant"
-
-# The marks before and after a turn of each role.
-_USUAL_MARKS = {
-    "system": ("[SYSTEM_PROMPT]", "[/SYSTEM_PROMPT]"),
-    "user": ("[INST]", "[/INST]"),
-    ASSISTANT: ("[REPLY]", "</s>"),
-}
+SEGMENT_TURNS = 256
 
 
 @dataclass(frozen=True)
-class Template:
-    r"""How turns are marked. No text can pass for a mark: `</s>` in it becomes `<\/s>`, and that `<\\/s>`.
+class Examples:
+    """The result of `expand_replies`.
 
     Attributes:
-        start: What an example begins with.
-        marks: What stands before and after a turn, by role.
-        other_marks: For any other role, what stands before its name, between name and text, and after the text.
+        rows: One per example: conv_id, n_turns (that it spans), text, loss_start, loss_end, segmented
+            and segment. The mask runs from `loss_start` to before `loss_end`, in code points of `text` from 0,
+            over the reply without its marks. In segment 0, `text` is the whole example. In a later one, it
+            goes on from all earlier segments.
+        segments: conv_id, segment and text, of the conversations that are `segmented` into several.
     """
 
-    start: str = "<s>"
-    marks: Mapping[str, tuple[str, str]] = field(default_factory=_USUAL_MARKS.copy)
-    other_marks: tuple[str, str, str] = ("[ROLE]", "[/ROLE]", "[/TURN]")
-
-    def __post_init__(self):
-        if ASSISTANT not in self.marks or len({self.start, *self._openers}) != len(self.marks) + 2:
-            raise ValueError("The assistant needs marks, and no two kinds of turn may open with the same one.")
-        firsts = {control[:1] for control in self._controls}
-        if any(len(control) < 2 or "\\" in control or firsts & set(control[1:]) for control in self._controls):
-            raise ValueError("A mark needs two characters, no backslash, and no character inside that starts a mark.")
-
-    def escape(self, text: Column) -> Column:
-        return F.regexp_replace(text, self._start_of_control, r"$1\\")
-
-    def unescape(self, text: Column) -> Column:
-        return F.regexp_replace(text, rf"{self._start_of_control}\\", "$1")
-
-    def render(self, role: Column, text: Column) -> Column:
-        """One turn with its marks."""
-        opener, separator, closer = map(F.lit, self.other_marks)
-        opener = F.concat(opener, self.escape(role), separator)
-        for name, (before, after) in self.marks.items():
-            opener, closer = F.when(role == name, before).otherwise(opener), F.when(role == name, after).otherwise(closer)
-        return F.concat(opener, self.escape(text), closer)
-
-    def parse(self, example: Column) -> Column:
-        """The turns of an example's text, as a list of role and text. It undoes `render`."""
-
-        def turn(opener: Column, parts: Column) -> Column:
-            role = self.unescape(parts[0])
-            for name, (before, _) in self.marks.items():
-                role = F.when(opener == before, name).otherwise(role)
-            return F.struct(role.alias("role"), self.unescape(F.element_at(parts, -2)).alias("text"))
-
-        openers = F.regexp_extract_all(example, F.lit(_any_of(self._openers)), 0)
-        bodies = F.filter(F.split(example, _any_of(self._openers)), lambda _, place: place > 0)
-        return F.zip_with(openers, F.transform(bodies, lambda body: F.split(body, _any_of(self._controls))), turn)
-
-    def trained_text(self) -> Column:
-        """What lies under the loss mask of a row of `expand_replies`, as it was said."""
-        return self.unescape(F.expr("substring(text, loss_start + 1, loss_end - loss_start)"))
-
-    @property
-    def _openers(self) -> list[str]:
-        return [marks[0] for marks in (*self.marks.values(), self.other_marks)]
-
-    @property
-    def _controls(self) -> list[str]:
-        return [self.start, *(mark for marks in (*self.marks.values(), self.other_marks) for mark in marks)]
-
-    @property
-    def _start_of_control(self) -> str:
-        """Matches the first character of a mark, also if backslashes part it from the rest."""
-        firsts = "".join(sorted({re.escape(control[0]) for control in self._controls}))
-        rests = (rf"(?<={re.escape(control[0])})\\*+{re.escape(control[1:])}" for control in self._controls)
-        return f"([{firsts}])(?={'|'.join(rests)})"
+    rows: DataFrame
+    segments: DataFrame
+    template: Template
 
+    def written_out(self) -> DataFrame:
+        """`rows`, and for each example a further row, with an empty mask, per segment before its own."""
+        earlier = self.rows.where("segment > 0").select(
+            _conversation(), "n_turns", "segmented", F.expr("explode(sequence(0L, segment - 1)) AS segment")
+        )
+        copies = earlier.join(self.segments.select("*", _conversation()), ["conversation", "segment"])
+        unmasked = copies.withColumns({"loss_start": F.lit(0), "loss_end": F.lit(0)})
+        return self.rows.union(unmasked.select(*self.rows.columns))
+
+    def read_back(self) -> DataFrame:
+        """What the examples say of each conversation, for auditing those that fit in one row.
+
+        Returns conv_id, turns (as in its longest example), trained_text (all that is under a mask, in
+        order), n_examples and formatted_chars (the length of all its rows and segments).
+        """
+        segments = self.segments.groupBy(_conversation()).agg(
+            F.expr("sort_array(collect_list(struct(segment, text))).text AS segments"),
+            F.expr("sum(length(text)) AS segment_chars"),
+        )
+        continued = (
+            self._summaries("segmented")
+            .select("*", _conversation())
+            .join(segments, "conversation")
+            .withColumn("text", F.expr("concat_ws('', slice(segments, 1, int(segment)), text)"))
+            .withColumn("formatted_chars", F.expr("formatted_chars + segment_chars"))
+        )
+        # Taken by themselves, the others are still grouped by conversation and need no shuffle.
+        whole = self._summaries("NOT segmented")
+        turns = self.template.parse(F.col("text")).alias("turns")
+        return whole.union(continued.select(*whole.columns)).select(
+            "conv_id", turns, "trained_text", "n_examples", "formatted_chars"
+        )
 
-DEFAULT_TEMPLATE = Template()
+    def _summaries(self, condition: str) -> DataFrame:
+        masked = F.expr("substring(text, loss_start + 1, loss_end - loss_start)")
+        return (
+            self.rows.where(condition)
+            .withColumn("trained", self.template.unescape(masked))
+            .groupBy("conv_id")
+            .agg(
+                F.expr("max_by(text, n_turns) AS text"),
+                F.expr("max(segment) AS segment"),
+                F.expr("concat_ws('', sort_array(collect_list(struct(n_turns, trained))).trained) AS trained_text"),
+                F.expr("count(*) AS n_examples"),
+                F.expr("sum(length(text)) AS formatted_chars"),
+            )
+        )
 
 
-def expand_replies(turns: DataFrame, template: Template = DEFAULT_TEMPLATE, keep_unanswered: bool = False) -> DataFrame:
-    """An example per assistant turn: conv_id, n_turns (that it holds), text, loss_start and loss_end.
+def expand_replies(
+    turns: DataFrame,
+    template: Template = DEFAULT_TEMPLATE,
+    keep_unanswered: bool = False,
+    segment_turns: int = SEGMENT_TURNS,
+) -> Examples:
+    """Make an example of every assistant turn, with all turns before it as context.
 
-    The mask runs from `loss_start` to before `loss_end`, in code points from 0, over the reply without
-    its marks. Turns go by `turn` with nulls last, and ties by role and then text. Repeated rows are
-    turns of their own. A null role or text is empty, and rows with a null id are one conversation. No
-    text is cut short: as a last example holds its whole conversation, that must fit in one value.
-    Further columns are ignored, and an empty table gives an empty result.
+    Turns go by `turn` with nulls last, and ties by role and then text. Repeated rows are turns of their
+    own. A null role or text is empty, and rows with a null id are one conversation. No text and no context
+    is cut short. Further columns are ignored, and an empty table gives no examples.
 
     Args:
         turns: conv_id, turn, role and text.
         keep_unanswered: If a conversation does not end in a reply, add an example of all of it with an empty mask.
+        segment_turns: The most turns that one row holds.
     """
-    rows = turns.select("conv_id", "turn", whole_text("role").alias("role"), whole_text().alias("text"))
-    in_order = F.expr("sort_array(collect_list(struct(turn IS NULL, turn, role, text))) AS turns")
-    conversations = rows.groupBy("conv_id").agg(in_order).select(
-        "conv_id",
-        F.transform("turns", lambda turn: template.render(turn["role"], turn["text"])).alias("rendered"),
-        F.transform("turns", lambda turn: turn["role"] == ASSISTANT).alias("replies"),
-    )
+    if segment_turns < 1:
+        raise ValueError(f"A segment needs at least one turn, not {segment_turns}.")
+    said = F.struct(F.isnull("turn"), "turn", whole_text("role").alias("role"), whole_text().alias("text"))
+    rows = turns.select("conv_id", _conversation(), said.alias("said"))
+    long = pin(rows.groupBy("conversation").count().where(F.col("count") > segment_turns).drop("count"))
+
+    whole = _rendered(_in_one_segment(rows.join(long.as_join_side(), "conversation", "left_anti")), template)
+    parts = _rendered(_in_segments(store(long.matching(rows, ["conversation"])), segment_turns), template)
+
     opener, closer = map(len, template.marks[ASSISTANT])
-    return (
-        conversations.selectExpr("conv_id", "rendered", "posexplode(replies) AS (place, is_reply)")
-        .where(f"is_reply OR {keep_unanswered} AND place + 1 = size(rendered)")
-        .withColumn("text", F.concat_ws("", F.lit(template.start), F.expr("slice(rendered, 1, place + 1)")))
+    examples = (
+        whole.unionByName(parts)
+        .selectExpr("*", "posexplode(replies) AS (place, is_reply)")
+        .where(f"is_reply OR {keep_unanswered} AND is_last AND place + 1 = size(rendered)")
+        .withColumn("text", F.expr("concat_ws('', start, slice(rendered, 1, place + 1))"))
         .selectExpr(
             "conv_id",
-            "place + 1 AS n_turns",
+            f"segment * {segment_turns} + place + 1 AS n_turns",
             "text",
             f"length(text) - if(is_reply, length(rendered[place]) - {opener}, 0) AS loss_start",
             f"length(text) - if(is_reply, {closer}, 0) AS loss_end",
+            "segmented",
+            "segment",
         )
     )
+    segments = parts.selectExpr("conv_id", "segment", "concat_ws('', start, rendered) AS text")
+    return Examples(examples, segments, template)
 
 
-def read_back(examples: DataFrame, template: Template = DEFAULT_TEMPLATE) -> DataFrame:
-    """What examples say of each conversation, for auditing them.
+def _conversation() -> Column:
+    """The id as a key under which null matches null."""
+    return F.struct("conv_id").alias("conversation")
 
-    Returns conv_id, turns (as in its longest example), trained_text (all that is under a mask, in
-    order), n_examples and formatted_chars (their total length).
-    """
+
+def _in_one_segment(rows: DataFrame) -> DataFrame:
+    conversations = rows.groupBy("conv_id").agg(F.collect_list("said").alias("turns"))
+    return conversations.selectExpr("*", "false AS segmented", "0L AS segment", "true AS is_last")
+
+
+def _in_segments(rows: DataFrame, size: int) -> DataFrame:
+    """Every `size` turns in a row. The turns are ranked in slices, over which even equal ones are spread."""
+    ranked = with_rank(rows.withColumn("origin", F.spark_partition_id()), ["conversation", "said", "origin"], "rank")
+    ends = ranked.groupBy("conversation").agg(F.min("rank").alias("first"), F.max("rank").alias("last"))
     return (
-        examples.withColumn("trained", template.trained_text())
-        .groupBy("conv_id")
-        .agg(
-            F.expr("max_by(text, n_turns) AS turns"),
-            F.expr("concat_ws('', sort_array(collect_list(struct(n_turns, trained))).trained) AS trained_text"),
-            F.expr("count(*) AS n_examples"),
-            F.expr("sum(length(text)) AS formatted_chars"),
-        )
-        .withColumn("turns", template.parse(F.col("turns")))
+        look_up(ranked, ends, ["conversation"])
+        .groupBy("conv_id", F.expr(f"(rank - first) div {size} AS segment"))
+        .agg(F.collect_list("said").alias("turns"), F.expr("bool_or(rank = last) AS is_last"))
+        .withColumn("segmented", F.lit(True))
     )
 
 
-def _any_of(strings: Iterable[str]) -> str:
-    firsts = "".join(sorted({re.escape(string[0]) for string in strings}))
-    return f"(?=[{firsts}])(?:{'|'.join(map(re.escape, sorted(strings, key=len, reverse=True)))})"
+def _rendered(segments: DataFrame, template: Template) -> DataFrame:
+    """Replace the turns of each segment by what it starts with, their marked texts and which are replies."""
+    columns = {
+        "start": F.when(F.col("segment") == 0, template.start),
+        "rendered": F.transform("turns", lambda turn: template.render(turn["role"], turn["text"])),
+        "replies": F.transform("turns", lambda turn: turn["role"] == ASSISTANT),
+    }
+    return segments.withColumn("turns", F.sort_array("turns")).withColumns(columns).drop("turns")
