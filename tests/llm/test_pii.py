@@ -38,8 +38,8 @@ def spans_by_id(spark, texts) -> list[list]:
 
 def test_certain_spans_match_plain_patterns(spark):
     chance = random.Random(0)
-    pieces = ["a@b.c", "_x", "@", ".", " ", " ", "-", "+", "+49 (30) ", "1", "007", "256", "1.2.3", "é", "\U0001f600", "\n"]
-    pieces += ["4111 1111 1111 1111", "1234567"]
+    pieces = ["a@b.c", "_x", "@", ".", " ", " ", "-", "+", "+49 (30) ", "1", "007", "256", "1.2.3"]
+    pieces += ["é", "\U0001f600", "\n", "4111 1111 1111 1111", "1234567"]
     texts = ["".join(chance.choices(pieces, k=chance.randrange(40))) for _ in range(1500)]
     seen = Counter()
     for text, spans in zip(texts, spans_by_id(spark, texts), strict=True):
@@ -64,6 +64,8 @@ def test_votes_add_what_patterns_alone_cannot_decide(spark):
         "IBAN: DE89 3704 0044 0532 0130 00": [("iban", "DE89 3704 0044 0532 0130 00")],
         "The client 2001:db8::7 logged in.": [("ipv6", "2001:db8::7")],
         "Ship it to 12 Madeup Street please.": [("address", "12 Madeup Street")],
+        'api_key = "0a1b2c3d4e5f6a7b8c9d0e1f"': [("credential", "0a1b2c3d4e5f6a7b8c9d0e1f")],
+        "See commit 9f8e7d6c5b4a39281706f5e4 or quarterly_report_2024_final.": [],
         "We saw the Grand Canyon and 3 Big Rocks at 1200:30:15.": [],
         "Your order 800-555-0143 and serial 999-00-1234 of model XX12 ABCD EFGH 1234 shipped.": [],
     }
@@ -79,7 +81,8 @@ def test_odd_rows_and_endless_runs_need_no_python(spark, monkeypatch):
     rows += [(5, "1.2.3.4"), (5, "1.2.3.4"), (None, "x 1.2.3.4")]
     result = find_personal_data(documents(spark, rows)).documents
     found = Counter((row.doc_id, len(row.spans), row.spans[-1].end if row.spans else 0) for row in result.collect())
-    assert found == Counter((doc_id, {1: 0, 2: 0, 4: 20_000}.get(doc_id, 1), len((text or "").strip())) for doc_id, text in rows)
+    n_spans = {1: 0, 2: 0, 4: 20_000}
+    assert found == Counter((doc_id, n_spans.get(doc_id, 1), len((text or "").strip())) for doc_id, text in rows)
     assert not re.search("Python|Pandas|Arrow", "".join([*plans, plan_of(result)]))
 
 

@@ -23,11 +23,14 @@ STREET_TYPES = "ave avenue blvd boulevard court drive lane rd road square st str
 MAIL_DOMAINS = "at au br ca ch cn co com de edu es eu fr gov in info io it jp net nl org ru uk us".split()
 FILE_TYPES = "css gif jpeg jpg js png svg webp".split()
 IBAN_COUNTRIES = "at be ch cz de dk es fi fr gb gr ie it lu nl no pl pt se".split()
+KEY_PREFIXES = "aiza akia eyj gho_ ghp_ glpat- sk- sk_live_ xoxb- xoxp-".split()
 
 # The capitalised words that lead up to a name without being part of it.
 _BEFORE_NAMES = "Ask|By|Call|Contact|Dear|Dr|Frau|From|Hello|Herr|Hi|Madame|Meet|Monsieur|Mr|Mrs|Ms|Prof|Thanks|The|To"
 # The words that announce a number or name of a thing.
-_IMPERSONAL_CUES = "article|build|invoice|isbn|model|order|release|section|serial|sku|ticket|tracking|version"
+_IMPERSONAL_CUES = (
+    "article|build|checksum|commit|hash|invoice|isbn|model|order|release|section|serial|sku|ticket|tracking|version"
+)
 
 _SPELLED_AT = r"(?: ?[\[(]at[\])] ?| at )"
 _SPELLED_DOT = r"(?: ?[\[(]dot[\])] ?| dot )"
@@ -60,9 +63,6 @@ class Kind:
         return [self.regex(value), self.gazetteer(F.lower(value)), context]
 
 
-LABELERS = ("regex", "gazetteer", "context")
-
-
 def _either(yes: Column, no: Column) -> Column:
     return F.when(no, False).when(yes, True)
 
@@ -97,7 +97,8 @@ def _by_last_label(value: Column) -> Column:
 
 
 def _by_names(value: Column) -> Column:
-    given, family = F.substring_index(value, " ", 1).isin(GIVEN_NAMES), F.substring_index(value, " ", -1).isin(FAMILY_NAMES)
+    given = F.substring_index(value, " ", 1).isin(GIVEN_NAMES)
+    family = F.substring_index(value, " ", -1).isin(FAMILY_NAMES)
     return _either(given & family, ~given & ~family)
 
 
@@ -184,6 +185,15 @@ KINDS = (
         gazetteer=lambda value: F.left(value, F.lit(2)).isin(IBAN_COUNTRIES),
         cues="account|compte|cuenta|iban|konto|transfer",
     ),
+    Kind(
+        "credential",
+        r"(?<![\w-])(?=[A-Za-z_-]*+[0-9])[\w-]{20,}+",
+        hint="[0-9]",
+        # Letters and digits take turns in a random key, and seldom do in a name or a number.
+        regex=lambda value: F.regexp_count(value, F.lit("[0-9][A-Za-z]")) >= 2,
+        gazetteer=lambda value: F.when(value.rlike(f"^(?:{'|'.join(KEY_PREFIXES)})"), True),
+        cues="apikey|authorization|bearer|key|passwd|password|secret|token",
+    ),
     Kind(
         "address",
         r"(?<![\w.,-])[0-9]{1,5}(?: \p{Lu}\p{Ll}++){2,4}+",
