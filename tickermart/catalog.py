@@ -10,11 +10,14 @@ PACKAGES = ("plans", "streaming", "quality", "reports", "series", "relations", "
 
 
 def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    """The public functions of each package's `queries` module."""
-    modules = (import_module(f"tickermart.{package}.queries") for package in PACKAGES)
+    return {name: query for package in PACKAGES for name, query in queries_of(package).items()}
+
+
+def queries_of(package: str) -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """The public functions of a package's `queries` module."""
+    module = import_module(f"tickermart.{package}.queries")
     return {
         name: function
-        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
     }

@@ -9,7 +9,7 @@ import os
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from tickermart.catalog import all_queries
 from tickermart.errors import Refusal
@@ -26,7 +26,7 @@ from tickermart.reports.dashboard import DASHBOARD, dashboard_panels
 from tickermart.reports.fact import ROLLUP, rollup
 from tickermart.schemas import CUTOFF, FACT, RECEIVED_SCHEMA, STAGING
 from tickermart.scratch import scratch_scope
-from tickermart.session import session_builder
+from tickermart.session import current_session
 from tickermart.sources.database import Database
 from tickermart.sources.dialects import SqlTable
 from tickermart.sources.folder import PRICE_FILES, list_files
@@ -123,26 +123,22 @@ def main(argv: Sequence[str] | None = None) -> int:
     return 0
 
 
-def _spark() -> SparkSession:
-    return SparkSession.getActiveSession() or session_builder().getOrCreate()
-
-
 def _mart(args: argparse.Namespace) -> Mart:
     """An existing mart, whose further tables will be partitioned as staging is."""
-    staging = Mart(_spark(), args.mart).open(STAGING)
+    staging = Mart(current_session(), args.mart).open(STAGING)
     if not staging.version:
         raise SystemExit(f"There is no mart in {args.mart}; create one with `tickermart init`.")
-    return Mart(_spark(), args.mart, staging.grain, staging.buckets)
+    return Mart(current_session(), args.mart, staging.grain, staging.buckets)
 
 
 def _received(args: argparse.Namespace) -> DataFrame:
-    return _spark().read.schema(RECEIVED_SCHEMA).parquet(args.received)
+    return current_session().read.schema(RECEIVED_SCHEMA).parquet(args.received)
 
 
 def _files(args: argparse.Namespace) -> dict:
     """Which price files to read and how, as the keywords that loads take."""
     spelling = Spelling(tuple(args.date_patterns), tuple(args.number_forms), tuple(args.missing_tokens))
-    times = {"delivered": _spark().read.parquet(args.delivered)} if getattr(args, "delivered", None) else {}
+    times = {"delivered": current_session().read.parquet(args.delivered)} if getattr(args, "delivered", None) else {}
     return {"pattern": args.pattern, "spelling": spelling, **times}
 
 
@@ -150,7 +146,7 @@ def _database_mart(args: argparse.Namespace) -> DatabaseMart:
     login = {name: os.environ[variable] for name, variable in LOGIN_VARIABLES.items() if variable in os.environ}
     columns = dict(pair.split("=", 1) for pair in args.columns)
     tables = (SqlTable(name, columns) for name in (args.staging_table, args.fact_table))
-    return DatabaseMart(Database(_spark(), args.url, login, text_width=args.text_width), *tables)
+    return DatabaseMart(Database(current_session(), args.url, login, text_width=args.text_width), *tables)
 
 
 def _put_out(result: DataFrame, args: argparse.Namespace) -> None:
@@ -163,7 +159,7 @@ def _put_out(result: DataFrame, args: argparse.Namespace) -> None:
 @command("init", "mart", "--grain", "--buckets")
 def _init(args):
     """Create an empty mart."""
-    Mart(_spark(), args.mart, args.grain, args.buckets).create()
+    Mart(current_session(), args.mart, args.grain, args.buckets).create()
 
 
 @command("run", "mart", "folder", *FILE_OPTIONS, "--since", "--run-time", "--run-id", "--stamp-inserts")
@@ -257,8 +253,8 @@ def _reports(args):
 def _inspect(args):
     """Check a folder without loading it."""
     checks = {
-        "files": lambda: list_files(_spark(), args.folder, args.pattern),
-        "schemas": lambda: infer_schemas(_spark(), args.folder, args.pattern),
+        "files": lambda: list_files(current_session(), args.folder, args.pattern),
+        "schemas": lambda: infer_schemas(current_session(), args.folder, args.pattern),
         "lines": lambda: audit_files(args.folder, _mart(args).read(STAGING), args.pattern),
         "tickers": lambda: compare_folder(args.folder, _mart(args).read(STAGING), args.pattern),
     }
@@ -268,7 +264,7 @@ def _inspect(args):
 @command("stream", "stream", "mart", "received", "--files-per-batch")
 def _stream(args):
     """Update a table from the bars received since its last update."""
-    STREAMS[args.stream](_mart(args), feed.read_feed(_spark(), args.received, args.files_per_batch))
+    STREAMS[args.stream](_mart(args), feed.read_feed(current_session(), args.received, args.files_per_batch))
 
 
 @command("compact", "mart")
@@ -334,4 +330,4 @@ def _query(args):
     queries = all_queries()
     if args.name not in queries:
         raise SystemExit(f"There is no query {args.name!r}; see `tickermart queries`.")
-    _put_out(queries[args.name](_spark(), args.snapshot), args)
+    _put_out(queries[args.name](current_session(), args.snapshot), args)

@@ -1,6 +1,5 @@
 """Computing a result once for several uses, and learning its size on the way."""
 
-import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from typing import Any
@@ -21,26 +20,21 @@ class Pinned:
     """Rows held in the shared folder, with what was measured while they were written.
 
     Attributes:
-        weight: Their size in memory as a multiple of the broadcast limit.
+        small: Whether their size in memory allows them to be sent to every executor.
     """
 
     rows: DataFrame
     count: int
-    weight: float
+    small: bool
     metrics: dict[str, Any]
 
-    @property
-    def small(self) -> bool:
-        """Whether the rows may be sent to every executor."""
-        return self.weight <= 1
-
     def reduced_to(self, part: DataFrame) -> "Pinned":
         """Some rows or columns of these rows, under the measurements of the whole."""
         return replace(self, rows=part)
 
-    def as_join_side(self, part: DataFrame | None = None, max_weight: float = 1) -> DataFrame:
+    def as_join_side(self, part: DataFrame | None = None) -> DataFrame:
         """The rows, or a part of them, marked for a broadcast join if small and a shuffle join if not."""
-        return (self.rows if part is None else part).hint("broadcast" if self.weight <= max_weight else "merge")
+        return (self.rows if part is None else part).hint("broadcast" if self.small else "merge")
 
     def matching(self, other: DataFrame, keys: Sequence[str]) -> DataFrame:
         """The rows of `other` whose key is among these rows."""
@@ -77,7 +71,7 @@ def _pin(rows: DataFrame, write: Callable[[DataFrame], DataFrame], metrics: dict
     measured = observation.get
     limit = int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
     count, size = measured.pop("_count"), measured.pop("_bytes")
-    return Pinned(pinned, count, size / limit if limit > 0 else math.inf, measured)
+    return Pinned(pinned, count, limit > 0 and size <= limit, measured)
 
 
 def _bytes_of(value: str, data_type: DataType) -> str:

@@ -2,31 +2,36 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickermart.session import overriding
+from tickermart.session import by_default
 from tickermart.sources.filesystem import escape_glob
 
 SETTING = "spark.checkpoint.dir"
 
+_STORE_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+}
+
 _scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
     """The application's checkpoint folder, below the one that the cluster names in its settings.
 
-    Only a session on a single machine may do without the setting; it gets a temporary folder.
+    Only a session on a single machine may do without the setting; it gets a folder that goes on exit.
     """
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         configured = spark.conf.get(SETTING, None)
         if not configured and context.master.partition("[")[0] != "local":
             raise RuntimeError(f"Set {SETTING} to a folder that all executors share.")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="tickermart-"))
+        context.setCheckpointDir(configured or _local_folder().name)
     return context.getCheckpointDir()
 
 
@@ -50,11 +55,14 @@ def store(rows: DataFrame) -> DataFrame:
 
     The shuffle files that led up to the rows are released at once, as nothing will read them again.
     """
-    spark = rows.sparkSession
-    location = new_location(spark, "rows")
-    with overriding(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
-        rows.write.parquet(location)
-    return spark.read.schema(rows.schema).parquet(escape_glob(location))
+    return _store_at(new_location(rows.sparkSession, "rows"), rows)
+
+
+def store_result(spark: SparkSession, purpose: str, compute: Callable[[], DataFrame]) -> DataFrame:
+    """`store` the rows that a function returns, and remove the working space that it used on the way."""
+    location = new_location(spark, purpose)
+    with scratch_scope():
+        return _store_at(location, compute())
 
 
 @contextmanager
@@ -68,6 +76,18 @@ def scratch_scope() -> Iterator[None]:
         yield
 
 
+def _store_at(location: str, rows: DataFrame) -> DataFrame:
+    spark = rows.sparkSession
+    with by_default(spark, _STORE_SETTINGS):
+        rows.write.parquet(location)
+    return spark.read.schema(rows.schema).parquet(escape_glob(location))
+
+
+@cache
+def _local_folder() -> tempfile.TemporaryDirectory:
+    return tempfile.TemporaryDirectory(prefix="tickermart-", ignore_cleanup_errors=True)
+
+
 def _remove_with_scope(spark: SparkSession, made_just_now: str) -> None:
     if (removals := _scope.get()) is not None:
         path = spark._jvm.org.apache.hadoop.fs.Path(made_just_now)

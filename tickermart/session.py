@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -23,6 +23,11 @@ def session_builder(name: str = "tickermart") -> SparkSession.Builder:
     return SparkSession.builder.appName(name).config(map=SETTINGS)
 
 
+def current_session() -> SparkSession:
+    """The active session, or else a new one with the recommended settings."""
+    return SparkSession.getActiveSession() or session_builder().getOrCreate()
+
+
 def side_by_side(spark: SparkSession, actions: Iterable[Callable[[], object]]) -> list:
     """Run independent Spark actions at the same time, in the caller's job group, and return their results."""
     with ThreadPoolExecutor() as pool:
@@ -45,3 +50,8 @@ def overriding(spark: SparkSession, settings: Mapping[str, str | int]) -> Iterat
                 spark.conf.unset(name)
             else:
                 spark.conf.set(name, value)
+
+
+def by_default(spark: SparkSession, settings: Mapping[str, str | int]) -> AbstractContextManager:
+    """Like `overriding`, but what the user has set stays as it is."""
+    return overriding(spark, {name: value for name, value in settings.items() if spark.conf.get(name, None) is None})

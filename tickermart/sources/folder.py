@@ -19,7 +19,7 @@ from tickermart.operators.lines import Scan, file_headers, numbered_lines, parse
 from tickermart.operators.pinning import Pinned, pin_table
 from tickermart.schemas import BAR_COLUMNS
 from tickermart.scratch import new_location
-from tickermart.session import overriding
+from tickermart.session import by_default
 from tickermart.sources.file_tasks import copy_files
 from tickermart.sources.filesystem import ENTRIES_PER_PAGE, Entry, Folder, escape_glob
 
@@ -129,7 +129,7 @@ def tuned_for_small_files(spark: SparkSession) -> AbstractContextManager:
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": spark.sparkContext.defaultParallelism,
         "spark.sql.files.openCostInBytes": _BYTES_PER_OPEN,
     }
-    return overriding(spark, {name: value for name, value in settings.items() if spark.conf.get(name, None) is None})
+    return by_default(spark, settings)
 
 
 class _PriceFiles:
@@ -153,9 +153,11 @@ class _PriceFiles:
         # Spark lists one folder far faster than it looks up each of many files.
         paths = [self.folder.uri]
         if self._first:
-            paths = [f"{self.folder.uri}/{entry.name}" for entry in self._first if not _UNSCANNABLE_NAME.search(entry.name)]
+            names = (entry.name for entry in self._first if not _UNSCANNABLE_NAME.search(entry.name))
+            paths = [f"{self.folder.uri}/{name}" for name in names]
         options = {"lineSep": "\n", "recursiveFileLookup": True}
-        rows = self.own_lines(self.spark.read.text(list(map(escape_glob, paths)), pathGlobFilter=self.pattern, **options))
+        text = self.spark.read.text(list(map(escape_glob, paths)), pathGlobFilter=self.pattern, **options)
+        rows = self.own_lines(text)
         if self.unscannable:
             aliases = self.copy_unscannable(new_location(self.spark, "aliases"))
             rows = rows.union(_with_origin(self.spark.read.text(aliases, **options), aliased=True))
