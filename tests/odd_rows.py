@@ -46,7 +46,9 @@ DAMAGED_FILES = {
             "2016-05-02,3,3,3,3,1,HID",
         ]
     ),
-    "spelled.csv": f"{HEADER}\n05/02/2016,+5,.5,5.,1e-05,1,HID\n2016/05/03,null,1,1,1,1,HID\n31/05/2016,1,1,1,1,None,HID",
+    "spelled.csv": (
+        f"{HEADER}\n05/02/2016,+5,.5,5.,1e-05,1,HID\n2016/05/03,null,1,1,1,1,HID\n31/05/2016,1,1,1,1,None,HID"
+    ),
     "Spelled.csv": f"{HEADER}\n05/02/2016,1,1,1,1,1,HID\n2016-05-09,1e999,1,1,1,1,HID\n13/13/2016,1,1,1,1,1,HID",
 }
 

@@ -112,7 +112,7 @@ def test_infinity_and_long_text_reach_a_database_that_holds_them(spark):
 
 def test_import_copies_every_value_and_notices_missing_rows(spark, database_mart, mart):
     source = replace(database_mart, fact_table=SqlTable("means", {"name": "Name", "year_week": "week.key"}))
-    bars = staging_rows(spark, [bar(created_at=NOW), bar(created_at=NOW), bar(None, name="A "), bar(date=None, name=None)])
+    bars = staging_rows(spark, [*[bar(created_at=NOW)] * 2, bar(None, name="A "), bar(date=None, name=None)])
     means = frame(spark, FACT.schema, [{"year_week": "20160101", "name": "a", "volume": v} for v in ("1200", "1200.0")])
     source.create_staging(bars)
     source.create_fact(means)
@@ -137,7 +137,8 @@ def test_reload_replaces_every_row(spark, database_mart, landing):
 MERGE = (
     'MERGE INTO t stored USING w incoming ON stored."date" = incoming."date" AND stored."Name" = incoming."name"{exact}'
     ' WHEN MATCHED THEN UPDATE SET "close" = incoming."close", "created_at" = {stamp}'
-    ' WHEN NOT MATCHED THEN INSERT ("date", "Name", "close") VALUES (incoming."date", incoming."name", incoming."close")'
+    ' WHEN NOT MATCHED THEN INSERT ("date", "Name", "close")'
+    ' VALUES (incoming."date", incoming."name", incoming."close")'
 )
 STATEMENTS = {
     "derby": [

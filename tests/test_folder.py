@@ -122,7 +122,8 @@ def test_further_spellings_are_read_only_on_request(spark, landing):
         (MONDAY, 1e-05, "A"),
         (None, None, "A"),
     }
-    write_prices(landing, "a.csv", "4.1.2016,1", "30.2.2016,1", "4x1x2016,1", "1.1.0000,1", ",1e999", header="date,close")
+    lines = ["4.1.2016,1", "30.2.2016,1", "4x1x2016,1", "1.1.0000,1", ",1e999"]
+    write_prices(landing, "a.csv", *lines, header="date,close")
     with pytest.raises(DamagedLines, match="4 damaged.* line 3 "):
         read_bars(spark, landing, spelling=Spelling(("d.M.yyyy",), ("exponent",)))
 

@@ -17,7 +17,8 @@ def line(name: str, volume: int | str = 10, price: str = "1", on: int = 0) -> st
 
 
 def test_one_null_makes_integers_double(answer):
-    files = [price_file("a.csv", "date,volume,high,Name", "2016-01-04,1,2,NA", "2016-01-05,2,NA"), price_file("b.csv", "x")]
+    files = [price_file("a.csv", "date,volume,high,Name", "2016-01-04,1,2,NA", "2016-01-05,2,NA")]
+    files += [price_file("b.csv", "x")]
     assert answer(queries.infer_file_schemas, arriving_files=files) == rows(
         ("a.csv", 1, "date", "string", 0, True),
         ("a.csv", 2, "volume", "bigint", 0, False),

@@ -88,7 +88,9 @@ class Spelling:
 USUAL_SPELLING = Spelling()
 
 # What spreadsheets and scripts often write instead.
-COMMON_SPELLINGS = Spelling(("yyyy/MM/dd", "MM/dd/yyyy", "dd/MM/yyyy"), NUMBER_FORMS, ("null", "nan", "n/a", "None", "#N/A"))
+COMMON_SPELLINGS = Spelling(
+    ("yyyy/MM/dd", "MM/dd/yyyy", "dd/MM/yyyy"), NUMBER_FORMS, ("null", "nan", "n/a", "None", "#N/A")
+)
 
 
 def split_fields(line: Column) -> Column:

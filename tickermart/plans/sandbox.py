@@ -74,7 +74,8 @@ class Sandbox:
                 url = self.spark.conf.get(DATABASE_SETTING, None)
                 database = Database(self.spark, url) if url else cleanup.enter_context(embedded_database(self.spark))
             suffix = uuid.uuid4().hex[:12]
-            mart = DatabaseMart(database, *(SqlTable(f"{name}_{suffix}", columns or {}) for name in ("staging", "fact")))
+            tables = (SqlTable(f"{name}_{suffix}", columns or {}) for name in ("staging", "fact"))
+            mart = DatabaseMart(database, *tables)
             mart.create_staging(self.snapshot.staging_bars)
             cleanup.callback(database.drop, mart.staging_table)
             if with_fact:

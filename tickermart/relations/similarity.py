@@ -13,9 +13,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from tickermart.operators.components import connected_groups
 from tickermart.operators.keyed import look_up
 from tickermart.operators.pinning import Pinned, pin
-from tickermart.operators.components import connected_groups
 from tickermart.relations.kernels import as_matrix, days_of, least_connected, similar_rows
 from tickermart.scratch import checkpoint
 
@@ -121,7 +121,8 @@ def _where_norms_allow(members: DataFrame, threshold: float, tile_size: int) ->
     return (
         members.join(tiles.as_join_side(), "bucket")
         .where(f"(tile | other) & 3 = 3 AND {bound} >= {threshold - _MARGIN}D")
-        .selectExpr("name", "bucket", "tile", "least(tile, other) AS first_tile", "greatest(tile, other) AS second_tile")
+        .withColumns({"first_tile": F.least("tile", "other"), "second_tile": F.greatest("tile", "other")})
+        .select(*_TILE_PAIR, "tile", "name")
     )
 
 
@@ -179,7 +180,8 @@ def _spanning_links(tile_pairs: GroupedData, threshold: float) -> DataFrame:
 
 def _in_tile_pairs(buckets: DataFrame, tile_size: int) -> GroupedData:
     """The members of every two tiles of a bucket."""
-    crowded = pin(buckets.groupBy("bucket").agg(F.expr(f"ceil(count(*) / {tile_size}) AS n_tiles")).where("n_tiles > 1"))
+    sizes = buckets.groupBy("bucket").agg(F.expr(f"ceil(count(*) / {tile_size}) AS n_tiles"))
+    crowded = pin(sizes.where("n_tiles > 1"))
     return (
         buckets.join(crowded.as_join_side(), "bucket", "left")
         .fillna({"n_tiles": 1})

@@ -54,4 +54,5 @@ def _with_quintiles(members: DataFrame) -> DataFrame:
     ranked = with_rank(members, ["held_in", "momentum", "name"], "rank")
     # One row per calendar month.
     months = F.broadcast(ranked.groupBy("held_in").agg(F.min("rank").alias("first"), F.count("*").alias("n")))
-    return ranked.join(months, "held_in").withColumn("quintile", F.expr(f"int(1 + {PORTFOLIOS} * (rank - first) div n)"))
+    quintile = F.expr(f"int(1 + {PORTFOLIOS} * (rank - first) div n)")
+    return ranked.join(months, "held_in").withColumn("quintile", quintile)
