@@ -14,7 +14,7 @@ from tests.building import rows_of
 from tests.comparing import assert_same_rows
 from tests.llm.building import run_sql
 from tickermart.crosscheck import sql_for, statement
-from tickermart.llm import queries
+from tickermart.llm import cli, queries
 from tickermart.llm.bpe import DEFAULT_VOCABULARY
 from tickermart.llm.documents import Corpus, in_fold
 from tickermart.llm.toxicity import score_toxicity, train_chain
@@ -23,11 +23,13 @@ STATED_IN_SQL = [queries.exact_copies, queries.near_copy_components, queries.arc
 OTHERS = [
     queries.personal_data_spans,
     queries.toxicity_scores,
+    queries.chat_examples,
     queries.language_model_scores,
     queries.benchmark_leaks,
     queries.quality_scores,
     queries.token_digests,
 ]
+CERTAIN_KINDS = ("email", "ip", "card", "phone")
 
 
 def sha256(data: bytes) -> str:
@@ -48,6 +50,14 @@ def test_empty_tables_give_an_empty_result(spark, empty_corpus, query):
     assert query(spark, empty_corpus).collect() == []
 
 
+def test_command_line_writes_a_result(spark, odd_corpus, tmp_path):
+    cli.main(["chat_examples", odd_corpus, str(tmp_path / "examples")])
+    replies = Corpus(spark, odd_corpus).conversations.where("role = 'assistant'")
+    trained = "substring(text, loss_start + 1, loss_end - loss_start)"
+    examples = spark.read.parquet(str(tmp_path / "examples")).selectExpr("conv_id", trained)
+    assert rows_of(examples) == rows_of(replies, "conv_id", "text")
+
+
 def test_word_baseline_matches_sql(spark, odd_corpus):
     scores = queries.language_model_scores(spark, odd_corpus).toArrow()
     assert scores["held_out"].to_pylist() == [zlib.crc32(b"%d" % n) % 5 == 1 for n in scores["doc_id"].to_pylist()]
@@ -70,7 +80,7 @@ def test_counts_and_digest_describe_the_certain_spans(spark, odd_corpus):
     rows, texts = queries.personal_data_spans(spark, odd_corpus).collect(), texts_of(spark, odd_corpus)
     assert len(rows) == len(texts) and any(row.n_email for row in rows)
     for row in rows:
-        spans = {kind: [s for s in row.spans.split(",") if s.startswith(f"{kind}:")] for kind in ("email", "ip", "card", "phone")}
+        spans = {kind: [span for span in row.spans.split(",") if span.startswith(f"{kind}:")] for kind in CERTAIN_KINDS}
         assert row[1:6] == (*map(len, spans.values()), sha256(",".join(sum(spans.values(), [])).encode()))
         assert row.n_email == texts[row.doc_id].count("@")
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickermart.llm.bpe import Tokenizer, round_trip
+from tickermart.llm.chat import expand_replies
 from tickermart.llm.decontamination import find_leaks
 from tickermart.llm.documents import Corpus, in_fold
 from tickermart.llm.exact_dedup import group_copies
@@ -46,6 +47,11 @@ def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     return score_toxicity(corpus.documents, train_chain(corpus.documents, corpus.labels))
 
 
+def chat_examples(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """A training example for every assistant turn, with all earlier turns as its context."""
+    return expand_replies(Corpus(spark, sf_dir).conversations).written_out()
+
+
 def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each page as it is read back from the web archives to which all were written."""
     folder = new_location(spark, "archives")
@@ -92,7 +98,8 @@ def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Whether each document holds test items, and how much of which."""
     corpus = Corpus(spark, sf_dir)
     leaks = find_leaks(corpus.documents, corpus.benchmark).groupBy("doc_id").agg(
-        F.expr("max(containment) AS containment"), F.expr("sort_array(collect_set(struct(item_id, containment))) AS leaks")
+        F.expr("max(containment) AS containment"),
+        F.expr("sort_array(collect_set(struct(item_id, containment))) AS leaks"),
     )
     return corpus.documents.select("doc_id").join(leaks, "doc_id", "left").selectExpr(
         "doc_id",
