@@ -3,6 +3,9 @@
 Every stage takes the session, the documents that the one before it kept, and the corpus folder.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,12 +15,14 @@ from tickermart.llm.documents import Corpus, whole_text
 from tickermart.llm.exact_dedup import drop_copies
 from tickermart.llm.jaccard_join import drop_near_copies
 from tickermart.llm.toxicity import drop_toxic, train_chain
-from tickermart.scratch import store
+from tickermart.scratch import scratch_scope, store_result
+from tickermart.session import current_session
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a classifier chain, trained on the corpus's labels, finds toxic."""
-    return drop_toxic(docs, train_chain(docs, Corpus(spark, sf_dir).labels))
+    """Drop what a classifier chain, trained on the corpus's labelled documents, finds toxic."""
+    corpus = Corpus(spark, sf_dir)
+    return drop_toxic(docs, train_chain(corpus.documents, corpus.labels))
 
 
 def remove_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,7 +63,25 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     one stays. Other columns, whatever their names and values, are passed on, but for those that the last
     stage adds. An empty table stays empty.
     """
-    docs = Corpus(spark, sf_dir).documents
-    for _, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir))
-    return docs
+    return _result_of(len(STAGES), spark, sf_dir)
+
+
+@scratch_scope()
+def main(argv: Sequence[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description=__doc__.partition("\n")[0])
+    parser.add_argument("corpus", help="the folder with the tables documents, labels and benchmark; it is only read")
+    parser.add_argument("output", help="a new folder for the encoded documents as Parquet")
+    args = parser.parse_args(argv)
+    run(current_session(), args.corpus).write.parquet(args.output)
+
+
+def _result_of(n_stages: int, spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What the first stages make of the documents. Once it is stored, the results before it are removed."""
+    if n_stages == 0:
+        return Corpus(spark, sf_dir).documents
+    name, stage = STAGES[n_stages - 1]
+    return store_result(spark, name, lambda: stage(spark, _result_of(n_stages - 1, spark, sf_dir), sf_dir))
+
+
+if __name__ == "__main__":
+    main()
