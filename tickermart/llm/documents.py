@@ -5,7 +5,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickermart.operators.pinning import Pinned, pin_table
+from tickermart.operators.keyed import look_up
+from tickermart.operators.pinning import Pinned, pin, pin_table
 from tickermart.sources.filesystem import escape_glob
 
 
@@ -71,9 +72,13 @@ def one_per_group(docs: DataFrame, members: DataFrame) -> DataFrame:
     Args:
         members: row_key, group and kept of the rows in groups. If several are marked as kept, one stays.
     """
-    members = pin_table(members.select("row_key", "group", "kept").distinct())
-    winners = _keyed(docs).join(members.as_join_side(members.rows.where("kept")), "row_key")
-    return without_rows(docs, members).union(winners.dropDuplicates(["group"]).select("row.*"))
+    members = pin_table(members.groupBy("row_key", "group", "kept").count())
+    kept, dropped = members.rows.where("kept"), members.rows.where("NOT kept")
+    # Only rows that share an id can tie. Where none do, the documents are read just once.
+    contested = kept.groupBy("group").agg(F.sum("count").alias("n_kept")).where("n_kept > 1")
+    tied = pin(look_up(kept, contested, ["group"], "left_semi"))
+    drawn = _keyed(docs).join(tied.as_join_side(), "row_key").dropDuplicates(["group"])
+    return without_rows(docs, members.reduced_to(dropped.unionByName(tied.rows))).union(drawn.select("row.*"))
 
 
 def _keyed(docs: DataFrame) -> DataFrame:
