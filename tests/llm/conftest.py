@@ -10,11 +10,13 @@ def odd_corpus(data_dir, tmp_path_factory) -> str:
     """The smallest sample corpus with made-up, awkward rows added."""
     tables = {name: pq.read_table(data_dir / "sf0.001" / f"{name}.parquet") for name in TABLES}
     first_text, first_page = tables["documents"]["text"][0].as_py(), tables["pages"]["html"][0].as_py()
-    texts = [None, None, "", " \t\n", "One", "oNE", "one  two", "one\vtwo", "É", "é", "a\0b \U0001f600", first_text.upper()]
+    texts = [None, None, "", " \t\n", "One", "oNE", "one  two", "one\vtwo", "É", "é", "a\0b \U0001f600"]
+    texts.append(first_text.upper())
+    labels = [(-1, None, None), (-2, 0, 0), (10**9, 1, 1)]
     pages = [None, "", first_page, first_page, "a\r\n\r\nWARC/1.1\r\n\r\n\0é"]
     added = {
         "documents": [{"doc_id": -number, "text": text} for number, text in enumerate(texts, 1)],
-        "labels": [{"doc_id": -1}, {"doc_id": -2, "quality": 0, "toxic": 0}, {"doc_id": 10**9, "quality": 1, "toxic": 1}],
+        "labels": [{"doc_id": doc_id, "quality": quality, "toxic": toxic} for doc_id, quality, toxic in labels],
         "benchmark": [{"item_id": -1}, {"item_id": -2, "text": "..."}],
         "pages": [{"page_id": -number, "html": html} for number, html in enumerate(pages, 1)],
     }
@@ -29,5 +31,6 @@ def odd_corpus(data_dir, tmp_path_factory) -> str:
 def empty_corpus(data_dir, tmp_path_factory) -> str:
     folder = tmp_path_factory.mktemp("empty_corpus")
     for name in TABLES:
-        pq.write_table(pq.read_schema(data_dir / "sf0.001" / f"{name}.parquet").empty_table(), folder / f"{name}.parquet")
+        schema = pq.read_schema(data_dir / "sf0.001" / f"{name}.parquet")
+        pq.write_table(schema.empty_table(), folder / f"{name}.parquet")
     return str(folder)

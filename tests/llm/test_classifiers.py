@@ -85,7 +85,8 @@ def test_sum_of_squares_identity_equals_the_sum_over_pairs():
 
 def test_gradient_matches_finite_differences():
     chance = np.random.default_rng(1)
-    rows, labels, parameters = sparse(chance.normal(size=(9, 4))), chance.integers(2, size=9), chance.normal(size=(4, 3))
+    rows, labels = sparse(chance.normal(size=(9, 4))), chance.integers(2, size=9)
+    parameters = chance.normal(size=(4, 3))
 
     def loss(step: np.ndarray) -> float:
         logits = FactorisationMachine(parameters + step.reshape(4, 3)).logits(rows)

@@ -18,11 +18,14 @@ def brute_force(docs, items) -> Counter:
         words = re.findall(r"[^\W_]+", (text or "").lower())
         return {tuple(words[start : start + width]) for start in range(len(words) - width + 1)}
 
-    wanted = [(item_id, next(filter(None, (shingles(text, n) for n in range(5, 0, -1))), None)) for item_id, text in items]
+    def widest_shingles(text):
+        return next(filter(None, (shingles(text, width) for width in range(5, 0, -1))), None)
+
+    wanted = [(item_id, own) for item_id, text in items if (own := widest_shingles(text))]
     leaks = Counter()
     for doc_id, text in docs:
         held = set().union(*(shingles(text, width) for width in range(1, 6)))
-        leaks.update((doc_id, n, len(own & held), len(own)) for n, own in wanted if own and len(own & held) >= 0.8 * len(own))
+        leaks.update((doc_id, n, len(own & held), len(own)) for n, own in wanted if len(own & held) >= 0.8 * len(own))
     return leaks
 
 
@@ -35,9 +38,11 @@ def test_leaks_match_brute_force(spark, block_bytes):
         words = item.split()
         halves = f"{' '.join(words[len(words) // 2 :])} {prose(chance, 700)} {' '.join(words[: len(words) // 2])}"
         for leak in (item, edited(chance, item, 1), edited(chance, item, 1 + len(words) // 18), halves):
-            docs.append((len(docs), f"{prose(chance, chance.randrange(300))} {leak} {prose(chance, chance.randrange(9))}"))
+            before, after = prose(chance, chance.randrange(300)), prose(chance, chance.randrange(9))
+            docs.append((len(docs), f"{before} {leak} {after}"))
     shouted = "“" + items[7][1].upper().replace(" ", ",\n") + "”"
-    docs += [(-1, None), (-2, ""), (-3, "?!"), (-4, f"{prose(chance, 100_000)} {shouted}"), (None, items[5][1]), docs[0]]
+    docs += [(-1, None), (-2, ""), (-3, "?!"), (-4, f"{prose(chance, 100_000)} {shouted}")]
+    docs += [(None, items[5][1]), docs[0]]
     items += [(-1, None), (-2, "..."), (None, items[6][1]), items[8]]
 
     expected = brute_force(docs, items)
@@ -48,7 +53,8 @@ def test_leaks_match_brute_force(spark, block_bytes):
 
 def test_clean_documents_stay_with_all_their_columns(spark, either_size):
     item = "which of these made up rivers is the longest"
-    docs = documents(spark, [(1, f"Quiz: {item}?"), (1, "clean"), (2, "which of these made up hills"), (3, None), (None, item)])
+    rows = [(1, f"Quiz: {item}?"), (1, "clean"), (2, "which of these made up hills"), (3, None), (None, item)]
+    docs = documents(spark, rows)
     kept = drop_contaminated(docs, benchmark(spark, [(1, item)]))
     assert kept.columns == docs.columns
     assert rows_of(kept, "doc_id", "leaks") == Counter((doc_id, "theirs") for doc_id in (1, 2, 3))

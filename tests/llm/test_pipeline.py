@@ -7,7 +7,8 @@ import corpus_pipeline
 from tests.building import frame, rows_of
 from tests.llm.building import documents, edited, prose
 from tickermart.llm.documents import Corpus
-from tickermart.scratch import store
+from tickermart.scratch import shared_folder, store
+from tickermart.sources.filesystem import Folder
 
 
 def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path):
@@ -36,6 +37,11 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path):
     assert rows_of(encoded) == {(True, True, "theirs"): left.total()}
 
 
-def test_an_empty_corpus_stays_empty(spark, empty_corpus):
+def test_an_empty_corpus_stays_empty_and_only_the_result_is_left_behind(spark, empty_corpus):
+    def scratch() -> set[str]:
+        return {entry.name for entry in Folder(spark, shared_folder(spark)).entries()}
+
+    before = scratch()
     result = corpus_pipeline.run(spark, empty_corpus)
     assert result.columns[-3:] == ["token_ids", "n_tokens", "lossless"] and result.isEmpty()
+    assert [name.partition("-")[0] for name in scratch() - before] == ["bpe"]

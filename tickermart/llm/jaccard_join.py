@@ -135,26 +135,31 @@ def _prefixes(sets: DataFrame) -> DataFrame:
     return (
         look_up(held, shared, ["token"], "inner")
         .groupBy(*columns)
-        .agg(F.expr("sort_array(collect_list(struct(holders, token))).token AS tokens"), F.expr("sum(holders) AS total"))
+        .agg(
+            F.expr("sort_array(collect_list(struct(holders, token))).token AS tokens"),
+            F.expr("sum(holders) AS agreement"),
+        )
         .selectExpr("*", "posexplode(slice(tokens, 1, int(greatest(size(tokens) - needed + 1, 0)))) AS (rarer, token)")
-        .selectExpr(*columns, "token", "size(tokens) - rarer AS rest", "total AS agreement")
+        .selectExpr(*columns, "token", "size(tokens) - rarer AS rest", "agreement")
     )
 
 
 def _pairs_with_pivots(outlines: DataFrame) -> DataFrame:
     """Each node with the pivots of its buckets. Buckets of one crowd tend to pick the same pivot."""
-    buckets = store(_prefixes(outlines.select("outline_no", "node", "needed", "tokens")).select("token", "agreement", "node"))
+    prefixes = _prefixes(outlines.select("outline_no", "node", "needed", "tokens"))
+    buckets = store(prefixes.select("token", "agreement", "node"))
     pivots = buckets.groupBy("token").agg(F.expr("max(struct(agreement, node)).node AS pivot"))
     return look_up(buckets, pivots, ["token"]).where("node <> pivot").select("pivot", "node").distinct()
 
 
 def _overlaps(pairs: Pinned, shingles: DataFrame) -> DataFrame:
     """Per pair: both sizes, the shared shingles summed over the fragments, and the shingles in which it differs."""
-    own = shingles.join(pairs.as_join_side(), "node").selectExpr("pivot", "node", "posexplode(fragments) AS (part, own)")
+    nodes = shingles.join(pairs.as_join_side(), "node")
     pivots = pairs.matching(shingles.withColumnRenamed("node", "pivot"), ["pivot"])
-    partial_overlaps = own.join(pivots.selectExpr("pivot", "posexplode(fragments) AS (part, other)"), ["pivot", "part"])
     return (
-        partial_overlaps.withColumn("common", F.array_intersect("own", "other"))
+        nodes.selectExpr("pivot", "node", "posexplode(fragments) AS (part, own)")
+        .join(pivots.selectExpr("pivot", "posexplode(fragments) AS (part, other)"), ["pivot", "part"])
+        .withColumn("common", F.array_intersect("own", "other"))
         .selectExpr(
             "pivot",
             "node",

@@ -25,7 +25,11 @@ def fit_logistic(rows: Features, labels: np.ndarray, penalties: np.ndarray) -> n
         spread = chances * (1 - chances)
         gradient = rows.transposed_times(chances - labels, width) + penalties * weights
         diagonal = Features(rows.columns, rows.values**2).transposed_times(spread, width) + penalties
-        return _solve(lambda v: rows.transposed_times(spread * rows.times(v), width) + penalties * v, diagonal, gradient)
+
+        def curvature_times(vector: np.ndarray) -> np.ndarray:
+            return rows.transposed_times(spread * rows.times(vector), width) + penalties * vector
+
+        return _solve(curvature_times, diagonal, gradient)
 
     weights = np.zeros(width)
     current = loss(weights)

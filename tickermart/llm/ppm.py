@@ -92,7 +92,9 @@ class PpmModel:
 
 
 def _with_escapes(nodes: DataFrame) -> DataFrame:
-    parents = nodes.selectExpr("depth + 1 AS depth", "context AS suffix", "counts AS their_counts", "mass AS their_mass")
+    parents = nodes.selectExpr(
+        "depth + 1 AS depth", "context AS suffix", "counts AS their_counts", "mass AS their_mass"
+    )
     excluded = "aggregate(map_keys(counts), 0L, (total, byte) -> total + their_counts[byte])"
     gain = f"if(depth = 0, {ALPHABET} / ({ALPHABET} - size(counts)), their_mass / (their_mass - {excluded}))"
     return (

@@ -64,7 +64,8 @@ def write_archives(pages: DataFrame, folder: str, crawled_at: datetime, min_revi
     date = f"{crawled_at:%Y-%m-%dT%H:%M:%SZ}"
 
     def as_lines(captures: pa.Array) -> pa.Array:
-        return pa.array([_without_last_zero(_records(date, **capture)) for capture in captures.to_pylist()], pa.binary())
+        members = (_records(date, **capture) for capture in captures.to_pylist())
+        return pa.array(map(_without_last_zero, members), pa.binary())
 
     lines = apply_kernel(as_lines, F.struct("page", "original", "payload"), "binary")
     pages.join(revisits.as_join_side(), "page", "left").select(lines.cast("string")).write.text(folder, "none", "\0")
@@ -116,7 +117,7 @@ def _records(date: str, page: dict, original: dict | None, payload: bytes) -> by
     host, _, path = uri.partition("#")[0].partition("//")[2].partition("/")
     request_id, response_id, metadata_id = (record_id(page, role) for role in ("request", "response", "metadata"))
     request = f"GET /{path} HTTP/1.1\r\nHost: {host}\r\n\r\n".encode()
-    head = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
+    head = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n"
     metadata = f"{PAGE_ID_FIELD}: {'' if page['page_id'] is None else page['page_id']}\r\n".encode()
 
     kind, body = "response", payload
@@ -131,7 +132,7 @@ def _records(date: str, page: dict, original: dict | None, payload: bytes) -> by
         }
     return (
         record("request", request_id, "application/http; msgtype=request", request, {})
-        + record(kind, response_id, "application/http; msgtype=response", head + body, links)
+        + record(kind, response_id, "application/http; msgtype=response", head.encode() + body, links)
         + record("metadata", metadata_id, "application/warc-fields", metadata, {"WARC-Concurrent-To": response_id})
     )
 
