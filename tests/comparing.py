@@ -1,6 +1,7 @@
 """Comparing a query's result with that of its SQL statement in DuckDB."""
 
 from collections.abc import Callable
+from pathlib import Path
 
 import duckdb
 import numpy as np
@@ -10,13 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickermart.crosscheck import sql_for
 
-TABLES = ("landing_files", "arriving_files", "bar_batches", "staging_bars", "weekly_fact")
-
 
 def run_sql(sql: str, snapshot: str, **more_tables: pa.Table) -> pa.Table:
     with duckdb.connect() as connection:
-        for table in TABLES:
-            connection.execute(f"CREATE TABLE {table} AS SELECT * FROM '{snapshot}/{table}.parquet'")
+        for table in Path(snapshot).glob("*.parquet"):
+            if table.stem in sql:
+                connection.execute(f"CREATE TABLE {table.stem} AS SELECT * FROM '{table}'")
         for name, table in more_tables.items():
             connection.register(name, table)
         return pa.table(connection.sql(sql))
