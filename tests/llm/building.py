@@ -3,11 +3,8 @@
 import random
 import re
 import string
-from collections.abc import Iterable, Mapping, Sequence
-from pathlib import Path
+from collections.abc import Iterable, Sequence
 
-import duckdb
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -57,12 +54,3 @@ def spaced_words(text: str | None) -> list[str]:
 
 def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
-
-
-def run_sql(sql: str, folder: str, more_tables: Mapping[str, pa.Table] | None = None) -> pa.Table:
-    with duckdb.connect() as connection:
-        for table in Path(folder).glob("*.parquet"):
-            connection.execute(f"CREATE VIEW {table.stem} AS SELECT * FROM '{table}'")
-        for name, table in (more_tables or {}).items():
-            connection.register(name, table)
-        return pa.table(connection.sql(sql))

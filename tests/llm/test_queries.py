@@ -11,8 +11,7 @@ import pytest
 import tokenizers
 
 from tests.building import rows_of
-from tests.comparing import assert_same_rows
-from tests.llm.building import run_sql
+from tests.comparing import assert_same_rows, run_sql
 from tickermart.crosscheck import sql_for, statement
 from tickermart.llm import cli, queries
 from tickermart.llm.bpe import DEFAULT_VOCABULARY
@@ -62,7 +61,7 @@ def test_word_baseline_matches_sql(spark, odd_corpus):
     scores = queries.language_model_scores(spark, odd_corpus).toArrow()
     assert scores["held_out"].to_pylist() == [zlib.crc32(b"%d" % n) % 5 == 1 for n in scores["doc_id"].to_pylist()]
     held_out = scores.filter(scores["held_out"])
-    expected = run_sql(statement("llm", "word_baseline_scores"), odd_corpus, {"held_out": held_out})
+    expected = run_sql(statement("llm", "word_baseline_scores"), odd_corpus, held_out=held_out)
     assert_same_rows(scores.select(expected.column_names), expected)
     assert 1 < pc.approximate_median(held_out["bits_per_byte"]).as_py() < 3.5
 
