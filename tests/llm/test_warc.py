@@ -6,7 +6,7 @@ import zlib
 from collections import Counter
 from datetime import datetime
 
-from tests.building import frame
+from tests.building import frame, rows_of
 from tests.llm.building import with_clashing_columns
 from tickermart.llm.warc_captures import assemble_captures
 from tickermart.llm.warc_files import read_records, write_archives
@@ -89,6 +89,15 @@ def test_links_are_followed_both_ways_and_across_files(spark, tmp_path):
     }
 
 
+def test_chains_of_any_length_lead_to_their_response(spark, tmp_path):
+    records = [record("response", "m0"), *(record("metadata", f"m{n + 1}", f"m{n}") for n in range(12))]
+    records += [record("metadata", "loop", "loop"), record("request", "p", "q"), record("metadata", "q", "p")]
+    (tmp_path / "chain.warc").write_bytes(b"".join(records * 2))
+    captures = assemble_captures(read_records(spark, str(tmp_path)))
+    sizes = captures.selectExpr("capture_id", "size(requests) + size(metadata)")
+    assert rows_of(sizes) == Counter([("m0", 12), ("loop", 1), ("p", 2)])
+
+
 def test_a_crowded_capture_is_spread_over_rows_without_loss(spark, tmp_path):
     records = [record("response", "hot"), *(record("metadata", f"m{n}", "hot") for n in range(500))]
     (tmp_path / "crowd.warc").write_bytes(b"".join(records))
@@ -102,4 +111,5 @@ def test_damage_is_reported_and_the_rest_is_read():
     data = record("resource", "a", block=b"right", more=folded) + b"junk\r\nmore junk\r\n"
     data += record("resource", "b", block=b"wrong", more=folded) + record("resource", "c", block=b"cut short")[:-8]
     found = parse_records(data[place : place + 7] for place in range(0, len(data), 7))
-    assert [(row.get("record_id"), row["intact"]) for row in found] == [("a", True), (None, False), ("b", False), ("c", False)]
+    expected = [("a", True), (None, False), ("b", False), ("c", False)]
+    assert [(row.get("record_id"), row["intact"]) for row in found] == expected

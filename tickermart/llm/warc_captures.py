@@ -2,23 +2,24 @@
 
 A capture is one exchange with a server. Its request, response and metadata are separate records, perhaps
 in separate files, that name each other in WARC-Concurrent-To. Crawlers differ in which record names which,
-so links are followed both ways. Only ids are shuffled to follow them.
+so links are followed both ways. Responses take part in that by their ids alone, and are shuffled only once.
 """
 
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tickermart.llm.warc_format import RECORD_SCHEMA
+from tickermart.operators.components import connected_groups
 from tickermart.operators.keyed import look_up
+from tickermart.operators.pinning import pin, pin_table
 from tickermart.scratch import store
 
 # The types of record around which a capture forms.
 RESPONSE_TYPES = ("response", "revisit", "resource")
 
-# Enough for metadata that names the request, which in turn names or is named by the response.
-_MAX_HOPS = 2
-
 
 def assemble_captures(records: DataFrame, records_per_row: int = 1000) -> DataFrame:
     """One nested row per capture: capture_id, part, response, revisited, requests and metadata.
@@ -27,10 +28,10 @@ def assemble_captures(records: DataFrame, records_per_row: int = 1000) -> DataFr
     archive order. For a revisit, `revisited` has the record_id, target_uri and payload_bytes of the response
     that it refers to, if that is among the records.
 
-    A record goes with the nearest response, and of equally near ones with the least id. Those that reach
-    none form captures with a null response. Records that repeat an id count once, and one without an id
-    is given its place as id. Other types, such as warcinfo, and further columns are ignored. Payloads are
-    carried whole, and no records give no captures.
+    A record goes with the response that it is linked to, or else with one that other records lead to, and of
+    several with the least id. Those that reach none form captures with a null response. Records that repeat
+    an id count once, and one without an id is given its place as id. Other types, such as warcinfo, and
+    further columns are ignored. Payloads are carried whole, and no records give no captures.
 
     Args:
         records_per_row: A capture with more requests and metadata than this goes on in rows with further
@@ -41,64 +42,79 @@ def assemble_captures(records: DataFrame, records_per_row: int = 1000) -> DataFr
         records.where(F.col("record_type").isin(*RESPONSE_TYPES, "request", "metadata"))
         .withColumn("record_id", F.expr("coalesce(record_id, concat_ws('#', archive, record_no))"))
         .select(*columns)
-        .dropDuplicates(["record_id"])
     )
     is_response, record = F.col("record_type").isin(*RESPONSE_TYPES), F.struct(*columns)
-    companions = rows.where(~is_response).select("record_id", record.alias("record"))
-    members = _with_parts(store(_memberships(rows.withColumn("is_response", is_response))), records_per_row)
-    lists = (
-        companions.join(members, "record_id")
-        .groupBy("capture_id", "part")
-        .agg(F.expr("sort_array(collect_list(record)) AS records"))
+    responses = rows.where(is_response).withColumns({"capture_id": F.col("record_id"), "part": F.lit(0)})
+    companions = _with_parts(_with_captures(rows.where(~is_response), responses), records_per_row)
+    members = _stacked(
+        responses.select("capture_id", "part", record.alias("response")),
+        companions.select("capture_id", "part", record.alias("companion")),
+        _with_revisited(responses).select("capture_id", "part", "revisited"),
     )
-
-    revisited = F.struct("record_id", "target_uri", "payload_bytes").alias("revisited")
-    originals = rows.where(is_response).select(F.col("record_id").alias("original_id"), revisited)
-    responses = (
-        rows.where(is_response)
-        # Other records look themselves up, so that null does not become a hot key.
-        .withColumn("original_id", F.coalesce("refers_to", "record_id"))
-        .join(originals, "original_id", "left")
-        .select(
-            F.col("record_id").alias("capture_id"),
-            F.lit(0).alias("part"),
-            record.alias("response"),
-            F.expr("if(refers_to IS NULL, NULL, revisited) AS revisited"),
+    return (
+        members.groupBy("capture_id", "part")
+        .agg(
+            F.expr("min(response) AS response"),
+            F.expr("min(revisited) AS revisited"),
+            F.expr("sort_array(collect_list(companion)) AS companions"),
         )
+        .withColumn("requests", F.expr("filter(companions, record -> record.record_type = 'request')"))
+        .withColumn("metadata", F.expr("filter(companions, record -> record.record_type = 'metadata')"))
+        .drop("companions")
     )
-    return responses.join(lists, ["capture_id", "part"], "full").selectExpr(
-        "capture_id",
-        "part",
-        "response",
-        "revisited",
-        "filter(coalesce(records, array()), record -> record.record_type = 'request') AS requests",
-        "filter(coalesce(records, array()), record -> record.record_type = 'metadata') AS metadata",
-    )
 
 
-def _memberships(rows: DataFrame) -> DataFrame:
-    """record_id and capture_id of every request and metadata record."""
-    named = rows.selectExpr("record_id", "explode(concurrent_to) AS neighbour")
-    links = named.union(named.select("neighbour", "record_id"))
-    companions = rows.where("NOT is_response")
-    claims = companions.selectExpr(
-        "record_id", f"{_MAX_HOPS + 1} AS hops", "coalesce(array_min(concurrent_to), record_id) AS capture_id"
+def _with_captures(companions: DataFrame, responses: DataFrame) -> DataFrame:
+    """Each request and metadata record once, with its capture_id."""
+    named = _named_by(companions, "record_id").withColumnRenamed("other", "capture_id")
+    claims = named.join(responses.select("capture_id"), "capture_id", "left_semi")
+    direct = pin_table(_with_least_claim(companions, claims, responses), placed=F.count("capture_id"))
+    if direct.metrics["placed"] == direct.count:
+        return direct.rows
+    placed, loose = direct.rows.where("capture_id IS NOT NULL"), direct.rows.where("capture_id IS NULL")
+    return placed.unionByName(_through_chains(loose.drop("capture_id"), placed))
+
+
+def _through_chains(loose: DataFrame, placed: DataFrame) -> DataFrame:
+    """Place the records that are not linked to a response themselves, however many links away one is."""
+    links, known = _named_by(loose, "record_id"), placed.selectExpr("record_id AS other", "capture_id")
+    among_loose = links.join(known, "other", "left_anti").where("record_id <> other")
+    chained = store(
+        _with_least_claim(loose, links.join(known, "other").drop("other"), placed)
+        .join(connected_groups(among_loose, "record_id", "chain").as_join_side(), "record_id", "left")
+        .withColumn("chain", F.coalesce("chain", "record_id"))
     )
-    reached = rows.where("is_response").selectExpr("record_id AS neighbour", "record_id AS capture_id")
-    for hops in range(1, _MAX_HOPS + 1):
-        nearest = look_up(links, reached, ["neighbour"], "inner").groupBy("record_id").agg(F.min("capture_id"))
-        reached = nearest.toDF("neighbour", "capture_id")
-        claims = claims.union(reached.select("neighbour", F.lit(hops), "capture_id"))
+    reached = look_up(chained, chained.groupBy("chain").agg(F.min("capture_id").alias("reached")), ["chain"])
+    return reached.withColumn("capture_id", F.coalesce("capture_id", "reached", "chain")).drop("chain", "reached")
+
+
+def _with_least_claim(records: DataFrame, claims: DataFrame, placed: DataFrame) -> DataFrame:
+    """Each record once, with the least capture_id that it claims or that a placed record which names it has."""
+    offers = _named_by(placed, "capture_id").withColumnRenamed("other", "record_id")
     return (
-        claims.groupBy("record_id")
-        .agg(F.expr("min(struct(hops, capture_id)).capture_id AS capture_id"), F.max("hops").alias("last_resort"))
-        .where(F.col("last_resort") > _MAX_HOPS)
-        .drop("last_resort")
+        _stacked(records.select("record_id", F.struct("*").alias("record")), claims, offers)
+        .groupBy("record_id")
+        .agg(F.min("record").alias("record"), F.min("capture_id").alias("capture_id"))
+        .where("record IS NOT NULL")
+        .select("record.*", "capture_id")
     )
 
 
-def _with_parts(members: DataFrame, records_per_row: int) -> DataFrame:
-    crowded = members.groupBy("capture_id").agg(F.ceil(F.count("*") / records_per_row).alias("parts")).where("parts > 1")
-    return look_up(members, crowded, ["capture_id"]).selectExpr(
-        "record_id", "capture_id", "int(pmod(xxhash64(record_id), coalesce(parts, 1))) AS part"
-    )
+def _with_parts(companions: DataFrame, records_per_row: int) -> DataFrame:
+    parts = companions.groupBy("capture_id").agg(F.ceil(F.count("*") / records_per_row).alias("parts"))
+    counted = companions.join(pin(parts.where("parts > 1")).as_join_side(), "capture_id", "left")
+    return counted.withColumn("part", F.expr("int(pmod(xxhash64(record_id), coalesce(parts, 1)))"))
+
+
+def _with_revisited(responses: DataFrame) -> DataFrame:
+    revisited = "struct(record_id, target_uri, payload_bytes) AS revisited"
+    originals = responses.selectExpr("record_id AS refers_to", revisited).distinct()
+    return look_up(responses, originals, ["refers_to"], "inner")
+
+
+def _named_by(records: DataFrame, column: str) -> DataFrame:
+    return records.select(column, F.explode("concurrent_to").alias("other"))
+
+
+def _stacked(*tables: DataFrame) -> DataFrame:
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tables)
