@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tests.building import rows_of
 from tests.llm.building import documents
+from tickermart.llm import exact_dedup
 from tickermart.llm.exact_dedup import drop_copies, group_copies, sha256
 
 LONG = "long " * 300_000
@@ -13,8 +14,8 @@ ROWS = [
     *[(8, LONG + "a"), (9, LONG + "A"), (10, LONG + "b")],
     *[(11, "twice"), (11, "twice"), (1, "another text under the first id"), (None, "same text"), (None, "no id")],
 ]
-GROUPS = [(1, 2, 3), (2, 2, 3), (3, 3, 1), (4, 4, 1), (5, 5, 1), (6, 7, 2), (7, 7, 2), (8, 9, 2), (9, 9, 2), (10, 10, 1)]
-GROUPS += [(11, 11, 2), (11, 11, 2), (1, 1, 1), (None, 2, 3), (None, None, 1)]
+GROUPS = [(1, 2, 3), (2, 2, 3), (3, 3, 1), (4, 4, 1), (5, 5, 1), (6, 7, 2), (7, 7, 2), (8, 9, 2), (9, 9, 2)]
+GROUPS += [(10, 10, 1), (11, 11, 2), (11, 11, 2), (1, 1, 1), (None, 2, 3), (None, None, 1)]
 
 
 @pytest.mark.parametrize("digest", [sha256, lambda text: F.length(text) % 2], ids=["strong digest", "colliding digest"])
@@ -35,3 +36,11 @@ def test_a_text_in_every_task_is_combined_over_all_salts(spark):
     docs = spark.range(3000, numPartitions=12).selectExpr("id AS doc_id", "if(id % 3 = 0, 'hot', string(id)) AS text")
     groups = rows_of(group_copies(docs, salts=4).where("group_size > 1"), "keep_id", "group_size")
     assert groups == {(2997, 1000): 1000}
+
+
+def test_only_texts_with_a_repeated_digest_are_combined(spark, monkeypatch):
+    combined, combine = [], exact_dedup._combine
+    monkeypatch.setattr(exact_dedup, "_combine", lambda rows, salts: combined.append(rows) or combine(rows, salts))
+    found = group_copies(documents(spark, enumerate(["once", "twice", "TWICE", "also once"])))
+    assert rows_of(*combined, "content") == {("twice",): 2}
+    assert rows_of(found.where("kept"), "doc_id", "group_size") == Counter([(0, 1), (2, 2), (3, 1)])

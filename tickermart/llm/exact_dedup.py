@@ -3,6 +3,8 @@
 Copies are combined in three steps: within each task, within salted groups of a digest, and globally.
 A task sends each of its texts once, and the last step sees at most one row per salt of any text. Every
 step groups by the whole text beside its digest, so a collision of digests never merges different texts.
+
+A text whose digest no other row has cannot be a copy. A count of the digests alone keeps it out of all that.
 """
 
 from collections.abc import Callable
@@ -13,7 +15,9 @@ from pyspark.sql import functions as F
 
 from tickermart.llm.arrays import apply_kernel
 from tickermart.llm.documents import one_per_group, row_key, whole_text
-from tickermart.operators.pinning import pin_table
+from tickermart.operators.keyed import look_up
+from tickermart.operators.pinning import Pinned, pin_table
+from tickermart.scratch import store
 
 SALTS = 64
 
@@ -39,19 +43,31 @@ def group_copies(
     are one group. Repeated rows are all counted and returned, each with the same result. A null id
     loses to any other. Further columns are ignored, and an empty table gives an empty result.
     """
-    rows = docs.select(row_key(), normalise(whole_text()).alias("content"))
-    rows = rows.withColumn("digest", digest(F.col("content")))
+
+    def digested(texts: DataFrame) -> DataFrame:
+        rows = texts.select("row_key", normalise(F.col("text")).alias("content"))
+        return rows.withColumn("digest", digest(F.col("content")))
+
+    texts = docs.select(row_key(), whole_text().alias("text"))
+    digests = store(digested(texts).drop("content"))
+    suspects = digested(_with_repeated_digest(digests).matching(texts, ["row_key"]))
     # From here on a text is needed only where the comparison has shown that its digest stands for several.
     collides = F.count("*").over(Window.partitionBy("digest")) > 1
-    winners = _combine(rows, salts).withColumn("content", F.when(collides, F.col("content")))
+    winners = _combine(suspects, salts).withColumn("content", F.when(collides, F.col("content")))
     groups = pin_table(winners, collisions=F.count("content"))
 
-    by_digest = groups.rows.where("content IS NULL").drop("content")
-    matched = rows.drop("content").join(by_digest, "digest")
+    matched = digests.join(groups.rows.where("content IS NULL"), "digest", "left")
     if groups.metrics["collisions"]:
-        matched = matched.unionByName(rows.join(groups.rows, ["digest", "content"]).drop("content"))
-    return matched.selectExpr(
-        "row_key.doc_id", "keep_id", "group_size", "row_key.doc_id <=> keep_id AS kept", "digest", "row_key"
+        colliding = groups.rows.where("content IS NOT NULL")
+        by_content = suspects.join(colliding, ["digest", "content"])
+        matched = matched.join(colliding, "digest", "left_anti").unionByName(by_content)
+    return matched.withColumn("keep_id", F.coalesce("keep_id", "row_key.doc_id")).selectExpr(
+        "row_key.doc_id",
+        "keep_id",
+        "coalesce(group_size, 1) AS group_size",
+        "row_key.doc_id <=> keep_id AS kept",
+        "digest",
+        "row_key",
     )
 
 
@@ -61,6 +77,12 @@ def drop_copies(docs: DataFrame, **options) -> DataFrame:
     return one_per_group(docs, copies.withColumn("group", F.struct("digest", "keep_id")))
 
 
+def _with_repeated_digest(digests: DataFrame) -> Pinned:
+    """The keys of the rows that may be copies. Unlike their digests, these are spread evenly."""
+    repeated = digests.groupBy("digest").count().where("count > 1")
+    return pin_table(look_up(digests, repeated, ["digest"], "left_semi").select("row_key").distinct())
+
+
 def _combine(rows: DataFrame, salts: int) -> DataFrame:
     """One row per distinct text: digest, content, keep_id and group_size."""
     # A task's rows share a salt, so the partial aggregate before the shuffle deduplicates them locally.
