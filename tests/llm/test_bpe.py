@@ -16,7 +16,8 @@ from tickermart.llm.arrays import Ragged
 from tickermart.llm.bpe import DEFAULT_VOCABULARY, Tokenizer, decode, encode, round_trip
 from tickermart.llm.merge_tree import Merges
 
-PIECES = [" ", "  ", "\n", "\t", "\xa0", "\x1c", "'s", "'", "'LL", "the", "É", "12", "...", "<|endoftext|>", "<|", "\0"]
+PIECES = [" ", "  ", "\n", "\t", "\xa0", "\x1c", "'s", "'", "'LL", "the", "É", "12", "...", "<|endoftext|>", "<|"]
+PIECES += ["\0", "'l", "l", "'re", "'v", "e", "'t", "'m", "'d", "\x85", "\u2003", "½", "\u0301", "\U0001f600"]
 TEXTS = st.lists(st.lists(st.sampled_from(PIECES) | st.text(max_size=3), max_size=20).map("".join), min_size=1)
 
 

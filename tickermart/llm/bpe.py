@@ -1,15 +1,14 @@
 """Encoding and decoding with a byte-level BPE vocabulary in the `tokenizer.json` format.
 
-Texts are encoded where they are read, without a shuffle. Words repeat, so a task merges only the distinct
-ones of each slice of texts (see `merge_tree`) and copies their ids into place.
+Texts are encoded where they are read, without a shuffle. Their `pieces` repeat, so a task merges only the
+distinct ones of each slice of texts (see `merge_tree`) and copies their ids into place.
 """
 
 import json
 import os
 import re
-from collections.abc import Callable
-from dataclasses import dataclass
-from functools import cached_property
+from dataclasses import dataclass, field
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -17,22 +16,18 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Regex
-from tokenizers.pre_tokenizers import Split
 
-from tickermart.llm.arrays import Ragged, apply_kernel, struct_of
+from tickermart.llm.arrays import Ragged, apply_kernel, runs, struct_of
 from tickermart.llm.documents import whole_text
 from tickermart.llm.merge_tree import Merges
+from tickermart.llm.pieces import PieceFinder
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 
-# How byte-level BPE cuts a text into the pieces that no merge crosses.
-PIECE_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-
 # The bytes that a vocabulary writes as themselves. The others take the code points from 256 on.
 _PRINTABLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 
-# The larger a slice, the more of its words are repeats.
+# The larger a slice, the more of its pieces are repeats.
 _SLICE_BYTES = 4 * 2**20
 
 
@@ -50,6 +45,7 @@ class Tokenizer:
     merges: Merges
     tokens: pa.LargeBinaryArray
     special_ids: dict[str, int]
+    _finder: PieceFinder = field(default_factory=PieceFinder)
 
     @classmethod
     def load(cls, path: str | Path | None = None) -> "Tokenizer":
@@ -62,7 +58,7 @@ class Tokenizer:
         byte_of = {byte: byte for byte in _PRINTABLE_BYTES} | dict(enumerate(unprintable, 256))
         byte_ids = np.array([ids[chr(code)] for code in sorted(byte_of, key=byte_of.get)])
 
-        tokens = {id_: token.translate(byte_of).encode("latin-1") for token, id_ in ids.items() if token not in special_ids}
+        tokens = {ids[token]: token.translate(byte_of).encode("latin-1") for token in ids.keys() - special_ids}
         tokens |= {id_: token.encode() for token, id_ in special_ids.items()}
         pairs = (merge.split(" ") if isinstance(merge, str) else merge for merge in spec["model"]["merges"])
         merges = np.array([(ids[left], ids[right], ids[left + right]) for left, right in pairs], np.int64)
@@ -72,13 +68,9 @@ class Tokenizer:
     def encode(self, texts: pa.Array) -> Ragged:
         """The ids of each text."""
         data = Ragged.of_bytes(texts)
-        # No piece goes on from a visible ASCII character to a space, so texts can be cut there beforehand.
-        is_cut = np.zeros(len(data.values) + 1, bool)
-        is_cut[1:-1] = (data.values[1:] == 0x20) & (data.values[:-1] > 0x20) & (data.values[:-1] < 0x7F)
-        is_cut[data.offsets] = True
-        cuts = np.flatnonzero(is_cut)
-        words = Ragged(data.values, cuts).to_binary().dictionary_encode()
-        ids = self._encode_words(words.dictionary.cast(pa.large_string())).take(words.indices.to_numpy())
+        cuts = self._cuts(data)
+        pieces = Ragged(data.values, cuts).to_binary().dictionary_encode()
+        ids = self._encode_pieces(pieces.dictionary).take(pieces.indices.to_numpy())
         return Ragged(ids.values, ids.offsets[np.searchsorted(cuts, data.offsets)])
 
     def decode(self, ids: Ragged) -> pa.StringArray:
@@ -91,33 +83,25 @@ class Tokenizer:
         except pa.ArrowInvalid:
             return pa.array([text.tobytes().decode(errors="replace") for text in texts], pa.string())
 
-    def _encode_words(self, words: pa.Array) -> Ragged:
-        split = pa.array(map(self._pieces, words.to_numpy(zero_copy_only=False)), pa.list_(pa.string()))
-        data = Ragged.of_bytes(split.values)
+    def _cuts(self, texts: Ragged) -> np.ndarray:
+        """Where pieces start, and the last one ends. A special token is one piece, and parts the text around it."""
+        tokens = "|".join(map(re.escape, sorted(self.special_ids, key=len, reverse=True))) or "(?!)"
+        find, data = re.compile(tokens.encode()).finditer, texts.values.tobytes()
+        spans = [match.span() for bounds in pairwise(texts.offsets.tolist()) for match in find(data, *bounds)]
+        first, end = np.array(spans, np.int64).reshape(-1, 2).T
+        starts = self._finder.starts(Ragged(texts.values, np.unique(np.concatenate([texts.offsets, first, end]))))
+        starts[runs(first + 1, end - first - 1)] = False
+        return np.append(np.flatnonzero(starts), len(starts))
+
+    def _encode_pieces(self, pieces: pa.Array) -> Ragged:
+        data = Ragged.of_bytes(pieces)
         symbols = self.byte_ids[data.values]
-        special = pc.index_in(split.values, pa.array(self.special_ids, pa.string()))
+        special = pc.index_in(pieces, pa.array(self.special_ids, pieces.type))
         is_special = special.is_valid().to_numpy(zero_copy_only=False)
         keep, firsts = np.repeat(~is_special, data.sizes), data.offsets[:-1][is_special]
         symbols[firsts] = np.take(list(self.special_ids.values()), special.drop_null().to_numpy())
         keep[firsts] = True
-        ids = self.merges.apply(data.holding(symbols).where(keep))
-        return Ragged(ids.values, ids.offsets[split.offsets.to_numpy()])
-
-    @cached_property
-    def _pieces(self) -> Callable[[str], list[str]]:
-        # This regex engine has the Unicode tables that the vocabulary's other users see.
-        by_pattern = Split(Regex(PIECE_PATTERN), "isolated").pre_tokenize_str
-        specials = "|".join(map(re.escape, sorted(self.special_ids, key=len, reverse=True)))
-        by_specials = re.compile(f"({specials or '(?!)'})").split
-
-        def pieces(word: str) -> list[str]:
-            if word.removeprefix(" ").isalpha() or word in self.special_ids:
-                return [word]
-            if len(parts := by_specials(word)) > 1:
-                return [piece for part in parts for piece in pieces(part)]
-            return [piece for piece, _ in by_pattern(word)]
-
-        return pieces
+        return self.merges.apply(data.holding(symbols).where(keep))
 
 
 def encode(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
@@ -162,6 +146,6 @@ def _require_plain_byte_bpe(spec: dict) -> None:
         or spec["normalizer"]
         or splitter["add_prefix_space"]
         or any(map(model.get, options))
-        or any(t["lstrip"] or t["rstrip"] or t["single_word"] or " " in t["content"] for t in spec["added_tokens"])
+        or any(t["lstrip"] or t["rstrip"] or t["single_word"] for t in spec["added_tokens"])
     ):
         raise ValueError("Only byte-level BPE without a normaliser, a prefix space or further options is supported.")

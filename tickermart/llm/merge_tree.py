@@ -5,6 +5,7 @@ inner node holds the least of its children. So the root names the leftmost merge
 merge changes three leaves, each with its path to the root, and a piece of n symbols takes O(n log n).
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -18,6 +19,8 @@ _GAP = -1
 
 # From this many pieces on, stepping their trees together makes up for the cost of calling NumPy.
 _MANY_PIECES = 16
+# So many leaves stay in the processor's cache.
+_LEAVES_AT_ONCE = 2**15
 
 
 @dataclass(frozen=True)
@@ -31,11 +34,9 @@ class Merges:
     def apply(self, pieces: Ragged) -> Ragged:
         """Merge the symbols of each piece until no pair is left that has a rank."""
         symbols, sizes = pieces.values.astype(np.int64), pieces.sizes
-        depths = np.ceil(np.log2(np.maximum(sizes, 1))).astype(int)
-        for depth in np.unique(depths[depths > 0]).tolist():
-            rows = np.flatnonzero(depths == depth)
+        for depth, rows in _by_depth(sizes):
             places = runs(pieces.offsets[rows], sizes[rows])
-            filled = np.arange(2**depth + 1) < sizes[rows, None]
+            filled = np.arange(2 * 2**depth) < sizes[rows, None]
             padded = np.full(filled.shape, _GAP)
             padded[filled] = symbols[places]
             if len(rows) >= _MANY_PIECES:
@@ -68,31 +69,33 @@ class Merges:
                     tree[node] = least
         return symbols
 
-    def _merge_in_step(self, symbols: np.ndarray, depth: int) -> None:
+    def _merge_in_step(self, pieces: np.ndarray, depth: int) -> None:
         """Like `_merge_one` for every row, in place. Each round makes the next merge of all unfinished rows."""
-        count, no_rank, leaves = len(symbols), len(self.merged), 2**depth
-        before = np.tile(np.arange(-1, leaves).clip(0), (count, 1))
-        after = np.tile(np.arange(1, leaves + 1), (count, 1))
-
-        tree = np.zeros((count, 2 * leaves), np.int64)
-        tree[:, leaves:] = self._ranks(symbols[:, :-1], symbols[:, 1:]) << depth | np.arange(leaves)
+        no_rank, leaves = len(self.merged), 2**depth
+        trees = np.zeros_like(pieces)
+        trees[:, leaves:] = self._ranks(pieces[:, :leaves], pieces[:, 1 : leaves + 1]) << depth | np.arange(leaves)
         for width in (2**level for level in reversed(range(depth))):
-            children = tree[:, 2 * width : 4 * width]
-            tree[:, width : 2 * width] = np.minimum(children[:, ::2], children[:, 1::2])
-        rows = np.arange(count)
-        while len(rows := rows[tree[rows, 1] >> depth < no_rank]):
-            rank, first = np.divmod(tree[rows, 1], leaves)
-            second = after[rows, first]
-            third = after[rows, second]
-            symbols[rows, first], symbols[rows, second] = self.merged[rank], _GAP
-            after[rows, first], before[rows, third] = third, first
-            places = np.stack([before[rows, first], first, second])
-            nodes = leaves + places
-            tree[rows, nodes] = self._ranks(symbols[rows, places], symbols[rows, after[rows, places]]) << depth | places
+            children = trees[:, 2 * width : 4 * width]
+            trees[:, width : 2 * width] = np.minimum(children[:, ::2], children[:, 1::2])
+
+        # Flat arrays are much quicker to index. A row is known by where it starts in them.
+        symbols, tree, rows = pieces.ravel(), trees.ravel(), np.arange(0, pieces.size, 2 * leaves)
+        before, after = np.arange(-1, pieces.size - 1), np.arange(1, pieces.size + 1)
+        before[rows] = rows
+        while len(rows := rows[tree[rows + 1] >> depth < no_rank]):
+            roots = tree[rows + 1]
+            first = rows + (roots & leaves - 1)
+            second = after[first]
+            third = after[second]
+            symbols[first], symbols[second] = self.merged[roots >> depth], _GAP
+            after[first], before[third] = third, first
+            places = np.stack([before[first], first, second])
+            nodes = places + leaves
+            tree[nodes] = self._ranks(symbols[places], symbols[after[places]]) << depth | places - rows
             for _ in range(depth):
-                least = np.minimum(tree[rows, nodes], tree[rows, nodes ^ 1])
-                nodes >>= 1
-                tree[rows, nodes] = least
+                least = np.minimum(tree[nodes], tree[nodes ^ 1])
+                nodes = rows + (nodes - rows >> 1)
+                tree[nodes] = least
 
     def _ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         ranks = self._pairs.get_indexer((left << 32 | right).ravel()).reshape(left.shape)
@@ -105,3 +108,13 @@ class Merges:
     @cached_property
     def _rank_by_pair(self) -> dict[tuple[int, int], int]:
         return {pair: rank for rank, pair in enumerate(zip(self.left.tolist(), self.right.tolist(), strict=True))}
+
+
+def _by_depth(sizes: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """The pieces that have a pair, in batches whose trees are equally deep."""
+    depths = np.ceil(np.log2(np.maximum(sizes, 1))).astype(int)
+    for depth in np.unique(depths[depths > 0]).tolist():
+        rows = np.flatnonzero(depths == depth)
+        batch = max(_LEAVES_AT_ONCE >> depth, _MANY_PIECES**2)
+        for first in range(0, len(rows), batch):
+            yield depth, rows[first : first + batch]
