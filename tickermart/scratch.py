@@ -16,6 +16,8 @@ SETTING = "spark.checkpoint.dir"
 
 _STORE_SETTINGS = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A batch for Python is held outside the heap, and again in the worker.
+    "spark.sql.execution.arrow.maxBytesPerBatch": 8_000_000,
 }
 
 _scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
