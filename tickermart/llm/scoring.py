@@ -59,6 +59,9 @@ def count_events(docs: DataFrame, events: Events) -> DataFrame:
                 yield from pending.pop(0).to_batches()
         if pending:
             yield from added_up(pending).to_batches()
+        # A worker outlives its task, and would hold on to all that Arrow has freed.
+        pending.clear()
+        pa.default_memory_pool().release_unused()
 
     partial_counts = docs.select(whole_text().alias("text")).mapInArrow(count, "event bigint, count bigint")
     return partial_counts.groupBy("event").agg(F.sum("count").alias("count"))
