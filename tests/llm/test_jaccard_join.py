@@ -79,7 +79,17 @@ def test_crowds_and_common_passages_cost_a_few_pairs_per_document(spark, compare
     found = join_similar(documents(spark, enumerate(texts)), width=3, threshold=0.9)
     assert found.members.where("component_id = 0").count() > 700
     assert found.links.where("similarity < 0.9").isEmpty()
-    assert sum(compared_pairs) < 5 * 900
+    assert sum(compared_pairs) < 3 * 900
+
+
+def test_a_crowd_beside_a_larger_one_is_not_paired_in_full(spark, compared_pairs):
+    chance = random.Random(3)
+    original = prose(chance, 400)
+    variant = edited(chance, original, 14)
+    texts = [edited(chance, original, 2) for _ in range(900)] + [edited(chance, variant, 1) for _ in range(300)]
+    members = join_similar(documents(spark, enumerate(texts)), width=3, threshold=0.9).members
+    assert rows_of(members, "component_id") == {(0,): 900, (900,): 300}
+    assert sum(compared_pairs) < 3 * len(texts)
 
 
 def test_one_row_of_each_component_stays_with_all_its_columns(spark):

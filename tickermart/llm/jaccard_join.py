@@ -2,13 +2,8 @@
 
 The global order of shingles is cut into fragments. The overlap of a pair of documents is counted in each
 fragment separately and summed per pair (Rong et al., "Fast and Scalable Distributed Set Similarity Joins
-for Big Data Analytics", 2017). The pairs are chosen so that a crowd of near copies is never paired in full:
-
-1. Equal sets are represented by one of them.
-2. Similar sets agree on some fine fragments (see `fragments`), and so meet in the bucket of the rarest.
-3. The members of a bucket are compared with its most typical one, the pivot.
-4. Two members that this leaves apart can only be similar if they differ from the pivot in the same
-   shingles. So the remaining pairs are found by a join on those differences.
+for Big Data Analytics", 2017). Equal sets are represented by one of them, and `jaccard_pairs` chooses
+the pairs of the others.
 
 No step loses a link that would change a group. Shingles are told apart by 64-bit hashes.
 """
@@ -23,6 +18,7 @@ from pyspark.sql import functions as F
 from tickermart.llm.arrays import apply_kernel
 from tickermart.llm.documents import one_per_group, row_key, whole_text
 from tickermart.llm.fragments import FRAGMENTS, OUTLINES, Cutter
+from tickermart.llm.jaccard_pairs import pairs_by_differences, pairs_with_pivots
 from tickermart.operators.components import connected_groups
 from tickermart.operators.keyed import look_up
 from tickermart.operators.pinning import Pinned, pin
@@ -68,16 +64,16 @@ def join_similar(docs: DataFrame, width: int = 5, threshold: float = 0.8, fragme
     rows = store(_with_set_numbers(outlines))
     sets = rows.where("node = set_no").select("node", "row_key")
 
-    pairs = pin(_pairs_with_pivots(_promising(outlines, sets)))
+    pairs = pin(pairs_with_pivots(outlines, sets))
     paired = pin(sets.join(_ends(pairs.rows), "node", "left_semi"))
     cut = apply_kernel(partial(cutter.fragments, count=fragments), F.col("text"), FRAGMENTS)
     shingles = store(texts.join(paired.as_join_side(), "row_key").select("node", cut.alias("fragments")))
 
     compared = store(_overlaps(pairs, shingles))
-    links = compared.where(_is_similar(cutter.threshold))
+    links = compared.where(_is_similar(cutter.threshold)).drop("is_common")
     groups = connected_groups(links.select("pivot", "node"), "node", "group")
 
-    further_pairs = pin(_pairs_by_differences(_with_groups(compared, groups), cutter.threshold))
+    further_pairs = pin(pairs_by_differences(_with_groups(compared.where("is_common"), groups), cutter.threshold))
     further_links = store(_overlaps(further_pairs, shingles).where(_is_similar(cutter.threshold)))
     mergers = connected_groups(_with_groups(further_links, groups).select("pivot_group", "group"), "node", "group")
 
@@ -103,72 +99,23 @@ def _with_set_numbers(outlines: DataFrame) -> DataFrame:
     )
 
 
-def _promising(outlines: DataFrame, sets: DataFrame) -> DataFrame:
-    """The outlines of the sets that have enough tokens in common with any others. One aggregate finds them."""
-    private = (
-        outlines.select("outline_no", F.explode("tokens").alias("token"))
-        .groupBy("token")
-        .agg(F.count("*").alias("holders"), F.max("outline_no").alias("outline_no"))
-        .where("holders = 1")
-        .groupBy("outline_no")
-        .agg(F.count("*").alias("n_private"))
-    )
-    promising = (
-        outlines.where("n_shingles > 0")
-        .selectExpr("outline_no", "node", "size(tokens) - needed AS spare")
-        .join(private, "outline_no", "left")
-        .where("coalesce(n_private, 0) <= spare")
-        .join(sets, "node", "left_semi")
-    )
-    return pin(promising.select("outline_no")).matching(outlines, ["outline_no"])
-
-
-def _prefixes(sets: DataFrame) -> DataFrame:
-    """A row for each token that can be the rarest of the `needed` ones that a set shares with another.
-
-    Beside the set's other columns it has `token`, `rest` (how many shared tokens it and the commoner
-    ones are) and `agreement` (how often any set holds one of the set's shared tokens).
-    """
-    columns = [column for column in sets.columns if column != "tokens"]
-    held = sets.select(*columns, F.explode("tokens").alias("token"))
-    shared = held.groupBy("token").agg(F.count("*").alias("holders")).where("holders > 1")
-    return (
-        look_up(held, shared, ["token"], "inner")
-        .groupBy(*columns)
-        .agg(
-            F.expr("sort_array(collect_list(struct(holders, token))).token AS tokens"),
-            F.expr("sum(holders) AS agreement"),
-        )
-        .selectExpr("*", "posexplode(slice(tokens, 1, int(greatest(size(tokens) - needed + 1, 0)))) AS (rarer, token)")
-        .selectExpr(*columns, "token", "size(tokens) - rarer AS rest", "agreement")
-    )
-
-
-def _pairs_with_pivots(outlines: DataFrame) -> DataFrame:
-    """Each node with the pivots of its buckets. Buckets of one crowd tend to pick the same pivot."""
-    prefixes = _prefixes(outlines.select("outline_no", "node", "needed", "tokens"))
-    buckets = store(prefixes.select("token", "agreement", "node"))
-    pivots = buckets.groupBy("token").agg(F.expr("max(struct(agreement, node)).node AS pivot"))
-    return look_up(buckets, pivots, ["token"]).where("node <> pivot").select("pivot", "node").distinct()
-
-
 def _overlaps(pairs: Pinned, shingles: DataFrame) -> DataFrame:
     """Per pair: both sizes, the shared shingles summed over the fragments, and the shingles in which it differs."""
+    pair = pairs.rows.columns
     nodes = shingles.join(pairs.as_join_side(), "node")
     pivots = pairs.matching(shingles.withColumnRenamed("node", "pivot"), ["pivot"])
     return (
-        nodes.selectExpr("pivot", "node", "posexplode(fragments) AS (part, own)")
+        nodes.selectExpr(*pair, "posexplode(fragments) AS (part, own)")
         .join(pivots.selectExpr("pivot", "posexplode(fragments) AS (part, other)"), ["pivot", "part"])
         .withColumn("common", F.array_intersect("own", "other"))
         .selectExpr(
-            "pivot",
-            "node",
+            *pair,
             "size(own) AS size",
             "size(other) AS pivot_size",
             "size(common) AS shared",
             "array_except(concat(own, other), common) AS differences",
         )
-        .groupBy("pivot", "node")
+        .groupBy(*pair)
         .agg(
             *(F.sum(count).alias(count) for count in ("size", "pivot_size", "shared")),
             F.flatten(F.collect_list("differences")).alias("differences"),
@@ -180,47 +127,6 @@ def _is_similar(threshold: Fraction) -> Column:
     return F.expr(f"{threshold.denominator} * shared >= {threshold.numerator} * (size + pivot_size - shared)")
 
 
-def _pairs_by_differences(compared: DataFrame, threshold: Fraction) -> DataFrame:
-    """The pairs of nodes with a common pivot that may be similar although they are in different groups.
-
-    At threshold t, let a node's cost be the pivot's shingles that it lacks plus t times those it adds,
-    and the budget 1 - t times the pivot's size. Two nodes with c common differences are similar exactly
-    if their costs less (1 + t) c fit the budget. One of them, the stray, is not in the pivot's group and
-    so exceeds the budget by itself. Hence (1 + t) c exceeds the other's cost, which rules most nodes out.
-    """
-    part, whole = threshold.numerator, threshold.denominator
-    members = compared.selectExpr(
-        "pivot",
-        "node",
-        "group",
-        "group <> pivot_group AS is_stray",
-        f"{whole} * (pivot_size - shared) + {part} * (size - shared) AS cost",
-        f"{whole - part} * pivot_size AS budget",
-        f"greatest(size(differences) - {whole - part} * size div {part}, 1) AS needed",
-        "transform(differences, shingle -> xxhash64(pivot, shingle)) AS tokens",
-    )
-    unsettled = members.where("is_stray").select("pivot").distinct()
-    postings = store(_prefixes(look_up(members, unsettled, ["pivot"], "left_semi")))
-    others = postings.where(f"{whole + part} * rest > cost").selectExpr(
-        "token", "node AS other", "group AS other_group", "cost AS other_cost", "rest AS other_rest"
-    )
-    # Strays meet whole groups first, so that the members of one group cost each other nothing.
-    best_of_groups = others.groupBy("token", "other_group").agg(
-        F.min("other_cost").alias("other_cost"), F.max("other_rest").alias("other_rest")
-    )
-    may_fit = f"cost + other_cost - {whole + part} * least(rest, other_rest) <= budget"
-    return (
-        postings.where("is_stray")
-        .join(best_of_groups, "token")
-        .where(f"group <> other_group AND {may_fit}")
-        .drop("other_cost", "other_rest")
-        .join(others, ["token", "other_group"])
-        .where(may_fit)
-        .selectExpr("least(node, other) AS pivot", "greatest(node, other) AS node")
-        .distinct()
-    )
-
-
 def _ends(pairs: DataFrame) -> DataFrame:
     return pairs.selectExpr("explode(array(pivot, node)) AS node").distinct()
 
