@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickermart.llm.arrays import Ragged, apply_kernel, runs, struct_of
+from tickermart.llm.arrays import Ragged, apply_kernel, runs, slices, struct_of
 from tickermart.llm.documents import whole_text
 from tickermart.llm.merge_tree import Merges
 from tickermart.llm.pieces import PieceFinder
@@ -68,7 +68,8 @@ class Tokenizer:
     def encode(self, texts: pa.Array) -> Ragged:
         """The ids of each text."""
         data = Ragged.of_bytes(texts)
-        cuts = self._cuts(data)
+        starts = (self._piece_starts(Ragged.of_bytes(part)) for part in slices(texts))
+        cuts = np.flatnonzero(np.concatenate([*starts, [True]]))
         pieces = Ragged(data.values, cuts).to_binary().dictionary_encode()
         ids = self._encode_pieces(pieces.dictionary).take(pieces.indices.to_numpy())
         return Ragged(ids.values, ids.offsets[np.searchsorted(cuts, data.offsets)])
@@ -83,15 +84,15 @@ class Tokenizer:
         except pa.ArrowInvalid:
             return pa.array([text.tobytes().decode(errors="replace") for text in texts], pa.string())
 
-    def _cuts(self, texts: Ragged) -> np.ndarray:
-        """Where pieces start, and the last one ends. A special token is one piece, and parts the text around it."""
+    def _piece_starts(self, texts: Ragged) -> np.ndarray:
+        """Whether a piece starts at each byte. A special token is one piece, and parts the text around it."""
         tokens = "|".join(map(re.escape, sorted(self.special_ids, key=len, reverse=True))) or "(?!)"
         find, data = re.compile(tokens.encode()).finditer, texts.values.tobytes()
         spans = [match.span() for bounds in pairwise(texts.offsets.tolist()) for match in find(data, *bounds)]
         first, end = np.array(spans, np.int64).reshape(-1, 2).T
         starts = self._finder.starts(Ragged(texts.values, np.unique(np.concatenate([texts.offsets, first, end]))))
         starts[runs(first + 1, end - first - 1)] = False
-        return np.append(np.flatnonzero(starts), len(starts))
+        return starts
 
     def _encode_pieces(self, pieces: pa.Array) -> Ragged:
         data = Ragged.of_bytes(pieces)
