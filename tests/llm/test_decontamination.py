@@ -51,6 +51,13 @@ def test_leaks_match_brute_force(spark, block_bytes):
     assert rows_of(found, "doc_id", "item_id", "n_shared", "n_shingles") == expected
 
 
+def test_a_stock_phrase_in_all_items_and_documents_is_no_leak(spark):
+    chance, phrase = random.Random(1), "which of the following made up answers is the right one"
+    items = [(n, f"{phrase} {prose(chance, 20)}") for n in range(2000)]
+    docs = [(n, f"{prose(chance, 30)} {phrase} {prose(chance, 30)}") for n in range(500)] + [(-1, items[7][1])]
+    assert rows_of(find_leaks(documents(spark, docs), benchmark(spark, items)), "doc_id", "item_id") == {(-1, 7): 1}
+
+
 def test_clean_documents_stay_with_all_their_columns(spark, either_size):
     item = "which of these made up rivers is the longest"
     rows = [(1, f"Quiz: {item}?"), (1, "clean"), (2, "which of these made up hills"), (3, None), (None, item)]

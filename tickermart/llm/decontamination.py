@@ -3,7 +3,8 @@
 MinHash finds sets of similar size, and a document may be a thousand times as long as an item. So items
 are partitioned by size, as in LSH Ensemble (Zhu et al., 2016), and each partition looks at a document in
 windows of its own size. An item is a candidate if it shares a MinHash value with any window. The size
-bounds tell how many hash functions a partition needs. Candidates are verified on the words themselves.
+bounds tell how many hash functions a partition needs. Candidates are verified on all their
+shingles: first by hash, and those that pass on the words themselves.
 
 The index goes to the documents, which are never shuffled.
 """
@@ -18,6 +19,7 @@ from operator import itemgetter
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -76,9 +78,12 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options) -> DataF
 
 @dataclass(frozen=True)
 class _Partition:
-    """Items of similar size. `holders` lists the items that have each of the MinHash values in `minima`."""
+    """Items of similar size with their `sets`. `holders` lists the sets that have each MinHash value in `minima`."""
 
+    items: np.ndarray
+    sets: Ragged
     width: int
+    threshold: float
     window: int
     permutations: np.ndarray
     minima: pd.Index
@@ -93,17 +98,26 @@ class _Partition:
         permutations = mix(np.arange(1, count + 1, dtype=np.uint64)) | 1
         signatures = _min_hashes(sets, window, permutations)[0].ravel()
         minima, sizes = np.unique(signatures, return_counts=True)
-        holders = Ragged.of_sizes(np.tile(items, count)[np.argsort(signatures)], sizes)
-        return cls(width, window, permutations, pd.Index(minima), holders)
-
-    def candidates(self, texts: Ragged) -> Iterator[tuple[int, int]]:
-        """The pairs of a text and an item with a common MinHash value, given the texts' shingles in order."""
+        holders = Ragged.of_sizes(np.argsort(signatures) % len(items), sizes)
+        return cls(items, sets, width, threshold, window, permutations, pd.Index(minima), holders)
+
+    def matches(self, texts: Ragged) -> Iterator[tuple[int, int]]:
+        """The pairs of a text and a candidate item that share enough hashes, given the texts' shingles in order."""
+        for text, rows in self._candidates(texts):
+            wanted, held = self.sets.take(rows), texts.values[texts.offsets[text] : texts.offsets[text + 1]]
+            is_shared = pc.is_in(wanted.values, pa.array(held)).to_numpy(zero_copy_only=False)
+            containment = wanted.holding(is_shared).sums(np.int64) / wanted.sizes
+            yield from ((text, item) for item in self.items[rows[containment >= self.threshold]].tolist())
+
+    def _candidates(self, texts: Ragged) -> Iterator[tuple[int, np.ndarray]]:
+        """The sets that share a MinHash value with a text, a text at a time, since a stock phrase can make many."""
         signatures, owners = _min_hashes(texts, self.window, self.permutations)
         found = self.minima.get_indexer(signatures.ravel())
         hits = np.flatnonzero(found >= 0)
         owners, found = np.unique([owners[hits % max(len(owners), 1)], found[hits]], axis=1)
-        items = self.holders.take(found)
-        return zip(owners[items.owners].tolist(), items.values.tolist(), strict=True)
+        owners, counts = np.unique(owners, return_counts=True)
+        for text, minima in zip(owners.tolist(), Ragged.of_sizes(found, counts), strict=True):
+            yield text, np.unique(self.holders.take(minima).values)
 
 
 @dataclass(frozen=True)
@@ -133,8 +147,8 @@ class _Index:
         hashes, leaks = words.hashes(), [[] for _ in range(len(texts))]
         for width, partitions in groupby(self.partitions, lambda partition: partition.width):
             in_order = shingles(hashes, width)
-            candidates = sorted({pair for partition in partitions for pair in partition.candidates(in_order)})
-            for text, pairs in groupby(candidates, itemgetter(0)):
+            matches = sorted(pair for partition in partitions for pair in partition.matches(in_order))
+            for text, pairs in groupby(matches, itemgetter(0)):
                 held = _exact_shingles(words.of_text(text), width)
                 for _, item in pairs:
                     wanted = _exact_shingles(self.words.of_text(item), width)
