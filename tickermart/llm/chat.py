@@ -39,7 +39,10 @@ class Examples:
     template: Template
 
     def written_out(self) -> DataFrame:
-        """`rows`, and for each example a further row, with an empty mask, per segment before its own."""
+        """`rows`, and for each example a further row, with an empty mask, per segment before its own.
+
+        Every example is then complete in itself, at a size that grows with the square of a conversation's.
+        """
         earlier = self.rows.where("segment > 0").select(
             _conversation(), "n_turns", "segmented", F.expr("explode(sequence(0L, segment - 1)) AS segment")
         )

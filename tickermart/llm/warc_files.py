@@ -7,6 +7,7 @@ that is lost or repeated leaves nothing behind. Archives are streamed, whatever
 import uuid
 from collections.abc import Iterable, Iterator
 from datetime import datetime
+from functools import partial
 from itertools import groupby
 from operator import itemgetter
 from typing import Any
@@ -31,6 +32,7 @@ from tickermart.llm.warc_format import (
 from tickermart.operators.keyed import look_up
 from tickermart.operators.pinning import pin
 from tickermart.scratch import scratch_scope, store
+from tickermart.session import side_by_side
 from tickermart.sources.filesystem import Folder, escape_glob
 
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -70,8 +72,8 @@ def write_archives(pages: DataFrame, folder: str, crawled_at: datetime, min_revi
     lines = apply_kernel(as_lines, F.struct("page", "original", "payload"), "binary")
     pages.join(revisits.as_join_side(), "page", "left").select(lines.cast("string")).write.text(folder, "none", "\0")
     written = Folder(pages.sparkSession, folder)
-    for name in (entry.name for entry in written.entries() if entry.name.endswith(".txt")):
-        written.rename(name, f"{name.removesuffix('.txt')}.warc.gz")
+    stems = (entry.name.removesuffix(".txt") for entry in written.entries() if entry.name.endswith(".txt"))
+    side_by_side(pages.sparkSession, (partial(written.rename, f"{stem}.txt", f"{stem}.warc.gz") for stem in stems))
 
 
 def read_records(spark: SparkSession, folder: str, with_bodies: bool = True) -> DataFrame:
