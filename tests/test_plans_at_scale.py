@@ -7,14 +7,16 @@ from unittest.mock import patch
 import pytest
 from pyspark.sql import functions as F
 
-from tests.building import NOW, bar, final_plan, staging_rows
+from tests.building import NOW, bar, final_plan, staging_rows, write_prices
 from tickermart.catalog import all_queries
 from tickermart.operators.keyed import look_up
+from tickermart.operators.lines import defect, parse_bars
 from tickermart.operators.merge import STAGING_RULE, find_matches, update_matched, without_keys
 from tickermart.operators.pinning import BROADCAST_SETTING, pin
 from tickermart.plans.merging import merge_into, pin_batch
 from tickermart.schemas import BAR_KEY, PRICES, STAGING
 from tickermart.scratch import shared_folder
+from tickermart.sources.folder import folder_lines
 from tickermart.sources.table import StoredTable
 
 
@@ -56,6 +58,12 @@ def test_small_batch_shuffles_no_stored_row(spark, mart):
     assert "BroadcastHashJoin" in plan and not re.search(r"\bExchange ", plan)
 
 
+def test_a_filter_on_parsed_lines_does_not_parse_them_again(spark, landing):
+    write_prices(landing, "a.csv", "2016-01-04,1,1,1,1,10,A")
+    with folder_lines(spark, str(landing)) as lines:
+        assert final_plan(parse_bars(lines).where(defect().isNull())).count("split(") == 1
+
+
 def test_broadcast_depends_on_measured_bytes(spark, configure):
     configure({BROADCAST_SETTING: "1000"})
     assert pin(staging_rows(spark, [bar()])).small

@@ -143,7 +143,9 @@ def under_headers(scan: Scan, headers: Pinned) -> tuple[DataFrame, Callable[[],
 
 def parse_bars(lines: DataFrame, spelling: Spelling = USUAL_SPELLING) -> DataFrame:
     """One row per numbered data line: file, modified_at, line_no, line, the bar's columns and `damaged`."""
-    return with_bar(lines.where("NOT is_header"), spelling).select(*DELIVERY_ORDER, "line", *BAR_COLUMNS, "damaged")
+    # Filters stop at a generator. Pushed further, they would parse the line again for every column they name.
+    bar = F.inline(F.array(F.struct(*BAR_COLUMNS, "damaged")))
+    return with_bar(lines.where("NOT is_header"), spelling).select(*DELIVERY_ORDER, "line", bar)
 
 
 def with_bar(lines: DataFrame, spelling: Spelling) -> DataFrame:
