@@ -6,14 +6,19 @@ Going through Hadoop means that every location Spark can read works here with th
 import re
 import uuid
 from collections.abc import Iterator
-from contextlib import closing
+from contextlib import AbstractContextManager, closing
 from typing import NamedTuple
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
+from tickermart.session import by_default
+
 ENTRIES_PER_PAGE = 50_000
 
+# What opening a file counts for, in bytes, when files are shared out among tasks.
+_BYTES_PER_OPEN = 16 * 1024
+
 # These have no atomic rename, but show a file only once it is whole, and can refuse a name that is taken.
 _OBJECT_STORES = ("s3:", "s3a:", "gs:")
 
@@ -23,6 +28,15 @@ def escape_glob(location: str) -> str:
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", location)
 
 
+def tuned_for_small_files(spark: SparkSession) -> AbstractContextManager:
+    """Unless told otherwise, Spark spends a task on looking up each file, and another on every 32 files."""
+    settings = {
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": spark.sparkContext.defaultParallelism,
+        "spark.sql.files.openCostInBytes": _BYTES_PER_OPEN,
+    }
+    return by_default(spark, settings)
+
+
 class Entry(NamedTuple):
     name: str
     size: int

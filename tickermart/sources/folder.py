@@ -4,7 +4,7 @@ import fnmatch
 import heapq
 import re
 from collections.abc import Iterable, Iterator
-from contextlib import AbstractContextManager, contextmanager
+from contextlib import contextmanager
 from functools import partial
 from itertools import islice
 
@@ -19,9 +19,8 @@ from tickermart.operators.lines import Scan, file_headers, numbered_lines, parse
 from tickermart.operators.pinning import Pinned, pin_table
 from tickermart.schemas import BAR_COLUMNS
 from tickermart.scratch import new_location
-from tickermart.session import by_default
 from tickermart.sources.file_tasks import copy_files
-from tickermart.sources.filesystem import ENTRIES_PER_PAGE, Entry, Folder, escape_glob
+from tickermart.sources.filesystem import ENTRIES_PER_PAGE, Entry, Folder, escape_glob, tuned_for_small_files
 
 # A price file has lower-case 'csv' anywhere after the first character of its name.
 PRICE_FILES = "*?csv*"
@@ -31,9 +30,6 @@ _UNSCANNABLE_NAME = re.compile(r"^\.|^_[^=]*$|:|\._COPYING_$")
 # Spark takes these suffixes to mean that a file is compressed.
 _FAILED_TO_DECOMPRESS = re.compile(r"FAILED_READ_FILE.* file (\S+\.(?:gz|bz2|deflate|lz4|snappy|zst))\.\s")
 
-# What opening a file counts for, in bytes, when files are shared out among tasks.
-_BYTES_PER_OPEN = 16 * 1024
-
 _LISTING = pa.schema({"file": pa.string(), "size_bytes": pa.int64(), "modified_at": pa.timestamp("ms", "UTC")})
 _LISTING_SCHEMA = "file string, size_bytes bigint, modified_at timestamp"
 
@@ -123,15 +119,6 @@ def file_stream(spark: SparkSession, files_per_batch: int | None = None) -> Data
     return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
 
 
-def tuned_for_small_files(spark: SparkSession) -> AbstractContextManager:
-    """Unless told otherwise, Spark spends a task on looking up each file, and another on every 32 files."""
-    settings = {
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": spark.sparkContext.defaultParallelism,
-        "spark.sql.files.openCostInBytes": _BYTES_PER_OPEN,
-    }
-    return by_default(spark, settings)
-
-
 class _PriceFiles:
     """What one pass over a folder's listing tells about how to read it.
 

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from tickermart.errors import ConcurrentWrite
 from tickermart.functions.calendar import NO_MONTH
 from tickermart.schemas import Layout
-from tickermart.sources.filesystem import Folder, escape_glob
+from tickermart.sources.filesystem import Folder, escape_glob, tuned_for_small_files
 
 # How many marks of one kind, such as 'run/...', a table remembers.
 MARKS_PER_KIND = 256
@@ -122,7 +122,8 @@ class StoredTable:
             position = {"position": "struct<row_index: bigint, file_path: string>"} if with_position else {}
             nulls = (f"cast(NULL AS {type_}) AS `{name}`" for name, type_ in (self.layout.types | position).items())
             return self.spark.range(0).selectExpr(*nulls).limit(0)
-        rows = self.spark.read.schema(self.layout.schema).parquet(*paths, recursiveFileLookup=True)
+        with tuned_for_small_files(self.spark):
+            rows = self.spark.read.schema(self.layout.schema).parquet(*paths, recursiveFileLookup=True)
         if with_position:
             rows = rows.withColumn("position", F.struct("_metadata.row_index", "_metadata.file_path"))
         if not self._months_of(partitions) <= months:
