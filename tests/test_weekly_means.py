@@ -5,16 +5,18 @@ from math import nan
 from pyspark.sql import functions as F
 
 from tests.building import bar, frame, rows_of, staging_rows
+from tests.by_hand import rows
 from tickermart.functions.calendar import MONTH_OF_DATE, MONTH_OF_WEEK_KEY, week_key_order, year_week
 from tickermart.operators.weekly_means import means_by_volume
+from tickermart.plans import queries
 
 
 def test_week_keys_follow_the_calendar_and_can_be_put_in_time_order(spark):
     days = [date(2009, 12, 20) + timedelta(n) for n in range(4400)]
     keyed = frame(spark, "date date", zip(days)).withColumn("year_week", year_week())
-    rows = sorted(keyed.withColumn("order", week_key_order()).collect())
-    assert [row.year_week for row in rows] == [f"{day:%Y%m}{day.isocalendar().week:02}" for day in days]
-    assert [row.order for row in rows] == sorted(row.order for row in rows)
+    found = sorted(keyed.withColumn("order", week_key_order()).collect())
+    assert [row.year_week for row in found] == [f"{day:%Y%m}{day.isocalendar().week:02}" for day in days]
+    assert [row.order for row in found] == sorted(row.order for row in found)
 
 
 def test_a_bar_and_its_fact_row_are_stored_under_the_same_month(spark):
@@ -46,3 +48,18 @@ def test_means_skip_missing_prices_and_rows_without_a_key(spark):
             ("20180205", "10", 7.0),
         ]
     )
+
+
+def test_calendar_columns_start_at_the_cutoff_and_keep_week_53_in_january(answer):
+    bars = [bar(date=day) for day in (date(2012, 12, 31), date(2013, 1, 1), date(2016, 1, 1), date(2013, 12, 30), None)]
+    assert answer(queries.bars_with_calendar, "year month week year_week", staging_bars=bars) == rows(
+        (2013, 1, 1, "20130101"), (2016, 1, 53, "20160153"), (2013, 12, 1, "20131201")
+    )
+
+
+def test_ticker_means_span_volumes_but_not_the_end_of_a_month(answer):
+    friday = date(2016, 4, 1)
+    bars = [bar(1.0, date=date(2016, 3, 30)), bar(2.0, date=date(2016, 3, 31), volume=7), bar(9.0, date=friday)]
+    assert answer(queries.weekly_ticker_means, "year_week name media_close", staging_bars=bars) == rows(
+        ("20160313", "A", 1.5), ("20160413", "A", 9.0)
+    )
