@@ -56,6 +56,7 @@ def test_families_of_edited_texts_match_brute_force(spark, compared_pairs, width
     texts += [prose(chance, chance.randrange(9), vocabulary=6) for _ in range(60)]
     chance.shuffle(texts)
     rows = list(enumerate(texts))
+    rows += rows[::3] * 2
     assert components(spark, rows, width=width, threshold=float(threshold)) == brute_force(rows, width, threshold)
     assert all(compared_pairs)
 

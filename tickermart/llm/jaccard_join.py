@@ -21,7 +21,7 @@ from tickermart.llm.fragments import FRAGMENTS, OUTLINES, Cutter
 from tickermart.llm.jaccard_pairs import pairs_by_differences, pairs_with_pivots
 from tickermart.operators.components import connected_groups
 from tickermart.operators.keyed import look_up
-from tickermart.operators.pinning import Pinned, pin
+from tickermart.operators.pinning import Pinned, pin, pin_table
 from tickermart.scratch import store
 
 
@@ -67,7 +67,9 @@ def join_similar(docs: DataFrame, width: int = 5, threshold: float = 0.8, fragme
     pairs = pin(pairs_with_pivots(outlines, sets))
     paired = pin(sets.join(_ends(pairs.rows), "node", "left_semi"))
     cut = apply_kernel(partial(cutter.fragments, count=fragments), F.col("text"), FRAGMENTS)
-    shingles = store(texts.join(paired.as_join_side(), "row_key").select("node", cut.alias("fragments")))
+    fetched = pin_table(texts.join(paired.as_join_side(), "row_key").select("node", cut.alias("fragments")))
+    # Repeated rows share their key, and so are fetched several times.
+    shingles = fetched.rows if fetched.count == paired.count else store(fetched.rows.dropDuplicates(["node"]))
 
     compared = store(_overlaps(pairs, shingles))
     links = compared.where(_is_similar(cutter.threshold)).drop("is_common")

@@ -1,4 +1,4 @@
-"""A smoothed model of single words, the baseline that a language model should beat."""
+"""A smoothed model of single words, as a baseline to compare a language model with."""
 
 from dataclasses import dataclass
 
