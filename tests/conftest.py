@@ -29,7 +29,6 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         # Far from UTC and from each other, so that any dependence on a time zone shows.
         "spark.sql.session.timeZone": "Pacific/Auckland",
         "spark.driver.extraJavaOptions": "-Duser.timezone=America/Denver",
-        "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.driver.memory": "4g",
         "spark.ui.showConsoleProgress": "false",
     }

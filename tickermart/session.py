@@ -14,6 +14,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Recording the Python call site of every column expression takes longer than a small job does.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One micro-batch generates more than the usual hundred classes, and the next would compile them all again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.ui.enabled": "false",
 }
 

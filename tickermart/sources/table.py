@@ -17,7 +17,7 @@ from collections import Counter
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass, field, replace
 from enum import StrEnum
-from functools import reduce
+from functools import cached_property, reduce
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -166,7 +166,7 @@ class StoredTable:
         """Replace every row."""
         return self.commit(rows, replacing=self.months, marks=marks)
 
-    @property
+    @cached_property
     def _manifests(self) -> Folder:
         return Folder(self.spark, f"{self.location}/versions")
 
