@@ -72,7 +72,9 @@ def one_per_group(docs: DataFrame, members: DataFrame) -> DataFrame:
     Args:
         members: row_key, group and kept of the rows in groups. If several are marked as kept, one stays.
     """
-    members = pin_table(members.groupBy("row_key", "group", "kept").count())
+    # With `group` among its keys, this aggregate would keep a join before it from splitting a hot group.
+    rows = members.groupBy("row_key").agg(F.first("group"), F.first("kept"), F.count("*"))
+    members = pin_table(rows.toDF("row_key", "group", "kept", "count"))
     kept, dropped = members.rows.where("kept"), members.rows.where("NOT kept")
     # Only rows that share an id can tie. Where none do, the documents are read just once.
     contested = kept.groupBy("group").agg(F.sum("count").alias("n_kept")).where("n_kept > 1")
