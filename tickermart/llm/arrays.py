@@ -6,12 +6,15 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Small enough for the arrays made from one slice to stay in the processor's cache.
 SLICE_BYTES = 2**20
 
+# A batch is held outside the JVM's heap and again in the Python worker. Spark's usual one is 64 MiB of text.
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 2_000_000
+
 
 @dataclass(frozen=True)
 class Ragged:
@@ -145,6 +148,32 @@ def apply_kernel(
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             yield from map(kernel, slices(batch, max_bytes))
+        _release_memory()
 
+    _limit_batches(SparkSession.active())
     # Otherwise a filter on the result would be pushed down as a second evaluation.
     return F.arrow_udf(run, return_type).asNondeterministic()(column)
+
+
+def map_batches(
+    rows: DataFrame, convert: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str
+) -> DataFrame:
+    """`mapInArrow` in as little memory as `apply_kernel` takes."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from convert(batches)
+        _release_memory()
+
+    _limit_batches(rows.sparkSession)
+    return rows.mapInArrow(run, schema)
+
+
+def _limit_batches(spark: SparkSession) -> None:
+    """Results are computed whenever the caller uses them, so the setting must stay. The user's own is kept."""
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+
+
+def _release_memory() -> None:
+    """A worker outlives its task, and would hold on to all that Arrow has freed."""
+    pa.default_memory_pool().release_unused()

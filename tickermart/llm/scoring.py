@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickermart.llm.arrays import Ragged, apply_kernel, slices, struct_of
+from tickermart.llm.arrays import Ragged, apply_kernel, map_batches, slices, struct_of
 from tickermart.llm.documents import whole_text
 from tickermart.scratch import store
 
@@ -59,11 +59,8 @@ def count_events(docs: DataFrame, events: Events) -> DataFrame:
                 yield from pending.pop(0).to_batches()
         if pending:
             yield from added_up(pending).to_batches()
-        # A worker outlives its task, and would hold on to all that Arrow has freed.
-        pending.clear()
-        pa.default_memory_pool().release_unused()
 
-    partial_counts = docs.select(whole_text().alias("text")).mapInArrow(count, "event bigint, count bigint")
+    partial_counts = map_batches(docs.select(whole_text().alias("text")), count, "event bigint, count bigint")
     return partial_counts.groupBy("event").agg(F.sum("count").alias("count"))
 
 

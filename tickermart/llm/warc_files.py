@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tickermart.llm.arrays import SLICE_BYTES, apply_kernel, slices
+from tickermart.llm.arrays import SLICE_BYTES, apply_kernel, map_batches, slices
 from tickermart.llm.documents import whole_text
 from tickermart.llm.warc_format import (
     RECORD_END,
@@ -101,7 +101,7 @@ def read_records(spark: SparkSession, folder: str, with_bodies: bool = True) ->
                     del record["payload"]
                 yield record | {"archive": archive, "record_no": number}
 
-    return chunks.mapInArrow(lambda batches: _in_batches(records(batches), schema), RECORD_SCHEMA)
+    return map_batches(chunks, lambda batches: _in_batches(records(batches), schema), RECORD_SCHEMA)
 
 
 def _records(date: str, page: dict, original: dict | None, payload: bytes) -> bytes:
