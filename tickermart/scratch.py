@@ -14,11 +14,7 @@ from tickermart.sources.filesystem import escape_glob
 
 SETTING = "spark.checkpoint.dir"
 
-_STORE_SETTINGS = {
-    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
-    # A batch for Python is held outside the heap, and again in the worker.
-    "spark.sql.execution.arrow.maxBytesPerBatch": 8_000_000,
-}
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 _scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
@@ -80,7 +76,7 @@ def scratch_scope() -> Iterator[None]:
 
 def _store_at(location: str, rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
-    with by_default(spark, _STORE_SETTINGS):
+    with by_default(spark, _RELEASE_SHUFFLES):
         rows.write.parquet(location)
     return spark.read.schema(rows.schema).parquet(escape_glob(location))
 
