@@ -2,12 +2,13 @@
 
 import pytest
 
-from tests.building import MONDAY, NOW, bar, rows_of, staging_rows, write_prices
+from tests.building import MONDAY, NOW, bar, received_rows, rows_of, staging_rows, write_prices
 from tests.shuffles import rows_shuffled_by
 from tickermart.operators.pinning import BROADCAST_SETTING
 from tickermart.operators.sieve import sieve
 from tickermart.plans.refresh import refresh_fact
 from tickermart.schemas import FACT, PRICES, STAGING
+from tickermart.streaming import feed
 from tickermart.streaming.ingest import ingest_new_files
 
 N_STORED = 20_000
@@ -46,3 +47,10 @@ def test_ingest_leaves_other_stored_rows_out_of_its_shuffles(stocked, landing):
     write_prices(landing, "a.csv", *LINES)
     assert rows_shuffled_by(lambda: ingest_new_files(stocked, str(landing), NOW)) < N_STORED / 2
     assert rows_of(stocked.read(FACT), "media_close") == {(1.0,): N_STORED - 200, (2.0,): 400}
+
+
+def test_alerts_leave_other_stored_days_out_of_their_shuffles(spark, stocked, tmp_path):
+    received_rows(spark, BATCH).write.parquet(folder := str(tmp_path / "feed"))
+    stream = feed.read_feed(spark, folder)
+    assert rows_shuffled_by(lambda: feed.raise_restatement_alerts(stocked, stream)) < N_STORED / 2
+    assert rows_of(stocked.read(feed.ALERTS), "kind") == {("new_close",): 200, ("new_volume",): 200}
