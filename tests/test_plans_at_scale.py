@@ -84,6 +84,15 @@ def test_series_are_reduced_to_days_before_the_only_shuffle_by_ticker(spark, odd
     assert shuffles == ["name", "name, date"]
 
 
+def test_breakouts_get_more_tasks_as_the_table_grows(spark, tmp_path):
+    cores = spark.sparkContext.defaultParallelism
+    for tasks in (2 * cores, 4 * cores):
+        folder, bars = tmp_path / str(tasks), [bar(name=f"T{n}") for n in range(10 * tasks)]
+        staging_rows(spark, bars).write.parquet(f"{folder}/staging_bars.parquet")
+        with patch("tickermart.operators.sizing.ROWS_PER_TASK", 10):
+            assert all_queries()["year_high_low_breakouts"](spark, str(folder)).rdd.getNumPartitions() == tasks
+
+
 @pytest.mark.parametrize("name", ["weekly_top_movers", "fact_top_volume_tickers"])
 def test_rankings_are_cut_before_their_shuffle(spark, odd_snapshot, name):
     assert re.search(r"WindowGroupLimit.*Partial", final_plan(all_queries()[name](spark, odd_snapshot)))

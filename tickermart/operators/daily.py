@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tickermart.functions.numbers import clip, finite, nan_as_null
 from tickermart.operators.keyed import greatest_per_key
+from tickermart.operators.sizing import tasks_for
 from tickermart.schemas import PRICES
 
 TICKER_DAY = ("name", "date")
@@ -49,6 +50,11 @@ def daily_bars(bars: DataFrame, prices: Sequence[str] = ()) -> DataFrame:
     return greatest_per_key(rows, TICKER_DAY, ("volume", "close", *prices))
 
 
+def daily_bars_by_ticker(bars: DataFrame) -> DataFrame:
+    """Daily bars in partitions of whole tickers that do not grow with the table, for steps with several sorts."""
+    return daily_bars(bars).repartition(tasks_for(bars), "name")
+
+
 def full_daily_bars(bars: DataFrame) -> DataFrame:
     """Daily bars with all four prices."""
     return daily_bars(bars, ("open", "high", "low"))

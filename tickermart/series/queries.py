@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickermart.operators.daily import daily_bars, full_daily_bars
+from tickermart.operators.daily import daily_bars, daily_bars_by_ticker, full_daily_bars
 from tickermart.series import backtest, continuity, risk, signals
 from tickermart.sources.snapshot import Snapshot
 
@@ -44,7 +44,7 @@ def moving_average_crossovers(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def year_high_low_breakouts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The days on which a ticker closes at a new 52-week high or low."""
-    return signals.breakouts(daily_bars(Snapshot(spark, sf_dir).staging_bars))
+    return signals.breakouts(daily_bars_by_ticker(Snapshot(spark, sf_dir).staging_bars))
 
 
 def volume_spikes(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -37,6 +37,7 @@ def breakouts(daily: DataFrame, days: int = 364) -> DataFrame:
 
     Spark would recompute such a sliding frame for every row. But with time cut into blocks of that many
     days, a lookback is the start of one block plus the end of the one before, and both are running extremes.
+    That takes four sorts in one task, so a large table should come from `daily_bars_by_ticker`.
     """
     own_block = Window.partitionBy("name", "block").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
     highs, lows = [F.max("close").over(own_block)], [F.min("close").over(own_block)]
