@@ -6,6 +6,7 @@ from tests.building import MONDAY, NOW, bar, received_rows, rows_of, staging_row
 from tests.shuffles import rows_shuffled_by
 from tickermart.operators.pinning import BROADCAST_SETTING
 from tickermart.operators.sieve import sieve
+from tickermart.plans import corrections
 from tickermart.plans.refresh import refresh_fact
 from tickermart.schemas import FACT, PRICES, STAGING
 from tickermart.streaming import feed
@@ -54,3 +55,9 @@ def test_alerts_leave_other_stored_days_out_of_their_shuffles(spark, stocked, tm
     stream = feed.read_feed(spark, folder)
     assert rows_shuffled_by(lambda: feed.raise_restatement_alerts(stocked, stream)) < N_STORED / 2
     assert rows_of(stocked.read(feed.ALERTS), "kind") == {("new_close",): 200, ("new_volume",): 200}
+
+
+def test_change_feed_leaves_other_stored_rows_out_of_its_shuffles(spark, stocked):
+    received = received_rows(spark, BATCH)
+    assert rows_shuffled_by(lambda: corrections.merge_and_publish_changes(stocked, received, NOW, "a")) < N_STORED / 2
+    assert rows_of(stocked.read(corrections.CHANGE_FEED), "action") == {("update",): 200, ("insert",): 200}
