@@ -1,6 +1,7 @@
 """What jobs shuffle when a batch is too large to broadcast, yet far smaller than the stored tables."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.building import MONDAY, NOW, bar, received_rows, rows_of, staging_rows, write_prices
 from tests.shuffles import rows_shuffled_by
@@ -61,3 +62,9 @@ def test_change_feed_leaves_other_stored_rows_out_of_its_shuffles(spark, stocked
     received = received_rows(spark, BATCH)
     assert rows_shuffled_by(lambda: corrections.merge_and_publish_changes(stocked, received, NOW, "a")) < N_STORED / 2
     assert rows_of(stocked.read(corrections.CHANGE_FEED), "action") == {("update",): 200, ("insert",): 200}
+
+
+def test_backlog_does_not_shuffle_the_stored_keys_for_each_load(spark, stocked):
+    received = received_rows(spark, BATCH).withColumn("batch_no", F.expr("int(row_id div 200)"))
+    assert rows_shuffled_by(lambda: corrections.merge_backlog(stocked, received)) < N_STORED / 2
+    assert rows_of(stocked.read(STAGING), "close") == {(1.0,): N_STORED - 200, (2.0,): 400}
