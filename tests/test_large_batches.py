@@ -8,6 +8,7 @@ from tests.shuffles import rows_shuffled_by
 from tickermart.operators.pinning import BROADCAST_SETTING
 from tickermart.operators.sieve import sieve
 from tickermart.plans import corrections
+from tickermart.plans.full_run import load_and_refresh
 from tickermart.plans.refresh import refresh_fact
 from tickermart.schemas import FACT, PRICES, STAGING
 from tickermart.streaming import feed
@@ -68,3 +69,9 @@ def test_backlog_does_not_shuffle_the_stored_keys_for_each_load(spark, stocked):
     received = received_rows(spark, BATCH).withColumn("batch_no", F.expr("int(row_id div 200)"))
     assert rows_shuffled_by(lambda: corrections.merge_backlog(stocked, received)) < N_STORED / 2
     assert rows_of(stocked.read(STAGING), "close") == {(1.0,): N_STORED - 200, (2.0,): 400}
+
+
+def test_main_job_shuffles_staging_once(stocked, landing):
+    write_prices(landing, "a.csv", *LINES)
+    assert rows_shuffled_by(lambda: load_and_refresh(stocked, str(landing), NOW)) < 1.5 * N_STORED
+    assert rows_of(stocked.read(FACT), "media_close") == {(1.0,): N_STORED - 200, (2.0,): 400}
