@@ -75,3 +75,11 @@ def test_main_job_shuffles_staging_once(stocked, landing):
     write_prices(landing, "a.csv", *LINES)
     assert rows_shuffled_by(lambda: load_and_refresh(stocked, str(landing), NOW)) < 1.5 * N_STORED
     assert rows_of(stocked.read(FACT), "media_close") == {(1.0,): N_STORED - 200, (2.0,): 400}
+
+
+def test_incremental_refresh_leaves_untouched_groups_out_of_its_shuffles(spark, stocked):
+    refresh_fact(stocked, NOW)
+    received = received_rows(spark, BATCH)
+    assert rows_shuffled_by(lambda: corrections.merge_and_refresh(stocked, received, NOW)) < N_STORED / 2
+    expected = {(1.0, None): N_STORED - 200, (2.0, NOW): 200, (2.0, None): 200}
+    assert rows_of(stocked.read(FACT), "media_close", "created_at") == expected
