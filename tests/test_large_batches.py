@@ -83,3 +83,14 @@ def test_incremental_refresh_leaves_untouched_groups_out_of_its_shuffles(spark,
     assert rows_shuffled_by(lambda: corrections.merge_and_refresh(stocked, received, NOW)) < N_STORED / 2
     expected = {(1.0, None): N_STORED - 200, (2.0, NOW): 200, (2.0, None): 200}
     assert rows_of(stocked.read(FACT), "media_close", "created_at") == expected
+
+
+def test_resumed_run_shuffles_staging_only_for_its_refresh(stocked, landing):
+    write_prices(landing, "a.csv", *LINES)
+
+    def shuffled(**options) -> int:
+        return rows_shuffled_by(lambda: load_and_refresh(stocked, str(landing), NOW, run_id="a", **options))
+
+    assert shuffled(stop_after_load=True) < N_STORED / 2
+    assert shuffled() < 1.5 * N_STORED
+    assert rows_of(stocked.read(FACT), "media_close") == {(1.0,): N_STORED - 200, (2.0,): 400}
