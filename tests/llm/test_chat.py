@@ -83,6 +83,21 @@ def test_segments_do_not_change_what_an_example_says(spark, either_size):
     assert examples(4) == whole
 
 
+@pytest.mark.parametrize("segment_turns", [7, SEGMENT_TURNS, 1000])
+def test_long_and_short_conversations_give_whole_examples_and_their_full_length(spark, segment_turns):
+    exchanges, exchange = {1: 2, None: SEGMENT_TURNS // 2 + 3}, "[INST]é[/INST][REPLY]é</s>"
+    rows = [(n, turn, ("user", "assistant")[turn % 2], "é") for n in exchanges for turn in range(2 * exchanges[n])]
+    texts = {(n, 2 * k): "<s>" + exchange * k for n in exchanges for k in range(1, exchanges[n] + 1)}
+    examples = expand_replies(turns(spark, rows), segment_turns=segment_turns)
+    assert rows_of(examples.read_back(), "conv_id", "formatted_chars") == {
+        (n, sum(len(text) for (own, _), text in texts.items() if own == n)): 1 for n in exchanges
+    }
+    assert rows_of(examples.written_out()) == {
+        (*example, text, len(text) - len("é</s>"), len(text) - len("</s>"), False, 0): 1
+        for example, text in texts.items()
+    }
+
+
 def test_an_endless_conversation_gives_short_rows_and_loses_no_reply(spark):
     role = "if(id % 2 = 0, 'user', 'assistant') AS role"
     rows = spark.range(60_000).selectExpr("if(id < 20000, 0, id div 4) AS conv_id", "id AS turn", role, "'Hm.' AS text")

@@ -5,11 +5,12 @@ reply itself is under the loss mask. So each reply is trained on exactly once, w
 
 A conversation may have any number of turns. It is therefore cut into segments, which is all that a task
 gathers. Examples share the segments before their own, so they take space in proportion to the turns.
+That is only how they are held: written out or read back, they are the same wherever the cuts fall.
 """
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickermart.llm.chat_template import ASSISTANT, DEFAULT_TEMPLATE, Template
@@ -39,33 +40,49 @@ class Examples:
     template: Template
 
     def written_out(self) -> DataFrame:
-        """`rows`, and for each example a further row, with an empty mask, per segment before its own.
+        """`rows` as if no conversation were cut: one per example, with its whole text and the mask within that.
 
-        Every example is then complete in itself, at a size that grows with the square of a conversation's.
+        Their size grows with the square of a conversation's. The work is spread by segment.
         """
-        earlier = self.rows.where("segment > 0").select(
-            _conversation(), "n_turns", "segmented", F.expr("explode(sequence(0L, segment - 1)) AS segment")
+        place = ["conversation", "segment"]
+        later = self.rows.where("segment > 0").select("*", _conversation())
+        segments = self.segments.select(_conversation(), F.col("segment").alias("earlier"), "text")
+        contexts = (
+            later.select(*place)
+            .distinct()
+            .withColumn("earlier", F.expr("explode(sequence(0L, segment - 1))"))
+            .join(segments, ["conversation", "earlier"])
+            .groupBy(*place)
+            .agg(F.expr("concat_ws('', sort_array(collect_list(struct(earlier, text))).text) AS context"))
         )
-        copies = earlier.join(self.segments.select("*", _conversation()), ["conversation", "segment"])
-        unmasked = copies.withColumns({"loss_start": F.lit(0), "loss_end": F.lit(0)})
-        return self.rows.union(unmasked.select(*self.rows.columns))
+        mask = {end: F.col(end) + F.length("context") for end in ("loss_start", "loss_end")}
+        completed = later.join(contexts, place).withColumns({"text": F.concat("context", "text"), **mask})
+        whole = self.rows.where("segment = 0").union(completed.select(*self.rows.columns))
+        return whole.withColumns({"segmented": F.lit(False), "segment": F.expr("0L")})
 
     def read_back(self) -> DataFrame:
         """What the examples say of each conversation, for auditing those that fit in one row.
 
         Returns conv_id, turns (as in its longest example), trained_text (all that is under a mask, in
-        order), n_examples and formatted_chars (the length of all its rows and segments).
+        order), n_examples and formatted_chars (the length of all its examples, each with its whole context).
         """
-        segments = self.segments.groupBy(_conversation()).agg(
-            F.expr("sort_array(collect_list(struct(segment, text))).text AS segments"),
-            F.expr("sum(length(text)) AS segment_chars"),
+        up_to_here = Window.partitionBy("conversation").orderBy("segment")
+        segments = (
+            self.segments.select("*", _conversation())
+            .withColumn("start", F.sum(F.length("text")).over(up_to_here) - F.length("text"))
+            .groupBy("conversation")
+            .agg(
+                F.expr("sort_array(collect_list(struct(segment, text))).text AS segments"),
+                F.expr("sort_array(collect_list(start)) AS starts"),
+            )
         )
+        shared_chars = F.expr("aggregate(own_segments, 0L, (chars, own) -> chars + starts[int(own)])")
         continued = (
             self._summaries("segmented")
             .select("*", _conversation())
             .join(segments, "conversation")
             .withColumn("text", F.expr("concat_ws('', slice(segments, 1, int(segment)), text)"))
-            .withColumn("formatted_chars", F.expr("formatted_chars + segment_chars"))
+            .withColumn("formatted_chars", F.col("formatted_chars") + shared_chars)
         )
         # Taken by themselves, the others are still grouped by conversation and need no shuffle.
         whole = self._summaries("NOT segmented")
@@ -83,6 +100,7 @@ class Examples:
             .agg(
                 F.expr("max_by(text, n_turns) AS text"),
                 F.expr("max(segment) AS segment"),
+                F.expr("collect_list(segment) AS own_segments"),
                 F.expr("concat_ws('', sort_array(collect_list(struct(n_turns, trained))).trained) AS trained_text"),
                 F.expr("count(*) AS n_examples"),
                 F.expr("sum(length(text)) AS formatted_chars"),
