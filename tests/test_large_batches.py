@@ -1,5 +1,7 @@
 """What jobs shuffle when a batch is too large to broadcast, yet far smaller than the stored tables."""
 
+from datetime import date
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -10,6 +12,7 @@ from tickermart.operators.sieve import sieve
 from tickermart.plans import corrections
 from tickermart.plans.full_run import load_and_refresh
 from tickermart.plans.refresh import refresh_fact
+from tickermart.plans.sandbox import Sandbox
 from tickermart.schemas import FACT, PRICES, STAGING
 from tickermart.streaming import feed
 from tickermart.streaming.ingest import ingest_new_files
@@ -20,6 +23,9 @@ N_STORED = 20_000
 BATCH = [bar(2.0, name=f"T{n}", volume=volume) for n in range(200) for volume in (0, 99)]
 LINES = [f"{MONDAY},2,2,2,2,{row['volume']},{row['name']}" for row in BATCH]
 
+# Bars of a month that is not stored yet.
+NEW_MONTH = [bar(3.0, name=f"T{n}", date=date(2016, 2, 1)) for n in range(5000)]
+
 
 @pytest.fixture
 def stocked(spark, mart, configure):
@@ -94,3 +100,20 @@ def test_resumed_run_shuffles_staging_only_for_its_refresh(stocked, landing):
     assert shuffled(stop_after_load=True) < N_STORED / 2
     assert shuffled() < 1.5 * N_STORED
     assert rows_of(stocked.read(FACT), "media_close") == {(1.0,): N_STORED - 200, (2.0,): 400}
+
+
+def test_alerts_shuffle_neither_new_months_nor_the_other_volumes_of_a_day(spark, stocked, tmp_path):
+    stocked.open(STAGING).commit(staging_rows(spark, [bar(volume=volume) for volume in range(5000)]))
+    incoming = [bar(1.0), bar(2.0), bar(volume=-1), *NEW_MONTH]
+    received_rows(spark, incoming).write.parquet(folder := str(tmp_path / "feed"))
+    assert rows_shuffled_by(lambda: feed.raise_restatement_alerts(stocked, feed.read_feed(spark, folder))) < 100
+    expected = {(1, "new_close", 1.0): 1, (2, "new_volume", None): 1}
+    assert rows_of(stocked.read(feed.ALERTS), "row_id", "kind", "stored_close") == expected
+
+
+def test_a_snapshot_is_restored_whole_without_a_shuffle(spark, tmp_path):
+    bars = staging_rows(spark, [bar(), bar(), bar(date=None), bar(name=None), *NEW_MONTH[:3]])
+    bars.write.parquet(str(tmp_path / "staging_bars.parquet"))
+    sandbox = Sandbox(spark, str(tmp_path))
+    assert rows_shuffled_by(lambda: sandbox.restore("staging_bars")) == 0
+    assert rows_of(sandbox.mart.read(STAGING)) == rows_of(bars)

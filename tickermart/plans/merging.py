@@ -51,9 +51,17 @@ def pin_batch(rows: DataFrame, layout: Layout = STAGING) -> Pinned:
     return pin(rows, months=months_touched(layout))
 
 
+def split_by_month(table: StoredTable, batch: Pinned) -> tuple[Pinned, DataFrame]:
+    """The batch's rows in months that the table holds, and the others, which cannot match a stored row."""
+    held = table.months.intersection(batch.metrics["months"])
+    may_match = F.lit(True) if len(held) == len(batch.metrics["months"]) else F.expr(table.layout.in_months(held))
+    return batch.reduced_to(batch.rows.where(may_match)), batch.rows.where(~may_match)
+
+
 def rows_near(table: StoredTable, batch: Pinned, keys: Sequence[str]) -> DataFrame:
     """The stored rows that match the batch, and any others that cannot be ruled out without a shuffle."""
-    return batch.narrow(table.around(batch.rows).read(batch.metrics["months"]), keys)
+    candidates, _ = split_by_month(table, batch)
+    return candidates.narrow(table.around(batch.rows).read(batch.metrics["months"]), keys)
 
 
 def merge_into(

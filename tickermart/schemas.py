@@ -3,6 +3,7 @@
 A bar is one ticker's prices and traded volume on one day.
 """
 
+from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import date
 
@@ -60,6 +61,10 @@ class Layout:
     def columns(self) -> list[str]:
         return list(self.types)
 
+    def in_months(self, months: Collection[int]) -> str:
+        """A SQL condition, never null, for the rows that are stored under one of these months."""
+        return f"({self.month} IN ({', '.join(map(str, sorted(months)))}))" if months else "false"
+
 
 STAGING = Layout("staging", f"{BAR_SCHEMA}, {STAMP} timestamp_ntz", MONTH_OF_DATE, ("name", "date"))
 FACT = Layout(

@@ -18,7 +18,7 @@ from tickermart.operators.merge import MergeRule
 from tickermart.operators.weekly_means import dated_from, mean_prices
 from tickermart.plans.corrections import last_received
 from tickermart.plans.mart import Mart
-from tickermart.plans.merging import pin_batch, rows_near, upsert_aggregates
+from tickermart.plans.merging import pin_batch, rows_near, split_by_month, upsert_aggregates
 from tickermart.schemas import (
     BAR_COLUMNS,
     BAR_KEY,
@@ -141,20 +141,27 @@ def raise_restatement_alerts(mart: Mart, feed: DataFrame) -> None:
     def apply(batch: MicroBatch) -> None:
         alerts = mart.open(ALERTS)
         if batch.is_due(alerts):
-            bars = pin_batch(batch.rows.select("row_id", *BAR_COLUMNS))
-            stored = rows_near(mart.open(STAGING), bars, TICKER_DAY)
-            alerts.commit(find_restatements(bars.rows, stored), marks=batch.marks)
+            staging = mart.open(STAGING)
+            bars, _ = split_by_month(staging, pin_batch(batch.rows.select("row_id", *BAR_COLUMNS)))
+            stored, stored_days = (rows_near(staging, bars, keys) for keys in (BAR_KEY, TICKER_DAY))
+            alerts.commit(find_restatements(bars.rows, stored, stored_days), marks=batch.marks)
 
     drain(feed.where(none_null(BAR_KEY)), mart.stream_checkpoint(ALERTS.name), apply)
 
 
-def find_restatements(incoming: DataFrame, stored: DataFrame) -> DataFrame:
-    """The incoming rows that bring a stored day a 'new_volume', or a stored key a 'new_close'."""
+def find_restatements(incoming: DataFrame, stored: DataFrame, stored_days: DataFrame | None = None) -> DataFrame:
+    """The incoming rows that bring a stored day a 'new_volume', or a stored key a 'new_close'.
+
+    Args:
+        stored_days: Rows that tell which tickers and days are stored. With them, `stored` needs to hold only
+            the rows with an incoming key, and not the other volumes of their days.
+    """
+    days = (stored if stored_days is None else stored_days).select(*TICKER_DAY).distinct()
     # Structs compare null as equal to null, which plain join keys do not.
     incoming, stored = (without_nan(rows).withColumn("quote", F.struct("close")) for rows in (incoming, stored))
     quotes = stored.where(none_null(TICKER_DAY)).select(*BAR_KEY, "quote").distinct()
     keys = quotes.groupBy(*BAR_KEY).agg(F.max("quote").alias("greatest"))
-    on_stored_days = look_up(incoming, quotes.select(*TICKER_DAY).distinct(), TICKER_DAY, "left_semi")
+    on_stored_days = look_up(incoming, days, TICKER_DAY, "left_semi")
     unknown = look_up(on_stored_days, quotes, (*BAR_KEY, "quote"), "left_anti")
     return look_up(unknown, keys, BAR_KEY).selectExpr(
         "row_id",
