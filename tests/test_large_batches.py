@@ -117,3 +117,14 @@ def test_a_snapshot_is_restored_whole_without_a_shuffle(spark, tmp_path):
     sandbox = Sandbox(spark, str(tmp_path))
     assert rows_shuffled_by(lambda: sandbox.restore("staging_bars")) == 0
     assert rows_of(sandbox.mart.read(STAGING)) == rows_of(bars)
+
+
+def test_change_feed_shuffles_bars_of_new_months_only_to_store_them(spark, stocked):
+    received = received_rows(spark, [BATCH[0], *NEW_MONTH])
+    shuffled = rows_shuffled_by(lambda: corrections.merge_and_publish_changes(stocked, received, NOW, "a"))
+    # Once to find the last received, and once for each of the two tables.
+    assert shuffled < 3.1 * len(NEW_MONTH)
+    changes = rows_of(stocked.read(corrections.CHANGE_FEED), "action", "stored_rows", "close", "old_close")
+    assert changes == {("update", 1, 2.0, 1.0): 1, ("insert", 0, 3.0, None): len(NEW_MONTH)}
+    expected = {(1.0, None): N_STORED - 1, (2.0, NOW): 1, (3.0, None): len(NEW_MONTH)}
+    assert rows_of(stocked.read(STAGING), "close", "created_at") == expected

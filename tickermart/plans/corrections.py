@@ -19,7 +19,7 @@ from tickermart.operators.daily import without_nan
 from tickermart.operators.keyed import greatest_per_key
 from tickermart.operators.merge import STAGING_RULE, MergeRule, OnMatch
 from tickermart.plans.mart import Mart
-from tickermart.plans.merging import MergeReport, merge_into, pin_batch, rows_near
+from tickermart.plans.merging import MergeReport, merge_into, pin_batch, rows_near, split_by_month
 from tickermart.plans.refresh import refresh_touched_groups
 from tickermart.schemas import BAR_COLUMNS, BAR_KEY, CUTOFF, PRICES, RECEIPT_ORDER, STAGING, Layout
 from tickermart.scratch import scratch_scope
@@ -120,7 +120,8 @@ def merge_and_publish_changes(mart: Mart, received: DataFrame, run_time: datetim
     marks = {mark: run_time.isoformat()}
     batch = pin_batch(without_nan(last_received(received)).select(*BAR_COLUMNS))
     if mark not in feed.marks:
-        changes = describe_changes(rows_near(staging, batch, BAR_KEY), batch.rows)
+        candidates, new = split_by_month(staging, batch)
+        changes = describe_changes(rows_near(staging, batch, BAR_KEY), candidates.rows).unionByName(_as_inserts(new))
         feed.commit(changes.withColumn("run_id", F.lit(run_id)), marks=marks)
     if mark not in staging.marks:
         merge_into(staging, batch, STAGING_RULE, run_time, marks)
@@ -143,3 +144,8 @@ def describe_changes(stored: DataFrame, batch: DataFrame) -> DataFrame:
         .where("in_batch")
         .selectExpr(*BAR_KEY, action, "stored_rows", *PRICES, "old_close")
     )
+
+
+def _as_inserts(bars: DataFrame) -> DataFrame:
+    """What `describe_changes` says of bars whose keys are known not to be stored."""
+    return bars.selectExpr(*BAR_KEY, "'insert' AS action", "0L AS stored_rows", *PRICES, "double(NULL) AS old_close")

@@ -73,10 +73,9 @@ def merge_into(
         AmbiguousMatch: Several batch rows would change the same stored row. Nothing was written.
     """
     changes_matches = rule.on_match is not OnMatch.KEEP
-    # A batch of nothing but new months cannot match, and need not be shuffled to find that out.
-    candidates = batch.rows.limit(0) if table.months.isdisjoint(batch.metrics["months"]) else batch.rows
+    candidates, new = split_by_month(table, batch)
     matches = pin(
-        find_matches(rows_near(table, batch, rule.keys), candidates, rule),
+        find_matches(rows_near(table, batch, rule.keys), candidates.rows, rule),
         months=months_touched(table.layout),
         batch_rows=F.expr("coalesce(sum(batch_rows), 0)"),
         stored_rows=F.expr("coalesce(sum(stored_rows), 0)"),
@@ -87,7 +86,8 @@ def merge_into(
     inserted = batch.count - matches.metrics["batch_rows"] if rule.insert else 0
     added = None
     if inserted:
-        added = stamped(_unmatched(batch.rows, matches, rule), rule, run_time if rule.stamp_inserts else None)
+        unmatched = new.unionByName(_unmatched(candidates.rows, matches, rule))
+        added = stamped(unmatched, rule, run_time if rule.stamp_inserts else None)
 
     if changes_matches and matches.count:
         merged = _change_matched_rows(table.around(matches.rows), matches, added, rule, run_time, marks)
