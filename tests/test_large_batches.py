@@ -1,11 +1,12 @@
 """What jobs shuffle when a batch is too large to broadcast, yet far smaller than the stored tables."""
 
+from dataclasses import replace
 from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.building import MONDAY, NOW, bar, received_rows, rows_of, staging_rows, write_prices
+from tests.building import MONDAY, NOW, bar, frame, received_rows, rows_of, staging_rows, write_prices
 from tests.shuffles import rows_shuffled_by
 from tickermart.operators.pinning import BROADCAST_SETTING
 from tickermart.operators.sieve import sieve
@@ -128,3 +129,18 @@ def test_change_feed_shuffles_bars_of_new_months_only_to_store_them(spark, stock
     assert changes == {("update", 1, 2.0, 1.0): 1, ("insert", 0, 3.0, None): len(NEW_MONTH)}
     expected = {(1.0, None): N_STORED - 1, (2.0, NOW): 1, (3.0, None): len(NEW_MONTH)}
     assert rows_of(stocked.read(STAGING), "close", "created_at") == expected
+
+
+def test_incremental_refresh_shuffles_the_groups_of_a_new_month_once(spark, stocked):
+    received = received_rows(spark, [BATCH[0], *NEW_MONTH])
+    # Once to find the last received, and once for each of the two tables.
+    assert rows_shuffled_by(lambda: corrections.merge_and_refresh(stocked, received, NOW)) < 3.1 * len(NEW_MONTH)
+    assert rows_of(stocked.read(FACT), "media_close", "created_at") == {(2.0, None): 1, (3.0, None): len(NEW_MONTH)}
+
+
+def test_incremental_refresh_keeps_untouched_fact_rows_of_a_month_new_to_staging(spark, mart, nothing_is_small):
+    mart = replace(mart, buckets=4)
+    stored = [("20160205", f"T{n}", "10", *[9.0] * 4, None) for n in range(1, 21)]
+    mart.open(FACT).commit(frame(spark, FACT.schema, stored))
+    corrections.merge_and_refresh(mart, received_rows(spark, NEW_MONTH[:2]), NOW)
+    assert rows_of(mart.read(FACT), "media_close", "created_at") == {(3.0, None): 1, (3.0, NOW): 1, (9.0, None): 19}
