@@ -19,6 +19,7 @@ def rows_shuffled_by(job: Callable[[], object]) -> int:
 
     with (
         patch.object(pinning, "checkpoint", counted),
+        patch.object(pinning, "store", counted),
         patch.object(StoredTable, "_write", lambda table, rows, write_id: write(table, counted(rows), write_id)),
     ):
         job()

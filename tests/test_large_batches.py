@@ -1,7 +1,7 @@
 """What jobs shuffle when a batch is too large to broadcast, yet far smaller than the stored tables."""
 
 from dataclasses import replace
-from datetime import date
+from datetime import date, timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -144,3 +144,15 @@ def test_incremental_refresh_keeps_untouched_fact_rows_of_a_month_new_to_staging
     mart.open(FACT).commit(frame(spark, FACT.schema, stored))
     corrections.merge_and_refresh(mart, received_rows(spark, NEW_MONTH[:2]), NOW)
     assert rows_of(mart.read(FACT), "media_close", "created_at") == {(3.0, None): 1, (3.0, NOW): 1, (9.0, None): 19}
+
+
+@pytest.mark.parametrize("filter_bytes", ["40000", "1500"], ids=["roomy", "overfull"])
+def test_a_reload_shuffles_its_bars_only_to_match_and_to_store_them(stocked, landing, configure, filter_bytes):
+    configure({BROADCAST_SETTING: filter_bytes})
+    lines = [f"{MONDAY + timedelta(day)},2,2,2,2,{day},T{n}" for n in range(250) for day in range(20)]
+    write_prices(landing, "a.csv", *lines)
+    shuffled = rows_shuffled_by(lambda: load_and_refresh(stocked, str(landing), NOW, run_id="a", stop_after_load=True))
+    # The hashes twice, the keys of both sides, and the new rows.
+    assert shuffled < 5.5 * len(lines)
+    load_and_refresh(stocked, str(landing), NOW, run_id="a")
+    assert rows_of(stocked.read(FACT), "media_close") == {(1.0,): N_STORED - len(lines), (2.0,): len(lines)}

@@ -9,6 +9,7 @@ import pytest
 from tests.building import EARLIER, MONDAY, NOW, bar, rows_of, staging_rows
 from tickermart.errors import AmbiguousMatch
 from tickermart.operators.merge import STAGING_RULE, OnMatch
+from tickermart.operators.pinning import BROADCAST_SETTING
 from tickermart.plans.corrections import ONE_BAR_A_DAY
 from tickermart.plans.merging import MergeReport, merge_into, pin_batch
 from tickermart.schemas import STAGING
@@ -97,3 +98,27 @@ def test_months_without_a_match_are_not_rewritten(mart):
 def test_other_rules_on_large_data(mart, nothing_is_small, rule, expected):
     merge(mart, [bar(1.0), bar(2.0, volume=11)], [bar(3.0), bar(4.0, name="B")], rule)
     assert rows_of(mart.read(STAGING), "name", "volume", "close", "created_at") == Counter(expected)
+
+
+@pytest.mark.parametrize(
+    "rule",
+    [
+        STAGING_RULE,
+        replace(STAGING_RULE, on_match=OnMatch.REPLACE),
+        replace(STAGING_RULE, values=("low",), insert=False),
+    ],
+    ids=["update", "replace", "one column"],
+)
+def test_rows_that_pass_a_full_key_filter_merge_as_they_do_by_broadcast(mart, configure, rule):
+    keys = [{"date": d, "volume": v, "name": n} for d in (MONDAY, None) for v in (None, *range(150)) for n in "ABC"]
+    stored = [bar(float(n), **key, created_at=EARLIER) for n, key in enumerate(keys[::2] + keys[::10])]
+    stored += [bar(name=None), bar(name="D"), bar(date=date(2015, 3, 2))]
+    batch = [bar(-1.0, **key) for key in keys if key["name"] != "C"]
+    batch += [bar(price, name="D", volume=1, date=day) for price in (1.0, 2.0) for day in (MONDAY, date(2015, 3, 2))]
+
+    outcomes = []
+    for limit in ("1000000", "0"):
+        configure({BROADCAST_SETTING: limit})
+        own = replace(mart, root=f"{mart.root}/{limit}", buckets=4)
+        outcomes.append((merge(own, stored, batch, rule), rows_of(own.read(STAGING))))
+    assert outcomes[0] == outcomes[1]

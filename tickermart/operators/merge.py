@@ -49,12 +49,18 @@ class MergeRule:
 STAGING_RULE = MergeRule(BAR_KEY, PRICES)
 FACT_RULE = MergeRule(FACT_KEY, tuple(MEANS))
 
+# The rows of `find_matches` whose key is on both sides.
+MATCHED = "batch_rows > 0 AND stored_rows > 0"
 
-def find_matches(target: DataFrame, batch: DataFrame, rule: MergeRule) -> DataFrame:
+
+def find_matches(target: DataFrame, batch: DataFrame, rule: MergeRule, *, unmatched_too: bool = False) -> DataFrame:
     """One row per key on both sides, with the batch's values, `batch_rows` and `stored_rows`.
 
     The values mean something only where `batch_rows` is 1. This is an aggregate over both sides, not a
     join: it needs no sort, and any number of copies of a key collapse before the shuffle.
+
+    Args:
+        unmatched_too: Also return the keys without a null that only one side has.
     """
     incoming = batch.selectExpr(*rule.columns, "true AS _incoming")
     return (
@@ -66,15 +72,21 @@ def find_matches(target: DataFrame, batch: DataFrame, rule: MergeRule) -> DataFr
             F.expr("count(*) - count(_incoming) AS stored_rows"),
             *(F.expr(f"max({value}) AS {value}") for value in rule.values),
         )
-        .where("batch_rows > 0 AND stored_rows > 0")
+        .where("true" if unmatched_too else MATCHED)
     )
 
 
 def update_matched(target: DataFrame, matches: DataFrame, rule: MergeRule, run_time: datetime) -> DataFrame:
     """Every target row, with the new values and the stamp where its key is among the matches."""
     joined = target.join(_as_incoming(matches, rule), list(rule.keys), "left")
-    stamp = F.when(F.isnotnull("_incoming"), wall_time(run_time)).otherwise(F.col(STAMP))
-    return _take_incoming(joined, rule).withColumn(STAMP, stamp).select(*target.columns)
+    return _updated(joined, rule, run_time).select(*target.columns)
+
+
+def update_listed(target: DataFrame, keys: DataFrame, rule: MergeRule, run_time: datetime) -> DataFrame:
+    """Only the target rows whose key is among these rows of `find_matches`, updated where the batch has it."""
+    incoming = F.when(F.col("batch_rows") > 0, F.struct(*rule.values)).alias("_incoming")
+    joined = target.join(keys.select(*rule.keys, incoming), list(rule.keys))
+    return _updated(joined, rule, run_time).select(*target.columns)
 
 
 def without_keys(rows: DataFrame, matches: DataFrame, rule: MergeRule) -> DataFrame:
@@ -105,5 +117,10 @@ def _as_incoming(rows: DataFrame, rule: MergeRule) -> DataFrame:
     return rows.select(*rule.keys, F.struct(*rule.values).alias("_incoming"))
 
 
+def _updated(joined: DataFrame, rule: MergeRule, run_time: datetime) -> DataFrame:
+    stamp = F.when(F.isnotnull("_incoming"), wall_time(run_time)).otherwise(F.col(STAMP))
+    return _take_incoming(joined, rule).withColumn(STAMP, stamp)
+
+
 def _take_incoming(joined: DataFrame, rule: MergeRule) -> DataFrame:
     return joined.withColumns({v: F.expr(f"if(_incoming IS NULL, {v}, _incoming.{v})") for v in rule.values})

@@ -2,7 +2,8 @@
 
 The cost follows the batch, not the table. Only the batch's partitions are searched, by their key columns
 alone; only those with a match are rewritten, and the others just gain files. Stored rows go from file to
-file. Only if the matches are too many to broadcast are some shuffled: those that may be among them.
+file. If the batch's keys are too many to broadcast, the aggregate that finds the matches also yields their
+new rows. A join is left only for repeated keys and for stored rows that were mistaken for a match.
 """
 
 import logging
@@ -15,17 +16,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickermart.errors import AmbiguousMatch
+from tickermart.functions.keys import none_null
 from tickermart.operators.merge import (
+    MATCHED,
     MergeRule,
     OnMatch,
     find_matches,
     stamped,
+    update_listed,
     update_matched,
     upsert_unique,
     without_keys,
 )
-from tickermart.operators.pinning import Pinned, pin
-from tickermart.schemas import STAGING, Layout
+from tickermart.operators.pinning import Pinned, pin, pin_table
+from tickermart.schemas import STAGING, STAMP, Layout
 from tickermart.sources.table import StoredTable
 
 log = logging.getLogger(__name__)
@@ -61,7 +65,7 @@ def split_by_month(table: StoredTable, batch: Pinned) -> tuple[Pinned, DataFrame
 def rows_near(table: StoredTable, batch: Pinned, keys: Sequence[str]) -> DataFrame:
     """The stored rows that match the batch, and any others that cannot be ruled out without a shuffle."""
     candidates, _ = split_by_month(table, batch)
-    return candidates.narrow(table.around(batch.rows).read(batch.metrics["months"]), keys)
+    return _split_stored(table.around(batch.rows), batch.metrics["months"], candidates, keys)[0]
 
 
 def merge_into(
@@ -74,26 +78,31 @@ def merge_into(
     """
     changes_matches = rule.on_match is not OnMatch.KEEP
     candidates, new = split_by_month(table, batch)
-    matches = pin(
-        find_matches(rows_near(table, batch, rule.keys), candidates.rows, rule),
-        months=months_touched(table.layout),
-        batch_rows=F.expr("coalesce(sum(batch_rows), 0)"),
-        stored_rows=F.expr("coalesce(sum(stored_rows), 0)"),
+    keys = (pin if batch.small else pin_table)(
+        find_matches(rows_near(table, batch, rule.keys), candidates.rows, rule, unmatched_too=True),
+        months=F.expr(f"collect_set(if({MATCHED}, {table.layout.month}, NULL))"),
+        matches=F.expr(f"count(if({MATCHED}, 1, NULL))"),
+        batch_rows=F.expr(f"coalesce(sum(if({MATCHED}, batch_rows, 0)), 0)"),
+        stored_rows=F.expr(f"coalesce(sum(if({MATCHED}, stored_rows, 0)), 0)"),
     )
-    if changes_matches and matches.metrics["batch_rows"] > matches.count:
-        raise _ambiguity(matches.rows, rule)
+    matches = keys.rows.where(MATCHED)
+    if changes_matches and keys.metrics["batch_rows"] > keys.metrics["matches"]:
+        raise _ambiguity(matches, rule)
 
-    inserted = batch.count - matches.metrics["batch_rows"] if rule.insert else 0
+    inserted = batch.count - keys.metrics["batch_rows"] if rule.insert else 0
     added = None
     if inserted:
-        unmatched = new.unionByName(_unmatched(candidates.rows, matches, rule))
+        unmatched = _unmatched(candidates.rows.select(*rule.columns), keys, rule).unionByName(new.select(*rule.columns))
         added = stamped(unmatched, rule, run_time if rule.stamp_inserts else None)
 
-    if changes_matches and matches.count:
-        merged = _change_matched_rows(table.around(matches.rows), matches, added, rule, run_time, marks)
+    if changes_matches and keys.metrics["matches"]:
+        table = table.around(matches)
+        moved, in_place = _change_matched_rows(table, candidates, keys, rule, run_time)
+        rows = added if moved is None else _union(added, moved)
+        merged = table.commit(rows, in_place=in_place, replacing=keys.metrics["months"], marks=marks)
     else:
         merged = table.commit(added, marks=marks)
-    report = MergeReport(batch.count, matches.metrics["stored_rows"], inserted, merged.version)
+    report = MergeReport(batch.count, keys.metrics["stored_rows"], inserted, merged.version)
     log.info("Merged into %s: %s", table.location, report)
     return report
 
@@ -124,34 +133,56 @@ def upsert_aggregates(
     table.commit(upserted, in_place=_union(finished, others), replacing=months, marks=marks)
 
 
-def _unmatched(rows: DataFrame, matches: Pinned, rule: MergeRule) -> DataFrame:
-    near, others = _split_for_join(rows, matches, rule)
-    return _union(others, without_keys(near, matches.as_join_side(), rule))
+def _split_stored(
+    table: StoredTable, months: Collection[int], candidates: Pinned, keys: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """The stored rows of these months that may match a candidate, and the others; see `Pinned.split`."""
+    stored = table.read(months)
+    if not candidates.overfills_filter:
+        return candidates.split(stored, keys)
+    # Pairs of a ticker and a month are fewer than keys, so a filter of the same size still rules rows out.
+    month = F.expr(table.layout.month).alias("_month")
+    pairs = candidates.reduced_to(candidates.rows.select("name", month).distinct())
+    inside, outside = (rows.drop("_month") for rows in pairs.split(stored.select("*", month), pairs.rows.columns))
+    near, others = candidates.split(inside, keys)
+    return near, others.union(outside)
 
 
-def _split_for_join(rows: DataFrame, matches: Pinned, rule: MergeRule) -> tuple[DataFrame, DataFrame | None]:
-    """The rows to join to the matches, and those that are spared the join if it takes a shuffle."""
-    return (rows, None) if matches.small else matches.split(rows, rule.keys)
+def _unmatched(rows: DataFrame, keys: Pinned, rule: MergeRule) -> DataFrame:
+    """The batch rows that match nothing. A key that comes once has its whole row in `keys`."""
+    if keys.small:
+        return without_keys(rows, keys.as_join_side(keys.rows.where(MATCHED)), rule)
+    single = keys.rows.where("stored_rows = 0 AND batch_rows = 1").select(*rule.columns)
+    repeated = pin(keys.rows.where("stored_rows = 0 AND batch_rows > 1").select(*rule.keys))
+    repeats = repeated.matching(_narrowed_for_join(rows, repeated, rule), rule.keys)
+    return single.unionByName(repeats).unionByName(rows.where(~none_null(rule.keys)))
 
 
 def _change_matched_rows(
-    table: StoredTable,
-    matches: Pinned,
-    added: DataFrame | None,
-    rule: MergeRule,
-    run_time: datetime,
-    marks: Mapping[str, Any] | None,
-) -> StoredTable:
-    months = matches.metrics["months"]
-    near, others = _split_for_join(table.read(months), matches, rule)
-    if rule.on_match is OnMatch.UPDATE:
-        stored = update_matched(near, matches.as_join_side(), rule, run_time)
-    else:
-        stored = without_keys(near, matches.as_join_side(), rule)
-        added = _union(added, stamped(matches.rows, rule, run_time))
-    if matches.small:
-        return table.commit(added, in_place=stored, replacing=months, marks=marks)
-    return table.commit(_union(added, stored), in_place=others, replacing=months, marks=marks)
+    table: StoredTable, candidates: Pinned, keys: Pinned, rule: MergeRule, run_time: datetime
+) -> tuple[DataFrame | None, DataFrame]:
+    """The new rows of the months with a match: those to regroup by month, and those that stay in their tasks."""
+    months = keys.metrics["months"]
+    if keys.small:
+        stored, matches = table.read(months), keys.rows.where(MATCHED)
+        if rule.on_match is OnMatch.UPDATE:
+            return None, update_matched(stored, keys.as_join_side(matches), rule, run_time)
+        return stamped(matches, rule, run_time), without_keys(stored, keys.as_join_side(matches), rule)
+
+    near, others = _split_stored(table, months, candidates, rule.keys)
+    listed, replaced = keys.rows.where(f"stored_rows > 0 AND {table.layout.in_months(months)}"), None
+    if rule.on_match is OnMatch.REPLACE or {*rule.columns, STAMP} == set(table.layout.columns):
+        # To update every column of a key's only row is to replace it.
+        gives_way = F.expr(MATCHED if rule.on_match is OnMatch.REPLACE else f"{MATCHED} AND stored_rows = 1")
+        listed, replaced = listed.where(~gives_way), stamped(listed.where(gives_way), rule, run_time)
+    rest = pin(listed)
+    joined = update_listed(_narrowed_for_join(near, rest, rule), rest.as_join_side(), rule, run_time)
+    return _union(replaced, joined), others
+
+
+def _narrowed_for_join(rows: DataFrame, keys: Pinned, rule: MergeRule) -> DataFrame:
+    """The rows to join to the keys: if that takes a shuffle, only those that may have one of them."""
+    return rows if keys.small else keys.narrow(rows, rule.keys)
 
 
 def _union(first: DataFrame | None, second: DataFrame) -> DataFrame:
